@@ -1,0 +1,91 @@
+"""Running a neural network on one batch of texts, inside a task.
+
+This module is sent along with the tasks, so it must import nothing else from the package.
+"""
+
+from __future__ import annotations
+
+import logging
+import sys
+from collections.abc import Callable, Sequence
+
+import numpy as np
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+log = logging.getLogger(__name__)
+
+Forward = Callable[[dict[str, np.ndarray]], np.ndarray]
+
+SEQUENCES_PER_CALL = 32
+
+
+def open_onnx(weights: bytes) -> Forward:
+    """The forward pass of an ONNX model, on one thread, as Spark gives a task one core."""
+    import onnxruntime
+
+    options = onnxruntime.SessionOptions()
+    options.intra_op_num_threads = 1
+    session = onnxruntime.InferenceSession(weights, options, providers=["CPUExecutionProvider"])
+    wanted = [declared.name for declared in session.get_inputs()]
+    return lambda inputs: session.run(None, {name: inputs[name] for name in wanted})[0]
+
+
+class Runner:
+    """A loaded network with its tokenizer, reading up to `max_length` pieces at a time."""
+
+    def __init__(self, forward: Forward, tokenizer_json: str, max_length: int):
+        from tokenizers import Tokenizer
+
+        self._forward = forward
+        self._overlap = max_length // 4
+        self._tokenizer = Tokenizer.from_str(tokenizer_json)
+        self._pad_id = (self._tokenizer.padding or {}).get("pad_id", 0)
+        self._tokenizer.no_padding()
+        self._tokenizer.enable_truncation(max_length, stride=self._overlap)
+
+    def positive_probabilities(self, texts: Sequence[str]) -> list[float | None]:
+        """The probability of class 1 for each text; None where the network fails on it."""
+        try:
+            logits = np.array(self._logits(self._tokenizer.encode_batch(texts)), dtype=float)
+            odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+            return [p if np.isfinite(p) else None for p in odds[:, 1] / odds.sum(axis=1)]
+        except Exception as error:
+            if len(texts) <= 1:
+                log.warning("The network failed on a text: %s", error)
+                return [None] * len(texts)
+        half = len(texts) // 2
+        return self.positive_probabilities(texts[:half]) + self.positive_probabilities(texts[half:])
+
+    def word_classes(self, texts: Sequence[Sequence[str]]) -> list[list[int | None]]:
+        """The best class of each word's first piece. A long text is read in overlapping windows."""
+        encoded = self._tokenizer.encode_batch(texts, is_pretokenized=True)
+        windows = [(n, part) for n, one in enumerate(encoded) for part in (one, *one.overflowing)]
+        classes: list[list[int | None]] = [[None] * len(words) for words in texts]
+        for (text, window), logits in zip(windows, self._logits([part for _, part in windows])):
+            words, best = window.word_ids, logits.argmax(axis=-1).tolist()
+            for place, word in enumerate(words):
+                begins_word = word is not None and (place == 0 or words[place - 1] != word)
+                # Where windows overlap, each decides the half that is further from its edge.
+                if begins_word and (classes[text][word] is None or place > self._overlap // 2):
+                    classes[text][word] = best[place]
+        return classes
+
+    def _logits(self, encodings: Sequence) -> list[np.ndarray]:
+        """Sequences of similar length share a call, so that little of the work is padding."""
+        results = {}
+        order = sorted(range(len(encodings)), key=lambda n: len(encodings[n]))
+        for start in range(0, len(order), SEQUENCES_PER_CALL):
+            members = order[start : start + SEQUENCES_PER_CALL]
+            lengths = np.array([len(encodings[n]) for n in members])
+            mask = np.arange(max(1, lengths.max())) < lengths[:, None]
+            ids = np.full(mask.shape, self._pad_id, dtype=np.int64)
+            ids[mask] = [piece for n in members for piece in encodings[n].ids]
+            inputs = {
+                "input_ids": ids,
+                "attention_mask": mask.astype(np.int64),
+                "token_type_ids": np.zeros_like(ids),
+            }
+            results.update(zip(members, self._forward(inputs)))
+        return [results[n] for n in range(len(encodings))]

@@ -1,0 +1,137 @@
+"""Applying a user's own pretrained networks: a sarcasm classifier and word taggers.
+
+A network is a folder in the usual export layout: `model.onnx`, `tokenizer.json` and, for a tagger,
+a `config.json` with `id2label`. The executors need `onnxruntime` and `tokenizers`.
+"""
+
+from __future__ import annotations
+
+import json
+import logging
+from collections.abc import Callable, Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from postlens.functions.entities import tagged_entities
+from postlens.functions.language import formality, register_of
+from postlens.functions.text import tokens
+from postlens.ml import inference
+from postlens.ml.sarcasm import MAX_TOKENS, SarcasmClassifier, SarcasmModel
+from postlens.operators.entities import ENTITY_COLUMNS
+from postlens.session import describe_error
+from postlens.sources.storage import Storage
+
+log = logging.getLogger(__name__)
+
+MAX_MODEL_BYTES = 2**30
+
+
+class Network:
+    """Weights that are broadcast once and opened once per task."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        weights: bytes,
+        tokenizer_json: str,
+        labels: Sequence[str] = (),
+        max_length: int = MAX_TOKENS,
+        open_weights: Callable[[bytes], inference.Forward] = inference.open_onnx,
+    ):
+        _check_size(len(weights) + len(tokenizer_json))
+        files = spark.sparkContext.broadcast((weights, tokenizer_json))
+        self.labels = list(labels)
+        self.open: Callable[[], inference.Runner] = lambda: inference.Runner(
+            open_weights(files.value[0]), files.value[1], max_length
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str, max_length: int = MAX_TOKENS) -> Network:
+        storage, labels = Storage(spark), {}
+        _check_size(storage.size(f"{folder}/model.onnx"))
+        if storage.exists(f"{folder}/config.json"):
+            labels = json.loads(storage.read_text(f"{folder}/config.json")).get("id2label", {})
+        return cls(
+            spark,
+            storage.read_bytes(f"{folder}/model.onnx"),
+            storage.read_text(f"{folder}/tokenizer.json"),
+            [labels[number] for number in sorted(labels, key=int)],
+            max_length,
+        )
+
+
+class PretrainedSarcasm:
+    """A `SarcasmModel` on a two-class network. Blank texts and failures score 0.
+
+    `failures` counts the texts on which the network failed; a retried task counts them again.
+    """
+
+    def __init__(self, spark: SparkSession, network: Network):
+        self.failures = spark.sparkContext.accumulator(0)
+        self._network = network
+
+    @classmethod
+    def load_or_zero(cls, spark: SparkSession, folder: str) -> SarcasmModel:
+        """The network in `folder` or, with a warning, a model that finds no sarcasm."""
+        try:
+            network = Network.load(spark, folder)
+            network.open()
+        except Exception as error:
+            log.warning("No sarcasm model in %s: %s", folder, describe_error(error))
+            return SarcasmClassifier()
+        return cls(spark, network)
+
+    def with_probability(self, frame: DataFrame, text: str, name: str) -> DataFrame:
+        open_runner, failures = self._network.open, self.failures
+
+        @F.arrow_udf("double")
+        def probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            runner = open_runner()
+            for batch in batches:
+                texts = batch.to_pylist()
+                distinct = sorted(set(filter(None, texts)))
+                found = runner.positive_probabilities(distinct) if distinct else []
+                failures.add(found.count(None))
+                scores = dict(zip(distinct, found))
+                yield pa.array([scores.get(one) or 0.0 for one in texts], pa.float64())
+
+        return frame.withColumn(name, probability(text))
+
+
+def word_tags(tagger: Network, cleaned: str) -> Column:
+    """The tagger's label for every token of a cleaned text, however long it is."""
+    open_runner, labels = tagger.open, dict(enumerate(tagger.labels))
+
+    @F.arrow_udf("array<string>")
+    def tag(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        runner = open_runner()
+        for batch in batches:
+            classes = runner.word_classes([text.split() for text in batch.to_pylist()])
+            yield pa.array([list(map(labels.get, one)) for one in classes], pa.list_(pa.string()))
+
+    return tag(cleaned)
+
+
+def with_pretrained_tags(cleaned: DataFrame, entities: Network, word_classes: Network) -> DataFrame:
+    """Add entity lists as `with_entities` does, `title_pos`, `text_pos` and `formality_score`.
+
+    `entities` labels words in the BIO scheme; `word_classes` with universal parts of speech.
+    """
+    texts = {name: f"processed_{field}" for field, name in ENTITY_COLUMNS.items()}
+    tagged = cleaned.withColumns(
+        {
+            **{name: word_tags(entities, text) for name, text in texts.items()},
+            "title_pos": word_tags(word_classes, "processed_title"),
+            "text_pos": word_tags(word_classes, "processed_selftext"),
+        }
+    )
+    registers = F.transform(F.array_compact("text_pos"), register_of)
+    spans = {name: tagged_entities(tokens(text), F.col(name)) for name, text in texts.items()}
+    return tagged.withColumns(spans | {"formality_score": formality(registers)})
+
+
+def _check_size(n_bytes: int) -> None:
+    if n_bytes > MAX_MODEL_BYTES:
+        raise ValueError(f"A network may have at most {MAX_MODEL_BYTES:,} bytes")
