@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.arrays import explode_computed
 from postlens.functions.text import tokens
-from postlens.functions.times import month_start
+from postlens.functions.times import month_start, utc_time
 from postlens.operators.quantiles import QUARTILES
 from postlens.operators.vocabulary import post_tokens
 
@@ -45,13 +45,16 @@ def metric_quartiles(analyzed: DataFrame) -> DataFrame:
 
 
 def distinct_counts(cleaned: DataFrame) -> DataFrame:
-    """Estimated vocabulary and authors per community and month; their sketches merge into 'all'."""
+    """Estimated vocabulary and authors per community and month; their sketches merge into 'all'.
+
+    The posts must not be normalized, as that would make one author of all deleted accounts.
+    """
 
     def estimate(sketch: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
     words = F.posexplode_outer(tokens("processed_selftext")).alias("place", "token")
-    month = month_start(F.col("created_utc")).alias("month")
+    month = month_start(utc_time(F.col("created_utc"))).alias("month")
     once_per_post = F.coalesce("place", F.lit(0)) == 0
     # The sketch skips '', which as an author's name has to count.
     author = F.when(once_per_post, F.concat(F.lit("@"), "author"))
