@@ -27,6 +27,7 @@ STANCE_MARKERS = {
 FORMAL_CLASSES = ("NOUN", "ADJ", "ADP", "DET")
 INFORMAL_CLASSES = ("INTJ", "PRON", "ADV")
 NEUTRAL_FORMALITY = 0.5
+ADVERB_ENDING = "ly"
 # Coefficients of the Flesch reading-ease formula.
 EASE_BASE = 206.835
 EASE_PER_WORD = 1.015
@@ -37,8 +38,10 @@ def marker_counts(cleaned: Column, markers: Mapping[str, Sequence[str]]) -> Colu
     """A struct with one field per word list: how often its words occur as substrings."""
 
     def count(text: Column, words: Sequence[str]) -> Column:
-        listed = F.lit(list(words))
-        return F.aggregate(listed, F.lit(0), lambda total, word: total + occurrences(text, word))
+        def add(total: Column, word: Column) -> Column:
+            return F.when(text.contains(word), total + occurrences(text, word)).otherwise(total)
+
+        return F.aggregate(F.lit(list(words)), F.lit(0), add)
 
     return bind(
         cleaned,
@@ -88,13 +91,16 @@ def register_of(word_class: Column) -> Column:
 
 def guessed_register(token: Column) -> Column:
     """The register of an untagged token: an adverb if it ends in 'ly', else a noun."""
-    return F.when(token.endswith("ly"), -1).otherwise(1)
+    return F.when(token.endswith(ADVERB_ENDING), -1).otherwise(1)
 
 
 def word_traits(token: Column, listed: Column) -> Column:
-    """A token's `subjectivity` and `register`, from its `listed` struct of both, if it has one."""
-    register = F.coalesce(listed["register"], guessed_register(token))
-    return F.struct(listed["subjectivity"].alias("subjectivity"), register.alias("register"))
+    """The `listed` struct of a token's `subjectivity` and `register`, or else a guess."""
+    adverb, noun = (
+        F.expr(f"struct(double(NULL) AS subjectivity, {register} AS register)")
+        for register in (-1, 1)
+    )
+    return F.coalesce(listed, F.when(token.endswith(ADVERB_ENDING), adverb).otherwise(noun))
 
 
 def style(traits: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlens.functions.text import tokens
+from postlens.functions.arrays import explode_computed
 from postlens.ml import kernels
 from postlens.session import checkpoint
 
@@ -20,20 +20,34 @@ TERM_COUNTS = "token string, counts array<double>"
 SUMMARY_TOKEN = ""
 MAX_BROADCAST_VALUES = 2_000_000
 
+_BLOCK_CONTENT = (
+    "n_documents bigint, tokens array<string>, occurrences array<double>, "
+    "sizes binary, term binary, count binary"
+)
+BLOCKS = f"{_BLOCK_CONTENT}, block bigint"
+
+BlockWork = Callable[[kernels.Block, np.ndarray, pa.RecordBatch], pa.RecordBatch]
+
 
 def documents(cleaned: DataFrame, *columns: str) -> DataFrame:
-    """The `id` and non-blank cleaned body of each post, stored for the many passes to come."""
-    return non_blank(checkpoint(cleaned.select("id", TEXT, *columns)))
+    """The non-blank cleaned bodies, with `columns`, stored so that they can be read repeatedly."""
+    return checkpoint(cleaned.select(TEXT, *columns)).where(F.col(TEXT) != "")
 
 
-def non_blank(stored: DataFrame) -> DataFrame:
-    """The documents among cleaned posts that are already stored."""
-    return stored.where(F.col(TEXT) != "")
+def count_in_blocks(cleaned: DataFrame) -> DataFrame:
+    """The non-blank bodies as stored rows of `BLOCKS`, one per Arrow batch. No shuffle.
 
+    Texts are split and counted here once, and not again in each of the many passes.
+    """
 
-def sum_counts(n_topics: int) -> Column:
-    """Aggregate: the element-wise sum of `counts`."""
-    return F.expr(f"array({', '.join(f'sum(counts[{n}])' for n in range(n_topics))}) AS counts")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch[TEXT].filter(pc.not_equal(batch[TEXT], ""))
+            if len(texts):
+                yield kernels.Block.of_texts(texts).to_row()
+
+    blocks = cleaned.select(TEXT).mapInArrow(count, _BLOCK_CONTENT)
+    return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
 class TermTable:
@@ -41,7 +55,7 @@ class TermTable:
 
     A table of up to `MAX_BROADCAST_VALUES` numbers is broadcast whole. Of a larger one only the
     common tokens are: those with more than 1/limit of all occurrences, so at most `limit`. The
-    rare ones stay in a distributed table and are joined to the documents that hold them; being
+    rare ones stay in a distributed table and are joined to the blocks that hold them; being
     rare, none of them can overload a task.
     """
 
@@ -54,7 +68,7 @@ class TermTable:
         if n_terms > limit:
             rows = checkpoint(rows)
             self._stored = rows.where(F.col("token") != SUMMARY_TOKEN)
-            self.totals = np.array(self._stored.agg(sum_counts(n_topics)).first()[0])
+            self.totals = np.array(self._stored.agg(_sum_counts(n_topics)).first()[0])
             occurrences = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
             self._is_common = occurrences > float(self.totals.sum()) / limit
             rows = rows.where(self._is_common | (F.col("token") == SUMMARY_TOKEN))
@@ -70,14 +84,14 @@ class TermTable:
         self._broadcast = self._spark.sparkContext.broadcast((vocabulary, counts))
 
     @classmethod
-    def of(cls, rows: DataFrame, n_topics: int) -> TermTable:
-        """The table for `rows`, one per token, whose number is not known yet."""
-        stored = checkpoint(rows)
-        return cls(stored, n_topics, stored.count())
+    def of(cls, partial_counts: DataFrame, n_topics: int) -> TermTable:
+        """The table of the sums of `partial_counts`, whose number of tokens is not known yet."""
+        stored = checkpoint(partial_counts.groupBy("token").agg(_sum_counts(n_topics)))
+        return cls(stored, n_topics, stored.where(F.col("token") != SUMMARY_TOKEN).count())
 
     def next(self, partial_counts: DataFrame) -> TermTable:
         """The table for the same tokens after a pass whose tasks gave `partial_counts`."""
-        summed = partial_counts.groupBy("token").agg(sum_counts(self.n_topics))
+        summed = partial_counts.groupBy("token").agg(_sum_counts(self.n_topics))
         following = TermTable(summed, self.n_topics, self.n_terms)
         self._broadcast.unpersist()
         return following
@@ -86,31 +100,46 @@ class TermTable:
         """All tokens with their `counts`."""
         return self._spark.createDataFrame(self._common) if self._stored is None else self._stored
 
-    def with_rare_terms(self, posts: DataFrame) -> DataFrame:
-        """Add `rare_terms`: the rows for those of a post's tokens that are not broadcast."""
+    def with_rare_terms(self, rows: DataFrame, key: str, tokens: Column) -> DataFrame:
+        """Add `rare_terms`: the counts of those of a row's distinct `tokens` not broadcast."""
         if self._stored is None:
-            return posts.selectExpr("*", f"cast(NULL AS array<struct<{TERM_COUNTS}>>) rare_terms")
+            return rows.selectExpr("*", f"cast(NULL AS array<struct<{TERM_COUNTS}>>) rare_terms")
         common = F.broadcast(self._stored.where(self._is_common).select("token"))
         rare = (
-            posts.select("id", F.explode(F.array_distinct(tokens(TEXT))).alias("token"))
+            explode_computed(rows, tokens, "token", keep=[key])
             .join(common, "token", "left_anti")
             .join(self._stored.hint("merge"), "token")
-            .groupBy("id")
+            .groupBy(key)
             .agg(F.collect_list(F.struct("token", "counts")).alias("rare_terms"))
         )
-        return posts.join(rare, "id", "left")
+        return rows.join(rare.hint("merge"), key, "left")
 
-    def block_reader(self) -> Callable[[pa.Array, pa.Array], kernels.Block]:
-        """A function with which a task makes a block of its texts and their `rare_terms`."""
+    def finder(self) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]:
+        """For use in a task: `kernels.look_up` of some tokens, given their `rare_terms`."""
         common, n_topics = self._broadcast, self.n_topics
 
-        def read(texts: pa.Array, rare_terms: pa.Array) -> kernels.Block:
-            vocabulary, counts = common.value
+        def find(tokens: pa.Array, rare_terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             rare = rare_terms.flatten()
-            if len(rare):
-                rare = rare.take(pc.index_in(rare.field("token").unique(), rare.field("token")))
-                vocabulary = pa.concat_arrays([vocabulary, rare.field("token")])
-                counts = np.hstack([counts, kernels.from_lists(rare.field("counts"), n_topics)])
-            return kernels.Block(texts, vocabulary, counts)
+            counts, is_common = kernels.look_up(tokens, *common.value)
+            rare_counts = kernels.from_lists(rare.field("counts"), n_topics)
+            more, is_rare = kernels.look_up(tokens, rare.field("token"), rare_counts)
+            return counts + more, is_common | is_rare
+
+        return find
 
-        return read
+    def map_blocks(self, blocks: DataFrame, work: BlockWork, schema: str) -> DataFrame:
+        """Apply `work` to every block, its tokens' counts in this table, and its row."""
+        find = self.finder()
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+                block = kernels.Block.of_row(row)
+                counts, _ = find(block.tokens, row["rare_terms"])
+                yield work(block, counts, row)
+
+        return self.with_rare_terms(blocks, "block", F.col("tokens")).mapInArrow(run, schema)
+
+
+def _sum_counts(n_topics: int) -> Column:
+    """Aggregate: the element-wise sum of `counts`."""
+    return F.expr(f"array({', '.join(f'sum(counts[{n}])' for n in range(n_topics))}) AS counts")

@@ -24,30 +24,50 @@ STEPS_PER_SPELL = 5
 # Work is cut into runs of about this many tokens, so that its arrays stay in the CPU's cache.
 TOKENS_PER_RUN = 16_000
 
+_ARRAYS = ("sizes", "term", "count")
+_STORED = "<i4"
+
 
 class Block:
-    """Cleaned texts as sparse counts, with the model's `topic_counts` for their own `tokens`.
+    """Documents as sparse counts over their own distinct `tokens`.
 
     Document d owns the next `sizes[d]` entries of `term` (an index into `tokens`) and `count`.
-    Tokens that the vocabulary lacks are passed over.
+    There is at least one, as a blank text has the token ''.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: pa.Array, topic_counts: np.ndarray):
+    def __init__(self, tokens: pa.Array, sizes: np.ndarray, term: np.ndarray, count: np.ndarray):
+        self.tokens = tokens
+        self.sizes = sizes
+        self.term = term.astype(np.intp)
+        self.count = count.astype(float)
+        self._document = np.repeat(np.arange(len(sizes)), sizes)
+
+    @classmethod
+    def of_texts(cls, texts: pa.Array) -> Block:
         words = pc.split_pattern(texts, " ")
         encoded = words.flatten().dictionary_encode()
-        # The batch's tokens are hashed and the far larger vocabulary is only scanned.
-        found = pc.index_in(vocabulary, encoded.dictionary)
-        rows = np.flatnonzero(found.is_valid())
-        terms = np.full(len(encoded.dictionary), -1)
-        terms[found.drop_null().to_numpy()] = np.arange(len(rows))
-        term = terms[encoded.indices.to_numpy()]
-        cells = pc.list_parent_indices(words).to_numpy() * len(rows) + term
-        cells, count = np.unique(cells[term >= 0], return_counts=True)
-        self._document, self.term = np.divmod(cells, max(1, len(rows)))
-        self.count = count.astype(float)
-        self.sizes = np.bincount(self._document, minlength=len(texts))
-        self.tokens = vocabulary.take(rows)
-        self.topic_counts = topic_counts.take(rows, axis=1)
+        width = len(encoded.dictionary)
+        cells = pc.list_parent_indices(words).to_numpy() * width + encoded.indices.to_numpy()
+        cells, count = np.unique(cells, return_counts=True)
+        document, term = np.divmod(cells, width)
+        return cls(encoded.dictionary, np.bincount(document, minlength=len(texts)), term, count)
+
+    @classmethod
+    def of_row(cls, row: pa.RecordBatch) -> Block:
+        """The inverse of `to_row`."""
+        arrays = (np.frombuffer(row[name][0].as_py(), _STORED) for name in _ARRAYS)
+        return cls(row["tokens"].flatten(), *arrays)
+
+    def to_row(self) -> pa.RecordBatch:
+        """The block as one row, which Spark can store and move without looking at its entries."""
+        occurrences = np.bincount(self.term, self.count)
+        described = {
+            "n_documents": [len(self.sizes)],
+            "tokens": one_list(self.tokens),
+            "occurrences": one_list(pa.array(occurrences)),
+        }
+        packed = {name: [getattr(self, name).astype(_STORED).tobytes()] for name in _ARRAYS}
+        return pa.record_batch(described | packed)
 
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """Sum a value per entry over each document."""
@@ -68,7 +88,7 @@ class Block:
         gamma = prior[:, None] + self.per_document(self.count) / len(prior)
         offsets = np.append(0, np.cumsum(self.sizes))
         for first, end in _runs(self.sizes):
-            active = first + np.flatnonzero(self.sizes[first:end])
+            active = np.arange(first, end)
             entries = slice(offsets[first], offsets[end])
             likelihood, count = weights.take(self.term[entries], axis=1), self.count[entries]
             for _ in range(SPELLS):
@@ -88,6 +108,19 @@ class Block:
         return gamma
 
 
+def look_up(
+    tokens: pa.Array, vocabulary: pa.Array, counts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The columns of `counts` for `tokens`, zero where there is none, and which tokens have one."""
+    # The few tokens are hashed and the far larger vocabulary is only scanned.
+    places = pc.index_in(vocabulary, tokens)
+    known = places.drop_null().to_numpy()
+    found, is_known = np.zeros((len(counts), len(tokens))), np.zeros(len(tokens), dtype=bool)
+    found[:, known] = counts.take(np.flatnonzero(places.is_valid()), axis=1)
+    is_known[known] = True
+    return found, is_known
+
+
 def window_counts(texts: pa.Array, terms: pa.Array, width: int) -> tuple[np.ndarray, int]:
     """How many sliding windows hold both terms of each pair, and how many windows there are.
 
@@ -139,6 +172,11 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix.T.ravel().astype(float))
 
 
+def one_list(values: pa.Array) -> pa.Array:
+    """An Arrow column of one row, which lists all `values`."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
 def from_lists(lists: pa.Array, n_topics: int) -> np.ndarray:
     """The inverse of `to_lists`."""
     return pc.list_flatten(lists).to_numpy().reshape(-1, n_topics).T.copy()

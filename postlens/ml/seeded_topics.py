@@ -6,24 +6,24 @@ number of smoothed expectation-maximization passes follows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.text import tokens
 from postlens.ml import kernels
-from postlens.ml.corpus import TERM_COUNTS, TEXT, TermTable, documents, sum_counts
+from postlens.ml.corpus import BLOCKS, TEXT, TermTable, count_in_blocks, documents
 from postlens.ml.topics import N_TOPICS, PASSES
 from postlens.sources.files import Folder
+from postlens.sources.schemas import column_names
 from postlens.sources.storage import Storage
 
 SMOOTHING = 0.2
 SAVE_EVERY = 5
 
-# A pass yields rows of two kinds: a document with its counts, and a task's counts for a token.
-_PROGRESS = f"id string, {TEXT} string, {TERM_COUNTS}"
+# A block with the occurrences that the last pass gave to each topic, by document and by token.
+_PROGRESS = f"{BLOCKS}, by_document binary, by_token array<array<double>>"
 
 
 def fit_seeded_topics(
@@ -42,12 +42,14 @@ def fit_seeded_topics(
     done = max((n for n in map(int, storage.names(f"{progress}/done")) if n <= passes), default=0)
     if done:
         state = Folder(f"{progress}/pass-{done}").read(spark, _PROGRESS)
+        terms = TermTable.of(_token_counts(state), n_topics)
     else:
-        state = _start(documents(cleaned, "community"), n_topics)
-    terms = TermTable.of(_token_rows(state).groupBy("token").agg(sum_counts(n_topics)), n_topics)
+        corpus = documents(cleaned, "community")
+        state = count_in_blocks(corpus)
+        terms = TermTable.of(_seed_counts(corpus, n_topics), n_topics)
 
     for number in range(done + 1, passes + 1):
-        previous, state = state, _one_pass(state.where(F.col("token").isNull()), terms)
+        previous, state = state, _one_pass(state.drop("by_token"), terms)
         if number % save_every == 0 or number == passes:
             saved = Folder(f"{progress}/pass-{number}")
             saved.write(state)
@@ -55,7 +57,7 @@ def fit_seeded_topics(
             state = saved.read(spark, _PROGRESS)
         else:
             state = state.persist()
-        terms = terms.next(_token_rows(state))
+        terms = terms.next(_token_counts(state))
         previous.unpersist()
 
     totals = F.lit((terms.totals + SMOOTHING * terms.n_terms).tolist())
@@ -64,39 +66,31 @@ def fit_seeded_topics(
     return by_topic.select("topic", "token", weight.alias("weight"))
 
 
-def _start(corpus: DataFrame, n_topics: int) -> DataFrame:
-    """Documents with nothing given to any topic; tokens with their counts in the communities."""
+def _seed_counts(corpus: DataFrame, n_topics: int) -> DataFrame:
+    """Every occurrence of a token, counted for the topic that its community starts, if any."""
     sizes = corpus.groupBy("community").count().orderBy(F.desc("count"), "community")
     largest = [row["community"] for row in sizes.limit(n_topics).collect()]
     seeds = largest + [None] * (n_topics - len(largest))
-    counts = [F.count_if(F.col("community") == name).cast("double") for name in seeds]
-    by_token = (
-        corpus.select("community", F.explode(tokens(TEXT)).alias("token"))
-        .groupBy("token")
-        .agg(F.array(*counts).alias("counts"))
-    )
-    undecided = corpus.select("id", TEXT, F.array_repeat(F.lit(0.0), n_topics).alias("counts"))
-    return undecided.unionByName(by_token, allowMissingColumns=True)
-
-
-def _token_rows(state: DataFrame) -> DataFrame:
-    return state.where(F.col("token").isNotNull()).select("token", "counts")
-
-
-def _one_pass(corpus: DataFrame, terms: TermTable) -> DataFrame:
-    read_block, n_topics = terms.block_reader(), terms.n_topics
-    totals = terms.totals + SMOOTHING * terms.n_terms
-
-    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", TEXT, "token", "counts"]
-        for batch in batches:
-            block = read_block(batch[TEXT], batch["rare_terms"])
-            shares = SMOOTHING + kernels.from_lists(batch["counts"], n_topics)
-            weights = (SMOOTHING + block.topic_counts) / totals[:, None]
-            by_document, by_token = map(kernels.to_lists, block.divide(shares, weights))
-            no_token, no_post = (pa.nulls(len(rows), pa.string()) for rows in (batch, by_token))
-            yield pa.record_batch([batch["id"], batch[TEXT], no_token, by_document], names)
-            yield pa.record_batch([no_post, no_post, block.tokens, by_token], names)
-
-    batches = terms.with_rare_terms(corpus.select("id", TEXT, "counts"))
-    return batches.mapInArrow(divide, _PROGRESS)
+    counts = F.array(*(F.col("community").eqNullSafe(name).cast("double") for name in seeds))
+    return corpus.select(F.explode(tokens(TEXT)).alias("token"), counts.alias("counts"))
+
+
+def _token_counts(state: DataFrame) -> DataFrame:
+    return state.select(F.inline(F.arrays_zip("tokens", "by_token")).alias("token", "counts"))
+
+
+def _one_pass(state: DataFrame, terms: TermTable) -> DataFrame:
+    totals, unchanged = terms.totals + SMOOTHING * terms.n_terms, column_names(BLOCKS)
+
+    def divide(block: kernels.Block, counts: np.ndarray, row: pa.RecordBatch) -> pa.RecordBatch:
+        shares = np.full((len(totals), len(block.sizes)), SMOOTHING)
+        if "by_document" in row.column_names:
+            shares += np.frombuffer(row["by_document"][0].as_py()).reshape(shares.shape)
+        by_document, by_token = block.divide(shares, (SMOOTHING + counts) / totals[:, None])
+        return (
+            row.select(unchanged)
+            .append_column("by_document", [by_document.tobytes()])
+            .append_column("by_token", kernels.one_list(kernels.to_lists(by_token)))
+        )
+
+    return terms.map_blocks(state, divide, _PROGRESS)

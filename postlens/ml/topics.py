@@ -1,22 +1,22 @@
 """Latent Dirichlet allocation over post bodies, by variational Bayes (Blei et al., 2003).
 
-A pass is one map over the documents and one aggregation by token. MLlib's online LDA is not used
-because it needs the whole vocabulary on one machine and cannot go on learning from a saved model.
+A pass is one map over blocks of documents and one aggregation by token. MLlib's online LDA is not
+used: it needs the whole vocabulary on one machine and cannot go on learning from a saved model.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.text import tokens
 from postlens.ml import kernels
-from postlens.ml.corpus import SUMMARY_TOKEN, TERM_COUNTS, TEXT, TermTable, sum_counts
+from postlens.ml.corpus import SUMMARY_TOKEN, TERM_COUNTS, TEXT, TermTable
 from postlens.operators.groups import top_per_group
 from postlens.session import literal_table
 from postlens.sources.files import Folder
@@ -29,8 +29,6 @@ MIN_PROBABILITY = 0.01
 TOP_TERMS = 10
 LABEL_TERMS = 5
 
-Inferred = tuple[kernels.Block, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class TopicModel:
@@ -41,9 +39,9 @@ class TopicModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, n_topics: int = N_TOPICS, passes: int = PASSES, seed: int = SEED
+        cls, blocks: DataFrame, n_topics: int = N_TOPICS, passes: int = PASSES, seed: int = SEED
     ) -> TopicModel:
-        """Learn topics and an asymmetric prior from `corpus.documents`.
+        """Learn topics and an asymmetric prior from the result of `corpus.count_in_blocks`.
 
         The random start is a hash of each token, so the result does not depend on partitioning.
         Without documents the model has no terms and gives every text equal shares.
@@ -51,30 +49,27 @@ class TopicModel:
 
         def start(topic: int) -> Column:
             noise = F.xxhash64("token", F.lit(seed), F.lit(topic)) / 2.0**64
-            return F.count("*") * (1 + noise) / n_topics
+            return F.col("occurrences") * (1 + noise) / n_topics
 
-        first = _occurrences(documents).agg(F.array(*map(start, range(n_topics))).alias("counts"))
+        used = F.inline(F.arrays_zip("tokens", "occurrences")).alias("token", "occurrences")
+        first = blocks.select(used).withColumn("counts", F.array(*map(start, range(n_topics))))
         model = cls(TermTable.of(first, n_topics), np.full(n_topics, 1 / n_topics))
-        n_documents = documents.count()
+        n_documents = blocks.agg(F.sum("n_documents")).first()[0]
         for done in range(passes if n_documents else 0):
-            terms = model.terms.next(model._expected_counts(documents))
+            terms = model.terms.next(model._expected_counts(blocks))
             prior = _improve_prior(model.prior, terms.summary / n_documents, (1 + done) ** -0.5)
             model = cls(terms, prior)
         return model
 
-    def updated(self, documents: DataFrame, memory: float = 1.0) -> TopicModel:
-        """The model after it has also seen `documents`, whose new tokens join the vocabulary.
+    def updated(self, blocks: DataFrame, memory: float = 1.0) -> TopicModel:
+        """The model after it has also seen `blocks`, whose new tokens join the vocabulary.
 
         This is streaming variational Bayes (Broderick et al., 2013): the new expected counts add
         to the old ones. A `memory` below 1 lets the old ones fade.
         """
-        n_topics, known = self.terms.n_topics, self.terms.rows()
-        unseen = _occurrences(documents).agg(F.array_repeat(F.lit(0.0), n_topics).alias("counts"))
-        vocabulary = known.union(unseen).groupBy("token").agg(sum_counts(n_topics))
-        extended = TopicModel(TermTable.of(vocabulary, n_topics), self.prior)
-        faded = known.withColumn("counts", F.transform("counts", lambda count: count * memory))
-        learned = extended._expected_counts(documents)
-        return TopicModel(extended.terms.next(faded.union(learned)), self.prior)
+        faded = F.transform("counts", lambda count: count * memory)
+        both = self.terms.rows().withColumn("counts", faded).union(self._expected_counts(blocks))
+        return TopicModel(TermTable.of(both, self.terms.n_topics), self.prior)
 
     def with_topics(self, cleaned: DataFrame) -> DataFrame:
         """Add each body's `topic_mix`, its `document_topics` and `n_known`, the tokens behind them.
@@ -82,11 +77,14 @@ class TopicModel:
         The mix has one probability per topic; the list keeps those from `MIN_PROBABILITY` up.
         A body without a known token gets the prior.
         """
-        infer = self._inference()
+        find, weigh, prior = self.terms.finder(), self._weigher(), self.prior
 
         @F.arrow_udf("n_known int, mix array<double>")
         def topics_of(texts: pa.Array, rare_terms: pa.Array) -> pa.Array:
-            block, _, gamma = infer(texts, rare_terms)
+            block = kernels.Block.of_texts(texts)
+            counts, is_known = find(block.tokens, rare_terms)
+            block.count *= is_known[block.term]
+            gamma = block.infer(weigh(counts), prior)
             n_known = pa.array(block.per_document(block.count).astype(np.int32))
             mix = kernels.to_lists(gamma / gamma.sum(axis=0))
             return pa.StructArray.from_arrays([n_known, mix], ["n_known", "mix"])
@@ -99,7 +97,7 @@ class TopicModel:
             "document_topics": F.filter(listed, lambda entry: entry["prob"] >= MIN_PROBABILITY),
         }
         return (
-            self.terms.with_rare_terms(cleaned)
+            self.terms.with_rare_terms(cleaned, "id", F.array_distinct(tokens(TEXT)))
             .withColumn("_topics", topics_of(TEXT, "rare_terms"))
             .withColumns(columns)
             .drop("_topics", "rare_terms")
@@ -152,38 +150,26 @@ class TopicModel:
         smoothing = 1 / self.terms.n_topics
         return smoothing, self.terms.totals + smoothing * max(1, self.terms.n_terms)
 
-    def _inference(self) -> Callable[[pa.Array, pa.Array], Inferred]:
-        """For use in a task: a batch's block, its token weights and its documents' Dirichlets."""
-        read_block, prior = self.terms.block_reader(), self.prior
+    def _weigher(self) -> Callable[[np.ndarray], np.ndarray]:
+        """For use in a task: from tokens' counts to exp of their expected log probabilities."""
         smoothing, totals = self._smoothed_totals()
-
-        def infer(texts: pa.Array, rare_terms: pa.Array) -> Inferred:
-            block = read_block(texts, rare_terms)
-            logs = kernels.digamma(block.topic_counts + smoothing)
-            weights = np.exp(logs - kernels.digamma(totals)[:, None])
-            return block, weights, block.infer(weights, prior)
-
-        return infer
-
-    def _expected_counts(self, documents: DataFrame) -> DataFrame:
-        """Per batch: each token's expected counts, and the summed log shares of the documents."""
-        infer = self._inference()
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                block, weights, gamma = infer(*batch.columns)
-                log_shares = kernels.digamma(gamma) - kernels.digamma(gamma.sum(axis=0))
-                _, counts = block.divide(np.exp(log_shares), weights)
-                names = pa.concat_arrays([block.tokens, pa.array([SUMMARY_TOKEN])])
-                values = kernels.to_lists(np.column_stack([counts, log_shares.sum(axis=1)]))
-                yield pa.record_batch({"token": names, "counts": values})
-
-        batches = self.terms.with_rare_terms(documents).select(TEXT, "rare_terms")
-        return batches.mapInArrow(count, TERM_COUNTS)
-
-
-def _occurrences(documents: DataFrame) -> GroupedData:
-    return documents.select(F.explode(tokens(TEXT)).alias("token")).groupBy("token")
+        scale = kernels.digamma(totals)[:, None]
+        return lambda counts: np.exp(kernels.digamma(counts + smoothing) - scale)
+
+    def _expected_counts(self, blocks: DataFrame) -> DataFrame:
+        """Per block: each token's expected counts, and the summed log shares of the documents."""
+        weigh, prior = self._weigher(), self.prior
+
+        def expect(block: kernels.Block, counts: np.ndarray, _: pa.RecordBatch) -> pa.RecordBatch:
+            weights = weigh(counts)
+            gamma = block.infer(weights, prior)
+            log_shares = kernels.digamma(gamma) - kernels.digamma(gamma.sum(axis=0))
+            _, expected = block.divide(np.exp(log_shares), weights)
+            names = pa.concat_arrays([block.tokens, pa.array([SUMMARY_TOKEN])])
+            values = kernels.to_lists(np.column_stack([expected, log_shares.sum(axis=1)]))
+            return pa.record_batch({"token": names, "counts": values})
+
+        return self.terms.map_blocks(blocks, expect, TERM_COUNTS)
 
 
 def _improve_prior(prior: np.ndarray, mean_log_shares: np.ndarray, rate: float) -> np.ndarray:

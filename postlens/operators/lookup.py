@@ -12,7 +12,6 @@ from postlens.operators.groups import join_group_values
 from postlens.session import checkpoint
 
 MAX_INLINE_ENTRIES = 100_000
-ENTRIES_PER_BUCKET = 2
 
 Step = Callable[[Column], Column]
 
@@ -36,15 +35,15 @@ class Lookup:
         self.is_inline = len(rows) <= MAX_INLINE_ENTRIES
         if not self.is_inline:
             return
-        # Spark searches a map entry by entry, so the table is hashed into many tiny maps.
-        buckets: list[list[str]] = [[] for _ in range(len(rows) // ENTRIES_PER_BUCKET + 1)]
+        # Spark searches a map entry by entry, so the table is hashed into maps of one or two.
+        self._mask = 2 ** (len(rows) // 2).bit_length() - 1
+        buckets: list[list[str]] = [[] for _ in range(self._mask + 1)]
         for _, code, member in rows:
-            buckets[code % len(buckets)].append(member[1:-1])
+            buckets[code & self._mask].append(member[1:-1])
         document = "[" + ",".join("{" + ",".join(bucket) + "}" for bucket in buckets) + "]"
         layout = ArrayType(MapType(StringType(), table.schema["value"].dataType))
         self._keys = [row["key"] for row in rows]
         self._buckets = F.from_json(F.lit(document), layout)
-        self._n_buckets = F.lit(len(buckets))
 
     def keys(self) -> list[str]:
         """All keys of a table that is small enough to travel in the plan."""
@@ -54,7 +53,7 @@ class Lookup:
     def get(self, key: Column) -> Column:
         """The value for `key`, or null, from a table that is small enough to travel in the plan."""
         self._require_inline()
-        return self._buckets[F.pmod(F.hash(key), self._n_buckets)][key]
+        return self._buckets[F.hash(key).bitwiseAND(self._mask)][key]
 
     def apply(
         self,

@@ -55,7 +55,8 @@ class Words:
             "if(kind = 'booster', weight, NULL) AS boost",
             "if(kind = 'negator', weight, NULL) AS negation",
         )
-        return _side_by_side(rated, modifying)
+        value = "struct(polarity, valence, intensity, boost, negation) AS value"
+        return Lookup(_side_by_side(rated, modifying).selectExpr("token AS key", value))
 
     @cached_property
     def polarities(self) -> Lookup:
@@ -65,11 +66,14 @@ class Words:
 
     @cached_property
     def traits(self) -> Lookup:
-        """Token to its `subjectivity`, and its `register` where the ending would mislead."""
+        """Token to `subjectivity` and `register`, if it is rated or its ending would mislead."""
         rated = self._read("lexicon").select("token", "subjectivity").dropna()
-        register = register_of(F.col("pos"))
-        tagged = self._read("word_forms").where(register != guessed_register(F.col("token")))
-        return _side_by_side(rated, tagged.select("token", register.alias("register")))
+        tagged = self._read("word_forms").select("token", register_of(F.col("pos")).alias("tagged"))
+        guess = guessed_register(F.col("token"))
+        value = F.struct("subjectivity", F.coalesce("tagged", guess).alias("register"))
+        is_telling = F.col("subjectivity").isNotNull() | (F.col("tagged") != guess)
+        both = _side_by_side(rated, tagged).where(is_telling)
+        return Lookup(both.select(F.col("token").alias("key"), value.alias("value")))
 
     @cached_property
     def name_lengths(self) -> Lookup:
@@ -85,8 +89,7 @@ class Words:
         return Lookup(names.agg(F.min("entity_label").alias("value")))
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> Lookup:
-    """One lookup with the other columns of two tables that each have a unique `token`."""
-    both = left.unionByName(right, allowMissingColumns=True).withColumnRenamed("token", "key")
-    fields = [F.max(name).alias(name) for name in both.columns if name != "key"]
-    return Lookup(both.groupBy("key").agg(F.struct(*fields).alias("value")))
+def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The full outer join of two tables that each have a unique `token`, in a single shuffle."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return both.groupBy("token").agg(*(F.max(name).alias(name) for name in both.columns[1:]))

@@ -32,7 +32,7 @@ def themed(spark):
     rng = random.Random(5)
     texts = [" ".join([*rng.choices(THEMES[n % 3 > 0].split(), k=15), f"own{n}"]) for n in range(60)]
     rows = [(str(n), "forum", text) for n, text in enumerate(texts)]
-    return corpus.documents(literal_table(spark, rows, CLEANED))
+    return corpus.documents(literal_table(spark, rows, CLEANED), "id")
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +52,7 @@ def test_digamma_is_the_slope_of_log_gamma():
 
 
 def test_themes_and_their_prior_are_recovered_and_survive_saving(spark, themed, output):
-    fitted = TopicModel.fit(themed, n_topics=2, passes=8)
+    fitted = TopicModel.fit(corpus.count_in_blocks(themed), n_topics=2, passes=8)
     fitted.save(output)
     model = TopicModel.load(spark, output)
     terms = defaultdict(set)
@@ -74,7 +74,7 @@ def test_themes_and_their_prior_are_recovered_and_survive_saving(spark, themed,
 
 def test_neither_partitioning_nor_vocabulary_size_changes_the_model(themed, monkeypatch):
     def outcome(documents):
-        model = TopicModel.fit(documents, n_topics=2, passes=2)
+        model = TopicModel.fit(corpus.count_in_blocks(documents), n_topics=2, passes=2)
         return rows_of(model.terms.rows()), rows_of(model.with_topics(documents))
 
     whole = outcome(themed.coalesce(1))
@@ -84,8 +84,8 @@ def test_neither_partitioning_nor_vocabulary_size_changes_the_model(themed, monk
 
 
 def test_topics_of_the_archive_are_distinct_and_decisive(spark, medium_data):
-    documents = corpus.documents(inputs.cleaned_bodies(Tables(spark, medium_data)))
-    model = TopicModel.fit(documents)
+    documents = corpus.documents(inputs.cleaned_bodies(Tables(spark, medium_data)), "id")
+    model = TopicModel.fit(corpus.count_in_blocks(documents))
     posts, holders = rows_of(model.with_topics(documents)), defaultdict(set)
     for post in posts:
         for token in post[corpus.TEXT].split():
