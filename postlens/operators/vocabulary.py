@@ -25,26 +25,27 @@ def distinct_tokens(cleaned: DataFrame) -> DataFrame:
     return explode_computed(cleaned, tokens("processed_selftext"), "token", keep=[]).distinct()
 
 
-def token_counts(cleaned: DataFrame) -> DataFrame:
-    """One row per post and distinct `token` of its body, with `n_occurrences`. No shuffle."""
-    counted = explode_computed(cleaned, tally(tokens("processed_selftext")), "tally", keep=["id"])
-    return counted.selectExpr("id", "tally.item AS token", "tally.count AS n_occurrences")
+def token_bags(cleaned: DataFrame) -> DataFrame:
+    """Each post's `id` and `bag`: the `tally` of its body's tokens, counted without a shuffle."""
+    return cleaned.select("id", tally(tokens("processed_selftext")).alias("bag"))
 
 
-def token_dictionary(counts: DataFrame) -> DataFrame:
-    """Every token of the `token_counts` with its frequencies; ids count from 0 in token order."""
-    frequencies = counts.groupBy("token").agg(
-        F.count("*").alias("n_documents"), F.sum("n_occurrences").alias("n_occurrences")
+def token_dictionary(bags: DataFrame) -> DataFrame:
+    """Every token of the `token_bags` with its frequencies; ids count from 0 in token order."""
+    frequencies = (
+        _token_counts(bags)
+        .groupBy("token")
+        .agg(F.count("*").alias("n_documents"), F.sum("n_occurrences").alias("n_occurrences"))
     )
     numbered = with_position(checkpoint(frequencies), [], [F.col("token")], "place")
     return numbered.selectExpr("token", "place - 1 AS token_id", "n_documents", "n_occurrences")
 
 
 def bag_of_words(cleaned: DataFrame) -> DataFrame:
-    """The `token_counts` of the bodies with each token's id in their own dictionary."""
-    counts = checkpoint(token_counts(cleaned))
-    ids = token_dictionary(counts).drop("n_occurrences")
-    return join_group_values(counts, ids, ["token"], size="n_documents").select(
+    """One row per post and token of its body, with the token's id in the bodies' dictionary."""
+    bags = checkpoint(token_bags(cleaned))
+    ids = token_dictionary(bags).drop("n_occurrences")
+    return join_group_values(_token_counts(bags), ids, ["token"], size="n_documents").select(
         "id", "token", "token_id", "n_occurrences"
     )
 
@@ -52,9 +53,9 @@ def bag_of_words(cleaned: DataFrame) -> DataFrame:
 def encode_with(cleaned: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each body's `bag` of the tokens that a frozen dictionary knows, and how many it does not."""
     # A blank body is kept as one row with the token '', which no dictionary holds.
-    counts = checkpoint(
-        cleaned.select("id", F.inline_outer(tally(tokens("processed_selftext"))))
-        .toDF("id", "token", "n_occurrences")
+    counts = (
+        checkpoint(token_bags(cleaned))
+        .select("id", F.inline_outer("bag").alias("token", "n_occurrences"))
         .fillna({"token": "", "n_occurrences": 0})
     )
     listed = dictionary.select("token", F.lit(True).alias("is_known"))
@@ -95,3 +96,8 @@ def influential_words(
     return top_per_group(impacts, ["community", "direction"], order, limit, "word_rank").select(
         "community", "direction", "word_rank", "token", "n_occurrences", "impact"
     )
+
+
+def _token_counts(bags: DataFrame) -> DataFrame:
+    entries = explode_computed(bags, F.col("bag"), "entry", keep=["id"])
+    return entries.selectExpr("id", "entry.item AS token", "entry.count AS n_occurrences")

@@ -83,9 +83,8 @@ class ArchiveScoring:
     def _clean(self) -> None:
         cleaned = with_cleaned_text(normalize(self._tables.texts("posts")), self._tables.words)
         part = F.pmod(F.xxhash64("id"), F.lit(self._n_parts)).alias("part")
-        cleaned.select(*column_names(STAGES["cleaned"]), part).write.parquet(
-            f"{self._folder}/cleaned", mode="overwrite", partitionBy="part"
-        )
+        target = Folder(f"{self._folder}/cleaned")
+        target.write(cleaned.select(*column_names(STAGES["cleaned"]), part), partition_by="part")
 
     def _score(self, part: int) -> None:
         spark, source = self._tables.spark, f"{self._folder}/cleaned/part={part}"

@@ -56,7 +56,7 @@ def run_report(
     """
     spark = tables.spark
     tables.check_posts()
-    selected = select_posts(tables.read("posts"), selection)
+    selected = checkpoint(select_posts(tables.read("posts"), selection))
     analysis = store_analysis(tables, selected, output, sarcasm_model)
     posts, total = analysis.posts, analysis.posts.count()
 

@@ -8,6 +8,7 @@ from postlens.operators import language, metrics, profiles, selection, sketches,
 from postlens.operators.posts import normalize
 from postlens.operators.sentiment import score_posts
 from postlens.queries import inputs
+from postlens.sources.requests import DEFAULT_COMMUNITIES
 from postlens.sources.tables import Tables
 
 
@@ -24,6 +25,12 @@ def timeframe_metrics(spark: SparkSession, data: str) -> DataFrame:
     return metrics.group_metrics(normalize(framed), ["timeframe", "community"])
 
 
+def selected_posts(spark: SparkSession, data: str) -> DataFrame:
+    """The posts that a request without options selects, with all their columns and their rank."""
+    chosen = selection.Selection(DEFAULT_COMMUNITIES)
+    return normalize(selection.select_posts(Tables(spark, data).read("posts"), chosen))
+
+
 def top_posts_per_community(spark: SparkSession, data: str) -> DataFrame:
     """Each community's 100 best posts in each time frame, and how many they were chosen from."""
     posts = Tables(spark, data).read("posts")

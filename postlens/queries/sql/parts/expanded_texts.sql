@@ -9,7 +9,8 @@ WITH runs AS (
 ), listed AS (
     SELECT string_agg(short_form, '|' ORDER BY length(short_form) DESC) AS forms FROM contractions
 ), folded AS (
-    SELECT run, translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ’', 'abcdefghijklmnopqrstuvwxyz''') AS plain
+    SELECT run,
+           translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ’', 'abcdefghijklmnopqrstuvwxyz''') AS plain
     FROM (SELECT DISTINCT run FROM runs)
 ), pieces AS (
     SELECT run, forms, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place

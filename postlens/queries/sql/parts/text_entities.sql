@@ -16,7 +16,8 @@ WITH RECURSIVE names AS (
     FROM phrases JOIN names USING (phrase)
     GROUP BY text_key, place, start_char
 ), walk AS (
-    SELECT text_key, 0::BIGINT AS step, false AS taken, 1::BIGINT AS free FROM longest WHERE step = 1
+    SELECT text_key, 0::BIGINT AS step, false AS taken, 1::BIGINT AS free
+    FROM longest WHERE step = 1
     UNION ALL
     SELECT walk.text_key, longest.step, place >= free,
            if(place >= free, place + len(string_split(phrase, ' ')), free)

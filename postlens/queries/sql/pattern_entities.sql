@@ -12,7 +12,8 @@ WITH pieces AS (
               FROM posts)
     )
 ), located AS (
-    SELECT *, (sum(length(entity)) OVER (PARTITION BY id, text_field ORDER BY place))::INT AS end_char
+    SELECT *,
+           (sum(length(entity)) OVER (PARTITION BY id, text_field ORDER BY place))::INT AS end_char
     FROM pieces
 )
 SELECT id, text_field, (end_char - length(entity))::INT AS start_char, end_char, entity,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlens.session import describe_error, literal_table, map_concurrently, union_all
 from postlens.sources import schemas
+from postlens.sources.storage import Storage
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ SOURCE_REPORT = "source string, source_format string, status string, error strin
 _CSV = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -48,10 +50,13 @@ class Folder:
         if self.format not in FORMATS:
             raise ValueError(f"The format must be one of {', '.join(FORMATS)}")
 
-    def write(self, rows: DataFrame) -> None:
-        """Store `rows` in place of whatever an earlier run wrote here."""
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Store `rows` in place of an earlier table. A folder with anything else is left alone."""
+        own = ("part-", f"{partition_by}=") if partition_by else "part-"
+        if not all(name.startswith(own) for name in Storage(rows.sparkSession).names(self.path)):
+            raise FileExistsError(f"{self.path} holds files that are not part of a written table")
         options = _WRITE_OPTIONS[self.format]
-        rows.write.save(self.path, self.format, mode="overwrite", **options)
+        rows.write.save(self.path, self.format, "overwrite", partition_by, **options)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.load(self.path, self.format, schema, **_READ_OPTIONS[self.format])

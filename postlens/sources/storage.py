@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from postlens.session import new_folder
+
 
 class Storage:
     """The few operations that jobs need beside Spark's readers and writers."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._hadoop = spark._jvm.org.apache.hadoop
         self._settings = spark._jsc.hadoopConfiguration()
 
@@ -71,6 +76,17 @@ class Storage:
             *self._locate(source), *self._locate(target), delete_source, overwrite, self._settings
         )
 
+    @contextmanager
+    def scratch_folder(self, purpose: str) -> Iterator[str]:
+        """Make a new folder in the shared one, and remove it again when the block ends."""
+        folder = new_folder(self._spark, purpose)
+        system, place = self._locate(folder)
+        system.mkdirs(place)
+        try:
+            yield folder
+        finally:
+            system.delete(place, True)
+
     def _locate(self, path: str):
         place = self._hadoop.fs.Path(path)
         return place.getFileSystem(self._settings), place

@@ -26,7 +26,7 @@ class Tables:
         if unknown:
             raise ValueError(f"Unknown tables: {', '.join(unknown)}")
         self.spark = spark
-        self._folder = str(folder).rstrip("/")
+        self.folder = str(folder).rstrip("/")
         self._locations = locations
 
     @cached_property
@@ -34,7 +34,7 @@ class Tables:
         return Words(self.spark, self.read)
 
     def location(self, name: str) -> str:
-        return self._locations.get(name, f"{self._folder}/{name}.parquet")
+        return self._locations.get(name, f"{self.folder}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """The table as stored. A declared column that the files lack is null."""
@@ -51,9 +51,14 @@ class Tables:
         return table.repartition(tasks, table.columns[0])
 
     def check_posts(self) -> None:
-        """Fail clearly if the post files lack a column that no job can do without."""
-        location = self.location("posts")
+        """Fail clearly if the archive, or any post in it, lacks what no job can do without."""
+        location, required = self.location("posts"), schemas.REQUIRED_POST_COLUMNS
         present = self.spark.read.parquet(location).columns
-        missing = [name for name in schemas.REQUIRED_POST_COLUMNS if name not in present]
+        missing = [name for name in required if name not in present]
+        if not missing:
+            # Parquet counts its nulls, so this reads little more than the footers.
+            is_incomplete = " OR ".join(f"{name} IS NULL" for name in required)
+            post = self.read("posts").select(*required).where(is_incomplete).first()
+            missing = [name for name in required if post and post[name] is None]
         if missing:
-            raise ValueError(f"The posts at {location} lack the columns: {', '.join(missing)}")
+            raise ValueError(f"Posts at {location} lack the columns: {', '.join(missing)}")

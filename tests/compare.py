@@ -42,7 +42,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
         assert got.keys() == wanted.keys()
-        wrong = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])}
+        wrong = [(got[name], wanted[name]) for name in got if not _close(got[name], wanted[name])]
         assert not wrong, f"{wrong} in {got}"
 
 

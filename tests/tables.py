@@ -73,9 +73,9 @@ WORDS = {
         ("😀", "grinning_face"),
         ("🔥", "flame"),
         ("❤", "plain_heart"),
-        ("❤️‍🔥", "Burning-Heart"),
-        ("1️⃣", "key_1"),
-        ("*️⃣", "key_$0\\"),
+        ("❤\ufe0f\u200d🔥", "Burning-Heart"),
+        ("1\ufe0f\u20e3", "key_1"),
+        ("*\ufe0f\u20e3", "key_$0\\"),
         ("ℹ", "info"),
     ],
 }
@@ -85,11 +85,11 @@ FRAGMENTS = [
     *"axes wow wowow we family knows unhappy made disagree yes incorrect scared quickly".split(),
     *"new york city bank times the Élan İstanbul NAÏVE_ok straße rhythm 石雲 𝐛𝐨𝐥 ½ Ⅷ ٣".split(),
     *"don't DON’T can't've can't'vee gonna i'd 𝐛don't don't_ 3gonna awwww www http".split(),
-    *"😀 🔥🔥 ❤ ❤️‍🔥 1️⃣ *️⃣ ℹ 🦤 é a​b".split(),
+    *"😀 🔥🔥 ❤ ❤\ufe0f\u200d🔥 1\ufe0f\u20e3 *\ufe0f\u20e3 ℹ 🦤 e\u0301 a\u200bb".split(),
     *"https://x.example/don't?p=1 $1,200.50 12% 2024-13-45 12024-01-02 3.5. $ 1,,2".split(),
     *["new york", "New York Times", "york city bank", "[removed]", '"a,b"', "\\N", "\x00"],
 ]
-JOINS = [" "] * 12 + ["", "'", ". ", "! ", "?\n", ", ", "\r\n", "\t", " ", "　", "  "]
+JOINS = [" "] * 12 + ["", "'", ". ", "! ", "?\n", ", ", "\r\n", "\t", "\u00a0", "\u3000", "  "]
 
 _TYPES = {
     "string": pa.string(),
@@ -151,13 +151,16 @@ def request(request_id: int, config: dict | str | None) -> tuple:
 def odd_text(rng: random.Random, longest: int = 25) -> str | None:
     if rng.random() < 0.15:
         return rng.choice([None, "", " \n", "123", "the a"])
-    return "".join(rng.choice(FRAGMENTS) + rng.choice(JOINS) for _ in range(rng.randint(1, longest)))
+    length = rng.randint(1, longest)
+    return "".join(rng.choice(FRAGMENTS) + rng.choice(JOINS) for _ in range(length))
 
 
 def odd_rows() -> dict[str, list]:
     """Feeds full of nulls, ties, copies and faults, in which one key holds a third of the rows."""
     rng = random.Random(7)
     communities = ["big"] * 5 + ["zorvabets", "zorvabets", "Big", 'q"uote,\n', "é", "", "𝐛", "～"]
+    ages = [0, HOUR, DAY, 7 * DAY, 400 * DAY]
+    wishes = [None, ["big"], ["big"], ["é", "gone", "big", ""], ["gone"], []]
 
     def odd_post(id: str) -> dict:
         return post(
@@ -167,7 +170,7 @@ def odd_rows() -> dict[str, list]:
             odd_text(rng, rng.choice([10, 25, 25, 25, 250])),
             score=rng.choice([None, -3, 0, 5, 5, 5, 2**33, rng.randrange(100)]),
             num_comments=rng.choice([None, 0, 2, 70_000, rng.randrange(50)]),
-            created_utc=NOW - rng.choice([0, HOUR, DAY, 7 * DAY, 400 * DAY, rng.randrange(30 * DAY)]),
+            created_utc=NOW - rng.choice([*ages, rng.randrange(30 * DAY)]),
             url=rng.choice([None, "", " x "]),
             author=rng.choice([None, "", "ann", "Ann", "None"]),
             upvote_ratio=rng.choice([None, 0.1, 1 / 3]),
@@ -195,7 +198,7 @@ def odd_rows() -> dict[str, list]:
 
     def odd_request(request_id: int) -> tuple:
         options = {
-            "communities": rng.choice([None, ["big"], ["big"], ["é", "gone", "big", ""], ["gone"], []]),
+            "communities": rng.choice(wishes),
             "timeframe": rng.choice([None, "hour", "day", "month", "year", "all", "all", "Week"]),
             "postLimit": rng.choice([None, 1, 5, 6, 6, 1000, 0]),
         }

@@ -36,7 +36,9 @@ def on_odd(spark, odd_data, run_ahead):
 @pytest.fixture(scope="module")
 def on_empty(spark, tmp_path_factory, run_ahead):
     folder = write_tables(tmp_path_factory.mktemp("empty"))
-    return run_ahead("test_runs_on_empty_tables", lambda name: rows_of(QUERIES[name](spark, folder)))
+    return run_ahead(
+        "test_runs_on_empty_tables", lambda name: rows_of(QUERIES[name](spark, folder))
+    )
 
 
 @pytest.mark.parametrize("name", EXACT)

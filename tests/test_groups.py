@@ -17,7 +17,14 @@ from tests.tables import DAY, NOW, post
 
 SCORED = "community string, post_rank int, combined_sentiment double, score bigint, comments bigint"
 WORKED = {
-    "g1": [(0.5, 100, 10), (-0.25, 80, 40), (0, 60, 20), (0.75, 40, 30), (0.1, 20, 0), (-0.6, 10, 5)],
+    "g1": [
+        (0.5, 100, 10),
+        (-0.25, 80, 40),
+        (0, 60, 20),
+        (0.75, 40, 30),
+        (0.1, 20, 0),
+        (-0.6, 10, 5),
+    ],
     "g2": [(0.2, 50, 3), (0.4, 50, 9), (0.2, 50, 6), (0.4, 50, 1), (0.3, 50, 2)],
     "g3": [(0.25, 9, 1), (0.25, 7, 2), (0.25, 5, 4)],
 }
@@ -39,11 +46,12 @@ def worked(spark):
 
 def test_hand_worked_statistics(worked, either_route):
     found = {row[0]: row[1:] for row in metrics.group_metrics(worked).collect()}
-    assert found == {
-        "g1": pytest.approx((6, 0.083333, 0.490578, 0.022165, -1.101799, 0.450231, 0.449842), abs=1e-6),
-        "g2": pytest.approx((5, 0.3, 0.1, 0, -1.75, None, 0.1), abs=1e-6),
-        "g3": pytest.approx((3, 0.25, 0, None, None, 0.472222, None), abs=1e-6),
+    expected = {
+        "g1": (6, 0.083333, 0.490578, 0.022165, -1.101799, 0.450231, 0.449842),
+        "g2": (5, 0.3, 0.1, 0, -1.75, None, 0.1),
+        "g3": (3, 0.25, 0, None, None, 0.472222, None),
     }
+    assert found == {name: pytest.approx(values, abs=1e-6) for name, values in expected.items()}
 
 
 def test_hand_worked_lines_and_boxes(worked, either_route):
@@ -80,12 +88,13 @@ def test_a_hot_group_is_ranked_in_many_tasks(spark, monkeypatch):
 
 def test_quantiles_equal_numpy(spark, either_route):
     rng = random.Random(3)
-    values = {n: [rng.choice([0.0, 0.0, rng.gauss(0, 1)]) for _ in range(n)] for n in (1, 2, 5, 150)}
+    sizes = (1, 2, 5, 150)
+    values = {n: [rng.choice([0.0, 0.0, rng.gauss(0, 1)]) for _ in range(n)] for n in sizes}
     rows = [(n, value) for n, some in values.items() for value in [*some, None]] + [(0, None)]
     levels = {"least": 0.0, "third": 1 / 3, "median": 0.5, "most": 1.0}
     found = quantiles.quantiles(literal_table(spark, rows, "n int, x double"), ["n"], "x", levels)
     assert {row[0]: row[1:] for row in found.collect()} == {
-        n: pytest.approx((n, *np.quantile(some, list(levels.values())))) for n, some in values.items()
+        n: pytest.approx((n, *np.quantile(values[n], list(levels.values())))) for n in sizes
     }
 
 

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from postlens.operators import entities, language
+from postlens.operators import entities, language, ordering
 from postlens.operators.selection import Selection, select_posts
 from postlens.operators.sentiment import score_posts
 from postlens.queries.catalog import all_queries
@@ -57,9 +57,17 @@ def test_texts_are_cleaned_once_in_the_jvm(spark, small_data, plan_of, name, shu
     assert not [one for one in operators(plan) if re.search("Python|Arrow|Cartesian|Loop", one)]
 
 
+def test_slicing_a_group_does_not_clean_its_texts_again(spark, small_data, plan_of, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 10)
+    plan = plan_of(all_queries()["timeframe_metrics"](spark, small_data))
+    assert "_slice" in plan
+    assert plan.count(CLEANING) == 1
+
+
 def test_unused_analysis_is_neither_read_nor_computed(spark, small_data, plan_of):
     tables = Tables(spark, small_data)
-    measured = language.with_language_metrics(score_posts(tables.read("posts"), tables.words), tables.words)
+    scored = score_posts(tables.read("posts"), tables.words)
+    measured = language.with_language_metrics(scored, tables.words)
     plan = plan_of(entities.with_entities(measured, tables.words).select("community", "score"))
     assert CLEANING not in plan
     assert "ReadSchema: struct<community:string,score:bigint>" in plan

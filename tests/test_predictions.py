@@ -47,7 +47,8 @@ def check_sarcasm(rows, folder):
 
 def check_cross_validation(rows, _):
     assert len({row["label_id"] for row in rows}) == len(rows)
-    assert len({(row["post_id"], row["fold_no"]) for row in rows}) == len({row["post_id"] for row in rows})
+    fold_of_post = {row["post_id"]: row["fold_no"] for row in rows}
+    assert all(row["fold_no"] == fold_of_post[row["post_id"]] for row in rows)
     assert all(0.1 < n / len(rows) < 0.3 for n in Counter(row["fold_no"] for row in rows).values())
     assert area_under_roc([(row["probability"], row["sarcastic"]) for row in rows]) > 0.85
 
@@ -94,11 +95,13 @@ def check_importance(rows, _):
 
 def check_new_posts(rows, folder):
     current = run_sql(sql_for("refresh_scored_posts"), folder).to_pylist()
-    actual = {row["id"]: row["combined_sentiment"] for row in current if row["refresh_action"] == "new"}
+    new = [row for row in current if row["refresh_action"] == "new"]
+    actual = {row["id"]: row["combined_sentiment"] for row in new}
     assert sorted(row["id"] for row in rows) == sorted(actual)
     predicted = column(rows, "predicted_sentiment")
     assert np.corrcoef(predicted, [actual[row["id"]] for row in rows])[0, 1] > 0.3
-    assert column(rows, "threshold") == pytest.approx(np.nanmean(column(current, "previous_sentiment")))
+    archive_mean = np.nanmean(column(current, "previous_sentiment"))
+    assert column(rows, "threshold") == pytest.approx(archive_mean)
 
 
 def check_boxes(rows, folder):

@@ -46,10 +46,12 @@ def test_a_tagger_covers_a_text_longer_than_its_window(spark):
     body = " ".join(["dr hillside met hillside dr nobody x"] * 30)
     posts = literal_table(spark, [("", body)], "processed_title string, processed_selftext string")
     people = network(spark, after_doctor, ["O", "B-PERSON"])
-    (row,) = rows_of(with_pretrained_tags(posts, people, network(spark, after_doctor, ["ADV", "NOUN"])))
+    classes = network(spark, after_doctor, ["ADV", "NOUN"])
+    (row,) = rows_of(with_pretrained_tags(posts, people, classes))
     assert (row["title_entities"], row["title_pos"]) == ([], [])
     assert [one["entity"] for one in row["text_entities"]] == ["hillside", "nobody"] * 30
-    assert all(body[one["start_char"] : one["end_char"]] == one["entity"] for one in row["text_entities"])
+    for one in row["text_entities"]:
+        assert body[one["start_char"] : one["end_char"]] == one["entity"]
     assert row["text_pos"] == "ADV NOUN ADV ADV ADV NOUN ADV".split() * 30
     assert row["formality_score"] == pytest.approx(2 / 7)
 

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import cli
+from postlens.operators.selection import Selection
 from postlens.plans import analysis
 from postlens.plans.analysis import FALLBACK, TEXT_STAGES, analyze
 from postlens.plans.report import CHARTS, run_report
-from postlens.operators.selection import Selection
 from postlens.queries import inputs
 from postlens.sources import schemas
 from postlens.sources.tables import Tables
@@ -71,7 +71,8 @@ def test_a_missing_lexicon_leaves_cleaned_neutral_posts(spark, odd_data, tmp_pat
     assert result.failure.stage == "sentiment"
     assert "nothing" in result.failure.error
     assert "sentiment stage failed" in caplog.text
-    assert result.posts.columns == [*posts.columns, "processed_title", "processed_selftext", *FALLBACK]
+    cleaned = [*posts.columns, "processed_title", "processed_selftext"]
+    assert result.posts.columns == [*cleaned, *FALLBACK]
     assert result.posts.groupBy(*FALLBACK).count().collect() == [(0.0, "neutral", posts.count())]
 
 
@@ -114,5 +115,6 @@ def test_the_command_line_runs_queries_and_jobs(spark, odd_data, output, capsys)
     printed = capsys.readouterr().out
     assert "community_metrics" in printed
     assert "cleaned: complete\nsentiment: pending" in printed
-    assert spark.read.json(f"{output}/result").count() == Tables(spark, odd_data).read("posts").count()
+    n_posts = Tables(spark, odd_data).read("posts").count()
+    assert spark.read.json(f"{output}/result").count() == n_posts
     assert Path(output, "ranking/versions/1.json").exists()

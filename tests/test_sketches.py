@@ -60,7 +60,8 @@ def test_dominant_terms_are_all_found(spark, archive):
     for post in posts:
         text = f"{post['processed_title']} {post['processed_selftext']}"
         counts[post["community"]].update(text.split())
-    check_dominant(by(vocabulary.approx_frequent_terms(spark, folder), "community", "token"), counts)
+    found = by(vocabulary.approx_frequent_terms(spark, folder), "community", "token")
+    check_dominant(found, counts)
 
 
 def test_dominant_terms_survive_a_vocabulary_larger_than_the_sketch(spark):

@@ -51,7 +51,7 @@ PAGE_ERRORS = [
     ),
 ]
 STATUSES = [
-    *((config, "no_input") for config in (None, "", "{}", "[]", "7", "null", '{"a": 1', "{'a': 1}")),
+    *((text, "no_input") for text in (None, "", "{}", "[]", "7", "null", '{"a": 1', "{'a': 1}")),
     (json.dumps(CREDENTIALS) + " x", "no_input"),
     (json.dumps([CREDENTIALS]), "no_input"),
     ('{"other": null}', "missing_credentials"),
@@ -69,13 +69,15 @@ STATUSES = [
 ]
 AWKWARD_TEXTS = [
     *(None, "", " ", "  padded\t", '"', '""', '"quoted"', 'a,"b",c', "\\", '\\"', "ends\\", "\\N"),
-    *("null", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\r\n", "#note", "\x00", "﻿x", "😀 é"),
+    *("null", "a\nb", "a\r\nb", "a\rb", "\n", "\r", "\r\n", "#note", "\x00", '"\x00"\x00'),
+    *("\ufeffx", "😀\u00a0e\u0301"),
 ]
 
 
 def test_a_page_is_good_only_if_all_of_it_parses(make_tables):
     pages = [page(n, payload, status) for n, (payload, status, _) in enumerate(PAGE_ERRORS)]
-    records = rows_of(listings.listing_records(make_tables(listing_pages=pages).read("listing_pages")))
+    tables = make_tables(listing_pages=pages)
+    records = rows_of(listings.listing_records(tables.read("listing_pages")))
     errors = {row["page_id"]: row["page_error"] for row in records}
     assert errors == {n: error for n, (_, _, error) in enumerate(PAGE_ERRORS)}
     assert sorted((row["page_id"], row["child_no"]) for row in records if row["is_post"]) == [
@@ -109,15 +111,17 @@ def test_failed_crawls_are_recorded(spark, odd_data, output):
 
 def test_a_request_gets_the_first_status_that_applies(make_tables):
     requests = [request(n, config) for n, (config, _) in enumerate(STATUSES)] + [request(-1, {})]
-    checked = by(validate_requests(make_tables(run_requests=requests).read("run_requests")), "request_id")
+    tables = make_tables(run_requests=requests)
+    checked = by(validate_requests(tables.read("run_requests")), "request_id")
     assert [(config, checked[n]["status"]) for n, (config, _) in enumerate(STATUSES)] == STATUSES
     assert list(checked[-1].values()) == [-1, "ok", list(DEFAULT_COMMUNITIES), "week", 100]
     assert list(checked[0].values()) == [0, "no_input", None, None, None]
 
 
 def test_request_outputs_are_strict_json_without_credentials(spark, make_tables, output):
-    requests = [request(1, {"communities": ["forum"]}), request(2, {}), request(3, {"postLimit": 0})]
-    folder = str(Path(make_tables(posts=[post("a")], run_requests=requests).location("posts")).parent)
+    configs = [{"communities": ["forum"]}, {}, {"postLimit": 0}]
+    requests = [request(n, config) for n, config in enumerate(configs, 1)]
+    folder = make_tables(posts=[post("a")], run_requests=requests).folder
     jobs.validate_run_requests(spark, folder, output)
     jobs.request_output_records(spark, folder, output)
     assert spark.read.parquet(f"{output}/rejected_requests").collect() == [(3, "bad_limit")]
@@ -129,7 +133,7 @@ def test_request_outputs_are_strict_json_without_credentials(spark, make_tables,
 
 
 def test_any_text_survives_every_format(spark, make_tables, output):
-    rows = [post(f"00{n}", title=text, selftext=text, url=text) for n, text in enumerate(AWKWARD_TEXTS)]
+    rows = [post(f"00{n}", "forum", text, text, url=text) for n, text in enumerate(AWKWARD_TEXTS)]
     posts = make_tables(posts=rows).read("posts")
     copies = [Folder(f"{output}/{name}", name) for name in FORMATS]
     for copy in copies:
@@ -147,7 +151,8 @@ def test_missing_and_corrupt_sources_are_skipped_and_reported(spark, make_tables
     assert ingest.gather_posts(spark, [healthy, *broken], output).count() == 1
     report = by(Folder(f"{output}/source_report").read(spark, SOURCE_REPORT), "source")
     assert (report[healthy.path]["status"], report[healthy.path]["error"]) == ("ok", None)
-    assert all(report[one.path]["status"] == "failed" and report[one.path]["error"] for one in broken)
+    assert {report[one.path]["status"] for one in broken} == {"failed"}
+    assert all(report[one.path]["error"] for one in broken)
 
 
 def test_loading_needs_only_the_required_columns(spark, make_tables, tmp_path, output):
@@ -159,3 +164,13 @@ def test_loading_needs_only_the_required_columns(spark, make_tables, tmp_path, o
     assert row["created_utc"] == datetime(1970, 1, 1, 23, 59, 59)
     with pytest.raises(ValueError, match="lack the columns: community"):
         ingest.load_archive(Tables(spark, "", posts=str(tmp_path / "broken")), output)
+    with pytest.raises(ValueError, match="lack the columns: created_utc"):
+        ingest.load_archive(make_tables(posts=[post("a"), post("b", created_utc=None)]), output)
+    assert spark.read.parquet(f"{output}/posts").count() == 1
+
+
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        Folder(str(tmp_path)).write(spark.range(1))
+    assert (tmp_path / "notes.txt").read_text() == "keep"

@@ -71,7 +71,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_replay_changes_nothing(
 
 
 def test_a_refresh_scores_only_new_and_edited_texts(spark, make_tables, output):
-    archived = [post("voted", title="good"), post("edited", title="good"), post("idle", title="good")]
+    archived = [post(id, title="good") for id in ("voted", "edited", "idle")]
     fetches = [
         fetch(1, 0, "voted", title="good", score=50),
         fetch(2, 0, "edited", title="good", selftext=None),
@@ -83,14 +83,15 @@ def test_a_refresh_scores_only_new_and_edited_texts(spark, make_tables, output):
     store = ScoreStore(spark, output, make_tables(lexicon=[("good", -1.0, 1.0, -1.0)]).words)
     for _ in range(2):
         store.apply(tables.read("post_fetches"))
-        rows = by(store.table.read(), "id")
-        assert {id: (row["refresh_action"], row["combined_sentiment"] < 0) for id, row in rows.items()} == {
+        rows = by(store.table.read(), "id").items()
+        found = {id: (one["refresh_action"], one["combined_sentiment"] < 0) for id, one in rows}
+        assert found == {
             "voted": ("reused", False),
             "idle": ("reused", False),
             "edited": ("rescored", True),
             "new": ("new", True),
         }
-        assert rows["voted"]["score"] == 50
+        assert dict(rows)["voted"]["score"] == 50
 
 
 def test_a_summary_redoes_only_touched_days_and_forgets_moved_posts(spark, make_tables, output):

@@ -8,13 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from postlens.operators.sentiment import score_posts
 from postlens.queries.sql import sql_for
+from postlens.sources.schemas import RAW_POST
 from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
 from postlens.streaming import latest, logs
 from postlens.streaming.feeds import follow
 from postlens.streaming.topics import TopicUpdates
-from tests.compare import assert_matches_sql, by, rows_of
+from tests.compare import assert_matches_sql, rows_of
 from tests.tables import bodies, fetch
 
 
@@ -53,6 +55,15 @@ def test_a_restart_completes_a_half_applied_batch(
     assert_matches_sql(run().result(), sql_for(query), odd_data)
 
 
+def test_text_analysis_runs_unchanged_on_a_streaming_frame(spark, odd_data, output):
+    tables = Tables(spark, odd_data)
+    arriving = spark.readStream.schema(RAW_POST).parquet(tables.location("posts"))
+    scored = score_posts(arriving, tables.words).select("id", "title_compound", "text_compound")
+    writer = scored.writeStream.trigger(availableNow=True)
+    writer.start(f"{output}/scores", checkpointLocation=f"{output}/checkpoint").awaitTermination()
+    assert_matches_sql(spark.read.parquet(f"{output}/scores"), sql_for("compound_scores"), odd_data)
+
+
 def test_a_post_returns_to_the_top_when_another_falls(spark, make_tables, tmp_path, output):
     job, inbox = latest.TopPosts(make_tables(), output, limit=1), tmp_path / "inbox"
     inbox.mkdir()
@@ -81,7 +92,8 @@ def test_topics_learn_each_new_post_once_across_a_stop(make_tables, output, monk
         fetch(4, 1, "newer", selftext="bank loan"),
     ]
     tables = make_tables(posts=bodies("apple pear", "bank money"), post_fetches=fetches)
-    first, second = (tables.read("post_fetches").where(f"fetch_id {side} 2") for side in ("<=", ">"))
+    feed = tables.read("post_fetches")
+    first, second = feed.where("fetch_id <= 2"), feed.where("fetch_id > 2")
     job = TopicUpdates(tables, output)
     job.process(first)
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="killed"):
@@ -91,7 +103,7 @@ def test_topics_learn_each_new_post_once_across_a_stop(make_tables, output, monk
     resumed = TopicUpdates(tables, output)
     for batch in (second, second):
         resumed.process(batch)
-    counts = {token: sum(row["counts"]) for token, row in by(resumed.model.terms.rows(), "token").items()}
+    counts = {token: sum(by_topic) for token, by_topic in resumed.model.terms.rows().collect()}
     expected = {"apple": 2, "pear": 1, "quince": 2, "bank": 2, "money": 1, "loan": 1}
     assert counts == pytest.approx(expected)
     assert {(row["n_updates"], row["n_learned"]) for row in rows_of(resumed.result())} == {(2, 2)}

@@ -23,13 +23,13 @@ CLEANED = {
     "See https://x.y/z and www.foo.com now": "see",
     "awwww nice www": "nice www",
     "Élève naïve_ok 123": "élève naïve_ok",
-    "élan İs": "elan",
-    "Great 😀 day❤️‍🔥❤": "great grinning_face day burningheart plain_heart",
+    "e\u0301lan İs": "elan",
+    "Great 😀 day❤\ufe0f\u200d🔥❤": "great grinning_face day burningheart plain_heart",
     "goods cans axes": "good can axis",
-    "one two　three​four\x1ffive": "one two threefourfive",
+    "one\u00a0two\u3000three\u200bfour\x1ffive": "one two threefourfive",
     "½ Ⅷ ٣ ²": "½ ⅷ ²",
     "http://x/gonna": "to",
-    "gonna1️⃣": "going to key_",
+    "gonna1\ufe0f\u20e3": "going to key_",
 }
 
 
@@ -55,10 +55,11 @@ def test_cleaning_applies_its_steps_in_order(make_tables):
 
 
 def test_longest_emoji_wins_and_everything_else_stays(make_tables):
-    tables = make_tables(posts=bodies("❤️‍🔥❤️", "A  🦤\x00*️⃣\x00\x00", None))
+    texts = ["❤\ufe0f\u200d🔥❤\ufe0f", "A  🦤\x00*\ufe0f\u20e3\x00\x00", None]
+    tables = make_tables(posts=bodies(*texts))
     named = cleaning.rewrite_posts(tables.read("posts"), cleaning.emoji_rewrite(tables.words))
     assert in_order(by(named, "id"), "body_text", "n_replaced") == [
-        (" Burning-Heart  plain_heart ️", 2),
+        (" Burning-Heart  plain_heart \ufe0f", 2),
         ("A  🦤\x00 key_$0\\ \x00\x00", 1),
         ("", 0),
     ]

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import combinations
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -30,7 +31,7 @@ ODD_BODIES = {post["id"]: plain.clean(post["selftext"]) for post in ODD_POSTS}
 def themed(spark):
     """Documents on one of two themes, each with a word of its own."""
     rng = random.Random(5)
-    texts = [" ".join([*rng.choices(THEMES[n % 3 > 0].split(), k=15), f"own{n}"]) for n in range(60)]
+    texts = [" ".join(rng.choices(THEMES[n % 3 > 0].split(), k=15)) + f" own{n}" for n in range(60)]
     rows = [(str(n), "forum", text) for n, text in enumerate(texts)]
     return corpus.documents(literal_table(spark, rows, CLEANED), "id")
 
@@ -46,7 +47,8 @@ def on_odd(spark, odd_data, run_ahead):
 
 def test_digamma_is_the_slope_of_log_gamma():
     points, step = np.array([0.01, 0.2, 1, 7.5, 4000]), 1e-6
-    slopes = [(math.lgamma(x * (1 + step)) - math.lgamma(x * (1 - step))) / (2 * step * x) for x in points]
+    above, below = (np.vectorize(math.lgamma)(points * (1 + shift)) for shift in (step, -step))
+    slopes = (above - below) / (2 * step * points)
     assert kernels.digamma(points) == pytest.approx(slopes, rel=1e-6)
     assert kernels.trigamma(np.array([1.0])) == pytest.approx(math.pi**2 / 6)
 
@@ -181,7 +183,8 @@ def check_lists(rows):
 
 def check_documents(rows):
     check_lists(rows)
-    assert {row["id"]: row["n_tokens"] for row in rows} == {id: len(body) for id, body in ODD_BODIES.items()}
+    lengths = {id: len(body) for id, body in ODD_BODIES.items()}
+    assert {row["id"]: row["n_tokens"] for row in rows} == lengths
     assert len({tuple(row["topic_vector"]) for row in rows if not row["n_tokens"]}) == 1
     for row in rows:
         listed = {entry["topic"]: entry["prob"] for entry in row["document_topics"]}
@@ -191,9 +194,9 @@ def check_documents(rows):
 def check_new_posts(rows):
     check_lists(rows)
     known = {token for body in ODD_BODIES.values() for token in body}
-    fetches = sorted(odd_rows()["post_fetches"], key=lambda one: (one["fetched_at"], one["fetch_id"]))
+    fetches = sorted(odd_rows()["post_fetches"], key=itemgetter("fetched_at", "fetch_id"))
     latest = {one["id"]: one["selftext"] for one in fetches if one["id"] not in ODD_BODIES}
-    expected = {id: sum(token in known for token in plain.clean(text)) for id, text in latest.items()}
+    expected = {id: sum(word in known for word in plain.clean(text)) for id, text in latest.items()}
     assert {row["id"]: row["n_known"] for row in rows} == expected
 
 
