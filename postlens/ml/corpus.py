@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +116,18 @@ class TermTable:
         )
         return rows.join(rare.hint("merge"), key, "left")
 
+    @contextmanager
+    def placed(self, blocks: DataFrame) -> Iterator[DataFrame]:
+        """`blocks` for many passes: if rare terms must be joined in, they are shuffled once."""
+        if self._stored is None:
+            yield blocks
+            return
+        partitioned = blocks.repartition("block").persist(StorageLevel.DISK_ONLY)
+        try:
+            yield partitioned
+        finally:
+            partitioned.unpersist()
+
     def finder(self) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]:
         """For use in a task: `kernels.look_up` of some tokens, given their `rare_terms`."""
         common, n_topics = self._broadcast, self.n_topics

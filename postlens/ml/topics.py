@@ -55,10 +55,11 @@ class TopicModel:
         first = blocks.select(used).withColumn("counts", F.array(*map(start, range(n_topics))))
         model = cls(TermTable.of(first, n_topics), np.full(n_topics, 1 / n_topics))
         n_documents = blocks.agg(F.sum("n_documents")).first()[0]
-        for done in range(passes if n_documents else 0):
-            terms = model.terms.next(model._expected_counts(blocks))
-            prior = _improve_prior(model.prior, terms.summary / n_documents, (1 + done) ** -0.5)
-            model = cls(terms, prior)
+        with model.terms.placed(blocks) as placed:
+            for done in range(passes if n_documents else 0):
+                terms = model.terms.next(model._expected_counts(placed))
+                prior = _improve_prior(model.prior, terms.summary / n_documents, (1 + done) ** -0.5)
+                model = cls(terms, prior)
         return model
 
     def updated(self, blocks: DataFrame, memory: float = 1.0) -> TopicModel:

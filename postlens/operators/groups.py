@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postlens.session import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
-TOP_K_FAN_IN = 256
+FAN_IN = 256
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
@@ -37,6 +37,11 @@ def join_group_values(
     return rows.join(F.broadcast(large), keys).unionByName(others.join(groups.hint("merge"), keys))
 
 
+def merge_part() -> Column:
+    """A salt with which the partial results of all tasks are merged in `FAN_IN` parts first."""
+    return F.spark_partition_id() % FAN_IN
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int, rank: str
 ) -> DataFrame:
@@ -47,12 +52,12 @@ def top_per_group(
 def contenders(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], limit: int
 ) -> DataFrame:
-    """At most `TOP_K_FAN_IN` times `limit` rows per group, among them its first `limit`.
+    """At most `FAN_IN` times `limit` rows per group, among them its first `limit`.
 
     Spark trims each input partition before the shuffle, and a large group's survivors are then
     merged in several parts rather than in one task.
     """
-    parts = rows.withColumn("_part", F.spark_partition_id() % TOP_K_FAN_IN)
+    parts = rows.withColumn("_part", merge_part())
     return first_rows(parts, [*keys, "_part"], order, limit, "_rank").drop("_part", "_rank")
 
 

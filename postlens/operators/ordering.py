@@ -32,19 +32,21 @@ def with_running_total(
 
     `rows` is read three times, twice for the keys alone. Checkpoint it if the keys are costly.
     """
-    keys = [*map(F.col, group), *order]
-    key = F.struct(*(column.alias(f"key_{place}") for place, column in enumerate(keys)))
-    boundaries = _draw_boundaries(rows, key)
-    if group and not boundaries:
+    owner = F.struct(*group)
+    key = F.struct(owner.alias("owner"), *(by.alias(f"by_{n}") for n, by in enumerate(order)))
+    boundaries, n_boundaries = _draw_boundaries(rows, key)
+    if group and not n_boundaries:
         return rows.withColumns(_totals(weight, group, order))
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, key, boundaries))
-    sizes = sliced.groupBy(*group, "_slice").agg(F.sum(weight).alias("size"))
-    place, size = F.struct(*group, "_slice"), F.col("size")
-    # Only groups that a boundary cuts need a correction: at most two rows per boundary.
+    sliced = rows.withColumn("_slice", _count_at_or_before(boundaries, n_boundaries, key))
+    place, number, size = F.struct(*group, "_slice"), F.col("_slice"), F.col("size")
+    first_owner, last_owner = (F.get(boundaries, edge)["owner"] for edge in (number - 1, number))
+    # Only the two groups at a slice's ends can reach beyond it, which bounds the broadcast.
     corrections = (
-        sizes.withColumns(_totals(size, group, [F.col("_slice")]))
-        .where(F.col("group_total") != size)
+        sliced.where((owner == first_owner) | (owner == last_owner))
+        .groupBy(*group, "_slice")
+        .agg(F.sum(weight).alias("size"))
+        .withColumns(_totals(size, group, [number]))
         .select(
             place.alias("_place"),
             (F.col("running_total") - size).alias("_before"),
@@ -92,18 +94,21 @@ def _totals(weight: Column, group: Sequence[str], order: Sequence[Column]) -> di
     }
 
 
-def _draw_boundaries(rows: DataFrame, key: Column) -> list[str]:
-    """About one key in `SLICE_ROWS`, as JSON. A table that fits one task usually yields none."""
-    drawn = rows.select(key.alias("key")).sample(1 / SLICE_ROWS, seed=0)
-    thinned = drawn.orderBy(F.xxhash64("key")).limit(MAX_SLICES)
-    return [row[0] for row in thinned.select(F.to_json("key")).collect()]
+def _draw_boundaries(rows: DataFrame, key: Column) -> tuple[Column, int]:
+    """A sorted constant array of about one key in `SLICE_ROWS`, and its length.
+
+    A table that fits one task usually yields none.
+    """
+    keys = rows.select(key.alias("key"))
+    thinned = keys.sample(1 / SLICE_ROWS, seed=0).orderBy(F.xxhash64("key")).limit(MAX_SLICES)
+    drawn = [row[0] for row in thinned.select(F.to_json("key")).collect()]
+    listed = F.from_json(F.lit(f"[{','.join(drawn)}]"), ArrayType(keys.schema["key"].dataType))
+    return F.sort_array(listed), len(drawn)
 
 
-def _slice_number(rows: DataFrame, key: Column, boundaries: list[str]) -> Column:
-    """How many boundaries are at or before `key`, by binary search."""
-    layout = ArrayType(rows.select(key).schema[0].dataType)
-    ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(boundaries)}]"), layout))
-    strides = [2**power for power in reversed(range(max(1, len(boundaries).bit_length())))]
+def _count_at_or_before(ordered: Column, length: int, key: Column) -> Column:
+    """How many elements of a sorted array are at or before `key`, by binary search."""
+    strides = [2**power for power in reversed(range(max(1, length.bit_length())))]
 
     def advance(passed: Column, stride: Column) -> Column:
         return F.when(F.get(ordered, passed + stride - 1) <= key, passed + stride).otherwise(passed)

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from postlens.functions.arrays import explode_computed
 from postlens.functions.text import tokens
 from postlens.functions.times import month_start, utc_time
+from postlens.operators.groups import merge_part
 from postlens.operators.quantiles import QUARTILES
 from postlens.operators.vocabulary import post_tokens
 
 # The rank of an estimated quantile is off by about 1/QUANTILE_ACCURACY of the group.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A frequent-items sketch of this size miscounts by under 0.05% of the total.
@@ -61,7 +62,8 @@ def distinct_counts(cleaned: DataFrame) -> DataFrame:
     monthly = (
         cleaned.select("community", "author", "processed_selftext", month)
         .select("community", "month", "author", words)
-        .groupBy("community", "month")
+        .withColumn("part", merge_part())
+        .groupBy("community", "month", "part")
         .agg(
             F.count_if(once_per_post).alias("n_posts"),
             F.hll_sketch_agg("token", DISTINCT_PRECISION).alias("tokens"),
@@ -82,11 +84,16 @@ def distinct_counts(cleaned: DataFrame) -> DataFrame:
 
 def frequent_terms(cleaned: DataFrame) -> DataFrame:
     """The tokens that make up about 0.5% or more of a community's titles and bodies."""
-    leaders = f"approx_top_k(token, {math.ceil(1 / DOMINANT_SHARE)}, {TRACKED_TERMS})"
+    sketch = f"approx_top_k_accumulate(token, {TRACKED_TERMS})"
+    merged = f"approx_top_k_combine(sketch, {TRACKED_TERMS})"
+    leaders = f"approx_top_k_estimate({merged}, {math.ceil(1 / DOMINANT_SHARE)})"
     return (
         explode_computed(cleaned, post_tokens(), "token", keep=["community"])
+        .withColumn("part", merge_part())
+        .groupBy("community", "part")
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("n_tokens"))
         .groupBy("community")
-        .agg(F.expr(leaders).alias("leaders"), F.count("*").alias("total_tokens"))
+        .agg(F.expr(leaders).alias("leaders"), F.sum("n_tokens").alias("total_tokens"))
         .select("community", F.inline("leaders").alias("token", "approx_count"), "total_tokens")
         .where(F.col("approx_count") >= DOMINANT_SHARE * F.col("total_tokens"))
     )

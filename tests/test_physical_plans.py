@@ -23,11 +23,11 @@ ONE_PASS = {
     "emotion_distribution": 1,
     "analyzer_agreement": 1,
     "entity_sentiment": 1,
-    "approx_frequent_terms": 1,
     "approx_metric_quartiles": 1,
     "community_metrics": 1,
     "timeframe_metrics": 1,
     "approx_distinct_counts": 2,
+    "approx_frequent_terms": 2,
     "entity_pairs": 2,
     "daily_sentiment_trend": 2,
     "stance_engagement": 2,

@@ -38,6 +38,19 @@ def test_quartiles_are_within_one_percent_of_their_rank(spark, archive):
             assert ordered[max(0, low)] <= row[name] <= ordered[min(n - 1, high)]
 
 
+def test_quartiles_stay_accurate_when_many_sketches_are_merged(spark):
+    values = spark.range(400_000, numPartitions=64).selectExpr("id * 7919 % 400000 AS score")
+    analyzed = values.selectExpr(
+        "'forum' AS community",
+        "double(score) AS combined_sentiment",
+        "double(score) AS readability_score",
+        "score",
+        "score AS comments",
+    )
+    for row in rows_of(sketches.metric_quartiles(analyzed)):
+        assert [row["q1"], row["median"], row["q3"]] == pytest.approx([1e5, 2e5, 3e5], abs=1000)
+
+
 def test_distinct_counts_are_within_five_percent(spark, archive):
     folder, posts = archive
     periods = defaultdict(list)
