@@ -44,3 +44,21 @@ def tally(array: Column) -> Column:
         return bind(F.array_remove(F.transform(ordered, if_first), -1), measure)
 
     return bind(F.sort_array(array), runs)
+
+
+def running_sums(array: Column) -> Column:
+    """Each element plus all before it, by doubling strides.
+
+    Appending to a list inside `aggregate` would copy that list at every step.
+    """
+
+    def add_earlier(sums: Column, stride: Column) -> Column:
+        return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
+
+    def scan(values: Column) -> Column:
+        powers = F.sequence(F.lit(0), F.log2(F.size(values) + 0.5).cast("int"))
+        strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+        sums = F.aggregate(strides, values, add_earlier)
+        return F.when(F.size(values) > 1, sums).otherwise(values)
+
+    return bind(array, scan)

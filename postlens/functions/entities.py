@@ -1,13 +1,15 @@
-"""Finding names and numeric expressions in a text, with their character spans."""
+"""Finding names and numeric expressions in a text.
+
+An entity list holds structs of `entity`, `entity_label`, `start_char` and `end_char`. Spans count
+code points from 0 and exclude their end.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postlens.functions.arrays import bind
-
-ENTITY_LIST = "array<struct<entity:string,entity_label:string,start_char:int,end_char:int>>"
+from postlens.functions.arrays import bind, running_sums
 
 _NUMBER = "[0-9]++(?:[.,][0-9]++)*+"
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -36,26 +38,21 @@ def leftmost_longest(tokens: Column, candidates: Column) -> Column:
     Candidates are taken in order; one without a label or inside an earlier match is passed over.
     """
 
-    def scan(words: Column) -> Column:
-        def take(state: Column, run: Column) -> Column:
-            def advance(start: Column) -> Column:
-                entity = _entity(run["phrase"], run["entity_label"], start)
-                return F.struct(
-                    (run["place"] + run["n_tokens"]).alias("place"),
-                    (start + F.length(run["phrase"]) + 1).alias("offset"),
-                    F.concat(state["found"], F.array(entity)).alias("found"),
-                )
+    def decide(state: Column, run: Column) -> Column:
+        is_free = run["place"] >= state["free"]
+        return F.struct(
+            F.when(is_free, run["place"] + run["n_tokens"]).otherwise(state["free"]).alias("free"),
+            F.concat(state["taken"], F.when(is_free, "y").otherwise("n")).alias("taken"),
+        )
 
-            gap = run["place"] - state["place"]
-            skipped = F.length(F.array_join(_run(words, state["place"], gap), " ")) + 1
-            start = state["offset"] + F.when(gap > 0, skipped).otherwise(0)
-            is_match = run["entity_label"].isNotNull() & (gap >= 0)
-            return F.when(is_match, bind(start, advance)).otherwise(state)
+    def without_overlaps(named: Column) -> Column:
+        def keep_taken(state: Column) -> Column:
+            return F.filter(named, lambda _, at: F.substring(state["taken"], at + 1, 1) == "y")
 
-        state = F.expr(f"struct(0 AS place, 0 AS offset, cast(array() AS {ENTITY_LIST}) AS found)")
-        return F.aggregate(candidates, state, take)["found"]
+        return F.aggregate(named, F.expr("struct(0 AS free, '' AS taken)"), decide, keep_taken)
 
-    return bind(tokens, scan)
+    named = F.filter(candidates, lambda run: run["entity_label"].isNotNull())
+    return _locate_runs(tokens, bind(named, without_overlaps))
 
 
 def tagged_entities(tokens: Column, tags: Column) -> Column:
@@ -82,50 +79,64 @@ def tagged_entities(tokens: Column, tags: Column) -> Column:
         return bind(F.array_remove(F.transform(marks, if_boundary), -1), between)
 
     text = F.struct(tokens.alias("words"), tags.alias("marks"))
-    return leftmost_longest(tokens, bind(text, candidates))
+    return _locate_runs(tokens, bind(text, candidates))
 
 
 def numeric_entities(raw: Column) -> Column:
     """The entity list of the dates, money amounts, percentages and numbers of a raw text."""
 
-    def take(state: Column, step: Column) -> Column:
-        match = step["match"]
+    def found(gap: Column, match: Column) -> Column:
         label = (
             F.when(match.contains("-"), "DATE")
             .when(match.startswith("$"), "MONEY")
             .when(match.endswith("%"), "PERCENT")
             .otherwise("CARDINAL")
         )
-        start = state["offset"] + F.length(step["gap"])
-        return F.struct(
-            (start + F.length(match)).alias("offset"),
-            F.concat(state["found"], F.array(_entity(match, label, start))).alias("found"),
-        )
+        return F.when(match.isNotNull(), _match(match, label, F.length(gap) + F.length(match)))
 
-    steps = F.zip_with(
-        F.split(raw, _NUMERIC_ENTITY),
-        F.regexp_extract_all(raw, F.lit(_NUMERIC_ENTITY), 0),
-        lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")),
-    )
-    state = F.expr(f"struct(0 AS offset, cast(array() AS {ENTITY_LIST}) AS found)")
-    matched = F.filter(steps, lambda step: step["match"].isNotNull())
-    return F.aggregate(matched, state, take)["found"]
+    gaps = F.split(raw, _NUMERIC_ENTITY)
+    matches = F.regexp_extract_all(raw, F.lit(_NUMERIC_ENTITY), 0)
+    return _locate(F.filter(F.zip_with(gaps, matches, found), lambda one: one.isNotNull()))
 
 
 def _candidate(words: Column, place: Column, n_tokens: Column) -> Column:
-    phrase = F.array_join(_run(words, place, n_tokens), " ")
+    phrase = _joined(words, place, place + n_tokens)
     return F.struct(place.alias("place"), n_tokens.alias("n_tokens"), phrase.alias("phrase"))
 
 
-def _run(words: Column, place: Column, length: Column) -> Column:
-    """`length` tokens from `place` on. Inside a lambda, `slice` would copy the whole array."""
-    return F.transform(F.sequence(place, place + length - 1), lambda at: F.get(words, at))
+def _joined(words: Column, start: Column, end: Column) -> Column:
+    """The text of one or more tokens. Inside a lambda, `slice` would copy the whole array."""
+    return F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(words, at)), " ")
+
+
+def _locate_runs(tokens: Column, runs: Column) -> Column:
+    """The entity list for labelled candidates that do not overlap."""
 
+    def matches(text: Column) -> Column:
+        def measure(run: Column, number: Column) -> Column:
+            before = F.get(text["runs"], number - 1)
+            since = F.coalesce(before["place"] + before["n_tokens"], F.lit(0))
+            passed = _joined(text["words"], since, run["place"] + run["n_tokens"])
+            advance = F.length(passed) + (number > 0).cast("int")
+            return _match(run["phrase"], run["entity_label"], advance)
+
+        return F.transform(text["runs"], measure)
+
+    return _locate(bind(F.struct(tokens.alias("words"), runs.alias("runs")), matches))
+
+
+def _match(text: Column, label: Column, advance: Column) -> Column:
+    """`advance` is how many characters this match ends after the one before it."""
+    return F.struct(text.alias("text"), label.alias("label"), advance.alias("advance"))
+
+
+def _locate(matches: Column) -> Column:
+    def entity(match: Column, end: Column) -> Column:
+        return F.struct(
+            match["text"].alias("entity"),
+            match["label"].alias("entity_label"),
+            (end - F.length(match["text"])).alias("start_char"),
+            end.alias("end_char"),
+        )
 
-def _entity(text: Column, label: Column, start: Column) -> Column:
-    return F.struct(
-        text.alias("entity"),
-        label.alias("entity_label"),
-        start.alias("start_char"),
-        (start + F.length(text)).alias("end_char"),
-    )
+    return bind(matches, lambda found: F.zip_with(found, running_sums(found["advance"]), entity))

@@ -5,6 +5,7 @@ Trees split on order alone, so the features are not standardized for them.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
@@ -24,7 +25,7 @@ MAX_DEPTH = 5
 BACKTEST_PERIOD = timedelta(days=7)
 PREDICTIONS = ("predicted_sentiment", "predicted_engagement", "threshold", "trend_direction")
 
-_TARGET_SUMMARY = "target string, least double, most double, mean double"
+_TARGET_SUMMARY = "target string, folder string, least double, most double, mean double"
 
 
 @dataclass(frozen=True)
@@ -113,22 +114,24 @@ class Predictor:
         return table.withColumn("feature_rank", F.row_number().over(order))
 
     def save(self, path: str) -> None:
-        """Write the forests and, in `targets`, their training ranges and means."""
-        trained = [target for target, forest in self.forests.items() if forest.model is not None]
-        map_concurrently(
-            self.spark,
-            lambda target: self.forests[target].model.write().overwrite().save(f"{path}/{target}"),
-            trained,
-        )
-        rows = [(target, one.least, one.most, one.mean) for target, one in self.forests.items()]
+        """Write each forest to a new folder, and then the table `targets` that points to them."""
+
+        def save_one(target: str) -> tuple:
+            forest, folder = self.forests[target], None
+            if forest.model is not None:
+                folder = f"{target}-{uuid.uuid4().hex[:8]}"
+                forest.model.save(f"{path}/{folder}")
+            return target, folder, forest.least, forest.most, forest.mean
+
+        rows = map_concurrently(self.spark, save_one, self.forests)
         Folder(f"{path}/targets").write(literal_table(self.spark, rows, _TARGET_SUMMARY))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Predictor:
         def load_one(row: Row) -> tuple[str, Forest]:
-            target, least, most, mean = row
-            model = None if mean is None else RandomForestRegressionModel.load(f"{path}/{target}")
-            return target, Forest(model, least, most, mean)
+            target, folder, *summary = row
+            model = RandomForestRegressionModel.load(f"{path}/{folder}") if folder else None
+            return target, Forest(model, *summary)
 
         targets = Folder(f"{path}/targets").read(spark, _TARGET_SUMMARY).collect()
         return cls(spark, dict(map_concurrently(spark, load_one, targets)))

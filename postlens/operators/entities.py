@@ -37,9 +37,9 @@ def with_entities(
         key=lambda run: run["phrase"],
         each=lambda run, label: run.withField("entity_label", label),
     )
-    return labelled.withColumns(
-        {name: leftmost_longest(text, F.col(name)) for name, text in texts.items()}
-    )
+    lists = F.zip_with(F.array(*texts.values()), F.array(*texts), leftmost_longest)
+    found = {name: F.col("_lists")[place] for place, name in enumerate(texts)}
+    return labelled.withColumn("_lists", lists).withColumns(found).drop("_lists")
 
 
 def entity_spans(tagged: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and helpers that all jobs use."""
 
 from __future__ import annotations
 

@@ -25,7 +25,8 @@ class Words:
 
     def preload(self, *lookups: str) -> None:
         """Build the named lookups side by side instead of one after the other."""
-        map_concurrently(self._spark, lambda name: getattr(self, name), lookups)
+        missing = [name for name in lookups if name not in vars(self)]
+        map_concurrently(self._spark, lambda name: getattr(self, name), missing)
 
     @cached_property
     def emoji(self) -> Lookup:

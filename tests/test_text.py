@@ -176,6 +176,14 @@ def test_a_long_text_is_read_to_its_end(make_tables):
     assert spans(row["text_entities"]) == [("bank", "ORG", 100_013, 100_017)]
 
 
+def test_a_text_of_nothing_but_entities_is_located_in_full(make_tables):
+    tables = make_tables(posts=bodies("new york 7 " * 4096))
+    (row,) = analyzed(tables).values()
+    assert [found["start_char"] for found in row["text_entities"]] == list(range(0, 9 * 4096, 9))
+    numbers = by(entities.numeric_spans(tables.read("posts")), "start_char")
+    assert sorted(numbers) == list(range(9, 11 * 4096, 11))
+
+
 def test_empty_word_tables_leave_text_unrated(make_tables):
     tables = make_tables(posts=bodies("Don't 😀 go"), **{name: [] for name in plain.WORDS})
     (row,) = analyzed(tables).values()
