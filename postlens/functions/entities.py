@@ -16,51 +16,43 @@ _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _NUMERIC_ENTITY = rf"(?=[$0123456789])(?:{_DATE}|\${_NUMBER}|{_NUMBER}%?)"
 
 
-def phrase_candidates(tokens: Column, lengths: Column) -> Column:
-    """Token runs that could be names: structs of `place`, `n_tokens` and `phrase`.
+def phrase_candidates(words: Column, lengths: Column) -> Column:
+    """The token runs that could be names, as an entity list with overlaps and without labels.
 
     `lengths` has one element per token: null, or the lengths of the known phrases that begin
-    with that token, longest first.
+    with that token, longest first. `words` must be bound; see `arrays.bind`.
     """
 
-    def runs(words: Column) -> Column:
-        def starting_at(options: Column, place: Column) -> Column:
-            return F.transform(options, lambda n_tokens: _candidate(words, place, n_tokens))
+    def starting_at(options: Column, place: Column) -> Column:
+        return F.transform(options, lambda n_tokens: _run(place, place + n_tokens, F.lit("")))
 
-        return F.flatten(F.filter(F.transform(lengths, starting_at), lambda some: some.isNotNull()))
+    return _locate(words, F.flatten(F.array_compact(F.transform(lengths, starting_at))))
 
-    return bind(tokens, runs)
 
+def leftmost_longest(candidates: Column) -> Column:
+    """The `phrase_candidates` that were given a label and do not begin inside an earlier match."""
 
-def leftmost_longest(tokens: Column, candidates: Column) -> Column:
-    """The entity list of a cleaned text, from `phrase_candidates` that carry an `entity_label`.
-
-    Candidates are taken in order; one without a label or inside an earlier match is passed over.
-    """
-
-    def decide(state: Column, run: Column) -> Column:
-        is_free = run["place"] >= state["free"]
+    def decide(state: Column, name: Column) -> Column:
+        is_free = name["start_char"] >= state["free"]
         return F.struct(
-            F.when(is_free, run["place"] + run["n_tokens"]).otherwise(state["free"]).alias("free"),
+            F.when(is_free, name["end_char"]).otherwise(state["free"]).alias("free"),
             F.concat(state["taken"], F.when(is_free, "y").otherwise("n")).alias("taken"),
         )
 
-    def without_overlaps(named: Column) -> Column:
+    def without_overlaps(names: Column) -> Column:
         def keep_taken(state: Column) -> Column:
-            return F.filter(named, lambda _, at: F.substring(state["taken"], at + 1, 1) == "y")
+            return F.filter(names, lambda _, at: F.substring(state["taken"], at + 1, 1) == "y")
 
-        return F.aggregate(named, F.expr("struct(0 AS free, '' AS taken)"), decide, keep_taken)
+        chosen = F.aggregate(names, F.expr("struct(0 AS free, '' AS taken)"), decide, keep_taken)
+        return F.when(F.size(names) > 1, chosen).otherwise(names)
 
-    named = F.filter(candidates, lambda run: run["entity_label"].isNotNull())
-    return _locate_runs(tokens, bind(named, without_overlaps))
+    return bind(F.filter(candidates, lambda one: one["entity_label"].isNotNull()), without_overlaps)
 
 
 def tagged_entities(tokens: Column, tags: Column) -> Column:
     """The entity list of a cleaned text with one BIO tag per token, such as B-ORG, I-ORG or O."""
 
-    def candidates(text: Column) -> Column:
-        words, marks = text["words"], text["marks"]
-
+    def labelled_runs(marks: Column) -> Column:
         def label_at(place: Column) -> Column:
             return F.substr(F.coalesce(F.get(marks, place), F.lit("O")), F.lit(len("B-") + 1))
 
@@ -71,72 +63,67 @@ def tagged_entities(tokens: Column, tags: Column) -> Column:
 
         def between(boundaries: Column) -> Column:
             def run(place: Column, number: Column) -> Column:
-                n_tokens = F.coalesce(F.get(boundaries, number + 1), F.size(marks)) - place
-                return _candidate(words, place, n_tokens).withField("entity_label", label_at(place))
+                end = F.coalesce(F.get(boundaries, number + 1), F.size(marks))
+                return _run(place, end, label_at(place))
 
-            return F.filter(F.transform(boundaries, run), lambda one: one["entity_label"] != "")
+            return F.filter(F.transform(boundaries, run), lambda one: one["label"] != "")
 
         return bind(F.array_remove(F.transform(marks, if_boundary), -1), between)
 
-    text = F.struct(tokens.alias("words"), tags.alias("marks"))
-    return _locate_runs(tokens, bind(text, candidates))
+    return bind(tokens, lambda words: _locate(words, bind(tags, labelled_runs)))
 
 
 def numeric_entities(raw: Column) -> Column:
     """The entity list of the dates, money amounts, percentages and numbers of a raw text."""
 
-    def found(gap: Column, match: Column) -> Column:
+    def entity(match: Column, end: Column) -> Column:
         label = (
             F.when(match.contains("-"), "DATE")
             .when(match.startswith("$"), "MONEY")
             .when(match.endswith("%"), "PERCENT")
             .otherwise("CARDINAL")
         )
-        return F.when(match.isNotNull(), _match(match, label, F.length(gap) + F.length(match)))
+        return _entity(match, label, end - F.length(match))
 
-    gaps = F.split(raw, _NUMERIC_ENTITY)
-    matches = F.regexp_extract_all(raw, F.lit(_NUMERIC_ENTITY), 0)
-    return _locate(F.filter(F.zip_with(gaps, matches, found), lambda one: one.isNotNull()))
+    def locate(matches: Column) -> Column:
+        gaps = F.split(raw, _NUMERIC_ENTITY)
+        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
+        return F.zip_with(matches, running_sums(F.array_compact(steps)), entity)
 
+    return bind(F.regexp_extract_all(raw, F.lit(_NUMERIC_ENTITY), 0), locate)
 
-def _candidate(words: Column, place: Column, n_tokens: Column) -> Column:
-    phrase = _joined(words, place, place + n_tokens)
-    return F.struct(place.alias("place"), n_tokens.alias("n_tokens"), phrase.alias("phrase"))
 
+def _run(start: Column, end: Column, label: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), label.alias("label"))
 
-def _joined(words: Column, start: Column, end: Column) -> Column:
-    """The text of one or more tokens. Inside a lambda, `slice` would copy the whole array."""
-    return F.array_join(F.transform(F.sequence(start, end - 1), lambda at: F.get(words, at)), " ")
 
+def _locate(words: Column, runs: Column) -> Column:
+    """The entity list for runs of `words`, which are in the order of their starts."""
 
-def _locate_runs(tokens: Column, runs: Column) -> Column:
-    """The entity list for labelled candidates that do not overlap."""
+    def joined(start: Column, end: Column) -> Column:
+        # Inside a lambda, `slice` would copy the whole array.
+        places = F.sequence(start, end - 1)
+        return F.array_join(F.transform(places, lambda place: F.get(words, place)), " ")
 
-    def matches(text: Column) -> Column:
-        def measure(run: Column, number: Column) -> Column:
-            before = F.get(text["runs"], number - 1)
-            since = F.coalesce(before["place"] + before["n_tokens"], F.lit(0))
-            passed = _joined(text["words"], since, run["place"] + run["n_tokens"])
-            advance = F.length(passed) + (number > 0).cast("int")
-            return _match(run["phrase"], run["entity_label"], advance)
+    def entity(run: Column, start: Column) -> Column:
+        phrase = joined(run["start"], run["end"])
+        return bind(phrase, lambda text: _entity(text, run["label"], start))
 
-        return F.transform(text["runs"], measure)
+    def locate(ordered: Column) -> Column:
+        def step(run: Column, number: Column) -> Column:
+            since = F.coalesce(F.get(ordered, number - 1)["start"], F.lit(0))
+            passed = F.length(joined(since, run["start"])) + 1
+            return F.when(run["start"] > since, passed).otherwise(0)
 
-    return _locate(bind(F.struct(tokens.alias("words"), runs.alias("runs")), matches))
+        return F.zip_with(ordered, running_sums(F.transform(ordered, step)), entity)
 
+    return bind(runs, locate)
 
-def _match(text: Column, label: Column, advance: Column) -> Column:
-    """`advance` is how many characters this match ends after the one before it."""
-    return F.struct(text.alias("text"), label.alias("label"), advance.alias("advance"))
-
-
-def _locate(matches: Column) -> Column:
-    def entity(match: Column, end: Column) -> Column:
-        return F.struct(
-            match["text"].alias("entity"),
-            match["label"].alias("entity_label"),
-            (end - F.length(match["text"])).alias("start_char"),
-            end.alias("end_char"),
-        )
 
-    return bind(matches, lambda found: F.zip_with(found, running_sums(found["advance"]), entity))
+def _entity(text: Column, label: Column, start: Column) -> Column:
+    return F.struct(
+        text.alias("entity"),
+        label.alias("entity_label"),
+        start.alias("start_char"),
+        (start + F.length(text)).alias("end_char"),
+    )

@@ -75,5 +75,5 @@ def with_cleaned_text(
         {f"processed_{field}": raw_text(posts, field) for field in fields},
         split=lambda raw: text.bare_words(contractions.apply(emoji.apply(raw))),
         each=lambda word, base: F.coalesce(base, word),
-        combine=lambda lemmas: F.array_join(F.array_remove(lemmas, ""), " "),
+        combine=lambda _, lemmas: F.array_join(F.array_remove(lemmas, ""), " "),
     )

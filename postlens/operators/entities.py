@@ -30,16 +30,14 @@ def with_entities(
     Only tokens that begin some name are extended to phrases and looked up a second time.
     """
     words.preload("name_lengths", "name_labels")
-    texts = {ENTITY_COLUMNS[field]: tokens(f"processed_{field}") for field in fields}
-    labelled = words.name_labels.apply(
-        words.name_lengths.apply(cleaned, texts),
-        {name: phrase_candidates(text, F.col(name)) for name, text in texts.items()},
-        key=lambda run: run["phrase"],
-        each=lambda run, label: run.withField("entity_label", label),
+    texts = {ENTITY_COLUMNS[field]: F.col(f"processed_{field}") for field in fields}
+    return words.name_labels.apply(
+        words.name_lengths.apply(cleaned, texts, split=tokens, combine=phrase_candidates),
+        {name: F.col(name) for name in texts},
+        key=lambda candidate: candidate["entity"],
+        each=lambda candidate, label: candidate.withField("entity_label", label),
+        combine=lambda _, labelled: leftmost_longest(labelled),
     )
-    lists = F.zip_with(F.array(*texts.values()), F.array(*texts), leftmost_longest)
-    found = {name: F.col("_lists")[place] for place, name in enumerate(texts)}
-    return labelled.withColumn("_lists", lists).withColumns(found).drop("_lists")
 
 
 def entity_spans(tagged: DataFrame) -> DataFrame:

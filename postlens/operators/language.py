@@ -41,7 +41,7 @@ def with_language_metrics(cleaned: DataFrame, words: Words) -> DataFrame:
         {"_style": F.col("processed_selftext")},
         split=tokens,
         each=language.word_traits,
-        combine=language.style,
+        combine=lambda _, traits: language.style(traits),
     ).withColumns(
         {"subjectivity": F.col("_style.subjectivity"), "formality_score": F.col("_style.formality")}
     )

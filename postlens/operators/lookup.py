@@ -8,18 +8,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
+from postlens.functions.arrays import bind
 from postlens.operators.groups import join_group_values
 from postlens.session import checkpoint
 
 MAX_INLINE_ENTRIES = 100_000
 
 Step = Callable[[Column], Column]
+PairStep = Callable[[Column, Column], Column]
 
 
 def _unchanged(column: Column) -> Column:
     return column
 
 
+def _second(_: Column, column: Column) -> Column:
+    return column
+
+
 class Lookup:
     """A table of unique string `key` and any `value`, applied to arrays of tokens.
 
@@ -60,33 +66,36 @@ class Lookup:
         frame: DataFrame,
         texts: Mapping[str, Column],
         split: Step = _unchanged,
-        each: Callable[[Column, Column], Column] = lambda _, value: value,
-        combine: Step = _unchanged,
+        each: PairStep = _second,
+        combine: PairStep = _second,
         key: Step = _unchanged,
     ) -> DataFrame:
         """Add one column per entry of `texts`, computed from the text's looked-up elements.
 
         `split` makes an array of the text. `each` gets every element with the table's value for
-        `key(element)`, or null. `combine` turns the array of those results into the column.
+        `key(element)`, or null. `combine` makes the column from the array and those results.
         """
         if not self.is_inline:
             arrays = {name: split(text) for name, text in texts.items()}
-            joined = self._join_elements(frame, arrays, each, key)
-            return joined.withColumns({name: combine(F.col(name)) for name in texts})
+            return self._apply_by_join(frame, arrays, each, combine, key)
+
+        def look_up(element: Column) -> Column:
+            return each(element, self.get(key(element)))
 
         def process(text: Column) -> Column:
-            return combine(F.transform(split(text), lambda one: each(one, self.get(key(one)))))
+            return bind(split(text), lambda array: combine(array, F.transform(array, look_up)))
 
         # One expression serves all texts, so the plan holds the table once.
         together = frame.withColumn("_texts", F.transform(F.array(*texts.values()), process))
         results = {name: F.col("_texts")[place] for place, name in enumerate(texts)}
         return together.withColumns(results).drop("_texts")
 
-    def _join_elements(
+    def _apply_by_join(
         self,
         frame: DataFrame,
         arrays: Mapping[str, Column],
-        each: Callable[[Column, Column], Column],
+        each: PairStep,
+        combine: PairStep,
         key: Step,
     ) -> DataFrame:
         rows = checkpoint(frame.withColumns({**arrays, "_row": F.monotonically_increasing_id()}))
@@ -99,10 +108,10 @@ class Lookup:
             lists = (
                 join_group_values(elements, used, ["key"], size="count")
                 .groupBy("_row")
-                .agg(F.sort_array(F.collect_list(placed))["result"].alias(name))
+                .agg(F.sort_array(F.collect_list(placed))["result"].alias("_results"))
             )
-            joined = joined.drop(name).join(lists, "_row", "left")
-            joined = joined.withColumn(name, F.coalesce(name, F.array()))
+            combined = combine(F.col(name), F.coalesce("_results", F.array()))
+            joined = joined.join(lists, "_row", "left").withColumn(name, combined).drop("_results")
         return joined.drop("_row")
 
     def _require_inline(self) -> None:

@@ -18,7 +18,9 @@ def with_sentiment(cleaned: DataFrame, words: Words) -> DataFrame:
     `polarity`, `compound` and `sentiment`; and `is_rated`, false if neither analyzer knew a word.
     """
     fields = {"_title": F.col("processed_title"), "_text": F.col("processed_selftext")}
-    scored = words.ratings.apply(cleaned, fields, split=tokens, combine=text_scores)
+    scored = words.ratings.apply(
+        cleaned, fields, split=tokens, combine=lambda _, ratings: text_scores(ratings)
+    )
     title, body = map(F.col, fields)
     polarity = blend_fields(title["polarity"], body["polarity"])
     compound = blend_fields(title["compound"], body["compound"])

@@ -83,7 +83,7 @@ def influential_words(
         each=lambda token, polarity: F.when(
             polarity.isNotNull(), F.struct(token.alias("token"), polarity.alias("polarity"))
         ),
-        combine=F.array_compact,
+        combine=lambda _, found: F.array_compact(found),
     )
     impacts = (
         explode_computed(rated, F.col("rated"), "word", keep=["community"])
