@@ -5,15 +5,18 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
-from postlens.ml.pretrained import PretrainedSarcasm
+from postlens.ml.pretrained import Network, PretrainedSarcasm
 from postlens.operators.selection import (
     DEFAULT_POST_LIMIT,
     DEFAULT_TIMEFRAME,
     TIMEFRAMES,
     Selection,
 )
+from postlens.plans.analysis import Models
 from postlens.plans.archive import DEFAULT_PARTS, ArchiveScoring
 from postlens.plans.report import run_report
 from postlens.queries.catalog import all_queries
@@ -51,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("postlens", description="Text analytics for community posts.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def job(name: str, run, needs_output: bool = True) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable, needs_output: bool = True) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--data", required=True, help="folder of the input tables")
         command.add_argument("--output", required=needs_output, help="folder to write to")
@@ -63,6 +66,8 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--timeframe", choices=TIMEFRAMES, default=DEFAULT_TIMEFRAME)
     report.add_argument("--limit", type=int, default=DEFAULT_POST_LIMIT, help="posts per community")
     report.add_argument("--sarcasm-model", help="folder of an ONNX classifier; default: learn one")
+    report.add_argument("--entity-tagger", help="folder of an ONNX tagger; default: the gazetteer")
+    report.add_argument("--word-class-tagger", help="folder of an ONNX part-of-speech tagger")
 
     archive = job("archive", _archive)
     archive.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="steps of the scoring")
@@ -84,10 +89,16 @@ def _parser() -> argparse.ArgumentParser:
 
 def _report(options: argparse.Namespace) -> None:
     """Analyze the top posts of some communities and write tables, charts and a JSON report."""
-    tables, model = _tables(options), None
+    tables = _tables(options)
+    spark, models = tables.spark, Models.learned_from(tables)
     if options.sarcasm_model:
-        model = PretrainedSarcasm.load_or_zero(tables.spark, options.sarcasm_model)
-    run_report(tables, options.selection, options.output, model).show()
+        load = partial(PretrainedSarcasm.load_or_zero, spark, options.sarcasm_model)
+        models = replace(models, sarcasm=load)
+    if options.entity_tagger:
+        models = replace(models, entity_tagger=Network.load(spark, options.entity_tagger))
+    if options.word_class_tagger:
+        models = replace(models, word_class_tagger=Network.load(spark, options.word_class_tagger))
+    run_report(tables, options.selection, options.output, models).show()
 
 
 def _archive(options: argparse.Namespace) -> None:

@@ -19,6 +19,7 @@ from postlens.ml.features import FEATURES, TARGETS
 from postlens.session import literal_table, map_concurrently
 from postlens.sources.files import Folder
 
+# The size, seed and depth of each forest.
 N_TREES = 100
 SEED = 42
 MAX_DEPTH = 5

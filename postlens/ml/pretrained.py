@@ -114,22 +114,21 @@ def word_tags(tagger: Network, cleaned: str) -> Column:
     return tag(cleaned)
 
 
-def with_pretrained_tags(cleaned: DataFrame, entities: Network, word_classes: Network) -> DataFrame:
-    """Add entity lists as `with_entities` does, `title_pos`, `text_pos` and `formality_score`.
-
-    `entities` labels words in the BIO scheme; `word_classes` with universal parts of speech.
-    """
+def with_tagged_entities(cleaned: DataFrame, tagger: Network) -> DataFrame:
+    """Add `title_entities` and `text_entities` from a tagger with labels in the BIO scheme."""
     texts = {name: f"processed_{field}" for field, name in ENTITY_COLUMNS.items()}
-    tagged = cleaned.withColumns(
-        {
-            **{name: word_tags(entities, text) for name, text in texts.items()},
-            "title_pos": word_tags(word_classes, "processed_title"),
-            "text_pos": word_tags(word_classes, "processed_selftext"),
-        }
+    tagged = cleaned.withColumns({name: word_tags(tagger, text) for name, text in texts.items()})
+    return tagged.withColumns(
+        {name: tagged_entities(tokens(text), F.col(name)) for name, text in texts.items()}
     )
+
+
+def with_word_classes(cleaned: DataFrame, tagger: Network) -> DataFrame:
+    """Add `title_pos` and `text_pos`, universal parts of speech, and the `formality_score`."""
+    texts = {"title_pos": "processed_title", "text_pos": "processed_selftext"}
+    tagged = cleaned.withColumns({name: word_tags(tagger, text) for name, text in texts.items()})
     registers = F.transform(F.array_compact("text_pos"), register_of)
-    spans = {name: tagged_entities(tokens(text), F.col(name)) for name, text in texts.items()}
-    return tagged.withColumns(spans | {"formality_score": formality(registers)})
+    return tagged.withColumn("formality_score", formality(registers))
 
 
 def _check_size(n_bytes: int) -> None:

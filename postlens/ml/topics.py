@@ -21,11 +21,13 @@ from postlens.operators.groups import top_per_group
 from postlens.session import literal_table
 from postlens.sources.files import Folder
 
+# The default model: its topics, its passes over the documents, and the seed of its start.
 N_TOPICS = 5
 PASSES = 20
 SEED = 42
 # Topics below this probability are left out of a document's list.
 MIN_PROBABILITY = 0.01
+# How many terms describe a topic, and how many of them make its label.
 TOP_TERMS = 10
 LABEL_TERMS = 5
 

@@ -12,6 +12,7 @@ from postlens.functions.times import utc_time
 from postlens.operators.ordering import with_position, with_trailing
 from postlens.session import checkpoint
 
+# What stands in the author column for a deleted account.
 DELETED_AUTHOR = "None"
 FETCH_ORDER = ("fetched_at", "fetch_id")
 

@@ -7,12 +7,11 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.ml.sarcasm import SarcasmModel
 from postlens.operators import charts
 from postlens.operators.metrics import METRICS_SCHEMA, group_metrics
 from postlens.operators.posts import engagement, normalize
 from postlens.operators.selection import Selection, select_posts
-from postlens.plans.analysis import Analysis, analyze, train_sarcasm
+from postlens.plans.analysis import Analysis, Models, analyze
 from postlens.session import checkpoint, literal_table, map_concurrently, union_all
 from postlens.sources.files import store
 from postlens.sources.reports import NO_DATA, Report, read_report_metrics, write_report
@@ -48,7 +47,7 @@ CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
 
 
 def run_report(
-    tables: Tables, selection: Selection, output: str, sarcasm_model: SarcasmModel | None = None
+    tables: Tables, selection: Selection, output: str, models: Models | None = None
 ) -> DataFrame:
     """Write `analyzed_posts`, `charts` and `report.json` in `output`; return the report's metrics.
 
@@ -57,7 +56,7 @@ def run_report(
     spark = tables.spark
     tables.check_posts()
     selected = checkpoint(select_posts(tables.read("posts"), selection))
-    analysis = store_analysis(tables, selected, output, sarcasm_model)
+    analysis = store_analysis(tables, selected, output, models)
     posts, total = analysis.posts, analysis.posts.count()
 
     error = None
@@ -79,16 +78,16 @@ def run_report(
 
 
 def store_analysis(
-    tables: Tables, raw: DataFrame, output: str, sarcasm_model: SarcasmModel | None = None
+    tables: Tables, raw: DataFrame, output: str, models: Models | None = None
 ) -> Analysis:
     """Analyze raw posts in full, and write them as `analyzed_posts` in `output`.
 
-    Without a `sarcasm_model`, one is learned from the labelled posts of the archive.
+    Without `models`, sarcasm is learned from the labelled posts of the archive.
     """
     return analyze(
         normalize(raw),
         tables.words,
-        sarcasm_model=lambda: sarcasm_model or train_sarcasm(tables),
+        models or Models.learned_from(tables),
         keep=lambda posts: store(posts, output, "analyzed_posts"),
     )
 

@@ -48,7 +48,7 @@ class Tables:
         tasks = min(cores, size // BYTES_PER_SPREAD_TASK)
         if tasks < 2 or size >= cores * MIN_BYTES_PER_CORE:
             return table
-        return table.repartition(tasks, table.columns[0])
+        return table.repartition(tasks)
 
     def check_posts(self) -> None:
         """Fail clearly if the archive, or any post in it, lacks what no job can do without."""

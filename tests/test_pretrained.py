@@ -7,10 +7,13 @@ import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
 from postlens.ml import pretrained
-from postlens.ml.pretrained import Network, PretrainedSarcasm, with_pretrained_tags
+from postlens.ml.pretrained import Network, PretrainedSarcasm
 from postlens.ml.sarcasm import SarcasmClassifier
+from postlens.plans.analysis import TEXT_STAGES, Models, analyze
+from postlens.queries import inputs
 from postlens.session import literal_table
 from tests.compare import by, rows_of
+from tests.tables import bodies
 
 PIECES = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "sure", "poison", "dr", "hill", "##side"]
 SURE, POISON, DOCTOR = map(PIECES.index, ("sure", "poison", "dr"))
@@ -38,16 +41,18 @@ def test_a_classifier_gives_zero_for_blank_texts_and_failures(spark):
     assert model.failures.value == 1
 
 
-def test_a_tagger_covers_a_text_longer_than_its_window(spark):
+def test_a_tagger_covers_a_text_longer_than_its_window(spark, make_tables):
     def after_doctor(inputs):
         follows = np.roll(inputs["input_ids"], 1, axis=1) == DOCTOR
         return np.stack([~follows, follows], axis=-1)
 
     body = " ".join(["dr hillside met hillside dr nobody x"] * 30)
-    posts = literal_table(spark, [("", body)], "processed_title string, processed_selftext string")
+    tables = make_tables(posts=bodies(body))
     people = network(spark, after_doctor, ["O", "B-PERSON"])
     classes = network(spark, after_doctor, ["ADV", "NOUN"])
-    (row,) = rows_of(with_pretrained_tags(posts, people, classes))
+    models = Models(entity_tagger=people, word_class_tagger=classes)
+    analysis = analyze(inputs.posts(tables), tables.words, models, [*TEXT_STAGES, "entities"])
+    (row,) = rows_of(analysis.posts)
     assert (row["title_entities"], row["title_pos"]) == ([], [])
     assert [one["entity"] for one in row["text_entities"]] == ["hillside", "nobody"] * 30
     for one in row["text_entities"]:
