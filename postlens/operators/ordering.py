@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS = 50_000
-MAX_SLICES = 50_000
+MAX_SLICES = 10_000
+# Of this many drawn keys one becomes a boundary, which makes the slices about equally large.
+DRAWS_PER_SLICE = 10
 
 
 def with_position(
@@ -34,19 +36,18 @@ def with_running_total(
     """
     owner = F.struct(*group)
     key = F.struct(owner.alias("owner"), *(by.alias(f"by_{n}") for n, by in enumerate(order)))
-    boundaries, n_boundaries = _draw_boundaries(rows, key)
-    if group and not n_boundaries:
+    boundaries = _Boundaries(rows, key)
+    if group and not boundaries.keys:
         return rows.withColumns(_totals(weight, group, order))
 
-    sliced = rows.withColumn("_slice", _count_at_or_before(boundaries, n_boundaries, key))
-    place, number, size = F.struct(*group, "_slice"), F.col("_slice"), F.col("size")
-    first_owner, last_owner = (F.get(boundaries, edge)["owner"] for edge in (number - 1, number))
-    # Only the two groups at a slice's ends can reach beyond it, which bounds the broadcast.
+    sliced = boundaries.with_slice(rows)
+    place, size = F.struct(*group, "_slice"), F.col("size")
+    # Only a group that holds a boundary spans slices, so there are at most two rows per slice.
+    cut = sliced.join(boundaries.owners(), owner == F.col("_owner"), "semi") if group else sliced
     corrections = (
-        sliced.where((owner == first_owner) | (owner == last_owner))
-        .groupBy(*group, "_slice")
+        cut.groupBy(*group, "_slice")
         .agg(F.sum(weight).alias("size"))
-        .withColumns(_totals(size, group, [number]))
+        .withColumns(_totals(size, group, [F.col("_slice")]))
         .select(
             place.alias("_place"),
             (F.col("running_total") - size).alias("_before"),
@@ -94,23 +95,43 @@ def _totals(weight: Column, group: Sequence[str], order: Sequence[Column]) -> di
     }
 
 
-def _draw_boundaries(rows: DataFrame, key: Column) -> tuple[Column, int]:
-    """A sorted constant array of about one key in `SLICE_ROWS`, and its length.
+class _Boundaries:
+    """Sort `keys` about `SLICE_ROWS` rows apart, or further if that would make over `MAX_SLICES`.
 
-    A table that fits one task usually yields none.
+    A table that fits one task usually has none.
     """
-    keys = rows.select(key.alias("key"))
-    thinned = keys.sample(1 / SLICE_ROWS, seed=0).orderBy(F.xxhash64("key")).limit(MAX_SLICES)
-    drawn = [row[0] for row in thinned.select(F.to_json("key")).collect()]
-    listed = F.from_json(F.lit(f"[{','.join(drawn)}]"), ArrayType(keys.schema["key"].dataType))
-    return F.sort_array(listed), len(drawn)
 
-
-def _count_at_or_before(ordered: Column, length: int, key: Column) -> Column:
-    """How many elements of a sorted array are at or before `key`, by binary search."""
-    strides = [2**power for power in reversed(range(max(1, length.bit_length())))]
-
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(ordered, passed + stride - 1) <= key, passed + stride).otherwise(passed)
-
-    return F.aggregate(F.lit(strides), F.lit(0), advance)
+    def __init__(self, rows: DataFrame, key: Column):
+        draws = min(DRAWS_PER_SLICE, SLICE_ROWS)
+        drawn = (
+            rows.select(key.alias("key"))
+            .sample(draws / SLICE_ROWS, seed=0)
+            .orderBy(F.xxhash64("key"))
+            .limit(draws * MAX_SLICES)
+            .orderBy("key")
+        )
+        self.keys = [row[0] for row in drawn.select(F.to_json("key")).collect()[draws::draws]]
+        self._key = key
+        self._layout = ArrayType(drawn.schema["key"].dataType)
+        self._spark = rows.sparkSession
+
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, the number of boundaries at or before each row, by binary search.
+
+        Every halving is a projection of its own, which Spark compiles. Do not filter on the
+        result: pushing the filter down would double its size at each of them.
+        """
+        sliced, number = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+        for power in reversed(range(max(1, len(self.keys).bit_length()))):
+            middles = self._constant(self.keys[2**power - 1 :: 2 ** (power + 1)])
+            is_past = F.get(middles, number) <= self._key
+            sliced = sliced.withColumn("_slice", 2 * number + F.when(is_past, 1).otherwise(0))
+        return sliced
+
+    def owners(self) -> DataFrame:
+        """The group of every boundary as `_owner`, ready for a broadcast join."""
+        groups = self._constant(self.keys)["owner"]
+        return F.broadcast(self._spark.tvf.explode(groups).toDF("_owner"))
+
+    def _constant(self, keys: Sequence[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(keys)}]"), self._layout)

@@ -40,6 +40,8 @@ class ArchiveScoring:
     """
 
     def __init__(self, tables: Tables, folder: str, n_parts: int = DEFAULT_PARTS):
+        if n_parts < 1:
+            raise ValueError("The scoring needs at least one part")
         self._tables = tables
         self._folder = folder
         self._storage = Storage(tables.spark)

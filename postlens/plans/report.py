@@ -71,7 +71,7 @@ def run_report(
         metrics = literal_table(spark, [], f"community string, {METRICS_SCHEMA}")
 
     paths = [f"{output}/charts/{chart}" for chart in written]
-    communities = _communities(posts, selection)
+    communities = _communities(tables, selection)
     report = Report(metrics, communities, paths, selection.timeframe, total, error)
     write_report(report, f"{output}/report.json")
     return read_report_metrics(spark, f"{output}/report.json")
@@ -111,9 +111,10 @@ def chart_manifest(written: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _communities(posts: DataFrame, selection: Selection) -> DataFrame:
-    """The communities asked for, in their order, or else all that were found."""
+def _communities(tables: Tables, selection: Selection) -> DataFrame:
+    """The communities asked for, in their order, or else all of the archive."""
     if selection.communities is None:
-        return posts.select("community", F.col("community").alias("place")).distinct()
+        names = checkpoint(tables.read("posts").select("community").distinct())
+        return names.withColumn("place", F.col("community"))
     rows = [(name, f"{place:09}") for place, name in enumerate(selection.communities)]
-    return literal_table(posts.sparkSession, rows, "community string, place string")
+    return literal_table(tables.spark, rows, "community string, place string")

@@ -86,6 +86,16 @@ def test_a_hot_group_is_ranked_in_many_tasks(spark, monkeypatch):
     assert max(sizes) < 10_000
 
 
+def test_the_most_slices_still_give_exact_trailing_frames(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 1)
+    posts = spark.range(2 * ordering.MAX_SLICES).selectExpr(
+        "id", "string(id % 2) AS community", "1 AS score", "double(id) AS combined_sentiment"
+    )
+    rolled = metrics.with_rolling_std(metrics.with_post_rank(posts))
+    is_right = "post_rank = id DIV 2 + 1 AND (post_rank < 5 OR abs(rolling_std - sqrt(10)) < 1e-9)"
+    assert rolled.where(is_right).count() == 2 * ordering.MAX_SLICES
+
+
 def test_quantiles_equal_numpy(spark, either_route):
     rng = random.Random(3)
     sizes = (1, 2, 5, 150)

@@ -58,8 +58,11 @@ def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_d
 
 def test_a_report_holds_what_the_stages_before_a_failure_made(spark, odd_data, tmp_path, output):
     tables = Tables(spark, odd_data, gazetteer=str(tmp_path / "nothing"))
-    assert by(run_report(tables, Selection(["copies"]), output), "community").keys() == {"copies"}
+    metrics = by(run_report(tables, Selection(timeframe="hour"), output), "community")
     report = load_report(output)
+    assert report["metrics"].keys() == metrics.keys()
+    everywhere = sorted({row["community"] for row in rows_of(tables.read("posts"))})
+    assert report["analysis_summary"]["communities_analyzed"] == everywhere
     assert report["analysis_summary"]["error"].startswith("The entities stage failed")
     assert len(report["visualizations"]) == len(CHARTS) - 1
 

@@ -62,6 +62,7 @@ def test_a_stopped_merge_leaves_the_old_table_and_a_replay_changes_nothing(
         store.apply(tables.read("post_fetches"))
     store = PostStore(spark, output)
     assert_same_rows(rows_of(store.table.read()), before)
+    assert store.table.unused_folders() == []
 
     store.apply(tables.read("post_fetches"))
     merged = rows_of(store.table.read())
