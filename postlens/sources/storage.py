@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+import io
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
 from postlens.session import new_folder
 
+_PACKAGE = Path(__file__).parents[1]
+_SHIPPING = Lock()
+
 
 class Storage:
     """The few operations that jobs need beside Spark's readers and writers."""
@@ -90,3 +97,18 @@ class Storage:
     def _locate(self, path: str):
         place = self._hadoop.fs.Path(path)
         return place.getFileSystem(self._settings), place
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import postlens, unless it came as an archive that they have too."""
+    context, name = spark.sparkContext, f"{_PACKAGE.name}-sources.zip"
+    with _SHIPPING:
+        if not _PACKAGE.is_dir() or any(file.endswith(name) for file in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = f"{new_folder(spark, 'code')}/{name}"
+        Storage(spark).create(path, content.getvalue())
+        context.addPyFile(path)
