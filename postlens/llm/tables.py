@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.sources.storage import ship_package
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -14,5 +16,6 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table under its declared schema. A column that the files lack is null."""
+    """The table under its declared schema, on a cluster that is ready to run the operators."""
+    ship_package(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
