@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,7 @@ from postlens.operators.groups import broadcast_if_small
 RARITY_SLOTS = 2**20
 # 64-bit parts of the bitmap that every line carries, and of that for lines that pass with it.
 NARROW_BITMAP, WIDE_BITMAP = 2, 16
+OTHER_SPACES = "\t\v\f\r"
 
 
 def remove_repeated_lines(
@@ -86,7 +89,10 @@ class _Jaccard:
 
 def _lines(texts: DataFrame) -> DataFrame:
     """Each line's `number` and its `content`, with spaces as the only white space."""
-    lines = F.split(F.regexp_replace("text", r"[\x09\x0B-\x0D]", " "), "\n")
+    # Looking for these rare characters is far cheaper than replacing them.
+    has_others = reduce(or_, (F.col("text").contains(space) for space in OTHER_SPACES))
+    spaced = F.when(has_others, F.regexp_replace("text", f"[{OTHER_SPACES}]", " "))
+    lines = F.split(F.coalesce(spaced, "text"), "\n")
     return texts.select(*KEY, F.posexplode(lines).alias("number", "content"))
 
 
@@ -193,7 +199,7 @@ def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _wide_bitmaps(sets: DataFrame) -> DataFrame:
-    words = sets.select("line", "place", F.explode("words").alias("word"))
+    words = sets.select("line", F.explode("words").alias("word"))
     parts = (
         F.bit_xor(_bitmap_bit(part, WIDE_BITMAP)(F.col("hashed"))).alias(f"bits_{part}")
         for part in range(WIDE_BITMAP)
