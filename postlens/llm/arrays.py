@@ -117,26 +117,21 @@ class Words:
     def hashes(self) -> np.ndarray:
         return span_hashes(self.data, self.starts, self.ends)
 
-    def padded_hashes(self, before: int, after: int) -> tuple[np.ndarray, np.ndarray]:
-        """The word hashes with zeros around each text, and where each padded text begins."""
-        offsets = offsets_of(self.counts + before + after)
-        padded = np.zeros(offsets[-1], np.uint64)
-        padded[ranges(offsets[:-1] + before, self.counts)] = self.hashes()
-        return padded, offsets[:-1]
-
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The hash of every window of `width` words, and the number of windows of each text.
 
         A shorter text, even an empty one, is a single window.
         """
-        padded, starts = self.padded_hashes(0, width)
+        starts = offsets_of(self.counts + width)
+        padded = np.zeros(starts[-1], np.uint64)
+        padded[ranges(starts[:-1], self.counts)] = self.hashes()
         n_windows = len(padded) - width + 1
         windows = padded[:n_windows].copy()
         for step in range(1, width):
             windows *= GOLDEN
             windows += padded[step : step + n_windows]
         counts = np.maximum(self.counts - width + 1, 1)
-        return windows[ranges(starts, counts)], counts
+        return windows[ranges(starts[:-1], counts)], counts
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

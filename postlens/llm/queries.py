@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.language_model import KneserNeyModel
 from postlens.llm.line_dedup import remove_repeated_lines
 from postlens.llm.mixing import Recipe, cyclic_weights, mix_plan
 from postlens.llm.near_duplicates import near_duplicate_classes
+from postlens.llm.neighbours import build_index, search
 from postlens.llm.packing import pack_documents
+from postlens.llm.quality import quality_verdicts
 from postlens.llm.sharding import assign_shards
 from postlens.llm.staging import scratch_tables, store
 from postlens.llm.tables import read_table
@@ -20,6 +23,7 @@ from postlens.sources.storage import Storage
 
 RECIPE = Recipe(cyclic_weights(3, 1, 2), budget_share=1.5, max_epochs=2)
 TOKENIZER = "byte_bpe_50k.json"
+QUERY_EVERY = 20
 N_SHARDS = 24
 # What a shard spends on a row besides its text.
 ROW_OVERHEAD_BYTES = 8
@@ -41,6 +45,18 @@ def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
 
 
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is a multiple of `QUERY_EVERY`."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return search(build_index(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures and verdict, under a word-bigram model of the whole corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    return quality_verdicts(docs, KneserNeyModel.fit(docs))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability of being toxic, with the passages that make it so."""
     scored = toxicity_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
