@@ -174,3 +174,16 @@ def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(str(tmp_path)).write(spark.range(1))
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+def test_text_after_a_json_value_cannot_pass_for_part_of_it(make_tables):
+    # Made-up endings that try to close whatever the parser wraps around a text.
+    endings = ['],"x":[1', '],"x":[', '],"closed":true} <html>', ']},"members":{"x":[{}', ",{}"]
+    tables = make_tables(
+        listing_pages=[page(n, listing(post("a")) + end) for n, end in enumerate(endings)],
+        run_requests=[request(n, json.dumps(CREDENTIALS) + end) for n, end in enumerate(endings)],
+    )
+    pages = rows_of(listings.listing_records(tables.read("listing_pages")))
+    assert [row["page_error"] for row in pages] == ["bad_payload"] * len(endings)
+    requests = rows_of(validate_requests(tables.read("run_requests")))
+    assert [row["status"] for row in requests] == ["no_input"] * len(endings)
