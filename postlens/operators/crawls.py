@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +17,12 @@ COLLECTED_ORDER = ("page_no", "page_id", "child_no")
 MEASURES = ("combined_sentiment", "score", "comments")
 
 
-def follow_crawls(records: DataFrame) -> DataFrame:
+def follow_crawls(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Listing records, each once, with their crawl's first `failure` and `is_collected`.
 
-    A post is collected if it was listed before that failure. `MEASURES` are kept if present.
+    A post is collected if it was listed before that failure. `keep` names further columns.
     """
-    measures = [name for name in MEASURES if name in records.columns]
-    columns = [*CRAWL, *COLLECTED_ORDER, "page_error", "is_post", "id", *measures]
+    columns = [*CRAWL, *COLLECTED_ORDER, "page_error", "is_post", "id", *keep]
     distinct = checkpoint(records.select(columns).distinct())
     page = F.struct("page_no", "page_id", "page_error")
     crawls = distinct.groupBy(*CRAWL).agg(
@@ -57,8 +58,8 @@ def crawl_status(followed: DataFrame) -> DataFrame:
     )
 
 
-def crawl_metrics(followed: DataFrame) -> DataFrame:
+def crawl_metrics(scored: DataFrame) -> DataFrame:
     """The statistics of each crawl's collected posts, with volatility in the collected order."""
+    measured = checkpoint(scored.select(*CRAWL, *COLLECTED_ORDER, "id", *MEASURES))
     order = [F.col(name) for name in COLLECTED_ORDER]
-    ranked = with_position(followed.where("is_collected"), CRAWL, order, "post_rank")
-    return group_metrics(ranked, CRAWL)
+    return group_metrics(with_position(measured, CRAWL, order, "post_rank"), CRAWL)

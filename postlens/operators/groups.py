@@ -13,9 +13,13 @@ MAX_BROADCAST_ROWS = 500_000
 FAN_IN = 256
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a narrow table and mark it for a broadcast join if it is small, else for a shuffle."""
-    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys.hint("merge")
+def broadcast_if_small(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for a broadcast join if it is small, else for a shuffle.
+
+    It is counted unless `n_rows` is given.
+    """
+    n_rows = keys.count() if n_rows is None else n_rows
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys.hint("merge")
 
 
 def join_group_values(

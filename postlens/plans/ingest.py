@@ -39,7 +39,7 @@ def ingest_listings(tables: Tables, output: str) -> DataFrame:
 def measure_crawls(tables: Tables, output: str) -> DataFrame:
     """The statistics of every crawl. Those that hit a failed page go to `failed_crawls` too."""
     records = listings.listing_records(tables.texts("listing_pages"))
-    followed = crawls.follow_crawls(score_posts(records, tables.words))
+    followed = crawls.follow_crawls(records, ["title", "selftext", "score", "comments"])
     failed = crawls.crawl_status(followed.where(F.col("failure").isNotNull()))
     store(failed, output, "failed_crawls")
-    return crawls.crawl_metrics(followed)
+    return crawls.crawl_metrics(score_posts(followed.where("is_collected"), tables.words))

@@ -50,7 +50,7 @@ class PostStore:
             action = F.when(is_new, "inserted").otherwise("updated")
             return latest_versions(both, merge_action=action)
 
-        self.table.upsert(normalize(latest_versions(fetches)), "id", merge)
+        self.table.upsert(normalize(latest_versions(fetches)), merge)
 
 
 class ScoreStore:
@@ -75,7 +75,7 @@ class ScoreStore:
     def apply(self, fetches: DataFrame) -> None:
         """Take over each post's latest fetch, scoring only the texts that are new or edited."""
         changes = _with_digest(normalize(latest_versions(fetches)))
-        self.table.upsert(changes.drop("url", "author", "upvote_ratio"), "id", self._merge)
+        self.table.upsert(changes.drop("url", "author", "upvote_ratio"), self._merge)
 
     def _merge(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
         known = stored.select(

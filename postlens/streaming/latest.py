@@ -50,7 +50,8 @@ class CommunityMetrics:
     """Keeps each community's statistics in `metrics`, redoing those that a batch touches.
 
     Volatility depends on the order of all of a community's posts, which any vote can change, so
-    the statistics are recomputed from the stored scores. Texts are scored only as they arrive.
+    the statistics are recomputed from the stored scores. Of a post's fetches in a batch, only the
+    latest is scored.
     """
 
     feed = "post_fetches"
@@ -63,12 +64,16 @@ class CommunityMetrics:
         self._words = tables.words
 
     def process(self, batch: DataFrame) -> None:
-        _keep_latest(self.scores, score_posts(normalize(batch), self._words))
+        self.scores.upsert(latest_versions(normalize(batch)), self._merge)
         self.metrics.refresh_from(self.scores, group_metrics)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
 
+    def _merge(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
+        scored = score_posts(fetched, self._words).select(stored.columns)
+        return latest_versions(stored.unionByName(scored))
+
 
 class TopPosts:
     """Keeps each community's best posts in `ranking`.
@@ -103,4 +108,4 @@ def _keep_latest(table: SnapshotTable, fetches: DataFrame, **aggregates: Column)
     def merge(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(fetched), **aggregates)
 
-    table.upsert(latest_versions(fetches.select(table.columns), **aggregates), "id", merge)
+    table.upsert(latest_versions(fetches.select(table.columns), **aggregates), merge)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ MENTION_WINDOWS = "window_start timestamp_ntz, entity string, n_posts bigint, n_
 SLOT_HOURS = 6
 SLOTS_PER_WINDOW = 4
 
+_FETCHED_TEXTS = ["fetch_id", "id", "community", "fetched_at", "title", "selftext"]
+
 
 class ListingIngest:
     """Appends the posts of arriving listing pages to `posts`, and failures to `quarantine`."""
@@ -68,12 +72,15 @@ class FetchScores:
         self._words = tables.words
 
     def process(self, batch: DataFrame) -> None:
-        scored = with_stance(with_emotions(score_posts(batch, self._words)))
-        self.scores.insert_new(scored.select("*", "emotion_scores.*"), ["fetch_id"])
+        self.scores.insert_new(batch.select(_FETCHED_TEXTS), ["fetch_id"], self._score)
 
     def result(self) -> DataFrame:
         return self.scores.read()
 
+    def _score(self, fetches: DataFrame) -> DataFrame:
+        scored = with_stance(with_emotions(score_posts(fetches, self._words)))
+        return scored.select("*", "emotion_scores.*")
+
 
 class HourlySentiment:
     """Keeps sentiment per community and clock hour in `hours`; a late fetch corrects its hour."""
@@ -88,7 +95,8 @@ class HourlySentiment:
         self._words = tables.words
 
     def process(self, batch: DataFrame) -> None:
-        self.fetches.insert_new(score_posts(batch, self._words), ["fetch_id"])
+        score = partial(score_posts, words=self._words)
+        self.fetches.insert_new(batch.select(_FETCHED_TEXTS), ["fetch_id"], score)
         self.hours.refresh_from(self.fetches, _summarize_hours)
 
     def result(self) -> DataFrame:

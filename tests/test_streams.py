@@ -64,6 +64,24 @@ def test_text_analysis_runs_unchanged_on_a_streaming_frame(spark, odd_data, outp
     assert_matches_sql(spark.read.parquet(f"{output}/scores"), sql_for("compound_scores"), odd_data)
 
 
+@pytest.mark.parametrize(
+    ("module", "job", "n_different"),
+    [(latest, latest.CommunityMetrics, 500), (logs, logs.FetchScores, 1)],
+)
+def test_fetches_are_reduced_before_they_are_scored(
+    make_tables, output, monkeypatch, module, job, n_different
+):
+    def counting(posts, words):
+        n_scored.append(posts.count())
+        return score_posts(posts, words)
+
+    n_scored = []
+    monkeypatch.setattr(module, "score_posts", counting)
+    tables = make_tables(post_fetches=[fetch(n % n_different, 0, "a") for n in range(500)])
+    job(tables, output).process(tables.read("post_fetches"))
+    assert n_scored == [1]
+
+
 def test_a_post_returns_to_the_top_when_another_falls(spark, make_tables, tmp_path, output):
     job, inbox = latest.TopPosts(make_tables(), output, limit=1), tmp_path / "inbox"
     inbox.mkdir()
@@ -107,3 +125,4 @@ def test_topics_learn_each_new_post_once_across_a_stop(make_tables, output, monk
     expected = {"apple": 2, "pear": 1, "quince": 2, "bank": 2, "money": 1, "loan": 1}
     assert counts == pytest.approx(expected)
     assert {(row["n_updates"], row["n_learned"]) for row in rows_of(resumed.result())} == {(2, 2)}
+    assert len(list(Path(output, "models").iterdir())) == 2
