@@ -16,13 +16,17 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.ml.features import FEATURES, TARGETS
-from postlens.session import literal_table, map_concurrently
+from postlens.session import checkpoint, literal_table, map_concurrently
 from postlens.sources.files import Folder
+from postlens.sources.storage import Storage
 
 # The size, seed and depth of each forest.
 N_TREES = 100
 SEED = 42
 MAX_DEPTH = 5
+# Trees draw their samples by partition, so the posts are dealt out by their count and ids alone.
+MIN_PARTITIONS = 8
+ROWS_PER_PARTITION = 500_000
 BACKTEST_PERIOD = timedelta(days=7)
 PREDICTIONS = ("predicted_sentiment", "predicted_engagement", "threshold", "trend_direction")
 
@@ -40,10 +44,13 @@ class Forest:
 
     @classmethod
     def fit(cls, featured: DataFrame, label: str, n_trees: int, max_depth: int) -> Forest:
-        training = featured.select(*FEATURES, label).where(F.col(label).isNotNull())
-        least, most, mean = training.agg(F.min(label), F.max(label), F.avg(label)).first()
-        if mean is None:
+        labelled = featured.select("id", *FEATURES, label).where(F.col(label).isNotNull())
+        summary = labelled.agg(F.count("*"), F.min(label), F.max(label), F.avg(label))
+        n_posts, least, most, mean = summary.first()
+        if not n_posts:
             return cls(None, None, None, None)
+        n_partitions = max(MIN_PARTITIONS, n_posts // ROWS_PER_PARTITION)
+        training = checkpoint(labelled.repartition(n_partitions, "id").sortWithinPartitions("id"))
         regressor = RandomForestRegressor(
             featuresCol="_features",
             labelCol=label,
@@ -55,6 +62,21 @@ class Forest:
         )
         return cls(regressor.fit(_assemble(training)), least, most, mean)
 
+    def error_reductions(self, spark: SparkSession) -> list[float]:
+        """For each feature, the squared error that its splits remove, summed over all trees.
+
+        MLlib's own importances scale each tree to 1 first, which overrates trees that gain little.
+        """
+        if self.model is None:
+            return [0.0] * len(FEATURES)
+        with Storage(spark).scratch_folder("forest") as folder:
+            self.model.save(f"{folder}/model")
+            nodes = spark.read.parquet(f"{folder}/model/data").select("nodeData.*")
+            removed = F.sum(F.col("gain") * F.col("impurityStats")[0])
+            splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
+            by_feature = dict(splits.agg(removed).collect())
+        return [by_feature.get(number, 0.0) for number in range(len(FEATURES))]
+
     def with_prediction(self, assembled: DataFrame, name: str) -> DataFrame:
         if self.model is None:
             return assembled.withColumn(name, _double(None))
@@ -106,9 +128,8 @@ class Predictor:
         """Each feature's share of each forest's reduction in squared error, and its rank."""
         rows = []
         for target, forest in self.forests.items():
-            shares = [0.0] * len(FEATURES)
-            if forest.model is not None:
-                shares = forest.model.featureImportances.toArray().tolist()
+            reductions = forest.error_reductions(self.spark)
+            shares = [one / (sum(reductions) or 1) for one in reductions]
             rows += [(target, *pair) for pair in zip(FEATURES, shares)]
         table = literal_table(self.spark, rows, "target string, feature string, importance double")
         order = Window.partitionBy("target").orderBy(F.desc("importance"), "feature")

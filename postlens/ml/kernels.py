@@ -17,9 +17,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A document's topic counts are refined in up to 4 spells of 5 steps, until they move by less.
+# A document's topic counts are refined, in spells of a few steps, until they move by less.
 SETTLED = 0.01
-SPELLS = 4
 STEPS_PER_SPELL = 5
 # Work is cut into runs of about this many tokens, so that its arrays stay in the CPU's cache.
 TOKENS_PER_RUN = 16_000
@@ -91,9 +90,7 @@ class Block:
             active = np.arange(first, end)
             entries = slice(offsets[first], offsets[end])
             likelihood, count = weights.take(self.term[entries], axis=1), self.count[entries]
-            for _ in range(SPELLS):
-                if not len(active):
-                    break
+            while len(active):
                 sizes, current = self.sizes[active], gamma.take(active, axis=1)
                 starts = np.cumsum(sizes) - sizes
                 for _ in range(STEPS_PER_SPELL):

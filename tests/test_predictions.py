@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from postlens.ml.features import FEATURES, with_features
-from postlens.ml.forests import Predictor, backtest
-from postlens.ml.sarcasm import MAX_TOKENS, with_sarcasm
+from postlens.ml.forests import PREDICTIONS, Predictor, backtest
+from postlens.ml.sarcasm import MAX_TOKENS, N_FEATURES, TOLERANCE, with_sarcasm
 from postlens.operators import charts
 from postlens.plans.analysis import train_sarcasm
 from postlens.queries import inputs
@@ -179,6 +180,33 @@ def test_sarcasm_is_zero_unless_usable_labels_hold_both_verdicts(make_tables):
     assert row["sarcasm_adjusted_sentiment"] == row["combined_sentiment"]
 
 
+def test_the_sarcasm_fit_stops_on_its_tolerance(spark, small_data):
+    model = train_sarcasm(Tables(spark, small_data)).pipeline.stages[-1]
+    *_, before_last, last = model.summary.objectiveHistory
+    assert model.summary.totalIterations < model.getMaxIter()
+    assert last == pytest.approx(before_last, rel=10 * TOLERANCE)
+    assert model.numFeatures == N_FEATURES
+
+
+def test_forests_do_not_depend_on_partitioning(spark, odd_data):
+    posts = checkpoint(with_features(inputs.measured(Tables(spark, odd_data))))
+    whole, spread = (
+        rows_of(Predictor.fit(dealt, n_trees=10).with_predictions(posts).select("id", *PREDICTIONS))
+        for dealt in (posts.coalesce(1), posts.repartition(7))
+    )
+    assert_same_rows(whole, spread)
+
+
+def test_importance_follows_the_error_removed_and_not_the_number_of_trees(spark):
+    # A third of the trees never draw the one huge value, and gain only a little from the hour.
+    varying = {"post_hour": F.col("id") % 2, "joy": (F.col("id") == 0).cast("int")}
+    posts = spark.range(200).withColumns(dict.fromkeys(FEATURES, F.lit(0)) | varying)
+    posts = posts.withColumn("engagement", F.col("post_hour") + 1e4 * F.col("joy"))
+    shares = by(Predictor.fit(posts, ["engagement"]).feature_importance(), "feature")
+    assert shares["post_hour"]["importance"] == pytest.approx(200 * 0.25 / 1e8, rel=0.3)
+    assert shares["joy"]["importance"] == pytest.approx(1, abs=1e-5)
+
+
 def test_reloaded_forests_predict_the_same(spark, odd_data, output):
     posts = checkpoint(with_features(inputs.measured(Tables(spark, odd_data))))
     fitted = Predictor.fit(posts, n_trees=5)
