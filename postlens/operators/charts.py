@@ -82,7 +82,10 @@ def analyzer_comparison(scored: DataFrame) -> DataFrame:
 
 
 def sentiment_density(scored: DataFrame) -> DataFrame:
-    """A Gaussian kernel density per community and analyzer, with Scott's bandwidth."""
+    """A Gaussian kernel density per community and analyzer, with Scott's bandwidth.
+
+    Equal values, of which scores have many, share one weighted kernel.
+    """
     group = ["community", "analyzer"]
     values = checkpoint(analyzer_scores(scored).select(*group, "sentiment"))
     bandwidth = F.stddev_samp("sentiment") * F.pow(F.count("*"), -1 / 5)
@@ -97,14 +100,15 @@ def sentiment_density(scored: DataFrame) -> DataFrame:
     grid_value = F.col("start") + F.col("grid_no") * F.col("step")
     distance = (grid_value - F.col("sentiment")) / F.col("bandwidth")
     kernel = F.exp(-distance * distance / 2) / (F.col("bandwidth") * math.sqrt(2 * math.pi))
+    counted = values.groupBy(*group, "sentiment").count()
     return (
-        join_group_values(values, curves.where(F.col("span") >= NOISE), group, size="n_values")
+        join_group_values(counted, curves.where(F.col("span") >= NOISE), group, size="n_values")
         .withColumn("grid_no", F.explode(F.sequence(F.lit(0), F.lit(DENSITY_POINTS - 1))))
         .groupBy(*group, "grid_no")
         .agg(
             F.min(grid_value).alias("grid_value"),
             F.min("bandwidth").alias("bandwidth"),
-            F.avg(kernel).alias("density"),
+            F.sum(kernel * F.col("count") / F.col("n_values")).alias("density"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 SLICE_ROWS = 50_000
-MAX_SLICES = 10_000
+MAX_SLICES = 50_000
 # Of this many drawn keys one becomes a boundary, which makes the slices about equally large.
 DRAWS_PER_SLICE = 10
 
@@ -32,7 +32,7 @@ def with_running_total(
 ) -> DataFrame:
     """Add the sum of `weight` up to each row (`running_total`) and over its group (`group_total`).
 
-    `rows` is read three times, twice for the keys alone. Checkpoint it if the keys are costly.
+    `rows` is counted and read three times, twice for the keys alone. Checkpoint it if it is costly.
     """
     owner = F.struct(*group)
     key = F.struct(owner.alias("owner"), *(by.alias(f"by_{n}") for n, by in enumerate(order)))
@@ -98,21 +98,20 @@ def _totals(weight: Column, group: Sequence[str], order: Sequence[Column]) -> di
 class _Boundaries:
     """Sort `keys` about `SLICE_ROWS` rows apart, or further if that would make over `MAX_SLICES`.
 
-    A table that fits one task usually has none.
+    A table that fits one task has none. The share of keys that is drawn follows the row count, so
+    no step sees more than about `DRAWS_PER_SLICE` keys per slice, however large the table is.
     """
 
     def __init__(self, rows: DataFrame, key: Column):
-        draws = min(DRAWS_PER_SLICE, SLICE_ROWS)
-        drawn = (
-            rows.select(key.alias("key"))
-            .sample(draws / SLICE_ROWS, seed=0)
-            .orderBy(F.xxhash64("key"))
-            .limit(draws * MAX_SLICES)
-            .orderBy("key")
-        )
-        self.keys = [row[0] for row in drawn.select(F.to_json("key")).collect()[draws::draws]]
+        keys, n_rows = rows.select(key.alias("key")), rows.count()
+        self.keys = []
+        if n_rows > SLICE_ROWS:
+            draws = min(DRAWS_PER_SLICE, SLICE_ROWS)
+            drawn = keys.sample(draws / max(SLICE_ROWS, n_rows / MAX_SLICES), seed=0)
+            in_order = drawn.repartition(1).sortWithinPartitions("key").select(F.to_json("key"))
+            self.keys = [row[0] for row in in_order.collect()[draws::draws]]
         self._key = key
-        self._layout = ArrayType(drawn.schema["key"].dataType)
+        self._layout = ArrayType(keys.schema["key"].dataType)
         self._spark = rows.sparkSession
 
     def with_slice(self, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import explode_computed
@@ -16,6 +17,8 @@ from postlens.operators.vocabulary import post_tokens
 
 # The rank of an estimated quantile is off by about 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 1_000
+# A part of a group is summed up in this many points, which adds at most its inverse to that error.
+SUMMARY_POINTS = 200
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A frequent-items sketch of this size miscounts by under 0.05% of the total.
@@ -26,23 +29,43 @@ WHOLE_PERIOD = "all"
 
 
 def metric_quartiles(analyzed: DataFrame) -> DataFrame:
-    """Estimated quartiles of sentiment, readability, score and comments per community."""
+    """Estimated quartiles of sentiment, readability, score and comments per community.
+
+    Sketches are merged within salted parts first. Each part then stands in for its values by a
+    few evenly spaced quantiles, and the quartiles are read off the weighted points of all parts.
+    """
     metrics = [
         F.col("combined_sentiment"),
         F.col("readability_score"),
         F.col("score").cast("double").alias("score"),
         F.col("comments").cast("double").alias("num_comments"),
     ]
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
-    return (
+    group, n_values = ["community", "metric"], F.col("n_values")
+    grid = F.lit((np.arange(SUMMARY_POINTS) + 0.5) / SUMMARY_POINTS)
+    n_points = F.least(n_values, F.lit(SUMMARY_POINTS))
+    nearest = F.floor((F.col("point") + 0.5) / n_points * SUMMARY_POINTS).cast("int")
+    points = (
         analyzed.unpivot("community", metrics, "metric", "value")
-        .groupBy("community", "metric")
+        .withColumn("part", merge_part())
+        .groupBy(*group, "part")
         .agg(
             F.count("value").alias("n_values"),
-            *(estimates[place].alias(name) for place, name in enumerate(QUARTILES)),
+            F.percentile_approx("value", grid, QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .where(n_values > 0)
+        .withColumn("point", F.explode(F.sequence(F.lit(0), n_points - 1)))
+        .select(
+            *group, F.col("quantiles")[nearest].alias("value"), (n_values / n_points).alias("weight")
         )
-        .where(F.col("n_values") > 0)
     )
+    whole, weight = Window.partitionBy(*group), F.sum("weight")
+    reached = weight.over(whole.orderBy("value")) / weight.over(whole)
+    quartiles = (
+        F.min(F.when(F.col("reached") >= share, F.col("value"))).alias(name)
+        for name, share in QUARTILES.items()
+    )
+    counted = F.round(weight).cast("bigint").alias("n_values")
+    return points.withColumn("reached", reached).groupBy(*group).agg(counted, *quartiles)
 
 
 def distinct_counts(cleaned: DataFrame) -> DataFrame:
