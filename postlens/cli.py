@@ -9,14 +9,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from postlens.ml.pretrained import Network, PretrainedSarcasm
+from postlens.ml.tagger import Tagger
+from postlens.ml.topics import N_TOPICS
 from postlens.operators.selection import (
     DEFAULT_POST_LIMIT,
     DEFAULT_TIMEFRAME,
     TIMEFRAMES,
     Selection,
 )
-from postlens.plans.analysis import Models
+from postlens.plans.analysis import Models, supplied_sarcasm
 from postlens.plans.archive import DEFAULT_PARTS, ArchiveScoring
 from postlens.plans.report import run_report
 from postlens.queries.catalog import all_queries
@@ -65,9 +66,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--communities", nargs="+", help="default: all")
     report.add_argument("--timeframe", choices=TIMEFRAMES, default=DEFAULT_TIMEFRAME)
     report.add_argument("--limit", type=int, default=DEFAULT_POST_LIMIT, help="posts per community")
-    report.add_argument("--sarcasm-model", help="folder of an ONNX classifier; default: learn one")
-    report.add_argument("--entity-tagger", help="folder of an ONNX tagger; default: the gazetteer")
-    report.add_argument("--word-class-tagger", help="folder of an ONNX part-of-speech tagger")
+    report.add_argument("--topics", type=int, default=N_TOPICS, help="topics to learn")
+    report.add_argument(
+        "--supplied-sarcasm", action="store_true", help="use the ready-made classifier's tables"
+    )
+    report.add_argument(
+        "--supplied-tagger", action="store_true", help="find names and word classes by its weights"
+    )
 
     archive = job("archive", _archive)
     archive.add_argument("--parts", type=int, default=DEFAULT_PARTS, help="steps of the scoring")
@@ -90,14 +95,11 @@ def _parser() -> argparse.ArgumentParser:
 def _report(options: argparse.Namespace) -> None:
     """Analyze the top posts of some communities and write tables, charts and a JSON report."""
     tables = _tables(options)
-    spark, models = tables.spark, Models.learned_from(tables)
-    if options.sarcasm_model:
-        load = partial(PretrainedSarcasm.load_or_zero, spark, options.sarcasm_model)
-        models = replace(models, sarcasm=load)
-    if options.entity_tagger:
-        models = replace(models, entity_tagger=Network.load(spark, options.entity_tagger))
-    if options.word_class_tagger:
-        models = replace(models, word_class_tagger=Network.load(spark, options.word_class_tagger))
+    models = Models.learned_from(tables, options.topics)
+    if options.supplied_sarcasm:
+        models = replace(models, sarcasm=partial(supplied_sarcasm, tables))
+    if options.supplied_tagger:
+        models = replace(models, tagger=Tagger(tables.read("tagger_weights")))
     run_report(tables, options.selection, options.output, models).show()
 
 

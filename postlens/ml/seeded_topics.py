@@ -18,6 +18,7 @@ from postlens.ml.topics import N_TOPICS, PASSES
 from postlens.sources.files import Folder
 from postlens.sources.schemas import column_names
 from postlens.sources.storage import Storage
+from postlens.sources.tables import fingerprint
 
 SMOOTHING = 0.2
 SAVE_EVERY = 5
@@ -36,15 +37,16 @@ def fit_seeded_topics(
     """The `weight` of every `token` in every `topic` after exactly `passes` passes.
 
     The state is written to the folder `progress` every few passes and after the last. A run that
-    finds state there goes on from it, so the folder must belong to one corpus and one `n_topics`.
+    finds state there goes on from it, unless it is that of another corpus or `n_topics`.
     """
     spark, storage = cleaned.sparkSession, Storage(cleaned.sparkSession)
+    corpus = documents(cleaned, "community")
+    storage.claim(progress, f"{n_topics} topics of {fingerprint(corpus)}")
     done = max((n for n in map(int, storage.names(f"{progress}/done")) if n <= passes), default=0)
     if done:
         state = Folder(f"{progress}/pass-{done}").read(spark, _PROGRESS)
         terms = TermTable.of(_token_counts(state), n_topics)
     else:
-        corpus = documents(cleaned, "community")
         state = count_in_blocks(corpus)
         terms = TermTable.of(_seed_counts(corpus, n_topics), n_topics)
 

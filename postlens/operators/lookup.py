@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.functions.arrays import bind
 from postlens.operators.groups import join_group_values
-from postlens.session import checkpoint
+from postlens.session import SizeLimitError, checkpoint
 
 MAX_INLINE_ENTRIES = 100_000
 
@@ -116,4 +116,4 @@ class Lookup:
 
     def _require_inline(self) -> None:
         if not self.is_inline:
-            raise ValueError(f"This word table may have at most {MAX_INLINE_ENTRIES:,} entries")
+            raise SizeLimitError(f"This word table may have at most {MAX_INLINE_ENTRIES:,} entries")

@@ -21,6 +21,7 @@ from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
 
 DEFAULT_PARTS = 8
+INPUTS = "posts emoji_names contractions stop_words word_forms lexicon modifiers".split()
 
 _POST = "id string, community string, score bigint, comments bigint"
 STAGES = {
@@ -36,7 +37,8 @@ class ArchiveScoring:
     """Writes the `STAGES` as tables in `folder`, the sentiment stage in `n_parts` steps.
 
     A step counts as done only once its record exists under `status`, which is created after its
-    data. Whatever a stopped step left behind is written over when the step runs again.
+    data. Whatever a stopped step left behind is written over when the step runs again. A run
+    refuses to go on if any of the `INPUTS` has changed since the first.
     """
 
     def __init__(self, tables: Tables, folder: str, n_parts: int = DEFAULT_PARTS):
@@ -52,6 +54,7 @@ class ArchiveScoring:
 
     def run(self, max_steps: int | None = None) -> list[str]:
         """Do the steps that are not done yet, or only `max_steps` of them; return their names."""
+        self._storage.claim(self._folder, self._tables.fingerprint(*INPUTS))
         steps = self._steps()
         pending = [name for name in steps if not self._is_done(name)][:max_steps]
         for name in pending:

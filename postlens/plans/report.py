@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.ml.topic_shares import TOPIC_DISTRIBUTION, topic_distribution
 from postlens.operators import charts
 from postlens.operators.metrics import METRICS_SCHEMA, group_metrics
 from postlens.operators.posts import engagement, normalize
@@ -15,6 +16,7 @@ from postlens.plans.analysis import Analysis, Models, analyze
 from postlens.session import checkpoint, literal_table, map_concurrently, union_all
 from postlens.sources.files import store
 from postlens.sources.reports import NO_DATA, Report, read_report_metrics, write_report
+from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
 
 SENTIMENT_PREDICTION = (
@@ -44,6 +46,8 @@ CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "emotion_distribution": ("emotion_scores", charts.emotion_distribution),
     "prediction_analysis": ("predicted_sentiment", _prediction_chart),
 }
+# The tables beside the charts that say what the run's topic numbers mean.
+TOPIC_TABLES = ("topic_terms", "topic_distribution")
 
 
 def run_report(
@@ -52,33 +56,41 @@ def run_report(
     """Write `analyzed_posts`, `charts` and `report.json` in `output`; return the report's metrics.
 
     If nothing is selected or a stage fails, the report holds what could be made and an `error`.
+    No row of an earlier run stays: a table that this run cannot make is emptied.
     """
-    spark = tables.spark
+    spark, folder = tables.spark, f"{output}/charts"
     tables.check_posts()
-    selected = checkpoint(select_posts(tables.read("posts"), selection))
+    selected = checkpoint(select_posts(tables.texts("posts"), selection))
     analysis = store_analysis(tables, selected, output, models)
     posts, total = analysis.posts, analysis.posts.count()
 
-    error = None
-    if not total:
-        error = NO_DATA
-    elif analysis.failure:
-        error = f"The {analysis.failure.stage} stage failed: {analysis.failure.error}"
-    written = export_charts(posts, f"{output}/charts") if total else {}
-    if "combined_sentiment" in posts.columns:
-        metrics = checkpoint(group_metrics(posts))
-    else:
-        metrics = literal_table(spark, [], f"community string, {METRICS_SCHEMA}")
-
-    paths = [f"{output}/charts/{chart}" for chart in written]
-    communities = _communities(tables, selection)
-    report = Report(metrics, communities, paths, selection.timeframe, total, error)
+    exports = [
+        lambda: export_charts(posts, folder),
+        lambda: _export_topics(analysis, folder),
+        lambda: _metrics(posts),
+    ]
+    written, topics, metrics = map_concurrently(spark, lambda export: export(), exports)
+    _empty_others(spark, folder, written | topics)
+    no_topics = literal_table(spark, [], TOPIC_DISTRIBUTION)
+    report = Report(
+        metrics=metrics,
+        topic_distribution=topics.get("topic_distribution", no_topics),
+        communities=_communities(tables, selection),
+        visualizations=[f"{folder}/{chart}" for chart in written if total],
+        timeframe=selection.timeframe,
+        total_posts=total,
+        error=str(analysis.failure or "") if total else NO_DATA,
+    )
     write_report(report, f"{output}/report.json")
     return read_report_metrics(spark, f"{output}/report.json")
 
 
 def store_analysis(
-    tables: Tables, raw: DataFrame, output: str, models: Models | None = None
+    tables: Tables,
+    raw: DataFrame,
+    output: str,
+    models: Models | None = None,
+    fall_back: bool = True,
 ) -> Analysis:
     """Analyze raw posts in full, and write them as `analyzed_posts` in `output`.
 
@@ -89,6 +101,7 @@ def store_analysis(
         tables.words,
         models or Models.learned_from(tables),
         keep=lambda posts: store(posts, output, "analyzed_posts"),
+        fall_back=fall_back,
     )
 
 
@@ -111,6 +124,27 @@ def chart_manifest(written: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _export_topics(analysis: Analysis, folder: str) -> dict[str, DataFrame]:
+    if analysis.topics is None:
+        return {}
+    terms = store(analysis.topics.top_terms(), folder, "topic_terms")
+    shares = store(topic_distribution(analysis.posts, terms), folder, "topic_distribution")
+    return {"topic_terms": terms, "topic_distribution": shares}
+
+
+def _metrics(posts: DataFrame) -> DataFrame:
+    if "combined_sentiment" not in posts.columns:
+        return literal_table(posts.sparkSession, [], f"community string, {METRICS_SCHEMA}")
+    return checkpoint(group_metrics(posts))
+
+
+def _empty_others(spark: SparkSession, folder: str, written: Collection[str]) -> None:
+    for name in (*CHARTS, *TOPIC_TABLES):
+        if name not in written and Storage(spark).names(f"{folder}/{name}"):
+            layout = spark.read.parquet(f"{folder}/{name}").schema.toDDL()
+            store(literal_table(spark, [], layout), folder, name)
+
+
 def _communities(tables: Tables, selection: Selection) -> DataFrame:
     """The communities asked for, in their order, or else all of the archive."""
     if selection.communities is None:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlens.ml import tagger
 from postlens.operators import entities
 from postlens.queries import inputs
+from postlens.session import checkpoint
 from postlens.sources.tables import Tables
 
 
@@ -14,6 +16,14 @@ def post_entities(spark: SparkSession, data: str) -> DataFrame:
     return entities.entity_spans(_tagged(Tables(spark, data)))
 
 
+def pretrained_entity_tagging(spark: SparkSession, data: str) -> DataFrame:
+    """Names, listed or not, and parts of speech in all cleaned texts, by the supplied tagger."""
+    tables, texts = Tables(spark, data), ["processed_title", "processed_selftext"]
+    model = tagger.Tagger(tables.read("tagger_weights"))
+    cleaned = checkpoint(inputs.cleaned(tables).select("id", *texts))
+    return tagger.with_word_classes(tagger.with_tagged_entities(cleaned, model), model).drop(*texts)
+
+
 def pattern_entities(spark: SparkSession, data: str) -> DataFrame:
     """Dates, money amounts, percentages and numbers in the raw texts, which cleaning would drop."""
     return entities.numeric_spans(Tables(spark, data).texts("posts"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlens.ml import forests, sarcasm
+from postlens.ml import forests, sarcasm, sarcasm_network
 from postlens.ml.features import FEATURES, TARGETS, standardize, with_features
 from postlens.ml.forests import Predictor
 from postlens.operators import charts
 from postlens.operators.language import with_language_metrics
-from postlens.plans.analysis import train_sarcasm
+from postlens.plans.analysis import supplied_sarcasm, train_sarcasm
 from postlens.plans.report import SENTIMENT_PREDICTION
 from postlens.queries import inputs
 from postlens.session import checkpoint
@@ -32,6 +32,22 @@ def sarcasm_cross_validation(spark: SparkSession, data: str) -> DataFrame:
     return sarcasm.cross_validate(examples, labels)
 
 
+def pretrained_sarcasm_inference(spark: SparkSession, data: str) -> DataFrame:
+    """How likely each title and body is sarcastic, by the supplied convolutional classifier."""
+    tables = Tables(spark, data)
+    scored = sarcasm.with_sarcasm_probabilities(inputs.cleaned(tables), supplied_sarcasm(tables))
+    return scored.select("id", "title_sarcasm", "text_sarcasm")
+
+
+def sarcasm_model_audit(spark: SparkSession, data: str) -> DataFrame:
+    """How well the supplied classifier agrees with human verdicts, per community and overall."""
+    tables = Tables(spark, data)
+    labels = tables.read("sarcasm_labels")
+    examples = sarcasm.labelled_texts(tables.texts("posts"), labels, tables.words, ["community"])
+    judged = supplied_sarcasm(tables).with_probability(examples, "text", "probability")
+    return sarcasm_network.audit(judged)
+
+
 def prediction_features(spark: SparkSession, data: str) -> DataFrame:
     """The ten model features and both targets of every post."""
     featured = with_features(inputs.measured(Tables(spark, data)))

@@ -12,7 +12,7 @@ from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -28,6 +28,10 @@ DEFAULT_SETTINGS = {
 }
 
 
+class SizeLimitError(ValueError):
+    """An input is larger than the library can handle. No job may hide this behind a default."""
+
+
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
@@ -65,6 +69,14 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
+    """All rows of a table that has to be small."""
+    rows = frame.take(limit + 1)
+    if len(rows) > limit:
+        raise SizeLimitError(f"There may be at most {limit:,} {what}")
+    return rows
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

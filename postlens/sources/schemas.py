@@ -29,6 +29,12 @@ TABLES = {
     "gazetteer": "phrase string, entity_label string",
     "contractions": "short_form string, long_form string",
     "emoji_names": "emoji string, emoji_name string",
+    "sarcasm_pieces": "piece string, embedding array<double>",
+    "sarcasm_filters": (
+        "filter_no bigint, left_weights array<double>, own_weights array<double>, "
+        "right_weights array<double>, bias double, out_weight double"
+    ),
+    "tagger_weights": "task string, feature string, feature_value string, tag string, weight int",
 }
 
 

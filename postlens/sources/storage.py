@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import uuid
 import zipfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 from pathlib import Path
 from threading import Lock
 
@@ -48,24 +48,24 @@ class Storage:
 
     def read_bytes(self, path: str) -> bytes:
         system, place = self._locate(path)
-        stream = system.open(place)
-        try:
+        with closing(system.open(place)) as stream:
             return bytes(stream.readAllBytes())
-        finally:
-            stream.close()
 
     def create(self, path: str, content: str | bytes) -> None:
         """Make a new file that readers see whole or not at all. The file must not exist."""
-        folder, _, name = path.rpartition("/")
-        draft = f"{folder}/_{name}-{uuid.uuid4().hex}"
-        system, place = self._locate(draft)
-        stream = system.create(place, False)
-        try:
+        draft = _draft_of(path)
+        with self._new_file(draft) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
-        finally:
-            stream.close()
         self.move(draft, path)
 
+    def claim(self, folder: str, fingerprint: str) -> None:
+        """Tie a folder of saved progress to one input. If it belongs to another, refuse it."""
+        record = f"{folder}/input_fingerprint"
+        if not self.exists(record):
+            self.create(record, fingerprint)
+        elif self.read_text(record) != fingerprint:
+            raise ValueError(f"{folder} holds the progress of another input; choose a new folder")
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. The target must not exist."""
         system, old = self._locate(source)
@@ -76,12 +76,21 @@ class Storage:
         if not system.rename(old, new):
             raise OSError(f"Could not move {source} to {target}")
 
-    def copy(self, source: str, target: str) -> None:
-        """Copy a file, over the target if there is one."""
-        delete_source, overwrite = False, True
-        self._hadoop.fs.FileUtil.copy(
-            *self._locate(source), *self._locate(target), delete_source, overwrite, self._settings
-        )
+    def join_files(self, sources: Iterable[str], target: str) -> None:
+        """Put the files, one after another, in the place of `target`, which is never half there."""
+        draft = _draft_of(target)
+        with self._new_file(draft) as joined:
+            for system, place in map(self._locate, sources):
+                with closing(system.open(place)) as part:
+                    part.transferTo(joined)
+        (system, old), (_, new) = self._locate(draft), self._locate(target)
+        # Where a rename does not replace a file by itself, it has to be asked to.
+        if not system.rename(old, new):
+            choices = self._hadoop.fs.Options.Rename
+            options = self._spark.sparkContext._gateway.new_array(choices, 1)
+            options[0] = choices.OVERWRITE
+            context = self._hadoop.fs.FileContext.getFileContext(system.getUri(), self._settings)
+            context.rename(old, new, options)
 
     @contextmanager
     def scratch_folder(self, purpose: str) -> Iterator[str]:
@@ -94,6 +103,10 @@ class Storage:
         finally:
             system.delete(place, True)
 
+    def _new_file(self, path: str) -> closing:
+        system, place = self._locate(path)
+        return closing(system.create(place, False))
+
     def _locate(self, path: str):
         place = self._hadoop.fs.Path(path)
         return place.getFileSystem(self._settings), place
@@ -112,3 +125,8 @@ def ship_package(spark: SparkSession) -> None:
         path = f"{new_folder(spark, 'code')}/{name}"
         Storage(spark).create(path, content.getvalue())
         context.addPyFile(path)
+
+
+def _draft_of(path: str) -> str:
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/_{name}-{uuid.uuid4().hex}"

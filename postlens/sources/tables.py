@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.sources import schemas
 from postlens.sources.storage import Storage
@@ -50,6 +51,12 @@ class Tables:
             return table
         return table.repartition(tasks)
 
+    def fingerprint(self, *names: str) -> str:
+        """Changes when any file of the named tables is added, removed or rewritten. Reads none."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(list(map(self.location, names)))
+        return fingerprint(files.select("path", "length", "modificationTime"))
+
     def check_posts(self) -> None:
         """Fail clearly if the archive, or any post in it, lacks what no job can do without."""
         location, required = self.location("posts"), schemas.REQUIRED_POST_COLUMNS
@@ -62,3 +69,9 @@ class Tables:
             missing = [name for name in required if post and post[name] is None]
         if missing:
             raise ValueError(f"Posts at {location} lack the columns: {', '.join(missing)}")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A checksum of all rows that does not depend on their order."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()
+    return f"{n_rows}:{total or 0}"

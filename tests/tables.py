@@ -96,6 +96,7 @@ _TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "array<double>": pa.list_(pa.float64()),
     "timestamp_ntz": pa.timestamp("us"),
 }
 

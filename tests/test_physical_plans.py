@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import re
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from postlens.operators import entities, language, ordering
+from postlens.ml.topic_shares import TOPIC_DISTRIBUTION
+from postlens.operators import entities, language, ordering, selection
+from postlens.operators.metrics import METRICS_SCHEMA
 from postlens.operators.selection import Selection, select_posts
 from postlens.operators.sentiment import score_posts
 from postlens.queries.catalog import all_queries
+from postlens.session import literal_table
+from postlens.sources.reports import Report, write_report
+from postlens.sources.schemas import column_names
+from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
 
 # The link pattern occurs once in the cleaning expression, so it counts how often that is computed.
@@ -23,7 +32,7 @@ ONE_PASS = {
     "emotion_distribution": 1,
     "analyzer_agreement": 1,
     "entity_sentiment": 1,
-    "approx_metric_quartiles": 1,
+    "approx_metric_quartiles": 2,
     "community_metrics": 1,
     "timeframe_metrics": 1,
     "approx_distinct_counts": 2,
@@ -73,9 +82,45 @@ def test_unused_analysis_is_neither_read_nor_computed(spark, small_data, plan_of
     assert "ReadSchema: struct<community:string,score:bigint>" in plan
 
 
-def test_a_selection_filters_in_the_scan_and_trims_before_the_shuffle(spark, small_data, plan_of):
-    plan = plan_of(select_posts(Tables(spark, small_data).read("posts"), Selection(["a", "b"])))
+def test_a_selection_ranks_narrow_rows_that_are_trimmed_before_the_shuffle(
+    spark, small_data, plan_of, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(selection, "checkpoint", lambda rows: plans.append(plan_of(rows)) or rows)
+    select_posts(Tables(spark, small_data).read("posts"), Selection(["a", "b"]))
+    (plan,) = plans
     (pushed,) = re.findall("PushedFilters: .*", plan)
     assert "In(community" in pushed
     assert "GreaterThan(created_utc" in pushed
+    assert "selftext" not in plan
     assert operators(plan).index("WindowGroupLimit") < operators(plan).index("Exchange")
+
+
+def test_requested_posts_are_made_by_many_tasks(spark, medium_data):
+    posts = all_queries()["collect_requested_posts"](spark, medium_data)
+    sizes = [row["count"] for row in posts.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) >= min(4, spark.sparkContext.defaultParallelism)
+
+
+def test_the_keys_drawn_for_slicing_do_not_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 10)
+    monkeypatch.setattr(ordering, "MAX_SLICES", 20)
+    for n_rows in (1_000, 1_000_000):
+        assert 12 <= len(ordering._Boundaries(spark.range(n_rows), F.struct("id")).keys) <= 28
+
+
+def test_a_report_is_written_in_parallel_parts(spark, output, monkeypatch):
+    def counting(storage, sources, target):
+        n_parts.append(len(sources))
+        join_files(storage, sources, target)
+
+    n_parts, join_files = [], Storage.join_files
+    monkeypatch.setattr(Storage, "join_files", counting)
+    names = spark.range(40_000).selectExpr("sha(string(id)) AS community", "community AS place")
+    metrics = names.withColumns({name: F.lit(1) for name in column_names(METRICS_SCHEMA)})
+    no_topics = literal_table(spark, [], TOPIC_DISTRIBUTION)
+    write_report(Report(metrics, no_topics, names, [], "all", 40_000), output)
+    report = json.loads(Path(output).read_text())
+    assert n_parts[0] > 1
+    assert list(report["metrics"]) == sorted(row["community"] for row in names.collect())
+    assert list(report["metrics"]) == report["analysis_summary"]["communities_analyzed"]

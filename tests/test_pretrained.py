@@ -1,72 +1,117 @@
-"""Batching, windowing and failure handling around a network. The networks are made up."""
+"""The supplied tagger and sarcasm classifier against plain loops. The small weights are made up."""
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+from functools import partial
+
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models, pre_tokenizers, processors
-
-from postlens.ml import pretrained
-from postlens.ml.pretrained import Network, PretrainedSarcasm
-from postlens.ml.sarcasm import SarcasmClassifier
-from postlens.plans.analysis import TEXT_STAGES, Models, analyze
-from postlens.queries import inputs
-from postlens.session import literal_table
-from tests.compare import by, rows_of
-from tests.tables import bodies
-
-PIECES = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "sure", "poison", "dr", "hill", "##side"]
-SURE, POISON, DOCTOR = map(PIECES.index, ("sure", "poison", "dr"))
-
-
-def network(spark, forward, labels=()) -> Network:
-    tokenizer = Tokenizer(models.WordPiece({piece: n for n, piece in enumerate(PIECES)}))
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    tokenizer.post_processor = processors.BertProcessing(("[SEP]", 3), ("[CLS]", 2))
-    return Network(spark, b"", tokenizer.to_str(), labels, 16, open_weights=lambda _: forward)
-
-
-def test_a_classifier_gives_zero_for_blank_texts_and_failures(spark):
-    def count_sure(inputs):
-        if (inputs["input_ids"] == POISON).any():
-            raise ValueError("cannot read this")
-        votes = (inputs["input_ids"] == SURE).sum(axis=1)
-        return np.column_stack([np.zeros_like(votes), votes])
 
-    expected = {"sure": 1 / (1 + np.exp(-1)), "x " * 14 + "sure": 0.5, "sure poison": 0, "": 0}
-    texts = literal_table(spark, [(text,) for text in expected], "text string")
-    model = PretrainedSarcasm(spark, network(spark, count_sure))
-    scores = by(model.with_probability(texts, "text", "score"), "text")
-    assert {text: row["score"] for text, row in scores.items()} == pytest.approx(expected)
-    assert model.failures.value == 1
-
-
-def test_a_tagger_covers_a_text_longer_than_its_window(spark, make_tables):
-    def after_doctor(inputs):
-        follows = np.roll(inputs["input_ids"], 1, axis=1) == DOCTOR
-        return np.stack([~follows, follows], axis=-1)
+from postlens.ml import sarcasm_network
+from postlens.ml.sarcasm import MAX_TOKENS
+from postlens.ml.tagger import Tagger
+from postlens.plans.analysis import TEXT_STAGES, Models, analyze, supplied_sarcasm
+from postlens.queries import entities, inputs, predictions
+from postlens.queries.sql import sql_for
+from postlens.session import SizeLimitError
+from tests.compare import by, rows_of, run_sql
+from tests.plain import area_under_roc
+from tests.tables import bodies
 
-    body = " ".join(["dr hillside met hillside dr nobody x"] * 30)
-    tables = make_tables(posts=bodies(body))
-    people = network(spark, after_doctor, ["O", "B-PERSON"])
-    classes = network(spark, after_doctor, ["ADV", "NOUN"])
-    models = Models(entity_tagger=people, word_class_tagger=classes)
+PIECES = [("sure", [1.0]), ("su", [9.0]), ("##ly", [2.0]), ("[UNK]", [0.0]), ("poison", None)]
+FILTERS = [(0, [0.0], [0.0], None, 1.0, -3.0), (1, [0.5], [1.0], [0.0], -0.5, 2.0)]
+
+
+def test_the_classifier_gives_zero_for_blank_texts_and_failures(spark, make_tables):
+    logits = {"sure": -2, "surely": 1, "surer": -3, "x " * MAX_TOKENS + "surely": -3}
+    expected = {text: 1 / (1 + math.exp(-logit)) for text, logit in logits.items()}
+    expected |= {"surely poison": 0, "": 0}
+    tables = make_tables(posts=bodies(*expected), sarcasm_pieces=PIECES, sarcasm_filters=FILTERS)
+    scored = sorted(predictions.pretrained_sarcasm_inference(spark, tables.folder).collect())
+    assert [row["text_sarcasm"] for row in scored] == pytest.approx(list(expected.values()))
+
+
+def test_a_classifier_too_large_to_broadcast_fails_the_analysis(make_tables, monkeypatch):
+    monkeypatch.setattr(sarcasm_network, "MAX_PIECES", 2)
+    tables = make_tables(posts=bodies("sure"), sarcasm_pieces=PIECES, sarcasm_filters=FILTERS)
+    with pytest.raises(SizeLimitError, match="at most 2 word pieces"):
+        analyze(inputs.posts(tables), tables.words, Models(partial(supplied_sarcasm, tables)))
+
+
+def test_the_audit_equals_counting_all_pairs_of_labels(spark, small_data):
+    scores = by(predictions.pretrained_sarcasm_inference(spark, small_data), "id")
+    usable = f"""
+        SELECT DISTINCT label_id, id, community, text_field, sarcastic
+        FROM sarcasm_labels JOIN posts ON id = post_id JOIN ({sql_for("clean_text")}) USING (id)
+        WHERE sarcastic IN (0, 1) AND if(text_field = 'title', processed_title, processed_selftext) > ''
+    """
+    judged = defaultdict(list)
+    for label in run_sql(usable, small_data).to_pylist():
+        column = "title_sarcasm" if label["text_field"] == "title" else "text_sarcasm"
+        judged[label["community"]].append((scores[label["id"]][column], label["sarcastic"]))
+    overall = area_under_roc([pair for pairs in judged.values() for pair in pairs])
+    assert overall > 0.7
+
+    audited = by(predictions.sarcasm_model_audit(spark, small_data), "community")
+    assert audited.keys() == judged.keys()
+    for community, pairs in judged.items():
+        probability, verdict = np.array(pairs).T
+        assert audited[community] == pytest.approx(
+            {
+                "community": community,
+                "n_labels": len(pairs),
+                "sarcastic_share": verdict.mean(),
+                "mean_probability": probability.mean(),
+                "brier_score": np.mean((probability - verdict) ** 2),
+                "roc_auc": area_under_roc(pairs) if verdict.std() else None,
+                "overall_auc": overall,
+            }
+        )
+
+
+def test_the_tagger_equals_a_plain_greedy_loop(spark, small_data):
+    weights = defaultdict(Counter)
+    for row in run_sql("FROM tagger_weights WHERE task = 'pos'", small_data).to_pylist():
+        weights[row["tag"]][row["feature"], row["feature_value"]] = row["weight"]
+
+    def tagged(text: str) -> list[str]:
+        words, tags = text.split(), [""]
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            around = {"prev_word": before, "next_word": after, "prev_tag": tags[-1]}
+            features = (around | {"bias": "", "word": word, "suffix": word[-3:]}).items()
+            evidence = {tag: sum(weights[tag][one] for one in features) for tag in sorted(weights)}
+            tags.append(max(evidence, key=evidence.get))
+        return tags[1:]
+
+    posts = by(entities.pretrained_entity_tagging(spark, small_data), "id")
+    for row in run_sql(sql_for("clean_text"), small_data).to_pylist():
+        assert posts[row["id"]]["title_pos"] == tagged(row["processed_title"])
+        assert posts[row["id"]]["text_pos"] == tagged(row["processed_selftext"])
+    found = {one["entity"] for post in posts.values() for one in post["text_entities"]}
+    listed = set(run_sql("FROM gazetteer", small_data)["phrase"].to_pylist())
+    assert found & listed and found - listed
+
+
+def test_the_analysis_applies_a_tagger_to_whole_texts(make_tables):
+    body = " ".join(["dr hill side met hill dr nobody"] * 200)
+    weights = [
+        ("entity", "bias", "", "O", 2),
+        ("entity", "prev_word", "dr", "B-PERSON", 3),
+        ("entity", "prev_tag", "B-PERSON", "I-PERSON", 1),
+        *[("entity", "word", "side", "I-PERSON", 1)] * 2,
+        *[("entity", "word", "met", "B-ORG", 1)] * 3,
+        ("pos", "bias", "", "ADV", 1),
+        ("pos", "suffix", "ill", "NOUN", 2),
+    ]
+    tables = make_tables(posts=bodies(body), tagger_weights=weights)
+    models = Models(tagger=Tagger(tables.read("tagger_weights")))
     analysis = analyze(inputs.posts(tables), tables.words, models, [*TEXT_STAGES, "entities"])
     (row,) = rows_of(analysis.posts)
     assert (row["title_entities"], row["title_pos"]) == ([], [])
-    assert [one["entity"] for one in row["text_entities"]] == ["hillside", "nobody"] * 30
+    assert [one["entity"] for one in row["text_entities"]] == ["hill side", "nobody"] * 200
     for one in row["text_entities"]:
         assert body[one["start_char"] : one["end_char"]] == one["entity"]
-    assert row["text_pos"] == "ADV NOUN ADV ADV ADV NOUN ADV".split() * 30
+    assert row["text_pos"] == "ADV NOUN ADV ADV NOUN ADV ADV".split() * 200
     assert row["formality_score"] == pytest.approx(2 / 7)
-
-
-def test_a_missing_network_finds_no_sarcasm(spark, tmp_path, caplog):
-    assert PretrainedSarcasm.load_or_zero(spark, str(tmp_path)) == SarcasmClassifier()
-    assert "No sarcasm model" in caplog.text
-
-
-def test_a_network_too_large_to_broadcast_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(pretrained, "MAX_MODEL_BYTES", 10)
-    with pytest.raises(ValueError, match="at most 10 bytes"):
-        network(spark, None)

@@ -9,14 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import cli
+from postlens.operators import lookup
 from postlens.operators.selection import Selection
 from postlens.plans import analysis
 from postlens.plans.analysis import FALLBACK, TEXT_STAGES, analyze
-from postlens.plans.report import CHARTS, run_report
-from postlens.queries import inputs
+from postlens.plans.report import CHARTS, TOPIC_TABLES, run_report
+from postlens.queries import inputs, jobs
+from postlens.session import SizeLimitError
 from postlens.sources import schemas
+from postlens.sources.reports import read_report_topics
 from postlens.sources.tables import Tables
-from tests.compare import by, rows_of
+from tests.compare import assert_same_rows, by, rows_of
 from tests.tables import post
 
 
@@ -24,10 +27,25 @@ def load_report(output: str) -> dict:
     return json.loads(Path(output, "report.json").read_text(), parse_constant=pytest.fail)
 
 
+def check_topics(spark, output: str, report: dict, posts, n_topics: int) -> None:
+    terms = sorted(spark.read.parquet(f"{output}/charts/topic_terms").collect())
+    shares, analyzed = report["topic_distribution"], posts.collect()
+    assert_same_rows(rows_of(read_report_topics(spark, f"{output}/report.json")), shares)
+    expected = [(name, topic) for name in sorted(report["metrics"]) for topic in range(n_topics)]
+    assert [(share["community"], share["topic"]) for share in shares] == expected
+    for share in shares:
+        topic = share["topic"]
+        own = [dict(row.document_topics) for row in analyzed if row.community == share["community"]]
+        assert share["n_posts"] == len(own)
+        assert share["mean_prob"] == pytest.approx(sum(mix.get(topic, 0) for mix in own) / len(own))
+        assert share["terms"] == [row.term for row in terms if row.topic == topic]
+        assert share["topic_label"] == f"Topic {topic + 1}: {', '.join(share['terms'][:5])}"
+
+
 def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_data, output):
     names = ["zorvabets", 'q"uote,\n', "gone", "alone", ""]
     common = ["report", "--data", odd_data, "--output", output, "--limit", "7", "--communities"]
-    cli.main([*common, *names, "--timeframe", "all"])
+    cli.main([*common, *names, "--timeframe", "all", "--topics", "3"])
     report, posts = load_report(output), spark.read.parquet(f"{output}/analyzed_posts")
     assert report["analysis_summary"] == {
         "total_posts_analyzed": posts.count(),
@@ -42,10 +60,14 @@ def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_d
     assert all(spark.read.parquet(path).count() for path in report["visualizations"])
     assert set(schemas.column_names(schemas.POST)) <= set(posts.columns)
     assert not FALLBACK.keys() & set(posts.columns)
+    check_topics(spark, output, report, posts, n_topics=3)
 
     cli.main([*common, "gone"])
+    for table in ("analyzed_posts", *(f"charts/{name}" for name in (*CHARTS, *TOPIC_TABLES))):
+        assert spark.read.parquet(f"{output}/{table}").isEmpty()
     assert load_report(output) == {
         "metrics": {},
+        "topic_distribution": [],
         "visualizations": [],
         "analysis_summary": {
             "total_posts_analyzed": 0,
@@ -58,6 +80,7 @@ def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_d
 
 def test_a_report_holds_what_the_stages_before_a_failure_made(spark, odd_data, tmp_path, output):
     tables = Tables(spark, odd_data, gazetteer=str(tmp_path / "nothing"))
+    spark.range(3).write.parquet(f"{output}/charts/prediction_analysis")
     metrics = by(run_report(tables, Selection(timeframe="hour"), output), "community")
     report = load_report(output)
     assert report["metrics"].keys() == metrics.keys()
@@ -65,6 +88,37 @@ def test_a_report_holds_what_the_stages_before_a_failure_made(spark, odd_data, t
     assert report["analysis_summary"]["communities_analyzed"] == everywhere
     assert report["analysis_summary"]["error"].startswith("The entities stage failed")
     assert len(report["visualizations"]) == len(CHARTS) - 1
+    assert spark.read.parquet(f"{output}/charts/prediction_analysis").isEmpty()
+
+
+@pytest.mark.parametrize("failing", ["final", "intermediate"])
+def test_a_failing_write_raises_and_nothing_neutral_is_stored(make_tables, monkeypatch, failing):
+    def time_out(posts):
+        attempts.append(posts.columns)
+        raise TimeoutError("no answer from the store")
+
+    attempts, tables = [], make_tables(posts=[post("a", title="good")])
+    if failing == "intermediate":
+        monkeypatch.setattr(analysis, "checkpoint", lambda posts: time_out(posts))
+    with pytest.raises(OSError, match="no answer"):
+        analyze(inputs.posts(tables), tables.words, stages=TEXT_STAGES, keep=time_out)
+    assert len(attempts) == 1
+    assert "stance" in attempts[0] and not FALLBACK.keys() & attempts[0]
+
+
+def test_the_archive_analysis_fails_clearly_and_stores_nothing(spark, make_tables, output):
+    tables = make_tables(posts=[post("a", title="good")])
+    Path(tables.location("lexicon"), "0.parquet").write_text("made up to be unreadable")
+    with pytest.raises(RuntimeError, match="sentiment stage failed"):
+        jobs.analyze_posts(spark, tables.folder, output)
+    assert not Path(output).exists()
+
+
+def test_a_size_limit_never_makes_posts_neutral(make_tables, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 2)
+    tables = make_tables(posts=[post("a", title="good")])
+    with pytest.raises(SizeLimitError):
+        analyze(inputs.posts(tables), tables.words)
 
 
 def test_a_missing_lexicon_leaves_cleaned_neutral_posts(spark, odd_data, tmp_path, caplog):

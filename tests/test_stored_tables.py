@@ -11,6 +11,7 @@ from postlens.plans.archive import ArchiveScoring
 from postlens.plans.refresh import DailySummary, PostStore, ScoreStore
 from postlens.queries.sql import sql_for
 from postlens.session import literal_table
+from postlens.sources import snapshots
 from postlens.sources.snapshots import SnapshotTable
 from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
@@ -32,13 +33,36 @@ def files_in(folder: str) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
-def test_an_upsert_rewrites_only_the_partitions_a_row_leaves_or_enters(spark, output):
+def test_an_upsert_writes_only_its_change_however_many_partitions_it_touches(spark, output):
+    def items(step: int, shift: int):
+        return spark.range(0, 10_000, step).selectExpr("string(id)", f"int(id % 37 + {shift}) shelf")
+
     table = SnapshotTable(spark, output, ITEMS, F.col("shelf"))
-    table.overwrite(literal_table(spark, [("a", -1), ("b", 2), ("c", 3), ("d", 3)], ITEMS))
-    table.upsert(literal_table(spark, [("a", 3), ("e", 4)], ITEMS), "id", lambda _, new: new)
+    table.overwrite(items(1, shift=-5))
+    table.upsert(items(100, shift=0), lambda _, new: new)
     reopened = SnapshotTable(spark, output, ITEMS, F.col("shelf"))
-    assert sorted(reopened.read().collect()) == [("a", 3), ("b", 2), ("c", 3), ("d", 3), ("e", 4)]
-    assert sorted(reopened.version().folders.values()) == [[2], [3, 4]]
+    expected = [(str(n), n % 37 - (5 if n % 100 else 0)) for n in range(10_000)]
+    assert sorted(reopened.read().collect()) == sorted(expected)
+    assert sorted(reopened.read([-5]).collect()) == sorted(row for row in expected if row[1] == -5)
+    assert spark.read.parquet(f"{output}/data/2-*").count() == 2 * 100
+
+
+def test_many_upserts_leave_few_folders_and_never_rewrite_a_large_one(spark, output, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_FOLDERS", 3)
+    table = SnapshotTable(spark, output, ITEMS, F.col("shelf"))
+    expected = {str(n): n % 5 for n in range(200)}
+    table.overwrite(literal_table(spark, list(expected.items()), ITEMS))
+    (first,) = table.version().folders()
+    for batch in range(7):
+        changes = {"0": batch, str(batch % 4 + 1): 9, f"new {batch}": 1}
+        table.upsert(literal_table(spark, list(changes.items()), ITEMS), lambda _, new: new)
+        expected |= changes
+        assert sorted(table.read().collect()) == sorted(expected.items())
+        assert first in table.version().folders()
+        assert len(table.version().folders()) <= 3
+    table.compact()
+    assert sorted(table.read().collect()) == sorted(expected.items())
+    assert list(table.version().folders().values()) == [len(expected)]
 
 
 def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, output):
@@ -46,7 +70,7 @@ def test_compaction_keeps_the_rows_and_frees_the_old_folders(spark, output):
     for rows in ([("a", 1), ("a", 1)], [("a", 1), ("b", 1)]):
         table.insert_new(literal_table(spark, rows, ITEMS), ["id"])
     assert table.unused_folders() == []
-    table.compact([1])
+    table.compact()
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
     assert len(table.unused_folders()) == 2
 
@@ -137,3 +161,11 @@ def test_archive_scoring_survives_a_stop_in_every_step(spark, odd_data, output,
     finished = files_in(output)
     assert ArchiveScoring(tables, output).run() == []
     assert files_in(output) == finished
+
+
+def test_archive_scoring_does_not_go_on_with_a_changed_input(make_tables, output):
+    tables = make_tables(posts=[post("a", title="good")])
+    ArchiveScoring(tables, output).run(max_steps=1)
+    make_tables(posts=[post("b")]).read("posts").write.parquet(tables.location("posts"), "append")
+    with pytest.raises(ValueError, match="progress of another input"):
+        ArchiveScoring(tables, output).run()

@@ -9,9 +9,10 @@ from itertools import combinations
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from postlens.ml import coherence, corpus, kernels
+from postlens.ml import coherence, corpus, kernels, seeded_topics
 from postlens.ml.seeded_topics import fit_seeded_topics
 from postlens.ml.topics import TopicModel
 from postlens.queries import inputs, streams, topics
@@ -106,8 +107,19 @@ def test_seeded_topics_resume_from_stored_progress(spark, odd_data, output, monk
     cleaned = inputs.cleaned_bodies(Tables(spark, odd_data))
     fit_seeded_topics(cleaned, output, passes=2)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_VALUES", 300)
-    resumed = fit_seeded_topics(cleaned.limit(0), output, passes=4)
+    monkeypatch.setattr(seeded_topics, "count_in_blocks", lambda _: pytest.fail("started over"))
+    resumed = fit_seeded_topics(cleaned, output, passes=4)
     assert_same_rows(rows_of(resumed), seeded_weights(passes=4))
+    with pytest.raises(ValueError, match="progress of another input"):
+        fit_seeded_topics(cleaned.limit(5), output, passes=4)
+
+
+def test_inference_goes_on_until_a_document_has_settled():
+    block = kernels.Block.of_texts(pa.array(["a " * 500 + "b " * 450 + "c"]))
+    weights, prior = np.array([[0.52, 0.47, 0.01], [0.48, 0.51, 0.01]]), np.array([0.5, 0.5])
+    gamma = block.infer(weights, prior)
+    once_more = prior[:, None] + block.divide(np.exp(kernels.digamma(gamma)), weights)[0]
+    assert np.abs(once_more - gamma).mean() <= kernels.SETTLED
 
 
 def test_too_many_terms_are_refused(themed):
