@@ -37,6 +37,8 @@ from postlens.sources.storage import Storage
 N_WAVES = 6
 MAX_LANGUAGES = 10_000
 BLOCK_BYTES = 4 * 2**20
+# Words are hashed in runs that stay in the CPU's cache.
+CACHED_BYTES = 2**18
 # The text whose n-grams one shard takes in one wave.
 SHARD_TEXT_BYTES = 4 * 2**20
 WORD_BITS = 48
@@ -174,9 +176,10 @@ def _blocks(batches: Iterable[pa.RecordBatch], languages: list[str | None]) -> I
         if numbers.null_count:
             block, numbers = block.filter(numbers.is_valid()), numbers.drop_null()
         if len(block):
-            words = Words.of(block["text"])
+            runs = (Words.of(run["text"]) for run in text_blocks([block], size=CACHED_BYTES))
+            counts, hashes = zip(*((run.counts, run.hashes() >> 64 - WORD_BITS) for run in runs))
             keys = [block[name].to_numpy() for name in KEY if name in block.column_names]
-            yield _Block(keys, numbers.to_numpy(), words.counts, words.hashes() >> 64 - WORD_BITS)
+            yield _Block(keys, numbers.to_numpy(), np.concatenate(counts), np.concatenate(hashes))
 
 
 def _counted(
