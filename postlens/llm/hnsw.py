@@ -20,7 +20,7 @@ _EMPTY = np.iinfo(np.int64).max
 
 
 class Graph:
-    """Nearness is the inner product. A node has `degree` links, and twice that in the base layer."""
+    """Nearness is the inner product. A node has `degree` links, twice that in the base layer."""
 
     def __init__(self, vectors: np.ndarray, degree: int, neighbours: np.ndarray | None = None):
         self._vectors = (vectors / np.abs(vectors).max()).astype(np.float32)

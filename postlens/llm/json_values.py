@@ -95,7 +95,8 @@ def _broken(value: Any, schema: Mapping[str, Any]) -> Iterator[str]:
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield "enum"
     for keyword, (types, measure, holds) in _LIMITS.items():
-        if keyword in schema and type(value) in types and not holds(measure(value), schema[keyword]):
+        applies = keyword in schema and type(value) in types
+        if applies and not holds(measure(value), schema[keyword]):
             yield keyword
 
 

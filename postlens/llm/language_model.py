@@ -77,8 +77,11 @@ class KneserNeyModel:
         n_shards = max(1, math.ceil(n_bytes / n_waves / SHARD_TEXT_BYTES))
 
         with scratch_tables(spark) as scratch:
-            waves = (_counted(texts, languages, order, n_shards, n, n_waves) for n in range(n_waves))
-            levels = [union_all([scratch(_summarized(wave, prune, n_shards)) for wave in waves])]
+            waves = []
+            for wave in range(n_waves):
+                grams = _counted(texts, languages, order, n_shards, wave, n_waves)
+                waves.append(scratch(_summarized(grams, prune, n_shards)))
+            levels = [union_all(waves)]
             while len(levels) < order:
                 suffixes = levels[-1].where(F.col("table") == _SUFFIXES)
                 levels.append(scratch(_summarized(suffixes, prune, n_shards)))
@@ -160,7 +163,8 @@ class _Block:
     def packed(self) -> bytes:
         words = pa.array(self.words).dictionary_encode()
         coded = [words.dictionary.to_numpy(), words.indices.to_numpy()]
-        return pack([*(key.view(np.uint64) for key in self.keys), self.languages, self.n_words, *coded])
+        keys = [key.view(np.uint64) for key in self.keys]
+        return pack([*keys, self.languages, self.n_words, *coded])
 
     @classmethod
     def unpacked(cls, data: pa.Buffer) -> _Block:

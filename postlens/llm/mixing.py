@@ -62,11 +62,11 @@ def mix_plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """For each row `doc_id`, `size`, `source_size`, `target`, `taken` and `source`, in words."""
     with scratch_tables(docs.sparkSession) as scratch:
         queued, budget = _queues(docs, recipe, scratch)
-        taken = _stream(queued, recipe, budget, scratch).groupBy("entry").agg(
-            F.sum("size").alias("taken")
-        )
+        stream = _stream(queued, recipe, budget, scratch)
+        taken = stream.groupBy("entry").agg(F.sum("size").alias("taken"))
         plan = queued.join(taken, "entry", "left").fillna({"taken": 0})
-        return store(plan.select("doc_id", "size", "source_size", "target", "taken", "queue.source"))
+        columns = ["doc_id", "size", "source_size", "target", "taken", "queue.source"]
+        return store(plan.select(columns))
 
 
 def mix_documents(docs: DataFrame, recipe: Recipe, position: str | None = None) -> DataFrame:

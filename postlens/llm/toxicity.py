@@ -32,6 +32,7 @@ from postlens.sources.storage import Storage
 
 REJECTION_SCORE = 0.7
 MAX_LABELLED = 30_000
+# The lexicon is sent to every task, so only this many of the best supported stems can be in it.
 MAX_STEMS = 50_000
 N_FOLDS = 3
 # Pseudo-occurrences of every stem, which the two classes share in proportion to their sizes.
@@ -96,13 +97,12 @@ class ToxicityModel:
         with scratch_tables(spark) as scratch:
             sample = _labelled_sample(docs, labels, max_labelled, scratch)
             counts = scratch(_token_counts(sample))
-            *partial, lexicon = map_concurrently(
-                spark, lambda fold: _lexicon(counts.where(F.col("fold") != fold)), range(N_FOLDS + 1)
-            )
+            subsets = [counts.where(F.col("fold") != fold) for fold in range(N_FOLDS)]
+            lexicon, *without_fold = map_concurrently(spark, _lexicon, [counts, *subsets])
             unseen = scratch(
                 union_all(
                     sample.where(F.col("fold") == fold).select("toxic", _scan(other).alias("scan"))
-                    for fold, other in enumerate(partial)
+                    for fold, other in enumerate(without_fold)
                 )
             )
             law = ExtremeValueLaw.fit(unseen.where(~F.col("toxic")))
@@ -210,7 +210,7 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     share = n_toxic / (n_toxic + n_clean)
     toxic, clean = F.col("toxic"), F.col("clean")
 
-    def odds(toxic_count, clean_count):
+    def odds(toxic_count: Column | int, clean_count: Column | int) -> Column | float:
         smoothed = (toxic_count + PRIOR_COUNT * share) / (clean_count + PRIOR_COUNT * (1 - share))
         return smoothed * (n_clean / n_toxic)
 
@@ -220,8 +220,8 @@ def _lexicon(counts: DataFrame) -> Lexicon:
     def listed(stem: Column) -> list:
         support = gain(toxic, share) + gain(clean, 1 - share)
         stems = _summed(counts.withColumn("stem", stem), "stem").dropna()
-        telling = stems.where((F.log(odds(toxic, clean)) >= MIN_LOG_ODDS) & (support >= MIN_SUPPORT))
-        return telling.orderBy(support.desc(), "stem").limit(MAX_STEMS).collect()
+        is_telling = (F.log(odds(toxic, clean)) >= MIN_LOG_ODDS) & (support >= MIN_SUPPORT)
+        return stems.where(is_telling).orderBy(support.desc(), "stem").limit(MAX_STEMS).collect()
 
     longest_first = [F.substring("token", 1, length) for length in reversed(STEM_LENGTHS)]
     chosen = [row.stem for row in listed(F.explode(F.array_distinct(F.array(*longest_first))))]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -253,7 +253,9 @@ def _payload(headers: dict[str, str], block: bytes) -> bytes | None:
     return payload
 
 
-def _map_rows(frame: DataFrame, convert, schema: pa.Schema) -> DataFrame:
+def _map_rows(
+    frame: DataFrame, convert: Callable[[Iterable[dict]], Iterator[dict]], schema: pa.Schema
+) -> DataFrame:
     """Stream each partition's rows through the generator `convert`, in batches of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,7 @@ def odd_documents() -> list[tuple]:
         document(9001, ""),
         document(9002, " \n\t\r\n"),
         document(9003, "\n".join(prose(rng, 2000, 10**5) for _ in range(15)) + " " + "z" * 5000),
-        document(9004, "石雲 é 😀\tone\x0btwo\x00 <#&>\r\nb\n\nb\n", lang=None, source=None),
+        document(9004, "石雲\u00a0é 😀\tone\x0btwo\x00 <#&>\r\nb\n\nb\n", lang=None, source=None),
         repeated,
         repeated,
         document(9005, prose(rng, 40)),

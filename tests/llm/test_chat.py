@@ -128,4 +128,5 @@ def test_a_long_conversation_is_cut_into_ordered_parts(spark, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hello")]])
 def test_a_log_needs_neither_rows_nor_tool_columns(spark, rows):
     linked = link_messages(table(spark, rows, "conversations"), tools={})
-    assert [row.json for row in linked.collect()] == ['{"content":"hello","role":"user"}'] * len(rows)
+    expected = '{"content":"hello","role":"user"}'
+    assert [row.json for row in linked.collect()] == [expected] * len(rows)

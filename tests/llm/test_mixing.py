@@ -27,7 +27,8 @@ def reshared_targets(sizes: dict, budget: float) -> dict:
 def test_each_source_comes_within_one_document_of_its_target(spark):
     rng = random.Random(2)
     names = ["hot"] * 6 + ["Z", "a", "～", "𝐛", None, ""]
-    rows = [document(n, prose(rng, rng.randint(1, 300)), source=rng.choice(names)) for n in range(400)]
+    texts = [prose(rng, rng.randint(1, 300)) for _ in range(400)]
+    rows = [document(n, text, source=rng.choice(names)) for n, text in enumerate(texts)]
     rows += [*odd_documents(), document(500, " ", source="blank")]
     plan = mix_plan(table(spark, rows), RECIPE).collect()
     assert Counter((row.doc_id, row.size) for row in plan) == Counter(
@@ -48,7 +49,8 @@ def test_each_source_comes_within_one_document_of_its_target(spark):
         assert abs(sum(row.taken for row in own) - targets[name]) <= max(row.size for row in own)
         epochs = [row.taken // row.size for row in own if row.size] or [0]
         assert max(epochs) - min(epochs) <= 1
-    assert Counter(mix_plan(table(spark, rows[::-1]).coalesce(1), RECIPE).collect()) == Counter(plan)
+    rerun = mix_plan(table(spark, rows[::-1]).coalesce(1), RECIPE)
+    assert Counter(rerun.collect()) == Counter(plan)
 
 
 def test_every_beginning_of_the_stream_has_the_target_proportions(spark):

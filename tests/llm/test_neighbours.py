@@ -16,7 +16,7 @@ from tests.llm.corpus import table
 def test_a_narrow_beam_finds_most_true_neighbours(spread_of_norms):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(2000, 32))
-    vectors *= rng.lognormal(0, spread_of_norms, (2000, 1)) / np.linalg.norm(vectors, axis=1)[:, None]
+    vectors *= (rng.lognormal(0, spread_of_norms, 2000) / np.linalg.norm(vectors, axis=1))[:, None]
     queries = rng.normal(size=(100, 32))
     stored = Graph.build(vectors, degree=12, beam_width=60).neighbours
     assert stored.shape == (2000 * 24 + 166 * 12 + 13 * 12,)
@@ -50,8 +50,8 @@ def test_merged_shards_reach_the_recall_despite_many_copies(spark, monkeypatch):
 
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (3, [0.0, 0.0, 4.0]), (4, [2.0**100, 1.0])]
-    rows += [(2, [-3.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
+    rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (2, [-3.0]), (3, [0.0, 0.0, 4.0])]
+    rows += [(4, [2.0**100, 1.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     embeddings = table(spark, rows, "embeddings")
     found = sorted(map(tuple, search(build_index(embeddings, shard_rows=5), embeddings).collect()))
     assert len(found) == 4 * 3

@@ -21,8 +21,8 @@ from postlens.llm.tokenizing import Encoder
 from postlens.session import literal_table
 from tests.llm.corpus import numbered, odd_documents, prose, table
 
-FRAGMENTS = [" ", "  ", "\n", " ", "　", "\x85", "\x1c", "'s", "the", "é", "12", "!!"]
-FRAGMENTS += ["<|endoftext|>", "<", "石", "￿", "ж"]
+FRAGMENTS = [" ", "  ", "\n", "\u00a0", "\u3000", "\x85", "\x1c", "'s", "the", "é", "12", "!!"]
+FRAGMENTS += ["<|endoftext|>", "<", "石", "\uffff", "ж"]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 

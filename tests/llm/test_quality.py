@@ -15,7 +15,7 @@ from postlens.llm.language_model import KneserNeyModel
 from postlens.llm.quality import drop_low_quality, quality_verdicts, text_measures
 from tests.llm.corpus import document, odd_documents, plain_rows, prose, table, words
 
-FRAGMENTS = ["a ", "b ", "a b a b ", "\n", "\r", "\t", " ", "石", "😀", "#", "<>", "x" * 70]
+FRAGMENTS = ["a ", "b ", "a b a b ", "\n", "\r", "\t", "\u00a0", "石", "😀", "#", "<>", "x" * 70]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
 
 
@@ -84,7 +84,7 @@ def test_measures_equal_plain_counting(texts):
 def test_perplexities_equal_the_textbook_formulas(spark, monkeypatch, output, order, prune):
     monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 40_000)
     rng = random.Random(10)
-    rows = [document(n, prose(rng, rng.randint(0, 80)), rng.choice(["en", "de"])) for n in range(200)]
+    rows = [document(n, prose(rng, n % 81), rng.choice(["en", "de"])) for n in range(200)]
     rows += odd_documents()
     KneserNeyModel.fit(table(spark, rows), order, prune, n_waves=2).save(output)
     plain = {
@@ -97,7 +97,8 @@ def test_perplexities_equal_the_textbook_formulas(spark, monkeypatch, output, or
 
     docs = table(spark, [*rows, document(1, "w1 never seen w2"), document(2, "w1", "unknown")])
     scores = KneserNeyModel.load(spark, output).perplexities(docs, n_waves=2)
-    found = keyed(docs, "lang").join(scores, KEY).select("row.lang", "row.text", "perplexity").collect()
+    joined = keyed(docs, "lang").join(scores, KEY)
+    found = joined.select("row.lang", "row.text", "perplexity").collect()
     assert len(found) == len(rows) + 1
     for lang, text, perplexity in found:
         assert perplexity == pytest.approx(plain[lang].perplexity(text), rel=1e-9)
@@ -113,7 +114,8 @@ def test_each_language_rejects_what_is_outside_its_own_band(spark):
     failing = [document(500, "w1 w2 w3"), document(501, "w1 w2 " * 20), document(502, None)]
     docs = table(spark, [*clean, clean[0], *outside, *failing])
     model = KneserNeyModel.fit(docs, n_waves=1)
-    assert Counter(plain_rows(drop_low_quality(docs, model, n_waves=1))) == Counter([*clean, clean[0]])
+    kept = plain_rows(drop_low_quality(docs, model, n_waves=1))
+    assert Counter(kept) == Counter([*clean, clean[0]])
 
     odd = table(spark, [*odd_documents(), *failing, document(600, template, "unknown")])
     verdicts = quality_verdicts(odd, model, n_waves=1).collect()
