@@ -118,10 +118,8 @@ def _components(
     buckets = band_buckets(F.col("signature"), similarity.n_bands, similarity.band_size)
     banded = nodes.select("node", F.explode(buckets).alias("bucket"))
     members = scratch(_with_group(banded, ["bucket"], min_size=2, other=F.min("node")))
-    wanted = nodes.join(members.select("node").distinct(), "node")
-    candidates = scratch(
-        attach(texts, wanted.select(*KEY, "node", "size", "signature")).drop(*KEY)
-    )
+    wanted = nodes.select(*KEY, "node", "size", "signature").join(members, "node", "semi")
+    candidates = scratch(attach(texts, wanted).dropDuplicates(KEY).drop(*KEY))
 
     pairs = members.select("node", "other").where(F.col("node") != F.col("other")).distinct()
     settled = connected_components(_verified(pairs, candidates, similarity), scratch)

@@ -61,8 +61,8 @@ def cut_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int, group_items: int = GROUP_ITEMS) -> DataFrame:
     """Add `sequence_id` and `offset`, gapless from 0, to the rows of `cut_pieces`.
 
-    The result depends on the pieces alone, not on their order or partitioning, except that equal
-    pieces from different partitions are dealt apart. No pieces give no rows.
+    Ties between equal lengths go by id. Beyond one group, which pieces meet depends on how they are
+    partitioned, so the same files give the same sequences. No pieces give no rows.
     """
     spark = pieces.sparkSession
     with scratch_tables(spark) as scratch:
@@ -150,11 +150,10 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
 
 def _as_items(pieces: DataFrame) -> DataFrame:
     """Every piece as a sequence of its own, under a provisional id that deals it to a group."""
-    # Pieces without a document id can be equal in any number, and must not meet in one group.
-    owner = F.coalesce("doc_id", F.monotonically_increasing_id())
+    # The id names the row and not its content, as any number of pieces can be equal.
     return pieces.withColumns(
         {
-            "sequence_id": F.xxhash64(owner, "piece", "ids_crc32"),
+            "sequence_id": F.monotonically_increasing_id(),
             "offset": F.lit(0).cast("long"),
             "fill": F.col("length"),
         }
