@@ -5,26 +5,36 @@ from __future__ import annotations
 import json
 import os
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from tokenizers import Tokenizer
 
-from postlens.llm.arrays import offsets_of, text_bytes
+from postlens.llm.arrays import text_bytes
 
-MAX_REMEMBERED_BYTES = 64 * 2**20
-SPANS_PER_CALL = 4096
-# First UTF-8 bytes of the white-space characters beyond ASCII.
+# The pattern by which byte-level tokenizers split a text before they merge bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The bytes that their vocabularies write as themselves. The others are written from U+0100 on.
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# The first UTF-8 bytes of the white-space characters beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# From this first byte on, which is past Cyrillic, two libraries may know different letters.
+FIRST_UNSETTLED_LEAD = 0xD4
+MAX_PLAIN_BYTES = 1000
+
+_SEPARATOR = "\uffff"
+_IDS = pa.large_list(pa.uint32())
 
 
 class Encoder:
     """Gives exactly the ids of a `tokenizers` definition, without special tokens around a text.
 
-    A byte-level tokenizer never merges across the space before a word. Texts are cut there, and
-    the ids of the spans are remembered. Any other tokenizer is given whole texts.
+    A byte-level BPE never merges across the space before a word, so texts are cut there and only
+    the distinct spans are encoded. For the plain ones among them the same merges are applied by
+    `tiktoken`, which is several times as fast. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -33,11 +43,19 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._begins_word = _word_beginnings(json.loads(definition))
-        self._forget()
+        parsed = json.loads(definition)
+        self._merger = _merger(parsed["model"]) if _is_byte_level_bpe(parsed) else None
+        special_leads = [token["content"].encode()[0] for token in parsed["added_tokens"]]
+        self._is_unusual = np.arange(256) >= FIRST_UNSETTLED_LEAD
+        self._is_unusual[special_leads] = True
+        self._begins_word = np.arange(256) > 0x20
+        self._begins_word[[*WIDE_SPACE_LEADS, *special_leads]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the offsets of each text's ids."""
+        if self._merger is None:
+            ids = self._tokenized(texts.fill_null(""))
+            return ids.values.to_numpy(), ids.offsets.to_numpy()
         data, text_offsets = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == 0x20)
@@ -52,46 +70,55 @@ class Encoder:
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
 
     def _ids_of(self, spans: pa.Array) -> pa.LargeListArray:
-        if self._spans.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            self._forget()
-        # The few spans of a block are hashed and the many remembered ones probe them.
-        wanted_at = pc.index_in(self._spans, spans).fill_null(-1).to_numpy()
-        places = np.full(len(spans), -1)
-        places[wanted_at[wanted_at >= 0]] = np.flatnonzero(wanted_at >= 0)
-        new = spans.filter(places < 0)
-        places[places < 0] = len(self._spans) + np.arange(len(new))
-        calls = (new[start : start + SPANS_PER_CALL] for start in range(0, len(new), SPANS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
-        self._spans = pa.concat_arrays([self._spans, new])
-        return self._ids.take(places)
-
-    def _tokenize(self, spans: pa.Array) -> pa.LargeListArray:
-        encodings = self._tokenizer.encode_batch_fast(spans.to_pylist(), add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-        return pa.LargeListArray.from_arrays(offsets_of(np.fromiter(map(len, ids), int)), flat)
-
-    def _forget(self) -> None:
-        self._spans = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        data, offsets = text_bytes(spans)
+        is_plain = np.diff(offsets) <= MAX_PLAIN_BYTES
+        is_plain[np.searchsorted(offsets, np.flatnonzero(self._is_unusual[data]), "right") - 1] = 0
+        both = [self._tokenized(spans.filter(~is_plain)), self._merged(spans.filter(is_plain))]
+        places = np.where(is_plain, len(both[0]) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays(both).take(places)
+
+    def _tokenized(self, texts: pa.Array) -> pa.LargeListArray:
+        encode = self._tokenizer.encode
+        return pa.array([encode(one, add_special_tokens=False).ids for one in texts.tolist()], _IDS)
+
+    def _merged(self, spans: pa.Array) -> pa.LargeListArray:
+        joined = text_bytes(spans, _SEPARATOR.encode())[0].tobytes().decode()
+        ids = self._merger.encode_to_numpy(joined, allowed_special="all")
+        ends = np.flatnonzero(ids == self._merger.max_token_value)
+        offsets = np.append(0, ends - np.arange(len(ends)))
+        return pa.LargeListArray.from_arrays(offsets, np.delete(ids, ends))
 
 
 @lru_cache(maxsize=1)
 def shared_encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that later tasks profit from what it remembers."""
+    """One encoder per Python worker, as loading it takes longer than a small task."""
     return Encoder(definition)
 
 
-def _word_beginnings(definition: dict) -> np.ndarray:
-    """For each byte, whether a text may be cut before a space that this byte follows."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    splits_at_spaces = (
+def _is_byte_level_bpe(definition: dict) -> bool:
+    """Whether texts are only split by `SPLIT_PATTERN` and merged in the order of the ids."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+    if model.get("type", "BPE") != "BPE" or any(map(model.get, options)):
+        return False
+    merged_ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(" " in token["content"] or token["rstrip"] for token in added)
+        and not any(" " in one["content"] or one["rstrip"] for one in definition["added_tokens"])
+        and all(first < second for first, second in pairwise(merged_ids))
+    )
+
+
+def _merger(model: dict) -> tiktoken.Encoding:
+    others = [byte for byte in range(256) if byte not in PRINTABLE_BYTES]
+    as_bytes = {0x100 + number: byte for number, byte in enumerate(others)}
+    merged = ("".join(pair).replace(" ", "") for pair in model["merges"])
+    tokens = (*map(chr, (*PRINTABLE_BYTES, *as_bytes)), *merged)
+    ranks = {token.translate(as_bytes).encode("latin-1"): model["vocab"][token] for token in tokens}
+    separator = {_SEPARATOR: max(ranks.values()) + 1}
+    return tiktoken.Encoding(
+        "byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=separator
     )
-    allowed = (np.arange(256) > 0x20) & splits_at_spaces
-    allowed[[*WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
