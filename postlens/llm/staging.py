@@ -13,23 +13,26 @@ from postlens.sources.storage import Storage
 
 Store = Callable[[DataFrame], DataFrame]
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+WRITE_SETTINGS = {
+    # Shuffle files go at once, not at the next garbage collection, so that a chain of steps needs
+    # the local disk of its largest step rather than that of all.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default batches are sized for rows far narrower than documents.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
 
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `frame` as Parquet to a new folder and read it back.
-
-    The write's shuffle files are released at once, not at the next garbage collection, so that a
-    chain of steps needs the local disk of its largest step rather than that of all.
-    """
+    """Write `frame` as Parquet to a new folder, under `WRITE_SETTINGS`, and read it back."""
     spark = frame.sparkSession
     folder = folder or new_folder(spark, "table")
-    previous = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    previous = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
+    _configure(spark, WRITE_SETTINGS)
     try:
         frame.write.parquet(folder, compression="zstd")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, previous)
+        _configure(spark, previous)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -43,3 +46,8 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
