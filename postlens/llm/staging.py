@@ -5,6 +5,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,17 +24,17 @@ WRITE_SETTINGS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
+_LOCK = Lock()
+# For each session, the settings that its open writes found, the session's own first.
+_OPEN_WRITES: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
+
 
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `frame` as Parquet to a new folder, under `WRITE_SETTINGS`, and read it back."""
     spark = frame.sparkSession
     folder = folder or new_folder(spark, "table")
-    previous = {name: spark.conf.get(name) for name in WRITE_SETTINGS}
-    _configure(spark, WRITE_SETTINGS)
-    try:
+    with _write_settings(spark):
         frame.write.parquet(folder, compression="zstd")
-    finally:
-        _configure(spark, previous)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -48,6 +50,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def _write_settings(spark: SparkSession) -> Iterator[None]:
+    """Hold `WRITE_SETTINGS` until the last of the session's concurrent writes has ended."""
+    with _LOCK:
+        writes = _OPEN_WRITES.setdefault(spark, [])
+        writes.append({name: spark.conf.get(name) for name in WRITE_SETTINGS})
+        _configure(spark, WRITE_SETTINGS)
+    try:
+        yield
+    finally:
+        with _LOCK:
+            _configure(spark, writes.pop())
+
+
 def _configure(spark: SparkSession, settings: dict[str, str]) -> None:
     for name, value in settings.items():
         spark.conf.set(name, value)
