@@ -14,7 +14,6 @@ stop at the first, so a large group of similar lines is never expanded into its
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -26,16 +25,16 @@ from postlens.llm.documents import KEY, WORD, attach, keyed, unwrapped
 from postlens.llm.staging import Store, scratch_tables, store
 from postlens.operators.groups import broadcast_if_small
 
-# Words are counted in this many hashed slots, which bounds the table that every task is sent.
-# Words that share a slot only seem more common than they are: any order gives the same result.
-RARITY_SLOTS = 2**20
-# 64-bit parts of the bitmap that every line carries, and of that for lines that pass with it.
+# Words are counted by this many bits of their hash, which bounds the table that tasks are sent.
+# Words that share them only seem more common than they are: any order gives the same result.
+RARITY_BITS = 19
+# 64-bit parts of the bitmap that every line carries, and of that which tells long lines apart.
 NARROW_BITMAP, WIDE_BITMAP = 2, 16
-OTHER_SPACES = "\t\v\f\r"
+ODD_SPACES = ("\t", "\v", "\f", "\r", "  ")
 
 
 def remove_repeated_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_slots: int = RARITY_SLOTS
+    docs: DataFrame, threshold: float = 0.8, rarity_bits: int = RARITY_BITS
 ) -> DataFrame:
     """Every row with its `text` cleaned, its former `n_lines`, and its `removed_lines` from 0.
 
@@ -49,92 +48,101 @@ def remove_repeated_lines(
     jaccard = _Jaccard(Fraction(threshold).limit_denominator(10**6))
     texts = keyed(docs).select(*KEY, "row.text")
     with scratch_tables(docs.sparkSession) as scratch:
-        firsts = scratch(_distinct_lines(texts, _rarity(texts, rarity_slots), jaccard))
+        firsts = scratch(_distinct_lines(texts, rarity_bits, jaccard))
         unmatched = firsts.join(_later_matches(firsts, texts, jaccard, scratch), "line", "anti")
         kept = store(unmatched.groupBy(KEY).agg(F.collect_list("number").alias("kept")))
     return _rewritten(attach(keyed(docs), kept, "left"))
 
 
 class _Jaccard:
-    """The bounds that a threshold implies, in whole numbers."""
+    """The bounds that a threshold implies, in whole numbers, for the sides `own` and `other`."""
 
     def __init__(self, threshold: Fraction):
         self._above, self._below = (F.lit(n).cast("long") for n in threshold.as_integer_ratio())
 
-    def prefix_length(self, size: Column) -> Column:
-        may_miss = F.call_function("div", size * (self._below - self._above), self._below)
-        return may_miss.cast("int") + 1
+    def prefix_length(self, size: Column, partner_size: Column | None = None) -> Column:
+        """One more than the words that a line can have apart from a partner, by default any."""
+        above, below = self._above, self._below
+        if partner_size is None:
+            return _quotient(size * (below - above), below) + 1
+        return _quotient(size * below - partner_size * above, below + above) + 1
+
+    def largest_partner(self, size: Column) -> Column:
+        return F.call_function("div", size * self._below, self._above)
 
     def is_plausible(self, n_bitmap_parts: int) -> Column:
-        """The filters on two postings, the second with `other_` before its column names."""
-        sizes, rests = ("size", "other_size"), ("rest", "other_rest")
-        differing = sum(
-            F.bit_count(F.col(f"bits_{part}").bitwiseXOR(F.col(f"other_bits_{part}")))
-            for part in range(n_bitmap_parts)
-        )
+        """The length, positional and bitmap filters on two postings."""
+        own, other = _sides("size")
+        parts = map(_sides, _bitmap_names(n_bitmap_parts))
+        n_differing = sum(F.bit_count(ours.bitwiseXOR(theirs)) for ours, theirs in parts)
         return (
-            (F.col("token") == F.col("other_token"))
-            & (F.least(*sizes) * self._below >= F.greatest(*sizes) * self._above)
-            & self._is_enough(F.least(*rests))
-            & self._is_enough(F.shiftright(F.col("size") + F.col("other_size") - differing, 1))
+            (F.col("own.token") == F.col("other.token"))
+            & self._is_enough(F.least(*_sides("rest")))
+            & (F.least(own, other) * self._below >= F.greatest(own, other) * self._above)
+            & self._is_enough(F.shiftright(own + other - n_differing, 1))
         )
 
     def is_match(self) -> Column:
-        return self._is_enough(F.size(F.array_intersect("words", "other_words")))
+        return self._is_enough(F.size(F.array_intersect(*_sides("words"))))
 
     def _is_enough(self, overlap: Column) -> Column:
-        union = F.col("size") + F.col("other_size") - overlap
-        return overlap * self._below >= union * self._above
+        return overlap * (self._above + self._below) >= sum(_sides("size")) * self._above
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    """Each line's `number` and its `content`, with spaces as the only white space."""
-    # Looking for these rare characters is far cheaper than replacing them.
-    has_others = reduce(or_, (F.col("text").contains(space) for space in OTHER_SPACES))
-    spaced = F.when(has_others, F.regexp_replace("text", f"[{OTHER_SPACES}]", " "))
-    lines = F.split(F.coalesce(spaced, "text"), "\n")
-    return texts.select(*KEY, F.posexplode(lines).alias("number", "content"))
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor).cast("int")
 
 
-def _words(content: Column) -> Column:
-    return F.array_remove(F.split(content, " "), "")
+def _sides(name: str) -> tuple[Column, Column]:
+    return F.col(f"own.{name}"), F.col(f"other.{name}")
 
 
-def _rarity(texts: DataFrame, n_slots: int) -> Column:
-    """An array with the number of words in each slot, on a logarithmic scale below 128."""
-    words = _lines(texts).select(F.explode(F.split("content", " ")).alias("word"))
-    used = words.select(F.pmod(F.xxhash64("word"), F.lit(n_slots)).alias("slot"))
-    counts = used.union(texts.sparkSession.range(n_slots)).groupBy("slot").count()
-    entries = F.sort_array(F.collect_list(F.col("slot") * 128 + F.floor(2 * F.log2("count"))))
-    return counts.agg(F.transform(entries, lambda entry: (entry % 128).cast("tinyint"))).scalar()
+def _joined(own: DataFrame, other: DataFrame, condition: Column, how: str = "inner") -> DataFrame:
+    return own.alias("own").join(other.alias("other"), condition, how)
 
 
-def _distinct_lines(texts: DataFrame, rarity: Column, jaccard: _Jaccard) -> DataFrame:
-    """The first line with each set of words: its place, `size`, `prefix` and narrow bitmap."""
+def _lines(texts: DataFrame) -> DataFrame:
+    """The `number` and the `words` of each line that has any."""
+    # Looking for odd white space is far cheaper than splitting by a pattern.
+    is_odd = reduce(or_, (F.col("text").contains(space) for space in ODD_SPACES))
+    spaced = F.when(is_odd, F.regexp_replace("text", f"[{''.join(ODD_SPACES)}]+", " "))
+    lines = F.posexplode(F.split(F.coalesce(spaced, "text"), "\n")).alias("number", "line")
+    filled = texts.select(*KEY, lines).where(F.trim("line") != "")
+    return filled.select(*KEY, "number", F.split(F.trim("line"), " ").alias("words"))
 
-    def token(hashed: Column, levels: Column, n_slots: Column) -> Column:
-        level = F.get(levels, F.pmod(hashed, n_slots).cast("int")).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    def bitmap_part(part: int) -> Column:
-        flip = _bitmap_bit(part, NARROW_BITMAP)
-        start = F.lit(0).cast("long")
-        return F.aggregate("tokens", start, lambda bits, one: bits.bitwiseXOR(flip(one)))
+def _rarity(texts: DataFrame, n_slots: int) -> Column:
+    """An array with the logarithm of the number of words in each slot, as the highest byte."""
+    # Before a plain `explode`, Spark would split every line once more to see that it has words.
+    words = _lines(texts).select(F.explode_outer("words").alias("word"))
+    used = words.select(F.xxhash64("word").bitwiseAND(n_slots - 1).alias("slot"))
+    counts = used.groupBy("slot").count()
+    slots = texts.sparkSession.range(n_slots).toDF("slot").join(counts, "slot", "left")
+    level = F.coalesce(F.floor(2 * F.log2("count")), F.lit(0))
+    entries = F.sort_array(F.collect_list(F.col("slot") * 256 + level))
+    return slots.agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56))).scalar()
+
+
+def _distinct_lines(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
+    """The first line with each set of words: its place, `size`, `prefix` and narrow bitmap."""
+    zero, n_slots = F.lit(0).cast("long"), 2**rarity_bits
+
+    def token(hashed: Column) -> Column:
+        level = F.coalesce(F.col("levels")[hashed.bitwiseAND(n_slots - 1)], zero)
+        return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    hashes = F.array_distinct(F.transform(_words(F.col("content")), lambda word: F.xxhash64(word)))
-    tokens = F.transform("hashes", lambda one: token(one, F.col("levels"), F.col("n_slots")))
+    tokens = F.transform(F.transform("words", lambda word: F.xxhash64(word)), token)
     described = {
         "fingerprint": F.xxhash64("tokens"),
         "size": F.size("tokens"),
         "prefix": F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens"))),
-        **{f"bits_{part}": bitmap_part(part) for part in range(NARROW_BITMAP)},
+        **{name: _narrow_bits(part) for part, name in enumerate(_bitmap_names(NARROW_BITMAP))},
     }
     return (
-        _lines(texts)
-        .where(F.trim("content") != "")
         # A lambda may not hold a subquery, but the optimizer moves a column that is used once.
-        .withColumns({"hashes": hashes, "levels": rarity, "n_slots": F.size(rarity).cast("long")})
-        .select(*KEY, "number", F.sort_array(tokens).alias("tokens"))
+        _lines(texts)
+        .withColumn("levels", _rarity(texts, n_slots))
+        .select(*KEY, "number", F.sort_array(F.array_distinct(tokens)).alias("tokens"))
         .withColumns(described)
         .groupBy(*described)
         .agg(F.min(F.struct(*KEY, "number")).alias("place"))
@@ -143,73 +151,90 @@ def _distinct_lines(texts: DataFrame, rarity: Column, jaccard: _Jaccard) -> Data
     )
 
 
-def _bitmap_bit(part: int, n_parts: int) -> Callable[[Column], Column]:
-    """The bit that a hash flips in one part of a bitmap, or 0 if it belongs to another part.
+def _bitmap_names(n_parts: int) -> list[str]:
+    return [f"bits_{part}_of_{n_parts}" for part in range(n_parts)]
+
+
+def _narrow_bits(part: int) -> Column:
+    """One part of the bitmap in which each of the `tokens` flips the bit that its hash names.
 
     Two bitmaps differ in at most as many bits as their sets differ in members.
     """
+    n_bits = 64 * NARROW_BITMAP
+    # Lambdas are interpreted, so looking a bit up is faster than computing it.
+    shifts = (f"shiftleft({int(place // 64 == part)}L, {place % 64})" for place in range(n_bits))
+    flips, zero = F.expr(f"array({', '.join(shifts)})"), F.lit(0).cast("long")
+    return F.aggregate(
+        "tokens", zero, lambda bits, token: bits.bitwiseXOR(flips[token.bitwiseAND(n_bits - 1)])
+    )
+
 
-    def bit(hashed: Column) -> Column:
-        is_here = hashed.bitwiseAND(64 * (n_parts - 1)) == 64 * part
-        return F.call_function("shiftleft", is_here.cast("long"), hashed.bitwiseAND(63).cast("int"))
+def _postings(firsts: DataFrame, jaccard: _Jaccard) -> DataFrame:
+    """Each line under each word of its prefix, with the number of its words from there on.
 
-    return bit
+    Two lines meet in the size class of the larger, which is part of the `token` that is joined on.
+    """
+    size, rest = F.col("size"), F.col("size") - F.col("position")
+    size_class, n_words = F.col("size_class"), F.size("prefix")
+    largest = jaccard.largest_partner(size)
+    classes = F.sequence(*(F.floor(2 * F.log2(partner)) for partner in (size, largest)))
+    # Against the lines of a higher class, a shorter prefix is enough.
+    smallest = F.floor(F.pow(2, size_class / 2))
+    reach = F.when(smallest > size, jaccard.prefix_length(size, smallest)).otherwise(n_words)
+    token = F.col("word").bitwiseXOR(size_class).alias("token")
+    return (
+        firsts.withColumn("size_class", F.explode(classes))
+        .select("*", F.posexplode(F.slice("prefix", 1, reach)).alias("position", "word"))
+        .select(token, "line", "size", rest.alias("rest"), *_bitmap_names(NARROW_BITMAP))
+    )
 
 
 def _later_matches(
     firsts: DataFrame, texts: DataFrame, jaccard: _Jaccard, scratch: Store
 ) -> DataFrame:
     """The `line` of every distinct line that is similar to an earlier one."""
-    bitmap = [f"bits_{part}" for part in range(NARROW_BITMAP)]
-    prefixes = F.posexplode("prefix").alias("position", "token")
-    postings = firsts.select("line", "size", *bitmap, prefixes).select(
-        "token", "line", "size", (F.col("size") - F.col("position")).alias("rest"), *bitmap
-    )
-    has_partner = jaccard.is_plausible(NARROW_BITMAP) & (F.col("line") != F.col("other_line"))
-    live = scratch(postings.join(_other(postings), has_partner, "semi").drop(*bitmap))
-
-    wanted = scratch(firsts.select(*KEY, "number", "line").join(live, "line", "semi"))
-    sets = scratch(_word_sets(wanted, texts))
-    suspects = scratch(live.join(_wide_bitmaps(sets), "line"))
-    follows = jaccard.is_plausible(WIDE_BITMAP) & (F.col("other_place") < F.col("place"))
-    probes = scratch(suspects.join(_other(suspects), follows, "semi"))
+    postings, is_plausible = _postings(firsts, jaccard), jaccard.is_plausible(NARROW_BITMAP)
+    is_another = F.col("own.line") != F.col("other.line")
+    live = _joined(postings, postings, is_plausible & is_another, "semi")
+    places = firsts.select("line", F.struct(*KEY, "number").alias("place"))
+    suspects = scratch(live.hint("shuffle_hash").join(places, "line"))
+    sets = scratch(_word_sets(scratch(suspects.select("line", "place.*").distinct()), texts))
+    own_place, other_place = _sides("place")
+    follows, precedes = own_place > other_place, own_place < other_place
+    probes = scratch(_joined(suspects, suspects, is_plausible & follows, "semi"))
 
     # Nearly every match shows at the rarest word for which a line has any plausible partner.
-    sets = sets.select("line", "words")
     rarest = F.col("rest") == F.max("rest").over(Window.partitionBy("line"))
-    first_tries = probes.withColumn("is_rarest", rarest).where("is_rarest")
-    partners = _other(suspects).join(first_tries, follows, "semi").join(_other(sets), "other_line")
-    tried = first_tries.join(sets, "line").join(partners, follows & jaccard.is_match(), "semi")
-    matched = scratch(tried.select("line"))
+    tries = probes.withColumn("is_rarest", rarest).where("is_rarest")
+    partners = _joined(suspects, tries, is_plausible & precedes, "semi").join(sets, "line")
+    is_match = is_plausible & follows & jaccard.is_match()
+    matched = scratch(_joined(tries.join(sets, "line"), partners, is_match, "semi").select("line"))
 
-    # The few lines that are left are verified against each plausible partner once.
-    pairs = probes.join(matched, "line", "anti").join(_other(suspects), follows)
-    distinct = pairs.select("line", "size", "other_line", "other_size").distinct()
-    verified = distinct.join(_other(sets), "other_line").join(sets, "line").where(jaccard.is_match())
-    return matched.union(verified.select("line").distinct())
+    # What is left is mostly too long for the narrow bitmap. Pairs that pass the wide one are few.
+    wide = _wide_bitmaps(sets)
+    left = probes.join(matched, "line", "anti").join(wide, "line")
+    pairs = _joined(left, suspects.join(wide, "line"), jaccard.is_plausible(WIDE_BITMAP) & follows)
+    sized = sets.withColumn("size", F.size("words"))
+    later = pairs.select(*_sides("line")).toDF("line", "partner").distinct().join(sized, "line")
+    is_match = (F.col("own.partner") == F.col("other.line")) & jaccard.is_match()
+    return matched.union(_joined(later, sized, is_match, "semi").select("line").distinct())
 
 
 def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
-    lines = _lines(texts.join(broadcast_if_small(wanted.select(KEY)), KEY, "semi"))
-    return lines.join(broadcast_if_small(wanted), [*KEY, "number"]).select(
-        "line",
-        F.struct(*KEY, "number").alias("place"),
-        F.array_distinct(_words(F.col("content"))).alias("words"),
-    )
+    n_wanted = wanted.count()
+    lines = _lines(texts.join(broadcast_if_small(wanted.select(KEY), n_wanted), KEY, "semi"))
+    found = lines.join(broadcast_if_small(wanted, n_wanted), [*KEY, "number"])
+    return found.select("line", F.array_distinct("words").alias("words")).dropDuplicates(["line"])
 
 
 def _wide_bitmaps(sets: DataFrame) -> DataFrame:
-    words = sets.select("line", F.explode("words").alias("word"))
+    place = F.pmod(F.hash("word"), F.lit(64 * WIDE_BITMAP)).alias("place")
+    places = sets.select("line", F.explode("words").alias("word")).select("line", place)
     parts = (
-        F.bit_xor(_bitmap_bit(part, WIDE_BITMAP)(F.col("hashed"))).alias(f"bits_{part}")
-        for part in range(WIDE_BITMAP)
+        F.expr(f"bit_xor(shiftleft(bigint(place div 64 = {part}), place % 64)) AS {name}")
+        for part, name in enumerate(_bitmap_names(WIDE_BITMAP))
     )
-    bitmaps = words.select("line", F.xxhash64("word").alias("hashed")).groupBy("line").agg(*parts)
-    return sets.select("line", "place").join(bitmaps, "line")
-
-
-def _other(frame: DataFrame) -> DataFrame:
-    return frame.toDF(*(f"other_{name}" for name in frame.columns))
+    return places.groupBy("line").agg(*parts)
 
 
 def _rewritten(docs: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
+from postlens.llm import staging
 from postlens.llm.line_dedup import remove_repeated_lines
+from postlens.llm.staging import store
 from postlens.operators import groups
 from tests.llm.corpus import edited, numbered, odd_documents, plain_rows, prose, table, words
 
@@ -17,8 +20,8 @@ def by_brute_force(rows: list[tuple], threshold: Fraction) -> Counter:
         lines, removed = [] if text is None else text.split("\n"), []
         for number, line in enumerate(lines):
             own = set(words(line))
-            overlaps = ((len(own & other), len(own) + len(other)) for other in earlier)
-            if any(shared and Fraction(shared, both - shared) >= threshold for shared, both in overlaps):
+            sizes = ((len(own & other), len(own) + len(other)) for other in earlier)
+            if own and any(Fraction(shared, both - shared) >= threshold for shared, both in sizes):
                 removed.append(number)
             earlier.append(own)
         staying = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -34,22 +37,39 @@ def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, threshol
 
     def line() -> str:
         original = rng.choice(originals).split(" ")
-        part = " ".join(rng.sample(original, rng.randint(-(-len(original) * 3 // 4), len(original))))
+        part = " ".join(rng.sample(original, len(original) - rng.randint(0, len(original) // 4)))
         n_edits = rng.randint(0, len(original) // 8)
         return rng.choice([edited(rng, part, n_edits)] * 4 + [prose(rng, rng.randint(0, 9), 12)])
 
     rows = numbered("\n".join(line() for _ in range(rng.randint(1, 12))) for _ in range(150))
     rows += odd_documents()
-    cleaned = remove_repeated_lines(table(spark, rows), float(threshold), rarity_slots=512)
-    found = [(row.doc_id, row.text, row.n_lines, tuple(row.removed_lines)) for row in cleaned.collect()]
+    cleaned = remove_repeated_lines(table(spark, rows), float(threshold), rarity_bits=9)
+    found = [(*row[:2], row.n_lines, tuple(row.removed_lines)) for row in cleaned.collect()]
     assert Counter(found) == by_brute_force(rows, Fraction(threshold))
 
 
 def test_a_tie_with_the_threshold_or_with_a_removed_line_is_a_match(spark):
     texts = ["a b c d\n\nA b c d", "d\tc b a e\r\n \nkept", "a b c d e f"]
-    cleaned = remove_repeated_lines(table(spark, numbered(texts)), rarity_slots=8)
+    cleaned = remove_repeated_lines(table(spark, numbered(texts)), rarity_bits=3)
     assert [row[1] for row in sorted(plain_rows(cleaned))] == [texts[0], " \nkept", ""]
 
 
+def test_no_python_runs_and_the_postings_are_shuffled_once(spark, monkeypatch, capsys):
+    def explained(frame, folder=None):
+        frame.explain()
+        return store(frame, folder)
+
+    monkeypatch.setattr(staging, "store", explained)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    remove_repeated_lines(table(session, numbered(["a b"])), rarity_bits=3).explain()
+    plans = capsys.readouterr().out
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
+    _, ordering, joining, *_ = plans.split("== Physical Plan ==")
+    assert " AS levels" not in ordering, "the table of rarities must not be copied into each row"
+    assert "ReusedExchange" in joining
+
+
 def test_no_documents_give_no_rows(spark):
-    assert remove_repeated_lines(table(spark, []), rarity_slots=8).collect() == []
+    assert remove_repeated_lines(table(spark, []), rarity_bits=3).collect() == []
