@@ -19,6 +19,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from types import EllipsisType
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -123,7 +125,8 @@ class KneserNeyModel:
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in enumerate(_blocks(batches, languages)):
                 name = TaskContext.get().partitionId() << 32 | number
-                yield from _part_rows(_requests(block, order, name, n_shards), name).to_batches()
+                requests = _requests(_CodedBlock.of(block, order), order, name, n_shards)
+                yield from _part_rows(requests, name).to_batches()
 
         def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
             if not len(shard) or not len(requests):
@@ -151,26 +154,68 @@ class _Block:
     n_words: np.ndarray
     words: np.ndarray
 
-    def grams(self, order: int) -> list[np.ndarray]:
-        """The language and the `order` words that end at each word and at each document's end."""
-        offsets = offsets_of(self.n_words + order)
-        padded = np.zeros(offsets[-1], np.uint64)
-        padded[ranges(offsets[:-1] + order - 1, self.n_words)] = self.words
-        starts = ranges(offsets[:-1], self.n_words + 1)
-        languages = np.repeat(self.languages.astype(np.uint64), self.n_words + 1)
-        return [languages, *(padded[step:][starts] for step in range(order))]
+    def padded(self, order: int) -> np.ndarray:
+        """The words of each document between `order - 1` boundaries and a closing one."""
+        ends = offsets_of(self.n_words)
+        return np.insert(self.words, np.repeat(ends, order)[1 : len(ends) * order - order + 1], 0)
+
+
+@dataclass(frozen=True)
+class _CodedBlock:
+    """A padded block as indices into its `vocabulary`, in which a word includes its language."""
+
+    keys: Sequence[np.ndarray]
+    n_words: np.ndarray
+    vocabulary: np.ndarray
+    indices: np.ndarray
+
+    @classmethod
+    def of(cls, block: _Block, order: int) -> _CodedBlock:
+        languages = np.repeat(block.languages << WORD_BITS, block.n_words + order)
+        coded = pa.array(block.padded(order) | languages).dictionary_encode()
+        return cls(block.keys, block.n_words, coded.dictionary.to_numpy(), coded.indices.to_numpy())
+
+    @classmethod
+    def unpacked(cls, data: pa.Buffer) -> _CodedBlock:
+        vocabulary, *others = unpack(data)
+        *keys, n_words, indices = (column.view(np.int64) for column in others)
+        return cls(keys, n_words, vocabulary, indices)
 
     def packed(self) -> bytes:
-        words = pa.array(self.words).dictionary_encode()
-        coded = [words.dictionary.to_numpy(), words.indices.to_numpy()]
         keys = [key.view(np.uint64) for key in self.keys]
-        return pack([*keys, self.languages, self.n_words, *coded])
+        return pack([self.vocabulary, *keys, self.n_words, self.indices])
 
-    @classmethod
-    def unpacked(cls, data: pa.Buffer) -> _Block:
-        *keys, languages, n_words, vocabulary, indices = unpack(data)
-        keys = [key.astype(np.int64) for key in keys]
-        return cls(keys, languages, n_words.astype(int), vocabulary[indices])
+    def lookups(self, highest: int) -> Iterator[tuple[int, _Lookup, _Lookup]]:
+        """For each order from 1, the n-gram and its context at every position."""
+        columns = _windows(self.indices, self.n_words, highest)
+        languages, words = self.vocabulary >> WORD_BITS, self.vocabulary & 2**WORD_BITS - 1
+        language = languages[columns[-1]]
+
+        def lookup(span: list[np.ndarray]) -> _Lookup:
+            if not span:
+                used = np.unique(languages)
+                return _Lookup(used, used, np.searchsorted(used, language))
+            if len(span) == 1:
+                return _Lookup(key_hashes([languages, words]), languages, span[0])
+            return _Lookup(key_hashes([language, *(words[one] for one in span)]), language, ...)
+
+        for order in range(1, highest + 1):
+            yield order, lookup(columns[-order:]), lookup(columns[-order:-1])
+
+
+class _Lookup(NamedTuple):
+    """Hashes to look up, their languages, and which of them each position of a block needs."""
+
+    hashes: np.ndarray
+    languages: np.ndarray
+    by_position: np.ndarray | EllipsisType
+
+
+def _windows(padded: np.ndarray, n_words: np.ndarray, order: int) -> list[np.ndarray]:
+    """As columns, the `order` entries that end at each word and at each document's end."""
+    is_start = np.ones(len(padded) - order + 1, bool)
+    is_start[offsets_of(n_words + order)[1:-1, None] - np.arange(1, order)] = False
+    return [padded[step : step + len(is_start)][is_start] for step in range(order)]
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], languages: list[str | None]) -> Iterator[_Block]:
@@ -183,7 +228,8 @@ def _blocks(batches: Iterable[pa.RecordBatch], languages: list[str | None]) -> I
             runs = (Words.of(run["text"]) for run in text_blocks([block], size=CACHED_BYTES))
             counts, hashes = zip(*((run.counts, run.hashes() >> 64 - WORD_BITS) for run in runs))
             keys = [block[name].to_numpy() for name in KEY if name in block.column_names]
-            yield _Block(keys, numbers.to_numpy(), np.concatenate(counts), np.concatenate(hashes))
+            numbers = numbers.to_numpy().astype(np.uint64)
+            yield _Block(keys, numbers, np.concatenate(counts), np.concatenate(hashes))
 
 
 def _counted(
@@ -193,7 +239,8 @@ def _counted(
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, languages):
-            grams = Tally(block.grams(order))
+            words = _windows(block.padded(order), block.n_words, order)
+            grams = Tally([np.repeat(block.languages, block.n_words + 1), *words])
             ours = np.flatnonzero((grams.hashes & 0xFFFF) * np.uint64(n_waves) >> 16 == wave)
             ours = ours[np.argsort(grams.hashes[ours])]
             starts, owners = run_starts(grams.hashes[ours]), owners_of(block.n_words + 1)[ours]
@@ -250,19 +297,11 @@ def _discounts(frequencies: Sequence[int]) -> list[float]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _lookups(block: _Block, highest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each order from 1, the hashes of the n-gram and of its context at every position."""
-    language, *words = block.grams(highest)
-    for order in range(1, highest + 1):
-        contexts = key_hashes([language, *words[-order:-1]])
-        yield order, key_hashes([contexts, words[-1]]), contexts
-
-
-def _requests(block: _Block, highest: int, name: int, n_shards: int) -> Iterator[tuple]:
+def _requests(block: _CodedBlock, highest: int, name: int, n_shards: int) -> Iterator[tuple]:
     """The hashes that a block needs from each shard. The block itself travels along."""
     yield _TEXTS, 0, name, block.packed()
-    for order, grams, contexts in _lookups(block, highest):
-        for table, hashes in ((GRAMS, np.sort(grams)), (CONTEXTS, np.sort(contexts))):
+    for order, grams, contexts in block.lookups(highest):
+        for table, hashes in ((GRAMS, np.sort(grams.hashes)), (CONTEXTS, np.sort(contexts.hashes))):
             yield from _parts(table, order, Tally([hashes[run_starts(hashes)]]), n_shards)
 
 
@@ -272,25 +311,26 @@ def _perplexities(parts: pa.Table, vocabulary_sizes: np.ndarray, discounts: np.n
     for table, order, data in zip(parts["table"], parts["order"], parts["data"], strict=True):
         answers[table.as_py(), order.as_py()].append(data)
 
-    def look_up(table: str, order: int, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        found = answers[table, order]
-        return Tally.gathered(found).amounts_at(hashes) if found else iter(())
-
-    block = _Block.unpacked(answers[_TEXTS, 0][0].as_buffer())
-    language = np.repeat(block.languages, block.n_words + 1)
-    probability = 1 / (vocabulary_sizes + 1)[language]
-    for order, grams, contexts in _lookups(block, len(discounts)):
-        discount = np.pad(discounts[order - 1], ((0, 0), (1, 0)))
-        count = next(look_up(GRAMS, order, grams), 0)
-        own = count - discount[language, np.minimum(count, 3).astype(int)]
-        of_context = look_up(CONTEXTS, order, contexts)
-        total, handed_down = next(of_context, 0), next(of_context, 0)
-        for times, n_grams in enumerate(of_context, 1):
-            handed_down += discount[language, times] * n_grams
-        np.divide(own + handed_down * probability, total, out=probability, where=total > 0)
+    def amounts(table: str, order: int, lookup: _Lookup, n_amounts: int) -> Iterable[np.ndarray]:
+        if not answers[table, order]:
+            return np.zeros((n_amounts, len(lookup.hashes)))
+        return Tally.gathered(answers[table, order]).amounts_at(lookup.hashes)
+
+    block, probability = _CodedBlock.unpacked(answers[_TEXTS, 0][0].as_buffer()), None
+    for order, grams, contexts in block.lookups(len(discounts)):
+        if probability is None:
+            probability = (1 / (vocabulary_sizes[contexts.languages] + 1))[contexts.by_position]
+        by_count = np.pad(discounts[order - 1], ((0, 0), (1, 0)))
+        (count,) = amounts(GRAMS, order, grams, 1)
+        own = count - by_count[grams.languages.view(int), np.minimum(count, 3).astype(int)]
+        total, pruned, *n_grams = amounts(CONTEXTS, order, contexts, 5)
+        spare = pruned + np.einsum("ck,kc->c", by_count[contexts.languages, 1:], n_grams)
+        # After a context that was never seen, the lower order decides alone.
+        spare[total == 0] = total[total == 0] = 1
+        at = contexts.by_position
+        probability = (own[grams.by_position] + spare[at] * probability) / total[at]
     surprise = np.add.reduceat(-np.log(probability), offsets_of(block.n_words + 1)[:-1])
-    perplexity = np.exp(surprise / (block.n_words + 1))
-    return pa.table([*block.keys, perplexity], [*KEY, "perplexity"])
+    return pa.table([*block.keys, np.exp(surprise / (block.n_words + 1))], [*KEY, "perplexity"])
 
 
 def _parts(table: str, order: int, tally: Tally, n_shards: int) -> Iterator[tuple]:

@@ -18,6 +18,8 @@ import zstandard
 
 from postlens.llm.arrays import GOLDEN, MIX_FACTORS, run_starts
 
+_COMPRESSOR, _DECOMPRESSOR = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
+
 
 @dataclass(frozen=True)
 class Tally:
@@ -30,7 +32,7 @@ class Tally:
     def gathered(cls, parts: Iterable[pa.BinaryScalar]) -> Tally:
         """The entries of one or more parts, one after another."""
         n_keys, *columns = zip(*(unpack(part.as_buffer()) for part in parts), strict=True)
-        whole = [np.concatenate(column, dtype=np.uint64) for column in columns]
+        whole = [np.concatenate(column) for column in columns]
         return cls(whole[: n_keys[0][0]], whole[n_keys[0][0] :])
 
     @cached_property
@@ -74,21 +76,20 @@ def key_hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
     """Compress columns of non-negative numbers, with the bytes of equal weight side by side."""
-    widths = [np.min_scalar_type(int(column.max(initial=0))).itemsize for column in columns]
-    header = np.array([len(columns), *widths, *map(len, columns)], "<u4")
-    planes = (
-        column.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
-        for column, width in zip(columns, widths, strict=True)
-    )
-    return zstandard.compress(b"".join((header.tobytes(), *planes)), 1)
+    widths = [(int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns]
+    planes = [np.array([len(columns), *widths, *map(len, columns)], "<u4")]
+    for column, width in zip(columns, widths, strict=True):
+        planes += ((column >> 8 * n if n else column).astype(np.uint8) for n in range(width))
+    return _COMPRESSOR.compress(b"".join(planes))
 
 
 def unpack(packed: bytes | pa.Buffer) -> list[np.ndarray]:
-    data = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    n_columns = int(data[:4].view("<u4")[0])
-    header, planes = np.split(data[4:], [8 * n_columns])
-    widths, lengths = header.view("<u4").astype(int).reshape(2, -1)
-    return [
-        np.stack(column.reshape(width, -1), axis=1).view(f"<u{width}").ravel()
-        for column, width in zip(np.split(planes, np.cumsum(widths * lengths)), widths)
-    ]
+    data = np.frombuffer(_DECOMPRESSOR.decompress(packed), np.uint8)
+    position, columns = 4 + 8 * int(data[:4].view("<u4")[0]), []
+    for width, length in data[4:position].view("<u4").reshape(2, -1).T.tolist():
+        column = np.zeros((length, 8), np.uint8)
+        for plane in range(width):
+            column[:, plane] = data[position : position + length]
+            position += length
+        columns.append(column.view("<u8").ravel())
+    return columns
