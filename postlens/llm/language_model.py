@@ -36,13 +36,14 @@ from postlens.llm.tallies import Tally, key_hashes, pack, unpack
 from postlens.session import union_all
 from postlens.sources.storage import Storage
 
-N_WAVES = 6
+# With these, either job needs shuffle disk of about the size of the uncompressed texts.
+COUNTING_WAVES, SCORING_WAVES = 3, 7
 MAX_LANGUAGES = 10_000
 BLOCK_BYTES = 4 * 2**20
 # Words are hashed in runs that stay in the CPU's cache.
 CACHED_BYTES = 2**18
 # The text whose n-grams one shard takes in one wave.
-SHARD_TEXT_BYTES = 4 * 2**20
+SHARD_TEXT_BYTES = 8 * 2**20
 WORD_BITS = 48
 # For counts of 1, 2 and more, where a language has too few n-grams to estimate them.
 FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -67,7 +68,7 @@ class KneserNeyModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 2, prune: bool = True, n_waves: int = N_WAVES
+        cls, docs: DataFrame, order: int = 2, prune: bool = True, n_waves: int = COUNTING_WAVES
     ) -> KneserNeyModel:
         """Count every `text` under its `lang`. The null language is one like any other."""
         spark, texts = docs.sparkSession, docs.select("lang", "text")
@@ -98,7 +99,7 @@ class KneserNeyModel:
         discounts = [[_discounts(one) for one in of_order] for of_order in frequencies.tolist()]
         return cls(shards, n_shards, languages, frequencies[0].sum(axis=1).tolist(), discounts)
 
-    def perplexities(self, docs: DataFrame, n_waves: int = N_WAVES) -> DataFrame:
+    def perplexities(self, docs: DataFrame, n_waves: int = SCORING_WAVES) -> DataFrame:
         """The `perplexity` of the words and the end of each document, by its key with `lang`.
 
         A document in a language that the model lacks gets no row.

@@ -23,7 +23,7 @@ from postlens.llm.arrays import (
     within_owner,
 )
 from postlens.llm.documents import KEY, attach, keyed, text_function, unwrapped
-from postlens.llm.language_model import N_WAVES, KneserNeyModel
+from postlens.llm.language_model import SCORING_WAVES, KneserNeyModel
 from postlens.llm.staging import store
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -40,7 +40,9 @@ MIN_UPPER_FACTOR = 3.0
 LOWER_SHARE = 0.25
 
 
-def quality_verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int = N_WAVES) -> DataFrame:
+def quality_verdicts(
+    docs: DataFrame, model: KneserNeyModel, n_waves: int = SCORING_WAVES
+) -> DataFrame:
     """For each row `doc_id`, the `MEASURES`, `base_failed`, `kept`, and its perplexity and band.
 
     The measures count words, their code points, `SYMBOLS`, lines with a word that equal an earlier
@@ -52,7 +54,9 @@ def quality_verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int = N_WA
     return _verdicts(docs, model, n_waves).drop(*KEY)
 
 
-def drop_low_quality(docs: DataFrame, model: KneserNeyModel, n_waves: int = N_WAVES) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: KneserNeyModel, n_waves: int = SCORING_WAVES
+) -> DataFrame:
     """The rows that `quality_verdicts` keeps, unchanged."""
     kept = _verdicts(docs, model, n_waves).where("kept").select(KEY).distinct()
     return unwrapped(attach(keyed(docs, "lang"), kept, "semi"))
