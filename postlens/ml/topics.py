@@ -68,11 +68,17 @@ class TopicModel:
         """The model after it has also seen `blocks`, whose new tokens join the vocabulary.
 
         This is streaming variational Bayes (Broderick et al., 2013): the new expected counts add
-        to the old ones. A `memory` below 1 lets the old ones fade.
+        to the old ones. A `memory` below 1 lets the old ones fade. The prior moves towards that of
+        the new documents by their share of all counts.
         """
         faded = F.transform("counts", lambda count: count * memory)
         both = self.terms.rows().withColumn("counts", faded).union(self._expected_counts(blocks))
-        return TopicModel(TermTable.of(both, self.terms.n_topics), self.prior)
+        terms = TermTable.of(both, self.terms.n_topics)
+        n_documents = blocks.agg(F.sum("n_documents")).first()[0]
+        if not n_documents:
+            return TopicModel(terms, self.prior)
+        share = 1 - memory * self.terms.totals.sum() / terms.totals.sum()
+        return TopicModel(terms, _improve_prior(self.prior, terms.summary / n_documents, share))
 
     def with_topics(self, cleaned: DataFrame) -> DataFrame:
         """Add each body's `topic_mix`, its `document_topics` and `n_known`, the tokens behind them.

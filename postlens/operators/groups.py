@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from postlens.session import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_TEXT_BYTES = 64 * 2**20
 FAN_IN = 256
 
 
 def broadcast_if_small(keys: DataFrame, n_rows: int | None = None) -> DataFrame:
     """Mark a narrow table for a broadcast join if it is small, else for a shuffle.
 
-    It is counted unless `n_rows` is given.
+    It is measured unless it holds only ids and their number `n_rows` is given.
     """
-    n_rows = keys.count() if n_rows is None else n_rows
-    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_ROWS else keys.hint("merge")
+    n_bytes = 0
+    if n_rows is None:
+        n_rows, n_bytes = keys.agg(F.count("*"), F.sum(_text_bytes(keys))).first()
+    return F.broadcast(keys) if _is_small(n_rows, n_bytes) else keys.hint("merge")
 
 
 def join_group_values(
@@ -27,16 +30,18 @@ def join_group_values(
 ) -> DataFrame:
     """Inner-join `rows` with the narrow table `groups`, whose `size` counts the matching rows.
 
-    `groups` is counted, and broadcast if it is small. Otherwise only the groups with more than
-    1/`MAX_BROADCAST_ROWS` of all matches are broadcast, of which there cannot be more than that
-    number, and the rest take a shuffle join in which no key is large.
+    `groups` is measured, and broadcast if it is small. Otherwise, if n of its longest rows may be
+    broadcast, only the groups with more than 1/n of all matches are, of which there cannot be more
+    than n. The rest take a shuffle join in which no key is large.
     """
     keys = list(keys)
-    groups = checkpoint(groups)
-    n_groups, n_matches = groups.agg(F.count("*"), F.sum(size)).first()
-    if n_groups <= MAX_BROADCAST_ROWS:
+    groups, length = checkpoint(groups), _text_bytes(groups)
+    measures = groups.agg(F.count("*"), F.sum(length), F.max(length), F.sum(size))
+    n_groups, n_bytes, longest, n_matches = measures.first()
+    if _is_small(n_groups, n_bytes):
         return rows.join(F.broadcast(groups), keys)
-    large = groups.where(F.col(size) > n_matches / MAX_BROADCAST_ROWS)
+    n_large = min(MAX_BROADCAST_ROWS, MAX_BROADCAST_TEXT_BYTES / max(1, longest))
+    large = groups.where(F.col(size) > n_matches / n_large)
     others = rows.join(F.broadcast(large.select(keys)), keys, "left_anti")
     return rows.join(F.broadcast(large), keys).unionByName(others.join(groups.hint("merge"), keys))
 
@@ -71,3 +76,12 @@ def first_rows(
     """Like `top_per_group`, in one step, for groups that are known to be small."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(rank, number).where(F.col(rank) <= limit)
+
+
+def _text_bytes(rows: DataFrame) -> Column:
+    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
+    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
+
+
+def _is_small(n_rows: int, n_text_bytes: int | None) -> bool:
+    return n_rows <= MAX_BROADCAST_ROWS and (n_text_bytes or 0) <= MAX_BROADCAST_TEXT_BYTES

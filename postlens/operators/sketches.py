@@ -16,9 +16,9 @@ from postlens.operators.quantiles import QUARTILES
 from postlens.operators.vocabulary import post_tokens
 
 # The rank of an estimated quantile is off by about 1/QUANTILE_ACCURACY of the group.
-QUANTILE_ACCURACY = 1_000
+QUANTILE_ACCURACY = 2_000
 # A part of a group is summed up in this many points, which adds at most its inverse to that error.
-SUMMARY_POINTS = 200
+SUMMARY_POINTS = 500
 # 2**14 registers give distinct counts a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 # A frequent-items sketch of this size miscounts by under 0.05% of the total.
@@ -54,9 +54,7 @@ def metric_quartiles(analyzed: DataFrame) -> DataFrame:
         )
         .where(n_values > 0)
         .withColumn("point", F.explode(F.sequence(F.lit(0), n_points - 1)))
-        .select(
-            *group, F.col("quantiles")[nearest].alias("value"), (n_values / n_points).alias("weight")
-        )
+        .withColumns({"value": F.col("quantiles")[nearest], "weight": n_values / n_points})
     )
     whole, weight = Window.partitionBy(*group), F.sum("weight")
     reached = weight.over(whole.orderBy("value")) / weight.over(whole)

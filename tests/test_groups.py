@@ -116,6 +116,14 @@ def test_group_values_reach_every_row_once(spark, either_route):
     assert {n: row["count"] for n, row in joined.items()} == expected
 
 
+def test_a_few_very_long_keys_are_not_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    for length, join in ((10, "BroadcastHashJoin"), (1000, "SortMergeJoin")):
+        keys = spark.range(5).select(F.repeat(F.col("id").cast("string"), length).alias("key"))
+        keys.join(groups.broadcast_if_small(keys), "key").explain()
+        assert join in capsys.readouterr().out
+
+
 def test_a_time_frame_excludes_its_start(make_tables):
     posts = make_tables(
         posts=[

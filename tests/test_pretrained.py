@@ -45,7 +45,8 @@ def test_the_audit_equals_counting_all_pairs_of_labels(spark, small_data):
     usable = f"""
         SELECT DISTINCT label_id, id, community, text_field, sarcastic
         FROM sarcasm_labels JOIN posts ON id = post_id JOIN ({sql_for("clean_text")}) USING (id)
-        WHERE sarcastic IN (0, 1) AND if(text_field = 'title', processed_title, processed_selftext) > ''
+        WHERE sarcastic IN (0, 1)
+          AND if(text_field = 'title', processed_title, processed_selftext) > ''
     """
     judged = defaultdict(list)
     for label in run_sql(usable, small_data).to_pylist():

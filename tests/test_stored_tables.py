@@ -35,7 +35,8 @@ def files_in(folder: str) -> dict[Path, int]:
 
 def test_an_upsert_writes_only_its_change_however_many_partitions_it_touches(spark, output):
     def items(step: int, shift: int):
-        return spark.range(0, 10_000, step).selectExpr("string(id)", f"int(id % 37 + {shift}) shelf")
+        shelf = f"int(id % 37 + {shift}) AS shelf"
+        return spark.range(0, 10_000, step).selectExpr("string(id)", shelf)
 
     table = SnapshotTable(spark, output, ITEMS, F.col("shelf"))
     table.overwrite(items(1, shift=-5))

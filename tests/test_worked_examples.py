@@ -21,7 +21,7 @@ POSTS = [
     post("a", title="good", selftext="bank bank york happy unhappy", score=2, num_comments=3),
     post("b", title="bad", selftext="york bank", score=None, created_utc=NOW + HOUR - 1),
     post("c", title="neat gloom", selftext="bank happy", score=10, created_utc=NOW - 7 * DAY),
-    post("d", title=None, selftext=None, score=2**40, num_comments=2**40, created_utc=NOW - 21 * DAY),
+    post("d", "forum", None, None, score=2**40, num_comments=2**40, created_utc=NOW - 21 * DAY),
     post("e", "other", title="york", selftext="bank", score=None, created_utc=NOW - 1),
 ]
 FETCHES = [
