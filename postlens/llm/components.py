@@ -1,22 +1,29 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
-Every step is a minimum per node and a join, so no node's neighbours ever meet in one list.
+Every step is a minimum per node and a join, so no node's neighbours ever meet in one list. Before
+the first, each task contracts a bounded share of the links by itself, which saves steps.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.staging import Store
 
+LINKS_PER_TASK = 1_000_000
+
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """From two columns of linked numbers, each `node` with the smallest one of its `component`.
 
     The smallest nodes themselves get no row.
     """
-    edges = store(_descending(links))
+    given = store(_descending(links))
+    share = F.pmod(F.xxhash64("high"), F.lit(1 + given.count() // LINKS_PER_TASK))
+    edges = store(given.groupBy(share).applyInArrow(_contracted, given.schema))
     while not _are_stars(edges):
         edges = store(_small_star(_large_star(edges)))
     return edges.toDF("node", "component")
@@ -25,7 +32,18 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 def _descending(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    return edges.where(F.col("high") > F.col("low")).distinct()
+    return edges.where(F.col("high") > F.col("low"))
+
+
+def _contracted(edges: pa.Table) -> pa.Table:
+    """Stars that connect the same nodes as `edges`, by hooking roots and shortening paths."""
+    nodes, ends = np.unique(np.array([edges["high"], edges["low"]]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.any(roots[ends[0]] != roots[ends[1]]):
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while np.any(roots != roots[roots]):
+            roots = roots[roots]
+    return pa.table({"high": nodes, "low": nodes[roots]}).filter(nodes > nodes[roots])
 
 
 def _lowest(edges: DataFrame) -> DataFrame:
@@ -41,7 +59,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     ends = F.explode(F.array("high", "low")).alias("end")
-    return _descending(edges.join(_lowest(edges), "high").select(ends, "lowest"))
+    return _descending(edges.join(_lowest(edges), "high").select(ends, "lowest")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -75,7 +75,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = keyed(docs).select(*KEY, F.col("row.doc_id").cast("long").alias("doc_id"), "row.text")
     with scratch_tables(docs.sparkSession) as scratch:
         signed = scratch(_signed(texts, similarity))
-        entries = _with_group(signed, ["bag_high", "bag_low"], node=F.min("entry"))
+        entries = scratch(_with_group(signed, ["bag_high", "bag_low"], node=F.min("entry")))
         nodes = entries.where(F.col("entry") == F.col("node"))
         components = _components(nodes, texts.drop("doc_id"), similarity, scratch)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.llm import near_duplicates
+from postlens.llm import components, near_duplicates
 from postlens.llm.bag_minhash import Bags
 from postlens.llm.components import connected_components
 from postlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -58,7 +58,9 @@ def test_a_signature_does_not_depend_on_the_texts_beside_it():
         assert (Bags.of_shingles(pa.array([text]), 5).signatures(192) == signature).all()
 
 
-def test_a_long_chain_is_one_component(spark):
+@pytest.mark.parametrize("links_per_task", [5, 100])
+def test_a_long_chain_is_one_component(spark, monkeypatch, links_per_task):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(5).sample(range(-20, 20), 40)
     links = literal_table(spark, [*zip(chain, chain[1:]), (50, 51), (7, 7)], "a long, b long")
     expected = dict.fromkeys(range(-19, 20), -20) | {51: 50}
