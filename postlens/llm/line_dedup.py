@@ -21,6 +21,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlens.functions.arrays import bind
 from postlens.llm.documents import KEY, WORD, attach, keyed, unwrapped
 from postlens.llm.staging import Store, scratch_tables, store
 from postlens.operators.groups import broadcast_if_small
@@ -239,18 +240,21 @@ def _wide_bitmaps(sets: DataFrame) -> DataFrame:
 
 def _rewritten(docs: DataFrame) -> DataFrame:
     """Keep the lines without words and those numbered in `kept`."""
-    lines, none = F.col("lines"), F.array().cast("array<int>")
-    numbers = F.coalesce(F.transform(lines, lambda _, number: number), none)
-    worded = F.filter("numbers", lambda number: F.get(lines, number).rlike(WORD))
-    staying = F.transform(F.array_except("numbers", "removed"), lambda number: F.get(lines, number))
-    marked = (
-        docs.withColumn("lines", F.split("row.text", "\n"))
-        .withColumn("numbers", numbers)
-        .withColumn("removed", F.array_except(worded, F.coalesce("kept", none)))
-    )
-    return unwrapped(
-        marked,
-        text=F.when(lines.isNotNull(), F.array_join(staying, "\n")),
-        n_lines=F.size("numbers"),
-        removed_lines=F.col("removed"),
-    )
+    none = F.array().cast("array<int>")
+
+    def outcome(lines: Column) -> Column:
+        numbers = F.coalesce(F.sequence(F.lit(0), F.array_size(lines) - 1), none)
+        others = F.array_except(numbers, F.coalesce("kept", none))
+
+        def without(removed: Column) -> Column:
+            staying = F.transform(F.array_except(numbers, removed), lambda n: F.get(lines, n))
+            text = F.when(lines.isNotNull(), F.array_join(staying, "\n"))
+            return F.struct(text, F.size(numbers), removed)
+
+        return bind(F.filter(others, lambda n: F.get(lines, n).rlike(WORD)), without)
+
+    # Spark pushes no filter through a generator, so filtering the result does not repeat the work.
+    names = ("text", "n_lines", "removed_lines")
+    outcomes = F.inline_outer(F.transform(F.array(F.split("row.text", "\n")), outcome))
+    rewritten = docs.select("row", outcomes.alias(*names))
+    return unwrapped(rewritten, **{name: F.col(name) for name in names})

@@ -54,7 +54,7 @@ def test_a_tie_with_the_threshold_or_with_a_removed_line_is_a_match(spark):
     assert [row[1] for row in sorted(plain_rows(cleaned))] == [texts[0], " \nkept", ""]
 
 
-def test_no_python_runs_and_the_postings_are_shuffled_once(spark, monkeypatch, capsys):
+def test_no_python_runs_and_no_work_is_planned_twice(spark, monkeypatch, capsys):
     def explained(frame, folder=None):
         frame.explain()
         return store(frame, folder)
@@ -63,12 +63,14 @@ def test_no_python_runs_and_the_postings_are_shuffled_once(spark, monkeypatch, c
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    remove_repeated_lines(table(session, numbered(["a b"])), rarity_bits=3).explain()
+    cleaned = remove_repeated_lines(table(session, numbered(["a b"])), rarity_bits=3)
+    cleaned.where("text != '' AND size(removed_lines) < 9").explain()
     plans = capsys.readouterr().out
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plans)
-    _, ordering, joining, *_ = plans.split("== Physical Plan ==")
+    _, ordering, joining, *_, filtering = plans.split("== Physical Plan ==")
     assert " AS levels" not in ordering, "the table of rarities must not be copied into each row"
     assert "ReusedExchange" in joining
+    assert filtering.count("split(") == 1
 
 
 def test_no_documents_give_no_rows(spark):
