@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from postlens.llm.arrays import text_blocks
+from postlens.llm.arrays import BLOCK_BYTES, text_blocks
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Names a document and orders it: by id, null last, then by a hash of its content.
@@ -55,12 +55,12 @@ def word_count(text: Column) -> Column:
 
 
 def text_function(
-    kernel: Callable[[pa.Array], pa.Array], result: DataType | str
+    kernel: Callable[[pa.Array], pa.Array], result: DataType | str, size: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands texts to `kernel` in blocks of bounded size."""
+    """A column function that hands texts to `kernel` in blocks of about `size` bytes."""
 
     def in_blocks(texts: pa.Array) -> pa.Array:
-        blocks = text_blocks(pa.table({"text": texts}).to_batches())
+        blocks = text_blocks(pa.table({"text": texts}).to_batches(), size=size)
         return pa.concat_arrays([kernel(block["text"]) for block in blocks])
 
     return F.arrow_udf(in_blocks, result)

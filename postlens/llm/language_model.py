@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.llm.arrays import Words, offsets_of, owners_of, ranges, run_starts, text_blocks
+from postlens.llm.arrays import Words, offsets_of, owners_of, run_starts, text_blocks
 from postlens.llm.documents import KEY, keyed
 from postlens.llm.staging import scratch_tables, store
 from postlens.llm.tallies import Tally, key_hashes, pack, unpack
@@ -41,7 +41,7 @@ COUNTING_WAVES, SCORING_WAVES = 3, 7
 MAX_LANGUAGES = 10_000
 BLOCK_BYTES = 4 * 2**20
 # Words are hashed in runs that stay in the CPU's cache.
-CACHED_BYTES = 2**18
+RUN_BYTES = 2**18
 # The text whose n-grams one shard takes in one wave.
 SHARD_TEXT_BYTES = 8 * 2**20
 WORD_BITS = 48
@@ -147,7 +147,7 @@ class KneserNeyModel:
 
 
 @dataclass(frozen=True)
-class _Block:
+class _Run:
     """Some documents with the number of their language, and their words as hashes."""
 
     keys: list[np.ndarray]
@@ -155,6 +155,13 @@ class _Block:
     n_words: np.ndarray
     words: np.ndarray
 
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Run:
+        words = Words.of(rows["text"])
+        keys = [rows[name].to_numpy() for name in KEY if name in rows.column_names]
+        hashes = words.hashes() >> 64 - WORD_BITS
+        return cls(keys, rows["language"].to_numpy(), words.counts, hashes)
+
     def padded(self, order: int) -> np.ndarray:
         """The words of each document between `order - 1` boundaries and a closing one."""
         ends = offsets_of(self.n_words)
@@ -171,16 +178,21 @@ class _CodedBlock:
     indices: np.ndarray
 
     @classmethod
-    def of(cls, block: _Block, order: int) -> _CodedBlock:
-        languages = np.repeat(block.languages << WORD_BITS, block.n_words + order)
-        coded = pa.array(block.padded(order) | languages).dictionary_encode()
-        return cls(block.keys, block.n_words, coded.dictionary.to_numpy(), coded.indices.to_numpy())
+    def of(cls, runs: list[_Run], order: int) -> _CodedBlock:
+        *keys, languages, n_words = (
+            np.concatenate(column)
+            for column in zip(*((*run.keys, run.languages, run.n_words) for run in runs))
+        )
+        words = np.concatenate([run.padded(order) for run in runs])
+        words |= np.repeat(languages << WORD_BITS, n_words + order)
+        coded = pa.array(words).dictionary_encode()
+        return cls(keys, n_words, coded.dictionary.to_numpy(), coded.indices.to_numpy())
 
     @classmethod
     def unpacked(cls, data: pa.Buffer) -> _CodedBlock:
         vocabulary, *others = unpack(data)
-        *keys, n_words, indices = (column.view(np.int64) for column in others)
-        return cls(keys, n_words, vocabulary, indices)
+        *keys, n_words, indices = (column.astype(np.int64) for column in others)
+        return cls(keys, n_words, vocabulary.astype(np.uint64), indices)
 
     def packed(self) -> bytes:
         keys = [key.view(np.uint64) for key in self.keys]
@@ -190,15 +202,16 @@ class _CodedBlock:
         """For each order from 1, the n-gram and its context at every position."""
         columns = _windows(self.indices, self.n_words, highest)
         languages, words = self.vocabulary >> WORD_BITS, self.vocabulary & 2**WORD_BITS - 1
-        language = languages[columns[-1]]
+        word_hashes, lengths = key_hashes([languages, words]), self.n_words + 1
+        by_document = languages[columns[-1][offsets_of(lengths)[:-1]]]
 
         def lookup(span: list[np.ndarray]) -> _Lookup:
             if not span:
-                used = np.unique(languages)
-                return _Lookup(used, used, np.searchsorted(used, language))
+                return _Lookup(by_document, by_document, owners_of(lengths))
             if len(span) == 1:
-                return _Lookup(key_hashes([languages, words]), languages, span[0])
-            return _Lookup(key_hashes([language, *(words[one] for one in span)]), language, ...)
+                return _Lookup(word_hashes, languages, span[0])
+            hashes = key_hashes([word_hashes[span[0]], *(words[one] for one in span[1:])])
+            return _Lookup(hashes, np.repeat(by_document, lengths), ...)
 
         for order in range(1, highest + 1):
             yield order, lookup(columns[-order:]), lookup(columns[-order:-1])
@@ -219,18 +232,15 @@ def _windows(padded: np.ndarray, n_words: np.ndarray, order: int) -> list[np.nda
     return [padded[step : step + len(is_start)][is_start] for step in range(order)]
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], languages: list[str | None]) -> Iterator[_Block]:
+def _blocks(batches: Iterable[pa.RecordBatch], languages: list) -> Iterator[list[_Run]]:
+    """The documents in the given languages, block by block."""
     known = pa.array(languages, pa.string())
     for block in text_blocks(batches, size=BLOCK_BYTES):
-        numbers = pc.index_in(block["lang"], known)
-        if numbers.null_count:
-            block, numbers = block.filter(numbers.is_valid()), numbers.drop_null()
+        block = block.append_column("language", pc.index_in(block["lang"], known).cast("uint64"))
+        if block["language"].null_count:
+            block = block.filter(block["language"].is_valid())
         if len(block):
-            runs = (Words.of(run["text"]) for run in text_blocks([block], size=CACHED_BYTES))
-            counts, hashes = zip(*((run.counts, run.hashes() >> 64 - WORD_BITS) for run in runs))
-            keys = [block[name].to_numpy() for name in KEY if name in block.column_names]
-            numbers = numbers.to_numpy().astype(np.uint64)
-            yield _Block(keys, numbers, np.concatenate(counts), np.concatenate(hashes))
+            yield [_Run.of(run) for run in text_blocks([block], size=RUN_BYTES)]
 
 
 def _counted(
@@ -238,16 +248,23 @@ def _counted(
 ) -> DataFrame:
     """Each block's n-grams of one wave, with their count and their documents, counted up to 2."""
 
+    def occurrences(run: _Run, first_owner: int) -> list[np.ndarray]:
+        words = _windows(run.padded(order), run.n_words, order)
+        grams = Tally([np.repeat(run.languages, run.n_words + 1), *words])
+        ours = np.flatnonzero((grams.hashes & 0xFFFF) * np.uint64(n_waves) >> 16 == wave)
+        owners = owners_of(run.n_words + 1)[ours] + first_owner
+        return [owners.astype(np.int32), *(one[ours] for one in (grams.hashes, *grams.keys))]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, languages):
-            words = _windows(block.padded(order), block.n_words, order)
-            grams = Tally([np.repeat(block.languages, block.n_words + 1), *words])
-            ours = np.flatnonzero((grams.hashes & 0xFFFF) * np.uint64(n_waves) >> 16 == wave)
-            ours = ours[np.argsort(grams.hashes[ours])]
-            starts, owners = run_starts(grams.hashes[ours]), owners_of(block.n_words + 1)[ours]
-            is_shared = np.minimum.reduceat(owners, starts) < np.maximum.reduceat(owners, starts)
-            amounts = [np.diff(starts, append=len(ours)), 1 + is_shared]
-            tally = Tally(grams.take(ours[starts]).keys, amounts)
+        for runs in _blocks(batches, languages):
+            firsts = offsets_of([len(run.n_words) for run in runs])
+            owners, hashes, *keys = map(np.concatenate, zip(*map(occurrences, runs, firsts)))
+            by_hash = np.argsort(hashes)
+            bounds = np.append(run_starts(hashes[by_hash]), len(by_hash))
+            changes = offsets_of(np.diff(owners[by_hash]) != 0)
+            is_shared = changes[bounds[1:] - 1] > changes[bounds[:-1]]
+            distinct = Tally(keys).take(by_hash[bounds[:-1]]).keys
+            tally = Tally(distinct, [np.diff(bounds), is_shared + np.uint8(1)])
             yield from _part_rows(_parts(GRAMS, order, tally, n_shards)).to_batches()
 
     return texts.mapInArrow(count, _PARTS)
@@ -259,17 +276,18 @@ def _summarized(counted: DataFrame, prune: bool, n_shards: int) -> DataFrame:
     def summarize(parts: pa.Table) -> pa.Table:
         order, grams = parts["order"][0].as_py(), Tally.gathered(parts["data"]).added_up()
         (language, *words), (count, witnesses) = grams.keys, grams.amounts
-        is_kept, one = witnesses > int(prune), np.ones(len(count), bool)
-        classes = [is_kept & (np.minimum(count, 3) == times) for times in (1, 2, 3)]
+        is_kept = witnesses > int(prune)
+        classes = [is_kept & has for has in (count == 1, count == 2, count > 2)]
         contexts = Tally([key_hashes(grams.keys[:-1])], [count, count * ~is_kept, *classes])
         tables = [
-            (GRAMS, order, Tally([grams.hashes], [count]).take(is_kept)),
+            (GRAMS, order, Tally([grams.hashes], [count]).take(np.flatnonzero(is_kept))),
             (CONTEXTS, order, contexts.added_up()),
             (_FREQUENCIES, order, _frequencies(language, count)),
         ]
         if order > 1:
-            suffixes = Tally([language, *words[1:]], [one, one])
-            tables.append((_SUFFIXES, order - 1, suffixes.added_up()))
+            suffixes = Tally([language, *words[1:]], [np.ones(len(count), bool)]).added_up()
+            # Each different word before a suffix adds to its count and is a witness for it.
+            tables.append((_SUFFIXES, order - 1, Tally(suffixes.keys, 2 * suffixes.amounts)))
         return _part_rows(part for table in tables for part in _parts(*table, n_shards))
 
     return _added_up(counted.groupBy("shard").applyInArrow(summarize, _PARTS))
@@ -277,8 +295,9 @@ def _summarized(counted: DataFrame, prune: bool, n_shards: int) -> DataFrame:
 
 def _frequencies(languages: np.ndarray, counts: np.ndarray) -> Tally:
     """By language, how many n-grams have a count of 1, 2, 3, 4 and more."""
-    cells, n_grams = np.unique(languages * 6 + np.minimum(counts, 5), return_counts=True)
-    return Tally(np.divmod(cells, 6), [n_grams]).added_up()
+    n_grams = np.bincount(languages.astype(int) * 6 + np.minimum(counts, 5).astype(int))
+    cells = np.flatnonzero(n_grams)
+    return Tally(np.divmod(cells.astype(np.uint64), 6), [n_grams[cells]]).added_up()
 
 
 def _added_up(parts: DataFrame) -> DataFrame:

@@ -7,23 +7,17 @@ less surprising is a template or one phrase over and over.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.arrays import (
-    Words,
-    is_space,
-    owners_of,
-    ranges,
-    run_starts,
-    span_hashes,
-    within_owner,
-)
+from postlens.llm.arrays import Words, offsets_of, owners_of, ranges, span_hashes, within_owner
 from postlens.llm.documents import KEY, attach, keyed, text_function, unwrapped
-from postlens.llm.language_model import SCORING_WAVES, KneserNeyModel
+from postlens.llm.language_model import RUN_BYTES, SCORING_WAVES, KneserNeyModel
 from postlens.llm.staging import store
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -49,7 +43,7 @@ def quality_verdicts(
     line, and words in a window of `REPEAT_WINDOW` that occurs twice. A document fails at the base
     if it is too short or too repetitive, as null and empty texts do. The bands come from all other
     documents; a perplexity on a limit is inside. Repeated rows count each and get one verdict. A
-    document in a language that the model lacks has no perplexity, and only the base rules judge it.
+    document in a language that the model lacks has no perplexity, and only the base rules apply.
     """
     return _verdicts(docs, model, n_waves).drop(*KEY)
 
@@ -65,18 +59,21 @@ def drop_low_quality(
 def text_measures(texts: pa.Array) -> pa.StructArray:
     """The `MEASURES` of each text."""
     words = Words.of(texts)
-    begins_word_char = (words.data & 0xC0 != 0x80) & ~is_space(words.data)
-    is_symbol = np.logical_or.reduce([words.data == symbol for symbol in SYMBOLS])
-    per_text = [
-        np.add.reduceat(flags, words.byte_offsets[:-1], dtype=np.int64)
-        for flags in (begins_word_char, is_symbol)
+    n_bytes = np.diff(offsets_of(words.ends - words.starts)[words.offsets])
+    n_continuations = _count_between(words.data & 0xC0 == 0x80, words.byte_offsets)
+    is_symbol = reduce(or_, (words.data == symbol for symbol in SYMBOLS))
+    columns = [
+        words.counts,
+        n_bytes - n_continuations,
+        _count_between(is_symbol, words.byte_offsets),
+        _repeated_lines(words),
+        _repeated_words(words),
     ]
-    columns = [words.counts, *per_text, _repeated_lines(words), _repeated_words(words)]
     return pa.StructArray.from_arrays(columns, MEASURES)
 
 
 def _verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int) -> DataFrame:
-    measure = text_function(text_measures, ", ".join(f"{name} long" for name in MEASURES))
+    measure = text_function(text_measures, ", ".join(f"{one} long" for one in MEASURES), RUN_BYTES)
     n_words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     measured = store(
@@ -121,8 +118,12 @@ def _repeated_words(words: Words) -> np.ndarray:
     windows, counts = words.shingles(REPEAT_WINDOW)
     keys = within_owner(windows, owners_of(counts))
     order = np.argsort(keys)
-    times = np.diff(run_starts(keys[order]), append=len(keys))
-    first_words = ranges(words.offsets[:-1], counts)[order[np.repeat(times > 1, times)]]
+    pairs = np.flatnonzero(np.diff(keys[order]) == 0)
+    first_words = ranges(words.offsets[:-1], counts)[order[np.append(pairs, pairs + 1)]]
     is_covered = np.zeros(words.offsets[-1], bool)
     is_covered[first_words[:, None] + np.arange(REPEAT_WINDOW)] = True
-    return np.diff(np.searchsorted(np.flatnonzero(is_covered), words.offsets))
+    return _count_between(is_covered, words.offsets)
+
+
+def _count_between(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return np.diff(np.searchsorted(np.flatnonzero(flags), offsets))

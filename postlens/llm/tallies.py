@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -45,13 +45,14 @@ class Tally:
     def added_up(self) -> Tally:
         """One entry per key, sorted by hash."""
         order = np.argsort(self.hashes)
-        starts = run_starts(self.hashes[order])
-        sums = [np.add.reduceat(amount[order], starts, dtype=np.uint64) for amount in self.amounts]
-        return Tally([key[order[starts]] for key in self.keys], sums)
+        lasts = np.append(run_starts(self.hashes[order]), len(order))[1:] - 1
+        totals = (np.cumsum(amount[order], dtype=np.uint64)[lasts] for amount in self.amounts)
+        sums = [np.diff(total, prepend=np.uint64(0)) for total in totals]
+        return Tally(Tally(self.keys).take(order[lasts]).keys, sums)
 
     def parts(self, n_shards: int) -> Iterator[tuple[int, bytes]]:
         """Cut a sorted tally at the equal hash ranges of the shards."""
-        shards = (self.hashes >> 32) * np.uint64(n_shards) >> 32
+        shards = self.hashes // np.uint64(min(2**64 // n_shards + 1, 2**64 - 1))
         for start, end in pairwise([*run_starts(shards), len(shards)]):
             yield int(shards[start]), self.take(slice(start, end)).packed()
 
@@ -71,7 +72,12 @@ class Tally:
 
 def key_hashes(keys: Sequence[np.ndarray]) -> np.ndarray:
     """One 64-bit hash for the key columns. A single column is its own hash."""
-    return reduce(lambda hashes, key: (hashes * MIX_FACTORS[0] + key) * GOLDEN, keys)
+    hashes = keys[0].astype(np.uint64, copy=len(keys) > 1)
+    for key in keys[1:]:
+        hashes *= MIX_FACTORS[0]
+        hashes += key
+        hashes *= GOLDEN
+    return hashes
 
 
 def pack(columns: Sequence[np.ndarray]) -> bytes:
@@ -87,9 +93,9 @@ def unpack(packed: bytes | pa.Buffer) -> list[np.ndarray]:
     data = np.frombuffer(_DECOMPRESSOR.decompress(packed), np.uint8)
     position, columns = 4 + 8 * int(data[:4].view("<u4")[0]), []
     for width, length in data[4:position].view("<u4").reshape(2, -1).T.tolist():
-        column = np.zeros((length, 8), np.uint8)
+        column = np.zeros((length, np.min_scalar_type(256**width - 1).itemsize), np.uint8)
         for plane in range(width):
             column[:, plane] = data[position : position + length]
             position += length
-        columns.append(column.view("<u8").ravel())
+        columns.append(column.view(f"<u{column.shape[1]}").ravel())
     return columns
