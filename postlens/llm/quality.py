@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlens.llm.arrays import Words, offsets_of, owners_of, ranges, span_hashes, within_owner
+from postlens.llm.arrays import Words, mix, offsets_of, owners_of, ranges, span_hashes, within_owner
 from postlens.llm.documents import KEY, attach, keyed, text_function, unwrapped
 from postlens.llm.language_model import RUN_BYTES, SCORING_WAVES, KneserNeyModel
 from postlens.llm.staging import store
+from postlens.operators.groups import join_group_values
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
@@ -32,6 +33,11 @@ MIN_UPPER_FACTOR = 3.0
 # It begins at this share of the median. That is far down, because the model of a corpus knows a
 # good text well if the corpus has copies of it.
 LOWER_SHARE = 0.25
+# Texts count as copies if they share a bucket, which is a hash of several MinHashes of their word
+# windows. Equal texts share all. Two with a similarity of 0.8 share none once in 4,600 times.
+COPY_BUCKETS, BUCKET_HASHES = 16, 4
+# `percentile` takes whole frequencies, so a weight of one is this many.
+WEIGHT_UNITS = 2**20
 
 
 def quality_verdicts(
@@ -42,8 +48,9 @@ def quality_verdicts(
     The measures count words, their code points, `SYMBOLS`, lines with a word that equal an earlier
     line, and words in a window of `REPEAT_WINDOW` that occurs twice. A document fails at the base
     if it is too short or too repetitive, as null and empty texts do. The bands come from all other
-    documents; a perplexity on a limit is inside. Repeated rows count each and get one verdict. A
-    document in a language that the model lacks has no perplexity, and only the base rules apply.
+    documents, of which equal texts share a weight of one and near copies one of about that. A
+    perplexity on a limit is inside. Repeated rows stay and get one verdict. A document in a
+    language that the model lacks has no perplexity, and only the base rules apply.
     """
     return _verdicts(docs, model, n_waves).drop(*KEY)
 
@@ -59,21 +66,43 @@ def drop_low_quality(
 def text_measures(texts: pa.Array) -> pa.StructArray:
     """The `MEASURES` of each text."""
     words = Words.of(texts)
+    return pa.StructArray.from_arrays(_measures(words, *words.shingles(REPEAT_WINDOW)), MEASURES)
+
+
+def _measures_and_buckets(texts: pa.Array) -> pa.StructArray:
+    words = Words.of(texts)
+    shingles = words.shingles(REPEAT_WINDOW)
+    columns = [*_measures(words, *shingles), _copy_buckets(*shingles)]
+    return pa.StructArray.from_arrays(columns, [*MEASURES, "buckets"])
+
+
+def _measures(words: Words, windows: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     n_bytes = np.diff(offsets_of(words.ends - words.starts)[words.offsets])
     n_continuations = _count_between(words.data & 0xC0 == 0x80, words.byte_offsets)
     is_symbol = reduce(or_, (words.data == symbol for symbol in SYMBOLS))
-    columns = [
+    return [
         words.counts,
         n_bytes - n_continuations,
         _count_between(is_symbol, words.byte_offsets),
         _repeated_lines(words),
-        _repeated_words(words),
+        _repeated_words(words, windows, counts),
     ]
-    return pa.StructArray.from_arrays(columns, MEASURES)
+
+
+def _copy_buckets(windows: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    hashes, starts = mix(windows).astype(np.uint32), offsets_of(counts)[:-1]
+    factors = mix(np.arange(COPY_BUCKETS * BUCKET_HASHES, dtype=np.uint64)).astype(np.uint32) | 1
+    minima = np.array([np.minimum.reduceat(hashes * factor, starts) for factor in factors])
+    buckets = np.zeros((COPY_BUCKETS, len(counts)), np.uint64)
+    for part in np.split(minima, BUCKET_HASHES):
+        buckets = mix(buckets + part)
+    offsets = COPY_BUCKETS * np.arange(len(counts) + 1, dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
 
 
 def _verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int) -> DataFrame:
-    measure = text_function(text_measures, ", ".join(f"{one} long" for one in MEASURES), RUN_BYTES)
+    schema = ", ".join(f"{one} long" for one in MEASURES) + ", buckets array<long>"
+    measure = text_function(_measures_and_buckets, schema, RUN_BYTES)
     n_words, perplexity = F.col("n_words"), F.col("perplexity")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     measured = store(
@@ -86,23 +115,44 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int) -> DataFrame
     in_band = F.coalesce(perplexity.between(F.col("band_low"), F.col("band_high")), F.lit(True))
     kept = (~F.col("base_failed") & in_band).alias("kept")
     # There is at most one band for each of the model's languages, whose number is checked.
-    return measured.join(F.broadcast(_bands(measured)), "language", "left").select(
+    return measured.join(F.broadcast(store(_bands(measured))), "language", "left").select(
         *KEY, "doc_id", *MEASURES, "base_failed", kept, perplexity, "band_low", "band_high"
     )
 
 
 def _bands(measured: DataFrame) -> DataFrame:
-    # In steps of 1% there are few distinct values, which keeps the exact quartiles small in memory.
-    quartiles = F.percentile(F.round(F.log("perplexity"), 2), [0.5, 0.75])
+    quartiles = F.percentile("level", [0.5, 0.75], F.col("frequency"))
     median, spread = quartiles[0], quartiles[1] - quartiles[0]
     high = median + F.greatest(UPPER_SPREADS * spread, F.lit(math.log(MIN_UPPER_FACTOR)))
     return (
-        measured.where(~F.col("base_failed") & F.col("perplexity").isNotNull())
+        _levels(measured.where(~F.col("base_failed") & F.col("perplexity").isNotNull()))
         .groupBy("language")
         .agg(F.exp(LOWER_SHARE * median).alias("band_low"), F.exp(high).alias("band_high"))
     )
 
 
+def _levels(scored: DataFrame) -> DataFrame:
+    """The `frequency` of each log-perplexity `level` in each language.
+
+    A row weighs one over the rows of its language in its fullest bucket. The model knows a text
+    with many copies by heart, so at full weight they would drag the quartiles down to themselves.
+    """
+    members = scored.select(*KEY, "language", F.explode("buckets").alias("bucket")).select(
+        *KEY, F.xxhash64("language", "bucket").alias("bucket")
+    )
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    copies = (
+        join_group_values(members, shared, ["bucket"], "count")
+        .groupBy(KEY)
+        .agg(F.max("count").alias("n_copies"))
+    )
+    # In steps of 1% there are few distinct values, which keeps the exact quartiles small in memory.
+    level = F.round(F.log("perplexity"), 2).alias("level")
+    frequency = F.round(F.sum(WEIGHT_UNITS / F.coalesce("n_copies", F.lit(1)))).cast("long")
+    by_level = attach(scored, copies, "left").groupBy("language", level)
+    return by_level.agg(frequency.alias("frequency"))
+
+
 def _repeated_lines(words: Words) -> np.ndarray:
     ends = np.flatnonzero(words.data == ord("\n"))
     starts = np.append(0, ends[:-1] + 1)
@@ -114,8 +164,7 @@ def _repeated_lines(words: Words) -> np.ndarray:
     return np.bincount(repeats, minlength=len(words.counts))
 
 
-def _repeated_words(words: Words) -> np.ndarray:
-    windows, counts = words.shingles(REPEAT_WINDOW)
+def _repeated_words(words: Words, windows: np.ndarray, counts: np.ndarray) -> np.ndarray:
     keys = within_owner(windows, owners_of(counts))
     order = np.argsort(keys)
     pairs = np.flatnonzero(np.diff(keys[order]) == 0)

@@ -13,7 +13,8 @@ from postlens.llm import language_model
 from postlens.llm.documents import KEY, keyed
 from postlens.llm.language_model import KneserNeyModel
 from postlens.llm.quality import drop_low_quality, quality_verdicts, text_measures
-from tests.llm.corpus import document, odd_documents, plain_rows, prose, table, words
+from postlens.llm.staging import store
+from tests.llm.corpus import document, edited, odd_documents, plain_rows, prose, table, words
 
 FRAGMENTS = ["a ", "b ", "a b a b ", "\n", "\r", "\t", "\u00a0", "石", "😀", "#", "<>", "x" * 70]
 TEXTS = st.none() | st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
@@ -127,6 +128,24 @@ def test_each_language_rejects_what_is_outside_its_own_band(spark):
     assert [row.kept for row in verdicts if row.doc_id == 600] == [True]
 
 
+def test_a_large_group_of_copies_does_not_set_the_band(spark):
+    rng, rows, expected = random.Random(13), [], {}
+    # Exact or near copies of one text are 60% or 80% of each language.
+    for n_copies, n_edits in [(300, 0), (800, 0), (300, 2), (800, 2)]:
+        lang, copied = f"{n_copies} copies, {n_edits} edits", prose(rng, 200, 300)
+        clean = [prose(rng, 200, 300) for _ in range(197)]
+        # The junk is made up for the test.
+        junk = [" ".join(f"#{rng.randrange(10**9)}" for _ in range(50)) for _ in range(3)]
+        copies = [edited(rng, copied, n_edits) for _ in range(n_copies)]
+        expected |= {len(rows) + n: n < len(clean) for n in range(len(clean + junk))}
+        rows += [document(n, text, lang) for n, text in enumerate(clean + junk + copies, len(rows))]
+    docs = store(table(spark, rows))
+    verdicts = quality_verdicts(docs, KneserNeyModel.fit(docs, n_waves=1), n_waves=1).collect()
+    assert len(verdicts) == len(rows)
+    wrong = [row.doc_id for row in verdicts if row.kept != expected.get(row.doc_id, row.kept)]
+    assert Counter(rows[doc_id][2] for doc_id in wrong) == {}
+
+
 def test_no_documents_give_no_verdicts(spark):
     docs = table(spark, [])
     assert quality_verdicts(docs, KneserNeyModel.fit(docs, n_waves=1), n_waves=1).collect() == []
