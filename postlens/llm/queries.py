@@ -15,7 +15,7 @@ from postlens.llm.neighbours import build_index, search
 from postlens.llm.packing import pack_documents
 from postlens.llm.quality import quality_verdicts
 from postlens.llm.sharding import assign_shards
-from postlens.llm.staging import scratch_tables, store
+from postlens.llm.staging import store
 from postlens.llm.tables import read_table
 from postlens.llm.toxicity import REJECTION_SCORE, ToxicityModel
 from postlens.llm.warc import read_archives, resolve_revisits, write_archives
@@ -111,17 +111,25 @@ def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's shard and slot in a shuffle whose shards hold equally many rows."""
+    """Each document's shard and slot in a shuffle whose shards hold equally many rows.
+
+    `size` and `text_crc32` are those of the text that comes back with that shard and slot.
+    """
     text = F.coalesce("text", F.lit(""))
-    described = read_table(spark, sf_dir, "documents").select(
-        "doc_id",
+    digests = [
         (F.octet_length(text).cast("long") + ROW_OVERHEAD_BYTES).alias("size"),
         F.crc32(text).alias("text_crc32"),
+    ]
+    # Ordering repeated ids by the text itself would move every text a second time, in the key.
+    docs = read_table(spark, sf_dir, "documents").withColumn("tiebreak", F.struct(*digests))
+    return assign_shards(docs, N_SHARDS, ["doc_id", "tiebreak"]).select(
+        "doc_id",
+        *digests,
         F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )
-    with scratch_tables(spark) as scratch:
-        assigned = assign_shards(scratch(described), N_SHARDS, ["doc_id", "size", "text_crc32"])
-    return assigned.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from postlens.llm import queries
 from postlens.llm.sharding import FeistelPermutation, assign_shards, write_shards
 from tests.llm.corpus import numbered, odd_documents, plain_rows, table
 
@@ -45,5 +48,21 @@ def test_every_row_is_where_the_formula_says_and_is_written_in_slot_order(spark,
         assert slots == list(range(len(range(shard, len(rows), 7))))
 
 
+def test_sizes_and_checksums_are_those_of_the_sharded_texts(spark, monkeypatch, output):
+    def marking(*arguments):
+        return assign_shards(*arguments).withColumn("text", F.concat_ws("", "text", F.lit("!")))
+
+    monkeypatch.setattr(queries, "assign_shards", marking)
+    rows = numbered(["same"] * 30) + odd_documents()
+    table(spark, rows).write.parquet(f"{output}/documents.parquet")
+    found = queries.sharded_documents(spark, output).collect()
+    marked = [(row[0], f"{row[1] or ''}!".encode()) for row in rows]
+    assert Counter((row.doc_id, row.size, row.text_crc32) for row in found) == Counter(
+        (doc_id, len(text) + queries.ROW_OVERHEAD_BYTES, zlib.crc32(text))
+        for doc_id, text in marked
+    )
+    assert {row.slot * queries.N_SHARDS + row.shard for row in found} == set(range(len(rows)))
+
+
 def test_no_rows_give_no_rows(spark):
     assert assign_shards(table(spark, []), 4).collect() == []
