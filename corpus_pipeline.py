@@ -60,8 +60,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of every row, repeats included, with their places in the training sequences."""
-    return pack_documents(docs, tokenizer_file())
+    """The pieces of every row, repeats included, with their places in the training sequences.
+
+    They carry their token `ids`, because the texts that they were cut from are not kept.
+    """
+    return pack_documents(docs, tokenizer_file(), with_ids=True)
 
 
 STAGES = [
