@@ -7,6 +7,9 @@ argument `{"$result": id}` stands for the result of another call.
 The order of a transcript is topological: a message's calls each come after those whose results they
 use, and their results follow that message in the same order, wherever the log had them. Results
 find their calls by a hash join on conversation and id, so no conversation is ever held as a whole.
+The same join checks every use of another message's call. Turns are never swapped, as that would
+change what was said when: using a later or an unknown call is a problem, and every cycle across
+messages has such a use.
 
 Nothing is dropped for being wrong; its `problems` are listed. A null text or role is a JSON null,
 null turns come last, tied turns are ordered by a hash of the message, and the null conversation is
@@ -40,7 +43,12 @@ MESSAGE_TYPES = {
     "tool_call_id": "string",
 }
 _RENDERED = pa.struct(
-    {"json": pa.string(), "call_ids": pa.list_(pa.string()), "problems": pa.list_(pa.string())}
+    {
+        "json": pa.string(),
+        "call_ids": pa.list_(pa.string()),
+        "problems": pa.list_(pa.string()),
+        "uses": pa.list_(pa.struct({"used_by": pa.string(), "call_id": pa.string()})),
+    }
 )
 _LINK = ["conversation", "call_id"]
 
@@ -55,7 +63,8 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
     with scratch_tables(messages.sparkSession) as scratch:
         rendered = scratch(_rendered(messages, tools))
         links = scratch(_links(rendered))
-        placed = store(_callers(rendered, links).unionByName(_results(rendered, links)))
+        anchored = scratch(_callers(rendered, links).unionByName(_results(rendered, links)))
+        placed = store(_with_uses_checked(anchored, links))
     order = [F.col("anchor"), F.col("step"), F.col("place")]
     return with_position(placed, ["conversation"], order, "position").select(
         "conversation.conv_id", "position", "json", "n_calls", "problems"
@@ -131,13 +140,31 @@ def _results(rendered: DataFrame, links: DataFrame) -> DataFrame:
     return _placed(results, anchor, step, F.array_compact(F.array(_naming_call(problem))))
 
 
+def _with_uses_checked(anchored: DataFrame, links: DataFrame) -> DataFrame:
+    """Add a problem for each use of a call that is neither in the message nor before it."""
+    here = F.struct(F.col("anchor").alias("place"), F.col("step").alias("number"))
+    kind = F.when(F.col("call").isNull(), "unknown").when(F.col("call") > here, "later")
+    problem = F.format_string("%s: uses %s call %s", "used_by", kind, "call_id")
+    found = (
+        anchored.select("conversation", "place", "anchor", "step", F.inline("uses"))
+        .join(links.hint("shuffle_hash"), _LINK, "left")
+        .where(kind.isNotNull())
+        .groupBy("conversation", "place")
+        .agg(F.sort_array(F.collect_list(problem)).alias("found"))
+    )
+    problems = F.concat("problems", F.coalesce("found", F.array()))
+    joined = anchored.join(found, found.columns[:2], "left")
+    return joined.withColumn("problems", problems).drop("found", "uses")
+
+
 def _naming_call(problem: Column) -> Column:
     return F.concat("call_id", F.lit(": "), problem)
 
 
 def _placed(messages: DataFrame, anchor: Column, step: Column, problems: Column) -> DataFrame:
     named = {"anchor": anchor, "step": step, "problems": F.concat("problems", problems)}
-    return messages.withColumns(named).select("conversation", "place", "json", "n_calls", *named)
+    kept = ["conversation", "place", "json", "n_calls", "uses"]
+    return messages.withColumns(named).select(*kept, *named)
 
 
 @dataclass(frozen=True)
@@ -164,7 +191,7 @@ class _Call:
         return cls(value | {"arguments": arguments}, needs, problems)
 
 
-def _render(message: dict, tools: Mapping[str, Schema]) -> tuple[str, list, list[str]]:
+def _render(message: dict, tools: Mapping[str, Schema]) -> tuple[str, list, list[str], list]:
     logged = filter(None, message["tool_calls"] or ())
     calls = _in_topological_order([_Call.checked(call, tools) for call in logged])
     value = {"role": message["role"], "content": message["text"]}
@@ -173,7 +200,10 @@ def _render(message: dict, tools: Mapping[str, Schema]) -> tuple[str, list, list
     if message["tool_call_id"] is not None:
         value["tool_call_id"] = message["tool_call_id"]
     problems = [f"{call.value['id'] or '?'}: {one}" for call in calls for one in call.problems]
-    return json_values.canonical(value), [call.value["id"] for call in calls], problems
+    ids = [call.value["id"] for call in calls]
+    own = set(ids)
+    uses = [(call.value["id"] or "?", name) for call in calls for name in call.needs - own]
+    return json_values.canonical(value), ids, problems, uses
 
 
 def _in_topological_order(calls: list[_Call]) -> list[_Call]:

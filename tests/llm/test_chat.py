@@ -116,6 +116,25 @@ def test_calls_are_ordered_linked_and_checked(spark):
     assert found[None, 0].problems.count("m: malformed arguments") == len(malformed)
 
 
+def test_uses_of_calls_in_other_messages_are_checked(spark):
+    def answered(conv_id, turn, call_id: str, *used: str) -> list[tuple]:
+        asking = call(call_id, json.dumps({"terms": [{"$result": one} for one in used]}))
+        return [said(conv_id, turn, call_id, asking), result(conv_id, 9, call_id, call_id.upper())]
+
+    backward = answered(1, 0, "a") + answered(1, 1, "b", "a")
+    forward = answered(2, 0, "a", "b") + answered(2, 1, "b")
+    circular = answered(3, 0, "a", "b") + answered(3, 1, "b", "a")
+    dangling = answered(None, 0, "c", "a", "gone")
+    found = formatted(spark, backward + forward + circular + dangling)
+    assert {conv_id: part.problems for (conv_id, _), part in found.items()} == {
+        1: [],
+        2: ["a: uses later call b"],
+        3: ["a: uses later call b"],
+        None: ["c: uses unknown call a", "c: uses unknown call gone"],
+    }
+    assert all(contents(found[conv_id, 0]) == ["a", "A", "b", "B"] for conv_id in (1, 2, 3))
+
+
 def test_a_long_conversation_is_cut_into_ordered_parts(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 20)
     rows = [said(1, turn, f"ask {turn}", call(str(turn))) for turn in range(100)]
