@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.byte_pairs import BytePairCodec
 from postlens.llm.language_model import KneserNeyModel
+from postlens.llm.lexical_search import LexicalIndex
 from postlens.llm.line_dedup import remove_repeated_lines
 from postlens.llm.mixing import Recipe, cyclic_weights, mix_plan
 from postlens.llm.near_duplicates import near_duplicate_classes
@@ -135,3 +137,21 @@ def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the production recipe takes from each document."""
     return mix_plan(read_table(spark, sf_dir, "documents"), RECIPE)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each benchmark item may have leaked: the ten documents that BM25 ranks highest."""
+    index = LexicalIndex.build(read_table(spark, sf_dir, "documents"))
+    return index.search(read_table(spark, sf_dir, "benchmark"), key="item_id")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they spell."""
+    codec = BytePairCodec(spark, tokenizer_file())
+    encoded = codec.encode(read_table(spark, sf_dir, "documents"))
+    return codec.decode(encoded, text="decoded").select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
