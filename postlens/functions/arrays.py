@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A scan works through stretches of these lengths, one inside the other.
+SCAN_STRETCHES = (32**3, 32**2, 32, 1)
+
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once per row and hand it to `body`.
@@ -55,10 +58,32 @@ def running_sums(array: Column) -> Column:
     def add_earlier(sums: Column, stride: Column) -> Column:
         return F.transform(sums, lambda own, at: F.coalesce(own + F.get(sums, at - stride), own))
 
-    def scan(values: Column) -> Column:
+    def summed(values: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(values) + 0.5).cast("int"))
         strides = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
         sums = F.aggregate(strides, values, add_earlier)
         return F.when(F.size(values) > 1, sums).otherwise(values)
 
-    return bind(array, scan)
+    return bind(array, summed)
+
+
+def scan(length: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """The states that `step(state, place)` goes through from `start`, at the first `length` places.
+
+    A fold can only extend a list by copying it. So states are gathered in short stretches, those in
+    longer ones, and so on; each is then copied a few dozen times, not once per later place.
+    """
+
+    def through(state: Column, first: Column, end: Column, stretches: Sequence[int]) -> Column:
+        stretch, *shorter = stretches
+
+        def extend(states: Column, place: Column) -> Column:
+            last = F.element_at(states, -1)
+            if not shorter:
+                return F.concat(states, F.array(step(last, place)))
+            return F.concat(states, through(last, place, F.least(place + stretch, end), shorter))
+
+        places = F.sequence(first, end - 1, F.lit(stretch))
+        return F.slice(F.aggregate(places, F.array(state), extend), 2, end - first)
+
+    return F.when(length > 0, through(start, F.lit(0), length, SCAN_STRETCHES)).otherwise(F.array())

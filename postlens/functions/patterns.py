@@ -33,17 +33,21 @@ def longest_of(words: Collection[str], variants: Variants = str) -> str:
 
 def could_open(words: Collection[str], variants: Variants = str) -> str:
     """A cheap look-ahead that fails at most places where none of `words` starts."""
-    classes = []
-    for letters in list(zip(*words))[:OPENING_LENGTH]:
-        allowed = sorted({variant for letter in letters for variant in variants(letter)})
-        narrow = [char for char in allowed if ord(char) < LATIN_1_END]
-        wide = allowed[len(narrow) :]
-        # Java tests Latin-1 members of a class in one step and all others one by one.
-        span = f"{_escaped(wide[0])}-{_escaped(wide[-1])}" if wide else ""
-        classes.append(f"[{_escaped(narrow)}{span}]")
+    places = list(zip(*words))[:OPENING_LENGTH]
+    classes = (any_of("".join(map(variants, letters))) for letters in places)
     return f"(?={''.join(classes)})"
 
 
+def any_of(characters: str) -> str:
+    """A class that is quick to test. It has all `characters`, and beyond Latin-1 perhaps more."""
+    allowed = sorted(set(characters))
+    narrow = [char for char in allowed if ord(char) < LATIN_1_END]
+    wide = allowed[len(narrow) :]
+    # Java tests Latin-1 members of a class in one step and all others one by one.
+    span = f"{_escaped(wide[0])}-{_escaped(wide[-1])}" if wide else ""
+    return f"[{_escaped(narrow)}{span}]"
+
+
 def _escaped(characters: Iterable[str]) -> str:
     return "".join(
         char if char.isascii() and char.isalnum() else f"\\x{{{ord(char):x}}}"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import bind
-from postlens.functions.patterns import could_open, longest_of
 
 SPACE = r"\p{IsWhite_Space}"
 NOT_SPACE = r"\P{IsWhite_Space}"
@@ -24,23 +23,13 @@ CURLY_APOSTROPHE = "\u2019"
 _MARK = "\x00"
 
 
-def emoji_pattern(emoji: Collection[str]) -> str:
-    """Match the longest listed emoji, by exact code points."""
-    return could_open(emoji) + longest_of(emoji)
-
-
-def short_form_pattern(short_forms: Collection[str]) -> str:
-    """Match the longest short form that stands alone, in any case and with either apostrophe."""
-
-    def spellings(char: str) -> str:
-        return char + (CURLY_APOSTROPHE if char == "'" else char.upper())
-
-    opening, forms = could_open(short_forms, spellings), longest_of(short_forms, spellings)
-    return f"{opening}(?<!{WORD_CHARACTER}){forms}(?!{WORD_CHARACTER})"
+def spellings(char: str) -> str:
+    """How a character of a short form may be written: in either case, or as either apostrophe."""
+    return char + (CURLY_APOSTROPHE if char == "'" else char.upper())
 
 
 def as_short_form(match: Column) -> Column:
-    """The listed spelling of a match of `short_form_pattern`."""
+    """The listed spelling of a short form in any of its `spellings`."""
     return F.lower(F.replace(match, F.lit(CURLY_APOSTROPHE), F.lit("'")))
 
 

@@ -2,44 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions import text
+from postlens.operators.rewriting import Rewrite
 from postlens.sources.words import Words
 
 TEXT_FIELDS = ("title", "selftext")
 CLEANING_LOOKUPS = ("emoji", "long_forms", "base_forms")
 
 
-@dataclass(frozen=True)
-class Rewrite:
-    """A replacement of all matches of one pattern."""
-
-    pattern: str
-    replacement: Callable[[Column], Column]
-
-    def apply(self, raw: Column) -> Column:
-        return text.replace_matches(raw, self.pattern, self.replacement)
-
-    def count(self, raw: Column) -> Column:
-        return F.regexp_count(raw, F.lit(self.pattern))
-
-
 def emoji_rewrite(words: Words) -> Rewrite:
-    """Replaces each listed emoji by its name between two spaces."""
-    space = F.lit(" ")
-    pattern = text.emoji_pattern(words.emoji.keys())
-    return Rewrite(pattern, lambda emoji: F.concat(space, words.emoji.get(emoji), space))
+    """Replaces each listed emoji, matched by exact code points, by its name between two spaces."""
+    return Rewrite(words.emoji, replacement=lambda name: F.concat(F.lit(" "), name, F.lit(" ")))
 
 
 def contraction_rewrite(words: Words) -> Rewrite:
-    """Spells out each listed contraction."""
-    pattern = text.short_form_pattern(words.long_forms.keys())
-    return Rewrite(pattern, lambda match: words.long_forms.get(text.as_short_form(match)))
+    """Spells out each listed contraction that stands alone."""
+    return Rewrite(
+        words.long_forms, variants=text.spellings, key=text.as_short_form, word=text.WORD_CHARACTER
+    )
 
 
 def raw_text(posts: DataFrame, field: str) -> Column:
@@ -51,12 +36,13 @@ def raw_text(posts: DataFrame, field: str) -> Column:
 
 def rewrite_posts(posts: DataFrame, rewrite: Rewrite) -> DataFrame:
     """Each post's `title_text` and `body_text` after one rewrite, and how often it applied."""
-    title, body = (raw_text(posts, field) for field in TEXT_FIELDS)
-    return posts.select(
+    frame, results = rewrite.apply(posts, {field: raw_text(posts, field) for field in TEXT_FIELDS})
+    title, body = results.values()
+    return frame.select(
         "id",
-        rewrite.apply(title).alias("title_text"),
-        rewrite.apply(body).alias("body_text"),
-        (rewrite.count(title) + rewrite.count(body)).alias("n_replaced"),
+        title.text.alias("title_text"),
+        body.text.alias("body_text"),
+        (title.n_replaced + body.n_replaced).alias("n_replaced"),
     )
 
 
@@ -69,11 +55,14 @@ def with_cleaned_text(
     stop words are dropped. The result is never null.
     """
     words.preload(*CLEANING_LOOKUPS)
-    emoji, contractions = emoji_rewrite(words), contraction_rewrite(words)
+    texts = {f"processed_{field}": raw_text(posts, field) for field in fields}
+    for rewrite in (emoji_rewrite(words), contraction_rewrite(words)):
+        posts, results = rewrite.apply(posts, texts)
+        texts = {name: result.text for name, result in results.items()}
     return words.base_forms.apply(
         posts,
-        {f"processed_{field}": raw_text(posts, field) for field in fields},
-        split=lambda raw: text.bare_words(contractions.apply(emoji.apply(raw))),
+        texts,
+        split=text.bare_words,
         each=lambda word, base: F.coalesce(base, word),
         combine=lambda _, lemmas: F.array_join(F.array_remove(lemmas, ""), " "),
     )

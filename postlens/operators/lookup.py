@@ -10,15 +10,16 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from postlens.functions.arrays import bind
 from postlens.operators.groups import join_group_values
-from postlens.session import SizeLimitError, checkpoint
+from postlens.session import checkpoint
 
 MAX_INLINE_ENTRIES = 100_000
+MAX_INLINE_BYTES = 16 * 2**20
 
 Step = Callable[[Column], Column]
 PairStep = Callable[[Column, Column], Column]
 
 
-def _unchanged(column: Column) -> Column:
+def unchanged(column: Column) -> Column:
     return column
 
 
@@ -31,14 +32,18 @@ class Lookup:
 
     A table of up to `MAX_INLINE_ENTRIES` rows travels inside the plan, so the texts are neither
     exploded nor shuffled, and Spark can skip the work when nobody reads its result. A larger
-    table is joined with the exploded tokens. Both ways give the same rows.
+    table is joined with the exploded tokens. Both ways give the same rows. Where entries
+    `may_be_long`, unlike words, they are first measured against `MAX_INLINE_BYTES`.
     """
 
-    def __init__(self, table: DataFrame):
-        self._table = table
+    def __init__(self, table: DataFrame, may_be_long: bool = False):
+        self.table = table
         entry = F.to_json(F.create_map("key", "value"))
-        rows = table.select("key", F.hash("key"), entry).limit(MAX_INLINE_ENTRIES + 1).collect()
-        self.is_inline = len(rows) <= MAX_INLINE_ENTRIES
+        n_bytes = table.agg(F.sum(F.octet_length(entry))).first()[0] if may_be_long else 0
+        self.is_inline = (n_bytes or 0) <= MAX_INLINE_BYTES
+        if self.is_inline:
+            rows = table.select("key", F.hash("key"), entry).limit(MAX_INLINE_ENTRIES + 1).collect()
+            self.is_inline = len(rows) <= MAX_INLINE_ENTRIES
         if not self.is_inline:
             return
         # Spark searches a map entry by entry, so the table is hashed into maps of one or two.
@@ -53,22 +58,20 @@ class Lookup:
 
     def keys(self) -> list[str]:
         """All keys of a table that is small enough to travel in the plan."""
-        self._require_inline()
         return self._keys
 
     def get(self, key: Column) -> Column:
         """The value for `key`, or null, from a table that is small enough to travel in the plan."""
-        self._require_inline()
         return self._buckets[F.hash(key).bitwiseAND(self._mask)][key]
 
     def apply(
         self,
         frame: DataFrame,
         texts: Mapping[str, Column],
-        split: Step = _unchanged,
+        split: Step = unchanged,
         each: PairStep = _second,
         combine: PairStep = _second,
-        key: Step = _unchanged,
+        key: Step = unchanged,
     ) -> DataFrame:
         """Add one column per entry of `texts`, computed from the text's looked-up elements.
 
@@ -103,7 +106,7 @@ class Lookup:
         for name in arrays:
             exploded = rows.select("_row", F.posexplode(name).alias("place", "element"))
             elements = exploded.withColumn("key", key(element))
-            used = elements.groupBy("key").count().join(self._table, "key", "left")
+            used = elements.groupBy("key").count().join(self.table, "key", "left")
             placed = F.struct("place", each(element, F.col("value")).alias("result"))
             lists = (
                 join_group_values(elements, used, ["key"], size="count")
@@ -113,7 +116,3 @@ class Lookup:
             combined = combine(F.col(name), F.coalesce("_results", F.array()))
             joined = joined.join(lists, "_row", "left").withColumn(name, combined).drop("_results")
         return joined.drop("_row")
-
-    def _require_inline(self) -> None:
-        if not self.is_inline:
-            raise SizeLimitError(f"This word table may have at most {MAX_INLINE_ENTRIES:,} entries")

@@ -1,6 +1,6 @@
 -- uses: raw_texts, emoji_texts
 -- Texts, before and after emoji replacement, with contractions spelled out. There are no
--- look-arounds here, so a match takes the apostrophe after it along and gives it back.
+-- look-arounds here, so a match or a word takes the apostrophe after it along and gives it back.
 WITH runs AS (
     SELECT text_key, unnest(parts) AS run, generate_subscripts(parts, 1) AS place
     FROM (SELECT md5(raw) AS text_key,
@@ -15,7 +15,7 @@ WITH runs AS (
 ), pieces AS (
     SELECT run, forms, unnest(parts) AS piece, generate_subscripts(parts, 1) AS place
     FROM (SELECT run, forms,
-                 regexp_extract_all(plain, '(?:' || forms || ')(?:''|$)|[^'']+|''') AS parts
+                 regexp_extract_all(plain, '(?:' || forms || ')(?:''|$)|[^'']+''?|''') AS parts
           FROM folded, listed
           WHERE EXISTS (FROM contractions WHERE contains(plain, short_form)))
 ), located AS (

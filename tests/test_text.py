@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.functions import arrays
 from postlens.functions.entities import tagged_entities
 from postlens.operators import cleaning, entities, language, lookup
 from postlens.operators.sentiment import score_posts
+from postlens.queries.catalog import all_queries
+from postlens.queries.sql import sql_for
 from tests import plain
-from tests.compare import by, rows_of
+from tests.compare import assert_matches_sql, by, rows_of
 from tests.tables import bodies, odd_text, post
 
 CLEANED = {
@@ -191,7 +195,35 @@ def test_empty_word_tables_leave_text_unrated(make_tables):
     assert row["text_entities"] == []
 
 
-def test_a_pattern_table_beyond_the_size_limit_is_refused(make_tables, monkeypatch):
+@pytest.mark.parametrize("query", ["emoji_to_words", "expand_contractions", "clean_text"])
+def test_tables_too_large_for_a_pattern_give_the_same_text(spark, make_tables, monkeypatch, query):
+    rng = random.Random(3)
+    tricky = ["'Tis x'tis 'tis' can't've'tis", "o\N{KELVIN SIGN} ok OK"]
+    tricky += ["🔥😀🔥😀" * 500, "❤\ufe0f\u200d❤ 11\ufe0f"]
+    posts = [post(f"p{n}", title=odd_text(rng), selftext=odd_text(rng, 60)) for n in range(200)]
+    tables = make_tables(
+        posts=posts + bodies(*tricky),
+        contractions=[*plain.WORDS["contractions"], ("'tis", "it is"), ("ok", "okay")],
+        emoji_names=[*plain.WORDS["emoji_names"], ("🔥😀", "hot_face"), ("😀🔥😀", "never_first")],
+    )
     monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 2)
-    with pytest.raises(ValueError, match="at most 2 entries"):
-        cleaning.emoji_rewrite(make_tables().words)
+    assert not (tables.words.emoji.is_inline or tables.words.long_forms.is_inline)
+    assert_matches_sql(all_queries()[query](spark, tables.folder), sql_for(query), tables.folder)
+
+
+def test_long_entries_are_joined_however_few_they_are(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_INLINE_BYTES", 100)
+    table = spark.range(2).selectExpr("string(id) AS key", "repeat('x', 60) AS value")
+    assert lookup.Lookup(table.limit(1), may_be_long=True).is_inline
+    assert not lookup.Lookup(table, may_be_long=True).is_inline
+
+
+def test_a_scan_gives_every_state_at_any_length(spark):
+    def step(state, place):
+        return (7 * state + place) % 1009
+
+    lengths = [0, 1, 31, 32, 33, 1024, 1025, 70_000]
+    rows = spark.tvf.explode(F.lit(lengths))
+    states = arrays.scan(F.col("col"), F.lit(5), step)
+    for length, found in rows.select("col", states).collect():
+        assert found == list(accumulate(range(length), step, initial=5))[1:]
