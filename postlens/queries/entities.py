@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.ml import tagger
 from postlens.operators import entities
 from postlens.queries import inputs
-from postlens.session import checkpoint
 from postlens.sources.tables import Tables
 
 
@@ -18,10 +17,12 @@ def post_entities(spark: SparkSession, data: str) -> DataFrame:
 
 def pretrained_entity_tagging(spark: SparkSession, data: str) -> DataFrame:
     """Names, listed or not, and parts of speech in all cleaned texts, by the supplied tagger."""
-    tables, texts = Tables(spark, data), ["processed_title", "processed_selftext"]
+    tables = Tables(spark, data)
     model = tagger.Tagger(tables.read("tagger_weights"))
-    cleaned = checkpoint(inputs.cleaned(tables).select("id", *texts))
-    return tagger.with_word_classes(tagger.with_tagged_entities(cleaned, model), model).drop(*texts)
+    named = tagger.with_tagged_entities(inputs.cleaned(tables), model)
+    return tagger.with_word_classes(named, model).select(
+        "id", "title_pos", "text_pos", "title_entities", "text_entities"
+    )
 
 
 def pattern_entities(spark: SparkSession, data: str) -> DataFrame:
