@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.functions.arrays import explode_computed
 from postlens.ml import kernels
+from postlens.ml.ragged import single_rows, unpacked
+from postlens.ml.task_sums import VECTOR, sum_vectors
 from postlens.session import checkpoint
+from postlens.sources.storage import ship_package
 
 TEXT = "processed_selftext"
 TERM_COUNTS = "token string, counts array<double>"
@@ -27,8 +33,11 @@ _BLOCK_CONTENT = (
     "sizes binary, term binary, count binary"
 )
 BLOCKS = f"{_BLOCK_CONTENT}, block bigint"
+# A pass gives one row for each block, and one for each task with its sums for the common tokens.
+_OUTCOME = f"block bigint, carried binary, rare array<struct<{TERM_COUNTS}>>, {VECTOR}"
 
 BlockWork = Callable[[kernels.Block, np.ndarray, pa.RecordBatch], pa.RecordBatch]
+PassWork = Callable[[kernels.Block, np.ndarray, np.ndarray | None], kernels.Expectation]
 
 
 def documents(cleaned: DataFrame, *columns: str) -> DataFrame:
@@ -48,96 +57,127 @@ def count_in_blocks(cleaned: DataFrame) -> DataFrame:
             if len(texts):
                 yield kernels.Block.of_texts(texts).to_row()
 
+    ship_package(cleaned.sparkSession)
     blocks = cleaned.select(TEXT).mapInArrow(count, _BLOCK_CONTENT)
     return checkpoint(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+class Found(NamedTuple):
+    """Some tokens' `counts`, zero if they have none, and their `places` among the common ones."""
+
+    counts: np.ndarray
+    is_known: np.ndarray
+    places: np.ndarray
+
+
+@dataclass(frozen=True)
 class TermTable:
-    """How often each of `n_terms` tokens occurs in each topic, from rows of `TERM_COUNTS`.
+    """How often each of `n_terms` tokens occurs in each topic.
 
     A table of up to `MAX_BROADCAST_VALUES` numbers is broadcast whole. Of a larger one only the
     common tokens are: those with more than 1/limit of all occurrences, so at most `limit`. The
-    rare ones stay in a distributed table and are joined to the blocks that hold them; being
+    `rare` ones stay in a distributed table and are joined to the blocks that hold them; being
     rare, none of them can overload a task.
+
+    The common tokens are broadcast as a `vocabulary` apart from their `counts`. It outlasts the
+    passes of a fit, so a worker hashes it once and a block pays only for its own tokens.
     """
 
-    def __init__(self, rows: DataFrame, n_topics: int, n_terms: int):
-        self.n_topics = n_topics
-        self.n_terms = n_terms
-        self._spark = rows.sparkSession
-        self._stored = None
-        limit = MAX_BROADCAST_VALUES // n_topics
+    spark: SparkSession
+    n_terms: int
+    vocabulary: Broadcast
+    counts: np.ndarray
+    summary: np.ndarray
+    rare: DataFrame | None
+    common_tokens: DataFrame | None
+
+    @classmethod
+    def of(cls, partial_counts: DataFrame, n_topics: int) -> TermTable:
+        """The table of the sums of `partial_counts`, whose number of tokens is not known yet."""
+        stored = checkpoint(_by_token(partial_counts, n_topics))
+        return cls.of_sums(stored, n_topics, stored.where(F.col("token") != SUMMARY_TOKEN).count())
+
+    @classmethod
+    def of_sums(
+        cls, rows: DataFrame, n_topics: int, n_terms: int, vocabulary: Broadcast | None = None
+    ) -> TermTable:
+        """From one row of `TERM_COUNTS` per token. A `vocabulary` that still fits is kept."""
+        spark, limit = rows.sparkSession, MAX_BROADCAST_VALUES // n_topics
+        rare = common_tokens = None
         if n_terms > limit:
             rows = checkpoint(rows)
-            self._stored = rows.where(F.col("token") != SUMMARY_TOKEN)
-            self.totals = np.array(self._stored.agg(_sum_counts(n_topics)).first()[0])
+            terms = rows.where(F.col("token") != SUMMARY_TOKEN)
             occurrences = F.aggregate("counts", F.lit(0.0), lambda total, count: total + count)
-            self._is_common = occurrences > float(self.totals.sum()) / limit
-            rows = rows.where(self._is_common | (F.col("token") == SUMMARY_TOKEN))
+            is_common = occurrences > terms.agg(F.sum(occurrences)).first()[0] / limit
+            rare, common_tokens = terms.where(~is_common), terms.where(is_common).select("token")
+            rows = rows.where(is_common | (F.col("token") == SUMMARY_TOKEN))
 
-        local = rows.toArrow()
+        local = rows.toArrow().sort_by("token")
         is_summary = pc.equal(local["token"], SUMMARY_TOKEN)
-        self.summary = kernels.from_lists(local["counts"].filter(is_summary), n_topics).sum(axis=1)
-        self._common = local.filter(pc.invert(is_summary))
-        counts = kernels.from_lists(self._common["counts"], n_topics)
-        if self._stored is None:
-            self.totals = counts.sum(axis=1)
-        vocabulary = self._common["token"].combine_chunks()
-        self._broadcast = self._spark.sparkContext.broadcast((vocabulary, counts))
-
-    @classmethod
-    def of(cls, partial_counts: DataFrame, n_topics: int) -> TermTable:
-        """The table of the sums of `partial_counts`, whose number of tokens is not known yet."""
-        stored = checkpoint(partial_counts.groupBy("token").agg(_sum_counts(n_topics)))
-        return cls(stored, n_topics, stored.where(F.col("token") != SUMMARY_TOKEN).count())
+        summary = kernels.from_lists(local["counts"].filter(is_summary), n_topics).sum(axis=1)
+        common = local.filter(pc.invert(is_summary))
+        tokens = common["token"].combine_chunks()
+        if vocabulary is None or not vocabulary.value.tokens.equals(tokens):
+            ship_package(spark)
+            vocabulary = spark.sparkContext.broadcast(kernels.TokenIndex(tokens))
+        counts = kernels.from_lists(common["counts"], n_topics)
+        return cls(spark, n_terms, vocabulary, counts, summary, rare, common_tokens)
+
+    @property
+    def n_topics(self) -> int:
+        return len(self.counts)
+
+    @cached_property
+    def totals(self) -> np.ndarray:
+        """The counts of all tokens in each topic."""
+        common = self.counts.sum(axis=1)
+        if self.rare is None:
+            return common
+        return common + self.rare.agg(_sum_counts(self.n_topics)).first()[0]
 
     def next(self, partial_counts: DataFrame) -> TermTable:
         """The table for the same tokens after a pass whose tasks gave `partial_counts`."""
-        summed = partial_counts.groupBy("token").agg(_sum_counts(self.n_topics))
-        following = TermTable(summed, self.n_topics, self.n_terms)
-        self._broadcast.unpersist()
+        summed = _by_token(partial_counts, self.n_topics)
+        following = TermTable.of_sums(summed, self.n_topics, self.n_terms, self.vocabulary)
+        self.release()
         return following
 
+    def release(self) -> None:
+        """Free the executors' copies of the counts. They are sent again if they are needed."""
+        self._sent_counts.unpersist()
+
     def rows(self) -> DataFrame:
         """All tokens with their `counts`."""
-        return self._spark.createDataFrame(self._common) if self._stored is None else self._stored
+        local = {"token": self.vocabulary.value.tokens, "counts": kernels.to_lists(self.counts)}
+        common = self.spark.createDataFrame(pa.table(local))
+        return common if self.rare is None else common.union(self.rare)
 
     def with_rare_terms(self, rows: DataFrame, key: str, tokens: Column) -> DataFrame:
         """Add `rare_terms`: the counts of those of a row's distinct `tokens` not broadcast."""
-        if self._stored is None:
+        if self.rare is None:
             return rows.selectExpr("*", f"cast(NULL AS array<struct<{TERM_COUNTS}>>) rare_terms")
-        common = F.broadcast(self._stored.where(self._is_common).select("token"))
         rare = (
             explode_computed(rows, tokens, "token", keep=[key])
-            .join(common, "token", "left_anti")
-            .join(self._stored.hint("merge"), "token")
+            .join(F.broadcast(self.common_tokens), "token", "left_anti")
+            .join(self.rare.hint("merge"), "token")
             .groupBy(key)
             .agg(F.collect_list(F.struct("token", "counts")).alias("rare_terms"))
         )
         return rows.join(rare.hint("merge"), key, "left")
 
-    @contextmanager
-    def placed(self, blocks: DataFrame) -> Iterator[DataFrame]:
-        """`blocks` for many passes: if rare terms must be joined in, they are shuffled once."""
-        if self._stored is None:
-            yield blocks
-            return
-        partitioned = blocks.repartition("block").persist(StorageLevel.DISK_ONLY)
-        try:
-            yield partitioned
-        finally:
-            partitioned.unpersist()
-
-    def finder(self) -> Callable[[pa.Array, pa.Array], tuple[np.ndarray, np.ndarray]]:
-        """For use in a task: `kernels.look_up` of some tokens, given their `rare_terms`."""
-        common, n_topics = self._broadcast, self.n_topics
+    def finder(self) -> Callable[[pa.Array, pa.Array], Found]:
+        """For use in a task: what the table holds for some tokens, given their `rare_terms`."""
+        vocabulary, common, n_topics = self.vocabulary, self._sent_counts, self.n_topics
 
-        def find(tokens: pa.Array, rare_terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-            rare = rare_terms.flatten()
-            counts, is_common = kernels.look_up(tokens, *common.value)
-            rare_counts = kernels.from_lists(rare.field("counts"), n_topics)
-            more, is_rare = kernels.look_up(tokens, rare.field("token"), rare_counts)
-            return counts + more, is_common | is_rare
+        def find(tokens: pa.Array, rare_terms: pa.Array) -> Found:
+            places, counts = vocabulary.value.places(tokens), np.zeros((n_topics, len(tokens)))
+            is_known = places >= 0
+            counts[:, is_known] = common.value.take(places[is_known], axis=1)
+            if len(rare := rare_terms.flatten()):
+                joined = pc.index_in(rare.field("token"), tokens).to_numpy()
+                counts[:, joined] = kernels.from_lists(rare.field("counts"), n_topics)
+                is_known[joined] = True
+            return Found(counts, is_known, places)
 
         return find
 
@@ -146,13 +186,102 @@ class TermTable:
         find = self.finder()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            for row in single_rows(batches):
                 block = kernels.Block.of_row(row)
-                counts, _ = find(block.tokens, row["rare_terms"])
-                yield work(block, counts, row)
+                yield work(block, find(block.tokens, row["rare_terms"]).counts, row)
 
         return self.with_rare_terms(blocks, "block", F.col("tokens")).mapInArrow(run, schema)
 
+    @cached_property
+    def _sent_counts(self) -> Broadcast:
+        return self.spark.sparkContext.broadcast(self.counts)
+
+
+class Passes:
+    """Passes over the same blocks, in which a document can go on from where the last one left it.
+
+    What documents carry over is a narrow stored table with one row per block. It is joined to the
+    blocks, so these are never written again, and a lost executor costs no earlier pass.
+    """
+
+    def __init__(self, blocks: DataFrame, is_small: bool):
+        self._blocks = blocks
+        self._n_tasks = blocks.rdd.getNumPartitions()
+        self._join = "broadcast" if is_small else "merge"
+        self._carried: DataFrame | None = None
+
+    @classmethod
+    @contextmanager
+    def over(cls, blocks: DataFrame, terms: TermTable, n_documents: int) -> Iterator[Passes]:
+        """If rare terms or carried counts are too many to broadcast, blocks are shuffled once."""
+        is_small = n_documents * terms.n_topics <= MAX_BROADCAST_VALUES
+        if is_small and terms.rare is None:
+            yield cls(blocks, is_small)
+            return
+        placed = blocks.repartition("block").sortWithinPartitions("block")
+        try:
+            yield cls(placed.persist(StorageLevel.DISK_ONLY), is_small)
+        finally:
+            placed.unpersist()
+
+    def run(self, terms: TermTable, work: PassWork, carry: bool) -> TermTable:
+        """The table that `work` makes of `terms`, with the summed log shares as its `summary`.
+
+        `work` gets a block, its tokens' counts and, if the pass before was told to `carry` them,
+        its documents' topic counts.
+        """
+        blocks = terms.with_rare_terms(self._blocks, "block", F.col("tokens"))
+        if self._carried is not None:
+            blocks = blocks.join(self._carried.hint(self._join), "block")
+        shape = (terms.n_topics, terms.counts.shape[1] + 1)
+        task = _pass_task(terms.finder(), work, shape, carry)
+        outcome = blocks.drop("occurrences").mapInArrow(task, _OUTCOME)
+        if carry or terms.rare is not None:
+            outcome = checkpoint(outcome)
+        self._carried = outcome.select("block", "carried").dropna() if carry else None
+
+        sums = sum_vectors(outcome, self._n_tasks, shape[0] * shape[1]).reshape(shape)
+        following = replace(terms, counts=sums[:, :-1].copy(), summary=sums[:, -1])
+        terms.release()
+        if terms.rare is None:
+            return following
+        rare = _by_token(outcome.select(F.inline("rare")), terms.n_topics)
+        return replace(following, rare=checkpoint(rare))
+
+
+def _pass_task(
+    find: Callable[[pa.Array, pa.Array], Found], work: PassWork, shape: tuple, carry: bool
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, outcome = np.zeros(shape), None
+        for row in single_rows(batches):
+            block, carried = kernels.Block.of_row(row), None
+            if "carried" in row.column_names:
+                carried = unpacked(row, "carried", float).reshape(len(sums), -1)
+            counts, _, places = find(block.tokens, row["rare_terms"])
+            by_document, by_token, log_shares = work(block, counts, carried)
+            is_rare = places < 0
+            sums[:, places[~is_rare]] += by_token[:, ~is_rare]
+            sums[:, -1] += log_shares
+            rare = [block.tokens.filter(is_rare), kernels.to_lists(by_token[:, is_rare])]
+            outcome = pa.record_batch(
+                {
+                    "block": row["block"],
+                    "carried": pa.array([by_document.tobytes() if carry else None], pa.binary()),
+                    "rare": kernels.one_list(pa.StructArray.from_arrays(rare, ["token", "counts"])),
+                    "vector": pa.nulls(1, pa.binary()),
+                }
+            )
+            yield outcome
+        if outcome is not None:
+            yield pa.RecordBatch.from_pylist([{"vector": sums.tobytes()}], outcome.schema)
+
+    return run
+
+
+def _by_token(partial_counts: DataFrame, n_topics: int) -> DataFrame:
+    return partial_counts.groupBy("token").agg(_sum_counts(n_topics))
+
 
 def _sum_counts(n_topics: int) -> Column:
     """Aggregate: the element-wise sum of `counts`."""

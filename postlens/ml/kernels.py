@@ -1,32 +1,61 @@
 """The array arithmetic that a task applies to one Arrow batch of documents.
 
-Matrices have one row per topic. This module is sent along with the tasks, so it must import
-nothing else from the package.
+Matrices have one row per topic.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-from itertools import pairwise
+from functools import cached_property
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from postlens.ml.ragged import owners_of, runs, starts_of, unpacked
 
-# A document's topic counts are refined, in spells of a few steps, until they move by less.
+# A document's topic counts are refined until they move by less. They are looked at after spells of
+# steps, each one step longer than the last.
 SETTLED = 0.01
-STEPS_PER_SPELL = 5
+FIRST_SPELL = 3
+# Each count that a document carries over is raised by 1 and this share of the document's length, so
+# that a topic which it had given up can return.
+SECOND_CHANCE = 0.003
 # Work is cut into runs of about this many tokens, so that its arrays stay in the CPU's cache.
-TOKENS_PER_RUN = 16_000
+TOKENS_PER_RUN = 32_000
 
 _ARRAYS = ("sizes", "term", "count")
 _STORED = "<i4"
 
 
+class TokenIndex:
+    """The places of distinct `tokens`. Each process that gets a copy hashes them at most once."""
+
+    def __init__(self, tokens: pa.Array):
+        self.tokens = tokens
+
+    def __reduce__(self) -> tuple:
+        return TokenIndex, (self.tokens,)
+
+    def places(self, wanted: pa.Array) -> np.ndarray:
+        """The place of each token, or -1, at a cost that does not grow with the index."""
+        found = map(self._by_token.get, wanted.to_numpy(zero_copy_only=False), repeat(-1))
+        return np.fromiter(found, np.intp, len(wanted))
+
+    @cached_property
+    def _by_token(self) -> dict[str, int]:
+        return dict(zip(self.tokens.to_numpy(zero_copy_only=False), range(len(self.tokens))))
+
+
+class Expectation(NamedTuple):
+    """How a block's occurrences divide among the topics, and its documents' summed log shares."""
+
+    by_document: np.ndarray
+    by_token: np.ndarray
+    log_shares: np.ndarray
+
+
 class Block:
     """Documents as sparse counts over their own distinct `tokens`.
 
@@ -39,7 +68,7 @@ class Block:
         self.sizes = sizes
         self.term = term.astype(np.intp)
         self.count = count.astype(float)
-        self._document = np.repeat(np.arange(len(sizes)), sizes)
+        self._document = owners_of(sizes)
 
     @classmethod
     def of_texts(cls, texts: pa.Array) -> Block:
@@ -54,20 +83,22 @@ class Block:
     @classmethod
     def of_row(cls, row: pa.RecordBatch) -> Block:
         """The inverse of `to_row`."""
-        arrays = (np.frombuffer(row[name][0].as_py(), _STORED) for name in _ARRAYS)
-        return cls(row["tokens"].flatten(), *arrays)
+        return cls(row["tokens"].flatten(), *(unpacked(row, name, _STORED) for name in _ARRAYS))
 
     def to_row(self) -> pa.RecordBatch:
         """The block as one row, which Spark can store and move without looking at its entries."""
-        occurrences = np.bincount(self.term, self.count)
         described = {
             "n_documents": [len(self.sizes)],
             "tokens": one_list(self.tokens),
-            "occurrences": one_list(pa.array(occurrences)),
+            "occurrences": one_list(pa.array(self.occurrences())),
         }
         packed = {name: [getattr(self, name).astype(_STORED).tobytes()] for name in _ARRAYS}
         return pa.record_batch(described | packed)
 
+    def occurrences(self) -> np.ndarray:
+        """How often each token occurs."""
+        return np.bincount(self.term, self.count)
+
     def per_document(self, values: np.ndarray) -> np.ndarray:
         """Sum a value per entry over each document."""
         return np.bincount(self._document, values, minlength=len(self.sizes))
@@ -79,72 +110,58 @@ class Block:
         by_token = [np.bincount(self.term, part, minlength=len(self.tokens)) for part in parts]
         return np.array([self.per_document(part) for part in parts]), np.array(by_token)
 
-    def infer(self, weights: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    def infer(
+        self, weights: np.ndarray, prior: np.ndarray, carried: np.ndarray | None = None
+    ) -> np.ndarray:
         """Each document's variational Dirichlet over the topics, given the token `weights`.
 
+        It starts from even shares, or from the topic counts `carried` over from an earlier pass.
         A document stops by its own progress, so its result does not depend on its neighbours.
         """
-        gamma = prior[:, None] + self.per_document(self.count) / len(prior)
+        lengths = self.per_document(self.count)
+        start = lengths / len(prior) if carried is None else carried + 1 + SECOND_CHANCE * lengths
+        gamma = prior[:, None] + start
         offsets = np.append(0, np.cumsum(self.sizes))
-        for first, end in _runs(self.sizes):
-            active = np.arange(first, end)
+        for first, end in runs(self.sizes, TOKENS_PER_RUN):
+            active, spell = np.arange(first, end), FIRST_SPELL
             entries = slice(offsets[first], offsets[end])
             likelihood, count = weights.take(self.term[entries], axis=1), self.count[entries]
             while len(active):
                 sizes, current = self.sizes[active], gamma.take(active, axis=1)
-                starts = np.cumsum(sizes) - sizes
-                for _ in range(STEPS_PER_SPELL):
+                starts = starts_of(sizes)
+                for _ in range(spell):
                     previous, shares = current, np.exp(digamma(current))
                     fit = np.einsum("tn,tn->n", np.repeat(shares, sizes, axis=1), likelihood)
                     given = np.add.reduceat(likelihood * (count / fit), starts, axis=1)
                     current = prior[:, None] + shares * given
                 gamma[:, active] = current
                 moving = np.abs(current - previous).mean(axis=0) > SETTLED
-                kept, active = np.repeat(moving, sizes), active[moving]
+                kept, active, spell = np.repeat(moving, sizes), active[moving], spell + 1
                 likelihood, count = likelihood.compress(kept, axis=1), count[kept]
         return gamma
 
+    def expect(
+        self, weights: np.ndarray, prior: np.ndarray, carried: np.ndarray | None = None
+    ) -> Expectation:
+        """What the block contributes to a pass, once all its documents have settled."""
+        gamma = self.infer(weights, prior, carried)
+        log_shares = digamma(gamma) - digamma(gamma.sum(axis=0))
+        return Expectation(*self.divide(np.exp(log_shares), weights), log_shares.sum(axis=1))
 
-def look_up(
-    tokens: pa.Array, vocabulary: pa.Array, counts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The columns of `counts` for `tokens`, zero where there is none, and which tokens have one."""
-    # The few tokens are hashed and the far larger vocabulary is only scanned.
-    places = pc.index_in(vocabulary, tokens)
-    known = places.drop_null().to_numpy()
-    found, is_known = np.zeros((len(counts), len(tokens))), np.zeros(len(tokens), dtype=bool)
-    found[:, known] = counts.take(np.flatnonzero(places.is_valid()), axis=1)
-    is_known[known] = True
-    return found, is_known
 
+def token_weights(counts: np.ndarray, totals: np.ndarray, n_terms: int) -> np.ndarray:
+    """Exp of the expected log probabilities of some tokens, in topics with these `totals`."""
+    smoothing = 1 / len(totals)
+    scale = digamma(totals + smoothing * max(1, n_terms))
+    return np.exp(digamma(counts + smoothing) - scale[:, None])
 
-def window_counts(texts: pa.Array, terms: pa.Array, width: int) -> tuple[np.ndarray, int]:
-    """How many sliding windows hold both terms of each pair, and how many windows there are.
 
-    Consecutive windows with the same terms are counted together as one weighted stretch.
-    """
-    together, n_windows = np.zeros((len(terms), len(terms))), 0
-    documents = pc.split_pattern(texts, " ")
-    all_lengths = pc.list_value_length(documents).to_numpy()
-    for first, end in _runs(all_lengths):
-        lengths = all_lengths[first:end]
-        windows = np.maximum(1, lengths - width + 1)
-        found = pc.index_in(documents[first:end].flatten(), terms)
-        hit = np.flatnonzero(found.is_valid())
-        term = found.drop_null().to_numpy()
-        document = np.repeat(np.arange(len(lengths)), lengths)[hit]
-        place = hit - (np.cumsum(lengths) - lengths)[document]
-        base = (np.cumsum(windows) - windows)[document]
-        enters = base + np.maximum(0, place - width + 1)
-        leaves = base + np.minimum(place + 1, windows[document])
-        edges = np.union1d(enters, leaves)
-        change = np.zeros((len(edges), len(terms)), dtype=np.int32)
-        np.add.at(change, (edges.searchsorted(enters), term), 1)
-        np.add.at(change, (edges.searchsorted(leaves), term), -1)
-        present = (change.cumsum(axis=0)[:-1] > 0).astype(float)
-        together += present.T @ (present * np.diff(edges)[:, None])
-        n_windows += int(windows.sum())
-    return together.astype(np.int64), n_windows
+def improve_prior(prior: np.ndarray, mean_log_shares: np.ndarray, rate: float) -> np.ndarray:
+    """A damped Newton step towards the Dirichlet that best explains the documents' shares."""
+    gradient = digamma(prior.sum()) - digamma(prior) + mean_log_shares
+    hessian = trigamma(prior.sum()) - np.diag(trigamma(prior))
+    step = np.linalg.lstsq(hessian, -gradient)[0]
+    return np.maximum(prior + rate * step, prior / 2)
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
@@ -152,7 +169,9 @@ def digamma(x: np.ndarray) -> np.ndarray:
     far = x + 6
     square = 1 / (far * far)
     series = np.log(far) - 0.5 / far - square * (1 / 12 - square * (1 / 120 - square / 252))
-    return series - sum(1 / (x + step) for step in range(6))
+    # The reciprocals of x to x + 5, added in pairs from the outside in.
+    outer = x * (x + 5)
+    return series - (2 * x + 5) * (1 / outer + 1 / (outer + 4) + 1 / (outer + 6))
 
 
 def trigamma(x: np.ndarray) -> np.ndarray:
@@ -177,9 +196,3 @@ def one_list(values: pa.Array) -> pa.Array:
 def from_lists(lists: pa.Array, n_topics: int) -> np.ndarray:
     """The inverse of `to_lists`."""
     return pc.list_flatten(lists).to_numpy().reshape(-1, n_topics).T.copy()
-
-
-def _runs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of documents that hold about `TOKENS_PER_RUN` tokens each."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // TOKENS_PER_RUN)) + 1
-    return pairwise([0, *cuts, len(sizes)])

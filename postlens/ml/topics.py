@@ -1,13 +1,14 @@
 """Latent Dirichlet allocation over post bodies, by variational Bayes (Blei et al., 2003).
 
-A pass is one map over blocks of documents and one aggregation by token. MLlib's online LDA is not
-used: it needs the whole vocabulary on one machine and cannot go on learning from a saved model.
+A pass is one map over blocks of documents, whose counts are summed by token. MLlib's online LDA is
+not used: it needs the whole vocabulary on one machine and cannot go on learning from a saved model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from postlens.functions.text import tokens
 from postlens.ml import kernels
-from postlens.ml.corpus import SUMMARY_TOKEN, TERM_COUNTS, TEXT, TermTable
+from postlens.ml.corpus import SUMMARY_TOKEN, TERM_COUNTS, TEXT, Passes, PassWork, TermTable
 from postlens.operators.groups import top_per_group
 from postlens.session import literal_table
 from postlens.sources.files import Folder
@@ -25,6 +26,9 @@ from postlens.sources.files import Folder
 N_TOPICS = 5
 PASSES = 20
 SEED = 42
+# In this many passes documents start afresh. Later ones go on from the pass before, which takes
+# fewer steps. Doing so earlier would tie documents to topics that are still mostly noise.
+FRESH_PASSES = 8
 # Topics below this probability are left out of a document's list.
 MIN_PROBABILITY = 0.01
 # How many terms describe a topic, and how many of them make its label.
@@ -57,11 +61,14 @@ class TopicModel:
         first = blocks.select(used).withColumn("counts", F.array(*map(start, range(n_topics))))
         model = cls(TermTable.of(first, n_topics), np.full(n_topics, 1 / n_topics))
         n_documents = blocks.agg(F.sum("n_documents")).first()[0]
-        with model.terms.placed(blocks) as placed:
-            for done in range(passes if n_documents else 0):
-                terms = model.terms.next(model._expected_counts(placed))
-                prior = _improve_prior(model.prior, terms.summary / n_documents, (1 + done) ** -0.5)
-                model = cls(terms, prior)
+        if not n_documents:
+            return model
+        with Passes.over(blocks, model.terms, n_documents) as corpus:
+            for done in range(passes):
+                carry = FRESH_PASSES <= done + 1 < passes
+                terms = corpus.run(model.terms, model._expectation(), carry)
+                log_shares = terms.summary / n_documents
+                model = cls(terms, kernels.improve_prior(model.prior, log_shares, prior_rate(done)))
         return model
 
     def updated(self, blocks: DataFrame, memory: float = 1.0) -> TopicModel:
@@ -78,7 +85,8 @@ class TopicModel:
         if not n_documents:
             return TopicModel(terms, self.prior)
         share = 1 - memory * self.terms.totals.sum() / terms.totals.sum()
-        return TopicModel(terms, _improve_prior(self.prior, terms.summary / n_documents, share))
+        log_shares = terms.summary / n_documents
+        return TopicModel(terms, kernels.improve_prior(self.prior, log_shares, share))
 
     def with_topics(self, cleaned: DataFrame) -> DataFrame:
         """Add each body's `topic_mix`, its `document_topics` and `n_known`, the tokens behind them.
@@ -91,7 +99,7 @@ class TopicModel:
         @F.arrow_udf("n_known int, mix array<double>")
         def topics_of(texts: pa.Array, rare_terms: pa.Array) -> pa.Array:
             block = kernels.Block.of_texts(texts)
-            counts, is_known = find(block.tokens, rare_terms)
+            counts, is_known, _ = find(block.tokens, rare_terms)
             block.count *= is_known[block.term]
             gamma = block.infer(weigh(counts), prior)
             n_known = pa.array(block.per_document(block.count).astype(np.int32))
@@ -114,7 +122,8 @@ class TopicModel:
 
     def top_terms(self, limit: int = TOP_TERMS) -> DataFrame:
         """Each topic's most probable terms with their `weight`, and its `topic_label`."""
-        smoothing, totals = self._smoothed_totals()
+        smoothing = 1 / self.terms.n_topics
+        totals = self.terms.totals + smoothing * self.terms.n_terms
         weights = self.terms.rows().select(
             F.col("token").alias("term"), F.posexplode("counts").alias("topic", "count")
         )
@@ -131,8 +140,7 @@ class TopicModel:
             .orderBy("term_rank")
             .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         )
-        leading = F.slice(F.collect_list("term").over(whole_topic), 1, LABEL_TERMS)
-        label = F.format_string("Topic %d: %s", F.col("topic") + 1, F.array_join(leading, ", "))
+        label = topic_label(F.col("topic"), F.collect_list("term").over(whole_topic))
         labelled = ranked.select("topic", "term_rank", "term", "weight", label.alias("topic_label"))
         return labelled.where(F.col("term_rank") <= limit)
 
@@ -153,37 +161,35 @@ class TopicModel:
         prior, n_terms = rows.agg(
             F.max(F.when(is_prior, F.col("counts"))), F.count_if(~is_prior)
         ).first()
-        return cls(TermTable(rows, len(prior), n_terms), np.array(prior))
-
-    def _smoothed_totals(self) -> tuple[float, np.ndarray]:
-        smoothing = 1 / self.terms.n_topics
-        return smoothing, self.terms.totals + smoothing * max(1, self.terms.n_terms)
+        return cls(TermTable.of_sums(rows, len(prior), n_terms), np.array(prior))
 
     def _weigher(self) -> Callable[[np.ndarray], np.ndarray]:
         """For use in a task: from tokens' counts to exp of their expected log probabilities."""
-        smoothing, totals = self._smoothed_totals()
-        scale = kernels.digamma(totals)[:, None]
-        return lambda counts: np.exp(kernels.digamma(counts + smoothing) - scale)
+        return partial(kernels.token_weights, totals=self.terms.totals, n_terms=self.terms.n_terms)
+
+    def _expectation(self) -> PassWork:
+        weigh, prior = self._weigher(), self.prior
+        return lambda block, counts, carried: block.expect(weigh(counts), prior, carried)
 
     def _expected_counts(self, blocks: DataFrame) -> DataFrame:
         """Per block: each token's expected counts, and the summed log shares of the documents."""
-        weigh, prior = self._weigher(), self.prior
+        expectation = self._expectation()
 
         def expect(block: kernels.Block, counts: np.ndarray, _: pa.RecordBatch) -> pa.RecordBatch:
-            weights = weigh(counts)
-            gamma = block.infer(weights, prior)
-            log_shares = kernels.digamma(gamma) - kernels.digamma(gamma.sum(axis=0))
-            _, expected = block.divide(np.exp(log_shares), weights)
+            found = expectation(block, counts, None)
             names = pa.concat_arrays([block.tokens, pa.array([SUMMARY_TOKEN])])
-            values = kernels.to_lists(np.column_stack([expected, log_shares.sum(axis=1)]))
+            values = kernels.to_lists(np.column_stack([found.by_token, found.log_shares]))
             return pa.record_batch({"token": names, "counts": values})
 
         return self.terms.map_blocks(blocks, expect, TERM_COUNTS)
 
 
-def _improve_prior(prior: np.ndarray, mean_log_shares: np.ndarray, rate: float) -> np.ndarray:
-    """A damped Newton step towards the Dirichlet that best explains the documents' shares."""
-    gradient = kernels.digamma(prior.sum()) - kernels.digamma(prior) + mean_log_shares
-    hessian = kernels.trigamma(prior.sum()) - np.diag(kernels.trigamma(prior))
-    step = np.linalg.lstsq(hessian, -gradient)[0]
-    return np.maximum(prior + rate * step, prior / 2)
+def prior_rate(passes_done: int) -> float:
+    """How far a pass moves the prior: fully at first, then ever less."""
+    return (1 + passes_done) ** -0.5
+
+
+def topic_label(topic: Column, terms: Column) -> Column:
+    """Such as "Topic 1: a, b, c, d, e", from a topic's number and its terms in order."""
+    leading = F.array_join(F.slice(terms, 1, LABEL_TERMS), ", ")
+    return F.format_string("Topic %d: %s", topic + 1, leading)
