@@ -22,6 +22,7 @@ METRICS_SCHEMA = ", ".join(["n_posts bigint", *(f"{name} double" for name in STA
 
 # Posts per run in the rolling standard deviation.
 ROLLING_POSTS = 5
+ROLLING_REACH = ROLLING_POSTS - 1
 # Share of each of comments and score in the engagement score.
 ENGAGEMENT_WEIGHT = 0.5
 # Sentiments closer than this differ only by floating-point noise.
@@ -44,15 +45,19 @@ def with_post_rank(posts: DataFrame, group: Sequence[str] = ("community",)) -> D
     return with_position(posts, group, best_first(), "post_rank")
 
 
+def rolling_std(ranking: WindowSpec) -> Column:
+    """The spread of sentiment over a post and the four ranked before it, if there are that many."""
+    spread = F.stddev_samp("combined_sentiment").over(ranking.rowsBetween(-ROLLING_REACH, 0))
+    return F.when(F.col("post_rank") > ROLLING_REACH, spread)
+
+
 def with_rolling_std(ranked: DataFrame, group: Sequence[str] = ("community",)) -> DataFrame:
-    """Add `rolling_std`: the spread of sentiment over a post and the four ranked before it."""
-    reach = ROLLING_POSTS - 1
+    """Add each post's `rolling_std` along the ranking of its group."""
 
-    def rolling(window: WindowSpec) -> dict[str, Column]:
-        spread = F.stddev_samp("combined_sentiment").over(window.rowsBetween(-reach, 0))
-        return {"rolling_std": F.when(F.col("post_rank") > reach, spread)}
+    def rolling(ranking: WindowSpec) -> dict[str, Column]:
+        return {"rolling_std": rolling_std(ranking)}
 
-    return with_trailing(ranked, group, "post_rank", reach, rolling)
+    return with_trailing(ranked, group, "post_rank", ROLLING_REACH, rolling)
 
 
 def group_metrics(scored: DataFrame, group: Sequence[str] = ("community",)) -> DataFrame:
@@ -86,7 +91,7 @@ def scaled_engagement(posts: DataFrame) -> DataFrame:
         *(F.max(name).alias(f"max_{name}") for name in ("comments", "score")),
     )
     comments, score = (
-        _scaled(F.col(name), F.col(f"min_{name}"), F.col(f"max_{name}"))
+        scaled(F.col(name), F.col(f"min_{name}"), F.col(f"max_{name}"))
         for name in ("comments", "score")
     )
     return join_group_values(posts, ranges, ["community"], size="n_posts").select(
@@ -98,16 +103,17 @@ def scaled_engagement(posts: DataFrame) -> DataFrame:
     )
 
 
+def scaled(value: Column, least: Column, most: Column) -> Column:
+    """Where `value` lies from `least` to `most`; null if they are equal."""
+    least = least.cast("double")
+    return F.try_divide(value - least, most - least)
+
+
 def _mean_engagement() -> Column:
     """Scaling is linear, so the mean of the scaled values is the scaled mean: one pass."""
     complete = F.col("comments").isNotNull() & F.col("score").isNotNull()
     comments, score = (
-        _scaled(F.avg(F.when(complete, F.col(name))), F.min(name), F.max(name))
+        scaled(F.avg(F.when(complete, F.col(name))), F.min(name), F.max(name))
         for name in ("comments", "score")
     )
     return ENGAGEMENT_WEIGHT * (comments + score)
-
-
-def _scaled(value: Column, least: Column, most: Column) -> Column:
-    least = least.cast("double")
-    return F.try_divide(value - least, most - least)

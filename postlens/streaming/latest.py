@@ -6,25 +6,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.times import epoch_day
-from postlens.operators.groups import top_per_group
-from postlens.operators.metrics import METRICS_SCHEMA, best_first, group_metrics
-from postlens.operators.posts import latest_versions, normalize
+from postlens.operators import rank_blocks
+from postlens.operators.groups import broadcast_if_small, top_per_group
+from postlens.operators.metrics import METRICS_SCHEMA, best_first
+from postlens.operators.posts import FETCH_ORDER, latest_versions, normalize
 from postlens.operators.selection import DEFAULT_POST_LIMIT
 from postlens.operators.sentiment import score_posts
+from postlens.session import checkpoint
 from postlens.sources import schemas
 from postlens.sources.snapshots import SnapshotTable
 from postlens.sources.tables import Tables
 
 _FETCH = "fetched_at timestamp_ntz, fetch_id bigint"
 CURRENT_POSTS = f"{schemas.POST}, first_fetched_at timestamp_ntz, {_FETCH}"
-CURRENT_SCORES = (
-    f"id string, community string, score bigint, comments bigint, {_FETCH}, "
-    "combined_sentiment double"
-)
 CURRENT_VOTES = f"id string, community string, title string, score bigint, {_FETCH}"
 RANKING = "community string, post_rank int, id string, title string, score bigint"
 
 COMMUNITY_BUCKETS = 4096
+# A batch with this many posts for each stored block would open nearly all of them.
+REBUILD_POSTS_PER_BLOCK = 0.5
 
 
 class LatestPosts:
@@ -47,11 +47,11 @@ class LatestPosts:
 
 
 class CommunityMetrics:
-    """Keeps each community's statistics in `metrics`, redoing those that a batch touches.
+    """Keeps each community's statistics in `metrics`, from its stored ranking in `blocks`.
 
-    Volatility depends on the order of all of a community's posts, which any vote can change, so
-    the statistics are recomputed from the stored scores. Of a post's fetches in a batch, only the
-    latest is scored.
+    A batch ranks and rewrites only the blocks around the posts that it changes, unless it is so
+    large that ranking all posts is cheaper. Of a post's fetches in a batch only the latest is
+    scored, and one that is no newer than the stored one does nothing.
     """
 
     feed = "post_fetches"
@@ -59,20 +59,39 @@ class CommunityMetrics:
     def __init__(self, tables: Tables, output: str):
         spark = tables.spark
         schema = f"community string, {METRICS_SCHEMA}"
-        self.scores = SnapshotTable(spark, f"{output}/scores", CURRENT_SCORES, _bucket())
+        self.blocks = SnapshotTable(spark, f"{output}/blocks", rank_blocks.BLOCKS, _bucket())
         self.metrics = SnapshotTable(spark, f"{output}/metrics", schema, _bucket())
         self._words = tables.words
 
     def process(self, batch: DataFrame) -> None:
-        self.scores.upsert(latest_versions(normalize(batch)), self._merge)
-        self.metrics.refresh_from(self.scores, group_metrics)
+        self.update(score_posts(latest_versions(normalize(batch)), self._words))
+
+    def update(self, scored: DataFrame) -> None:
+        """Apply fetches that are scored already, at most one for each post."""
+        fetched = checkpoint(scored.select("community", *rank_blocks.POST))
+        n_fetched, stored = fetched.count(), self.blocks.read()
+        if n_fetched > REBUILD_POSTS_PER_BLOCK * self.blocks.version().n_rows():
+            current = latest_versions(rank_blocks.posts_in(stored).union(fetched))
+            self.blocks.overwrite(rank_blocks.to_blocks(current))
+        elif n_fetched:
+            self._move(stored, fetched, n_fetched)
+        self.metrics.refresh_from(self.blocks, rank_blocks.block_metrics)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
 
-    def _merge(self, stored: DataFrame, fetched: DataFrame) -> DataFrame:
-        scored = score_posts(fetched, self._words).select(stored.columns)
-        return latest_versions(stored.unionByName(scored))
+    def _move(self, stored: DataFrame, fetched: DataFrame, n_fetched: int) -> None:
+        ids = broadcast_if_small(fetched.select("id"), n_fetched)
+        place, order = F.struct("community", "score", "id"), F.struct(*FETCH_ORDER)
+        known = rank_blocks.posts_in(stored).join(ids, "id", "left_semi")
+        earlier = known.select("id", place.alias("old_place"), order.alias("old_order"))
+        is_newer = F.col("old_order").isNull() | (order > F.col("old_order"))
+        arrived = checkpoint(fetched.join(earlier.hint("merge"), "id", "left").where(is_newer))
+        places = arrived.select(F.inline(F.array_compact(F.array(place, "old_place"))))
+        self.blocks.upsert(
+            rank_blocks.blocks_around(stored, places).union(arrived.select("id")),
+            lambda opened, _: rank_blocks.with_arrivals(opened, arrived),
+        )
 
 
 class TopPosts:
