@@ -6,83 +6,68 @@ Trees split on order alone, so the features are not standardized for them.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlens.ml.features import FEATURES, TARGETS
-from postlens.session import checkpoint, literal_table, map_concurrently
+from postlens.ml.stored_trees import StoredTrees
+from postlens.ml.tree_growth import Growth
+from postlens.ml.trees import PARTS
+from postlens.session import literal_table, map_concurrently, union_all
 from postlens.sources.files import Folder
-from postlens.sources.storage import Storage
 
-# The size, seed and depth of each forest.
+# The size and seed of each forest, and its depth unless a run chooses another or none.
 N_TREES = 100
 SEED = 42
-MAX_DEPTH = 5
-# Trees draw their samples by partition, so the posts are dealt out by their count and ids alone.
-MIN_PARTITIONS = 8
-ROWS_PER_PARTITION = 500_000
+MAX_DEPTH = 10
+# The depths that are compared on unseen posts.
+DEPTHS = (5, MAX_DEPTH, None)
 BACKTEST_PERIOD = timedelta(days=7)
 PREDICTIONS = ("predicted_sentiment", "predicted_engagement", "threshold", "trend_direction")
 
-_TARGET_SUMMARY = "target string, folder string, least double, most double, mean double"
+_TARGET_SUMMARY = (
+    "target string, folder string, n_trees int, least double, most double, mean double"
+)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A model with the range and mean of its training values. All are None without any."""
+    """Trees with the range and mean of their training values. All are None without any."""
 
-    model: RandomForestRegressionModel | None
+    trees: StoredTrees | None
     least: float | None
     most: float | None
     mean: float | None
 
     @classmethod
-    def fit(cls, featured: DataFrame, label: str, n_trees: int, max_depth: int) -> Forest:
-        labelled = featured.select("id", *FEATURES, label).where(F.col(label).isNotNull())
-        summary = labelled.agg(F.count("*"), F.min(label), F.max(label), F.avg(label))
-        n_posts, least, most, mean = summary.first()
-        if not n_posts:
-            return cls(None, None, None, None)
-        n_partitions = max(MIN_PARTITIONS, n_posts // ROWS_PER_PARTITION)
-        training = checkpoint(labelled.repartition(n_partitions, "id").sortWithinPartitions("id"))
-        regressor = RandomForestRegressor(
-            featuresCol="_features",
-            labelCol=label,
-            predictionCol="_prediction",
-            numTrees=n_trees,
-            maxDepth=max_depth,
-            featureSubsetStrategy="all",
-            seed=SEED,
-        )
-        return cls(regressor.fit(_assemble(training)), least, most, mean)
-
-    def error_reductions(self, spark: SparkSession) -> list[float]:
-        """For each feature, the squared error that its splits remove, summed over all trees.
-
-        MLlib's own importances scale each tree to 1 first, which overrates trees that gain little.
-        """
-        if self.model is None:
-            return [0.0] * len(FEATURES)
-        with Storage(spark).scratch_folder("forest") as folder:
-            self.model.save(f"{folder}/model")
-            nodes = spark.read.parquet(f"{folder}/model/data").select("nodeData.*")
-            removed = F.sum(F.col("gain") * F.col("impurityStats")[0])
-            splits = nodes.where(F.col("leftChild") >= 0).groupBy("split.featureIndex")
-            by_feature = dict(splits.agg(removed).collect())
-        return [by_feature.get(number, 0.0) for number in range(len(FEATURES))]
-
-    def with_prediction(self, assembled: DataFrame, name: str) -> DataFrame:
-        if self.model is None:
-            return assembled.withColumn(name, _double(None))
+    def fit(cls, featured: DataFrame, label: str, n_trees: int, max_depth: int | None) -> Forest:
+        """Each tree learns from its own bootstrap sample, which the posts' ids alone decide."""
+        check_depth(max_depth)
+        numbers = (F.col(name).cast("double") for name in (label, *FEATURES))
+        rows = featured.select(F.xxhash64("id", F.lit(SEED)), *numbers).dropna(subset=label)
+        growth = Growth(rows, n_trees, max_depth)
+        trees = StoredTrees(growth.run(), n_trees) if growth.n_rows else None
+        return cls(trees, growth.least, growth.most, growth.mean)
+
+    @property
+    def depth(self) -> int | None:
+        """The splits on the longest path from a root to a leaf."""
+        return self.trees and self.trees.depth
+
+    def error_reductions(self) -> list[float]:
+        """For each feature, the squared error that its splits remove, summed over all trees."""
+        return self.trees.gains() if self.trees else [0.0] * len(FEATURES)
+
+    def with_prediction(self, featured: DataFrame, name: str) -> DataFrame:
+        if self.trees is None:
+            return featured.withColumn(name, _double(None))
         # Averaging a hundred leaves can overshoot the training range by a floating-point error.
-        within = F.least(F.greatest("_prediction", F.lit(self.least)), F.lit(self.most))
-        return self.model.transform(assembled).withColumn(name, within).drop("_prediction")
+        within = F.least(F.greatest(name, F.lit(self.least)), F.lit(self.most))
+        return self.trees.with_mean(featured, FEATURES, name).withColumn(name, within)
 
 
 @dataclass(frozen=True)
@@ -98,9 +83,12 @@ class Predictor:
         featured: DataFrame,
         targets: Iterable[str] = tuple(TARGETS),
         n_trees: int = N_TREES,
-        max_depth: int = MAX_DEPTH,
+        max_depth: int | None = MAX_DEPTH,
     ) -> Predictor:
-        """Train on posts `with_features`, which are read several times and should be stored."""
+        """Train on posts `with_features`, which are read several times and should be stored.
+
+        Without a `max_depth`, a node is split until its posts agree in target or in all features.
+        """
 
         def fit_one(target: str) -> tuple[str, Forest]:
             return target, Forest.fit(featured, TARGETS[target], n_trees, max_depth)
@@ -114,7 +102,7 @@ class Predictor:
         With sentiment comes its `trend_direction`: positive above the `threshold`, which is the
         mean sentiment of the training posts.
         """
-        posts = _assemble(featured)
+        posts = featured
         for target, forest in self.forests.items():
             posts = forest.with_prediction(posts, f"predicted_{target}")
         if "sentiment" in self.forests:
@@ -122,13 +110,18 @@ class Predictor:
             is_above = F.col("predicted_sentiment") > threshold
             trend = F.when(is_above, "Positive").otherwise("Negative")
             posts = posts.withColumns({"threshold": threshold, "trend_direction": trend})
-        return posts.drop("_features")
+        return posts
+
+    def with_depths(self, posts: DataFrame) -> DataFrame:
+        """Add `<target>_depth`, how deep each forest grew; null if it had nothing to learn from."""
+        depths = {f"{target}_depth": forest.depth for target, forest in self.forests.items()}
+        return posts.withColumns({name: F.lit(depth).cast("int") for name, depth in depths.items()})
 
     def feature_importance(self) -> DataFrame:
         """Each feature's share of each forest's reduction in squared error, and its rank."""
         rows = []
         for target, forest in self.forests.items():
-            reductions = forest.error_reductions(self.spark)
+            reductions = forest.error_reductions()
             shares = [one / (sum(reductions) or 1) for one in reductions]
             rows += [(target, *pair) for pair in zip(FEATURES, shares)]
         table = literal_table(self.spark, rows, "target string, feature string, importance double")
@@ -139,11 +132,11 @@ class Predictor:
         """Write each forest to a new folder, and then the table `targets` that points to them."""
 
         def save_one(target: str) -> tuple:
-            forest, folder = self.forests[target], None
-            if forest.model is not None:
-                folder = f"{target}-{uuid.uuid4().hex[:8]}"
-                forest.model.save(f"{path}/{folder}")
-            return target, folder, forest.least, forest.most, forest.mean
+            forest, folder, n_trees = self.forests[target], None, None
+            if forest.trees is not None:
+                folder, n_trees = f"{target}-{uuid.uuid4().hex[:8]}", forest.trees.n_trees
+                Folder(f"{path}/{folder}").write(forest.trees.parts)
+            return target, folder, n_trees, forest.least, forest.most, forest.mean
 
         rows = map_concurrently(self.spark, save_one, self.forests)
         Folder(f"{path}/targets").write(literal_table(self.spark, rows, _TARGET_SUMMARY))
@@ -151,22 +144,29 @@ class Predictor:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Predictor:
         def load_one(row: Row) -> tuple[str, Forest]:
-            target, folder, *summary = row
-            model = RandomForestRegressionModel.load(f"{path}/{folder}") if folder else None
-            return target, Forest(model, *summary)
+            target, folder, n_trees, *summary = row
+            trees = folder and StoredTrees(Folder(f"{path}/{folder}").read(spark, PARTS), n_trees)
+            return target, Forest(trees, *summary)
 
         targets = Folder(f"{path}/targets").read(spark, _TARGET_SUMMARY).collect()
         return cls(spark, dict(map_concurrently(spark, load_one, targets)))
 
 
-def backtest(featured: DataFrame, period: timedelta = BACKTEST_PERIOD) -> DataFrame:
+def check_depth(max_depth: int | None) -> None:
+    if max_depth is not None and (type(max_depth) is not int or max_depth < 1):
+        raise ValueError("The depth must be a whole number of at least 1, or None for no limit")
+
+
+def backtest(
+    featured: DataFrame, period: timedelta = BACKTEST_PERIOD, max_depth: int | None = MAX_DEPTH
+) -> DataFrame:
     """Predict the posts of the last `period` with forests that saw only the earlier ones.
 
     One row per test post and target, with the training mean as the `baseline` to beat.
     """
     newest = featured.agg(F.max("created_utc").cast("string")).first()[0]
     is_test = F.col("created_utc") > F.lit(newest).cast("timestamp_ntz") - F.lit(period)
-    predictor = Predictor.fit(featured.where(~is_test))
+    predictor = Predictor.fit(featured.where(~is_test), max_depth=max_depth)
     outcomes = [
         F.struct(
             F.lit(target).alias("target"),
@@ -193,8 +193,20 @@ def backtest_errors(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(featured: DataFrame) -> DataFrame:
-    return VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(featured)
+def choose_depth(featured: DataFrame, depths: Sequence[int | None] = DEPTHS) -> DataFrame:
+    """The `backtest_errors` of each `max_depth`, which is null for no limit.
+
+    Deeper trees always fit their own posts better, so only unseen ones can tell. Per target, the
+    depth with the least squared error is `chosen`, and of equal ones the shallowest.
+    """
+
+    def errors(depth: int | None) -> DataFrame:
+        measured = backtest_errors(backtest(featured, max_depth=depth))
+        return measured.select(F.lit(depth).cast("int").alias("max_depth"), "*")
+
+    best_first = Window.partitionBy("target").orderBy("rmse", F.asc_nulls_last("max_depth"))
+    compared = union_all(map_concurrently(featured.sparkSession, errors, depths))
+    return compared.withColumn("chosen", F.row_number().over(best_first) == 1)
 
 
 def _double(value: float | None) -> Column:

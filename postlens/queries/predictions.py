@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlens.ml import forests, sarcasm, sarcasm_network
 from postlens.ml.features import FEATURES, TARGETS, standardize, with_features
@@ -73,6 +74,25 @@ def predict_engagement(spark: SparkSession, data: str) -> DataFrame:
     return predicted.select("id", "engagement", "predicted_engagement")
 
 
+def deep_forest_predictions(
+    spark: SparkSession, data: str, max_depth: int | None = None
+) -> DataFrame:
+    """Each post's sentiment, engagement and trend from fully grown forests, with their depths."""
+    posts = _training_posts(Tables(spark, data))
+    predictor = Predictor.fit(posts, max_depth=max_depth)
+    return predictor.with_depths(predictor.with_predictions(posts)).select(
+        "id",
+        "combined_sentiment",
+        F.col("threshold").alias("actual_mean"),
+        "predicted_sentiment",
+        "trend_direction",
+        "engagement",
+        "predicted_engagement",
+        "sentiment_depth",
+        "engagement_depth",
+    )
+
+
 def predicted_engagement_boxes(spark: SparkSession, data: str) -> DataFrame:
     """Box-plot summaries of predicted engagement by community and predicted trend."""
     posts = _training_posts(Tables(spark, data))
@@ -89,6 +109,11 @@ def prediction_errors(spark: SparkSession, data: str) -> DataFrame:
     return forests.backtest_errors(prediction_backtest(spark, data))
 
 
+def forest_depth_selection(spark: SparkSession, data: str) -> DataFrame:
+    """The errors of forests of several depths on the latest week, with the best one marked."""
+    return forests.choose_depth(_training_posts(Tables(spark, data)))
+
+
 def prediction_feature_importance(spark: SparkSession, data: str) -> DataFrame:
     """How much each feature matters to the sentiment and to the engagement forest."""
     return Predictor.fit(_training_posts(Tables(spark, data))).feature_importance()

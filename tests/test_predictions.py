@@ -6,8 +6,11 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
+from postlens.ml import sarcasm, task_sums
 from postlens.ml.features import FEATURES, with_features
 from postlens.ml.forests import PREDICTIONS, Predictor, backtest
 from postlens.ml.sarcasm import MAX_TOKENS, N_FEATURES, TOLERANCE, with_sarcasm
@@ -68,6 +71,26 @@ def check_engagement(rows, _):
     assert squared_error(rows, "predicted_engagement", "engagement") < variance
 
 
+def check_deep_forests(rows, folder):
+    check_sentiment(rows, folder)
+    check_engagement(rows, folder)
+    actual = column(rows, "combined_sentiment")
+    error = squared_error(rows, "predicted_sentiment", "combined_sentiment")
+    # A post is left out of a third of the trees, so not even fully grown ones fit it exactly.
+    assert 0.05 < error / actual.var() < 0.25
+    assert column(rows, "actual_mean") == pytest.approx(actual.mean())
+    (depths,) = {(row["sentiment_depth"], row["engagement_depth"]) for row in rows}
+    assert min(depths) > 15
+
+
+def check_depths(rows, folder):
+    check_errors(rows, folder)
+    for target in ("sentiment", "engagement"):
+        own = [row for row in rows if row["target"] == target]
+        assert Counter(row["max_depth"] for row in own) == {5: 1, 10: 1, None: 1}
+        assert [row for row in own if row["chosen"]] == [min(own, key=lambda row: row["rmse"])]
+
+
 def check_backtest(rows, folder):
     sentiment = [row for row in rows if row["target"] == "sentiment"]
     latest = "FROM posts WHERE created_utc > (SELECT max(created_utc) - 7 * 86400 FROM posts)"
@@ -139,6 +162,8 @@ LAWS = {
     "sarcasm_cross_validation": check_cross_validation,
     "predict_sentiment": check_sentiment,
     "predict_engagement": check_engagement,
+    "deep_forest_predictions": check_deep_forests,
+    "forest_depth_selection": check_depths,
     "prediction_backtest": check_backtest,
     "prediction_errors": check_errors,
     "prediction_feature_importance": check_importance,
@@ -180,12 +205,44 @@ def test_sarcasm_is_zero_unless_usable_labels_hold_both_verdicts(make_tables):
     assert row["sarcasm_adjusted_sentiment"] == row["combined_sentiment"]
 
 
-def test_the_sarcasm_fit_stops_on_its_tolerance(spark, small_data):
-    model = train_sarcasm(Tables(spark, small_data)).pipeline.stages[-1]
-    *_, before_last, last = model.summary.objectiveHistory
-    assert model.summary.totalIterations < model.getMaxIter()
-    assert last == pytest.approx(before_last, rel=10 * TOLERANCE)
-    assert model.numFeatures == N_FEATURES
+def test_the_sarcasm_fit_reaches_the_optimum_of_mllib_in_far_fewer_passes(spark, medium_data):
+    tables = Tables(spark, medium_data)
+    labels = tables.read("sarcasm_labels")
+    examples = sarcasm.labelled_texts(tables.read("posts"), labels, tables.words)
+    model = sarcasm.SarcasmClassifier.fit(examples).model
+
+    hashed = examples.select(sarcasm.hashed_tokens("text"), "sarcastic", "n_labels").collect()
+    rows = [(Vectors.sparse(N_FEATURES, dict.fromkeys(held, 1)), *rest) for held, *rest in hashed]
+    other = LogisticRegression(
+        labelCol="sarcastic",
+        weightCol="n_labels",
+        regParam=sarcasm.PRIOR_PRECISION / sum(row.n_labels for row in hashed),
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=10_000,
+    ).fit(spark.createDataFrame(rows, ["features", "sarcastic", "n_labels"]).coalesce(1))
+
+    def loss(weights: np.ndarray) -> float:
+        total = sarcasm.PRIOR_PRECISION * np.sum(weights[:-1] ** 2) / 2
+        for features, label, count in rows:
+            margin = weights[features.indices].sum() + weights[-1]
+            total += count * (np.logaddexp(0, margin) - label * margin)
+        return total
+
+    optimum = loss(np.append(other.coefficients.toArray(), other.intercept))
+    assert loss(model.weights) <= optimum * (1 + 10 * TOLERANCE)
+    assert model.n_passes <= other.summary.totalIterations / 2
+
+
+def test_the_sarcasm_fit_does_not_depend_on_how_many_tasks_are_merged(spark, monkeypatch):
+    text = F.format_string("w%d v%d", F.col("id") % 7, F.col("id") % 11).alias("text")
+    verdict = ((F.col("id") % 7 < 2) != (F.col("id") % 13 == 0)).cast("int").alias("sarcastic")
+    examples = spark.range(300).select(text, verdict, (F.col("id") % 3 + 1).alias("n_labels"))
+    whole = sarcasm.SarcasmClassifier.fit(examples.coalesce(1)).model
+    monkeypatch.setattr(task_sums, "FAN_IN", 2)
+    spread = sarcasm.SarcasmClassifier.fit(examples.repartition(5)).model
+    assert np.abs(whole.weights).max() > 1
+    assert np.abs(spread.weights - whole.weights).max() < 1e-9
 
 
 def test_forests_do_not_depend_on_partitioning(spark, odd_data):
