@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
+from postlens.ml.forests import MAX_DEPTH
 from postlens.ml.tagger import Tagger
 from postlens.ml.topics import N_TOPICS
 from postlens.operators.selection import (
@@ -67,6 +68,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--timeframe", choices=TIMEFRAMES, default=DEFAULT_TIMEFRAME)
     report.add_argument("--limit", type=int, default=DEFAULT_POST_LIMIT, help="posts per community")
     report.add_argument("--topics", type=int, default=N_TOPICS, help="topics to learn")
+    report.add_argument(
+        "--max-depth", type=_depth, default=MAX_DEPTH, help="of the forests' trees, or 'none'"
+    )
     report.add_argument(
         "--supplied-sarcasm", action="store_true", help="use the ready-made classifier's tables"
     )
@@ -95,7 +99,7 @@ def _parser() -> argparse.ArgumentParser:
 def _report(options: argparse.Namespace) -> None:
     """Analyze the top posts of some communities and write tables, charts and a JSON report."""
     tables = _tables(options)
-    models = Models.learned_from(tables, options.topics)
+    models = Models.learned_from(tables, options.topics, options.max_depth)
     if options.supplied_sarcasm:
         models = replace(models, sarcasm=partial(supplied_sarcasm, tables))
     if options.supplied_tagger:
@@ -140,5 +144,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:32}{query.__doc__}")
 
 
+def _depth(text: str) -> int | None:
+    if text == "none":
+        return None
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1, or 'none'")
+    return int(text)
+
+
 def _tables(options: argparse.Namespace) -> Tables:
     return Tables(build_session(), options.data)

@@ -79,8 +79,10 @@ def first_rows(
 
 
 def _text_bytes(rows: DataFrame) -> Column:
-    texts = (name for name, kind in rows.dtypes if kind in ("string", "binary"))
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), F.lit(0))
+    """About how many bytes a row has in the columns that can be of any size."""
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [F.col(name).cast("string") for name, kind in rows.dtypes if kind.endswith(">")]
+    return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(0))
 
 
 def _is_small(n_rows: int, n_text_bytes: int | None) -> bool:

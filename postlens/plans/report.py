@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.ml.coherence import TOPIC_COHERENCE, rate_topics
 from postlens.ml.topic_shares import TOPIC_DISTRIBUTION, topic_distribution
 from postlens.operators import charts
 from postlens.operators.metrics import METRICS_SCHEMA, group_metrics
@@ -14,7 +15,7 @@ from postlens.operators.posts import engagement, normalize
 from postlens.operators.selection import Selection, select_posts
 from postlens.plans.analysis import Analysis, Models, analyze
 from postlens.session import checkpoint, literal_table, map_concurrently, union_all
-from postlens.sources.files import store
+from postlens.sources.files import store, store_safely
 from postlens.sources.reports import NO_DATA, Report, read_report_metrics, write_report
 from postlens.sources.storage import Storage
 from postlens.sources.tables import Tables
@@ -46,36 +47,48 @@ CHARTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "emotion_distribution": ("emotion_scores", charts.emotion_distribution),
     "prediction_analysis": ("predicted_sentiment", _prediction_chart),
 }
-# The tables beside the charts that say what the run's topic numbers mean.
-TOPIC_TABLES = ("topic_terms", "topic_distribution")
+# The tables beside the charts that say what the run's topics mean and how well they hold together.
+TOPIC_TABLES = ("topic_terms", "topic_distribution", "topic_coherence")
 
 
 def run_report(
-    tables: Tables, selection: Selection, output: str, models: Models | None = None
+    tables: Tables,
+    selection: Selection,
+    output: str,
+    models: Models | None = None,
+    fall_back: bool = True,
 ) -> DataFrame:
     """Write `analyzed_posts`, `charts` and `report.json` in `output`; return the report's metrics.
 
     If nothing is selected or a stage fails, the report holds what could be made and an `error`.
-    No row of an earlier run stays: a table that this run cannot make is emptied.
+    No row of an earlier run stays: a table that this run cannot make is emptied. Without
+    `fall_back`, a failing stage raises instead and leaves the earlier run as it is.
     """
     spark, folder = tables.spark, f"{output}/charts"
     tables.check_posts()
-    selected = checkpoint(select_posts(tables.texts("posts"), selection))
-    analysis = store_analysis(tables, selected, output, models)
+    selected = select_posts(tables.texts("posts"), selection)
+    analysis = store_analysis(tables, selected, output, models, fall_back)
     posts, total = analysis.posts, analysis.posts.count()
 
     exports = [
         lambda: export_charts(posts, folder),
         lambda: _export_topics(analysis, folder),
+        lambda: _export_coherence(analysis, folder),
         lambda: _metrics(posts),
+        lambda: _communities(tables, selection),
     ]
-    written, topics, metrics = map_concurrently(spark, lambda export: export(), exports)
+    written, shares, rating, metrics, names = map_concurrently(spark, lambda run: run(), exports)
+    topics = shares | rating
     _empty_others(spark, folder, written | topics)
-    no_topics = literal_table(spark, [], TOPIC_DISTRIBUTION)
+
+    def topic_table(name: str, schema: str) -> DataFrame:
+        return topics[name] if name in topics else literal_table(spark, [], schema)
+
     report = Report(
         metrics=metrics,
-        topic_distribution=topics.get("topic_distribution", no_topics),
-        communities=_communities(tables, selection),
+        topic_distribution=topic_table("topic_distribution", TOPIC_DISTRIBUTION),
+        topic_coherence=topic_table("topic_coherence", TOPIC_COHERENCE),
+        communities=names,
         visualizations=[f"{folder}/{chart}" for chart in written if total],
         timeframe=selection.timeframe,
         total_posts=total,
@@ -100,7 +113,7 @@ def store_analysis(
         normalize(raw),
         tables.words,
         models or Models.learned_from(tables),
-        keep=lambda posts: store(posts, output, "analyzed_posts"),
+        keep=lambda posts: store_safely(posts, output, "analyzed_posts"),
         fall_back=fall_back,
     )
 
@@ -132,6 +145,13 @@ def _export_topics(analysis: Analysis, folder: str) -> dict[str, DataFrame]:
     return {"topic_terms": terms, "topic_distribution": shares}
 
 
+def _export_coherence(analysis: Analysis, folder: str) -> dict[str, DataFrame]:
+    if analysis.topics is None:
+        return {}
+    rated = rate_topics(analysis.posts, analysis.topics)
+    return {"topic_coherence": store(rated, folder, "topic_coherence")}
+
+
 def _metrics(posts: DataFrame) -> DataFrame:
     if "combined_sentiment" not in posts.columns:
         return literal_table(posts.sparkSession, [], f"community string, {METRICS_SCHEMA}")

@@ -7,8 +7,9 @@ import json
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -80,12 +81,19 @@ def collect_at_most(frame: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+@contextmanager
+def side_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts actions beside the caller's own. The block's end waits for them."""
+    with ThreadPoolExecutor() as pool:
+        yield lambda action, *given: pool.submit(inheritable_thread_target(spark)(action), *given)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark action per item side by side, so that a few short jobs share the cluster."""
-    with ThreadPoolExecutor() as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with side_jobs(spark) as start:
+        runs = [start(action, item) for item in items]
         return [run.result() for run in runs]
 
 

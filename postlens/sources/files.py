@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlens.session import describe_error, literal_table, map_concurrently, union_all
+from postlens.session import checkpoint, describe_error, literal_table, map_concurrently, union_all
 from postlens.sources import schemas
 from postlens.sources.storage import Storage
 
@@ -69,6 +69,15 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_safely(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """`store`, but an earlier table stays if `rows` cannot be computed.
+
+    Only then are they written twice: first to the shared folder, then in the table's place.
+    """
+    has_earlier = bool(Storage(rows.sparkSession).names(f"{folder}/{name}"))
+    return store(checkpoint(rows) if has_earlier else rows, folder, name)
+
+
 def read_post_folders(
     spark: SparkSession, sources: Sequence[Folder]
 ) -> tuple[DataFrame, DataFrame]:

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections.abc import Iterable
 from itertools import groupby
 
+import numpy as np
+
 from tests.tables import WORDS
 
 LEXICON = {token: ratings for token, *ratings in WORDS["lexicon"]}
@@ -88,6 +91,20 @@ def area_under_roc(scored: list[tuple[float, int]]) -> float:
     return wins / len(positives) / len(negatives)
 
 
+def coherence(terms: list[str], documents: Iterable[list[str]]) -> float:
+    """The C_v coherence of some terms, from every single window of the non-blank documents."""
+    windows = [
+        set(tokens[start : start + 110])
+        for tokens in filter(None, documents)
+        for start in range(max(1, len(tokens) - 109))
+    ]
+    held = np.array([[term in window for term in terms] for window in windows], dtype=float)
+    both, alone = held.T @ held / len(windows) + 1e-12, held.mean(axis=0)
+    vectors = np.log(both / np.outer(alone, alone)) / -np.log(both)
+    total = vectors.sum(axis=0)
+    return np.mean(vectors @ total / np.linalg.norm(vectors, axis=1) / np.linalg.norm(total))
+
+
 def _rewrite(text: str, table: dict[str, str], fits) -> str:
     result, at = "", 0
     while at < len(text):

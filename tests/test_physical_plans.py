@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from postlens.ml.coherence import TOPIC_COHERENCE
 from postlens.ml.topic_shares import TOPIC_DISTRIBUTION
 from postlens.operators import entities, language, ordering, selection
 from postlens.operators.metrics import METRICS_SCHEMA
@@ -28,6 +29,7 @@ ONE_PASS = {
     "combined_sentiment": 0,
     "language_metrics": 0,
     "post_entities": 0,
+    "pretrained_entity_tagging": 0,
     "prediction_features": 0,
     "emotion_distribution": 1,
     "analyzer_agreement": 1,
@@ -118,8 +120,8 @@ def test_a_report_is_written_in_parallel_parts(spark, output, monkeypatch):
     monkeypatch.setattr(Storage, "join_files", counting)
     names = spark.range(40_000).selectExpr("sha(string(id)) AS community", "community AS place")
     metrics = names.withColumns({name: F.lit(1) for name in column_names(METRICS_SCHEMA)})
-    no_topics = literal_table(spark, [], TOPIC_DISTRIBUTION)
-    write_report(Report(metrics, no_topics, names, [], "all", 40_000), output)
+    no_topics = (literal_table(spark, [], one) for one in (TOPIC_DISTRIBUTION, TOPIC_COHERENCE))
+    write_report(Report(metrics, *no_topics, names, [], "all", 40_000), output)
     report = json.loads(Path(output).read_text())
     assert n_parts[0] > 1
     assert list(report["metrics"]) == sorted(row["community"] for row in names.collect())

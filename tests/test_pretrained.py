@@ -3,36 +3,132 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pytest
 
 from postlens.ml import sarcasm_network
-from postlens.ml.sarcasm import MAX_TOKENS
+from postlens.ml.sarcasm import MAX_TOKENS, with_sarcasm_probabilities
 from postlens.ml.tagger import Tagger
+from postlens.operators import lookup
 from postlens.plans.analysis import TEXT_STAGES, Models, analyze, supplied_sarcasm
-from postlens.queries import entities, inputs, predictions
+from postlens.queries import entities, inputs, jobs, predictions
 from postlens.queries.sql import sql_for
-from postlens.session import SizeLimitError
-from tests.compare import by, rows_of, run_sql
+from postlens.session import SizeLimitError, literal_table
+from postlens.sources.reports import read_report_metrics
+from postlens.sources.schemas import TABLES
+from postlens.sources.tables import Tables
+from tests.compare import assert_matches_sql, by, rows_of, run_sql
 from tests.plain import area_under_roc
 from tests.tables import bodies
 
-PIECES = [("sure", [1.0]), ("su", [9.0]), ("##ly", [2.0]), ("[UNK]", [0.0]), ("poison", None)]
-FILTERS = [(0, [0.0], [0.0], None, 1.0, -3.0), (1, [0.5], [1.0], [0.0], -0.5, 2.0)]
+PADDING = [0.0] * (sarcasm_network.EMBEDDING_WIDTH - 1)
+PIECES = [
+    ("sure", [1.0, *PADDING]),
+    ("su", [9.0, *PADDING]),
+    ("##ly", [2.0, *PADDING]),
+    ("##z", [0.0, *PADDING]),
+    ("z", [0.0, *PADDING]),
+    ("[UNK]", [0.0, *PADDING]),
+    ("poison", None),
+    ("short", PADDING),
+    ("holed", [None, *PADDING]),
+]
+FILTERS = [
+    (0, [0.0, *PADDING], [0.0, *PADDING], [0.0, *PADDING], 1.0, -3.0),
+    (1, [0.5, *PADDING], [1.0, *PADDING], [0.0, *PADDING], -0.5, 2.0),
+]
+
+
+def plain_network(folder: str) -> Callable[[str], float]:
+    pieces = dict(zip(*run_sql("FROM sarcasm_pieces", folder).to_pydict().values()))
+    filters = run_sql("FROM sarcasm_filters", folder).to_pydict()
+    left, own, right = (np.array(filters[f"{side}_weights"]) for side in ("left", "own", "right"))
+
+    def split(word: str, marker: str = "") -> list[str | None]:
+        for end in range(len(word), 0, -1):
+            if marker + word[:end] in pieces:
+                return [marker + word[:end], *split(word[end:], "##")]
+        return [None] if word else []
+
+    def probability(text: str) -> float:
+        by_word = [["[UNK]"] if None in parts else parts for parts in map(split, text.split())]
+        kept = [pieces.get(piece) for parts in by_word for piece in parts][:MAX_TOKENS]
+        if not kept or None in kept:
+            return 0.0
+        around = zip([np.zeros(16), *kept], kept, [*kept[1:], np.zeros(16)])
+        values = [filters["bias"] + left @ a + own @ b + right @ c for a, b, c in around]
+        return 1 / (1 + math.exp(-np.max(values, axis=0, initial=0) @ filters["out_weight"]))
+
+    return probability
+
+
+def plain_tagger(folder: str, task: str) -> Callable[[str], list[str]]:
+    weights = defaultdict(Counter)
+    listed = run_sql(f"SELECT DISTINCT * FROM tagger_weights WHERE task = '{task}'", folder)
+    for row in listed.to_pylist():
+        weights[row["tag"]][row["feature"], row["feature_value"]] += row["weight"]
+
+    def tagged(text: str) -> list[str]:
+        words, tags = text.split(), [""]
+        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+            around = {"prev_word": before, "next_word": after, "prev_tag": tags[-1]}
+            features = (around | {"bias": "", "word": word, "suffix": word[-3:]}).items()
+            evidence = {tag: sum(weights[tag][one] for one in features) for tag in sorted(weights)}
+            tags.append(max(evidence, key=evidence.get))
+        return tags[1:]
+
+    return tagged
+
+
+def plain_entities(text: str, tags: list[str]) -> list[dict]:
+    found, start = [], 0
+    for word, before, tag in zip(text.split(), ["O", *tags], tags):
+        end = start + len(word)
+        if tag.startswith("I-") and before[2:] == tag[2:]:
+            found[-1] |= {"entity": text[found[-1]["start_char"] : end], "end_char": end}
+        elif tag != "O":
+            span = {"start_char": start, "end_char": end}
+            found.append({"entity": word, "entity_label": tag[2:]} | span)
+        start = end + 1
+    return found
 
 
 def test_the_classifier_gives_zero_for_blank_texts_and_failures(spark, make_tables):
     logits = {"sure": -2, "surely": 1, "surer": -3, "x " * MAX_TOKENS + "surely": -3}
+    logits |= {"z" * (MAX_TOKENS - 1) + " surely": -2, "zz " * (MAX_TOKENS // 2) + "poison": -3}
     expected = {text: 1 / (1 + math.exp(-logit)) for text, logit in logits.items()}
-    expected |= {"surely poison": 0, "": 0}
+    expected |= {"surely poison": 0, "short": 0, "sure holed": 0, "": 0}
     tables = make_tables(posts=bodies(*expected), sarcasm_pieces=PIECES, sarcasm_filters=FILTERS)
     scored = sorted(predictions.pretrained_sarcasm_inference(spark, tables.folder).collect())
     assert [row["text_sarcasm"] for row in scored] == pytest.approx(list(expected.values()))
 
 
+@pytest.mark.parametrize("side", ["no filters", None, PADDING, [None, *PADDING]])
+def test_an_unusable_classifier_warns_and_scores_zero(spark, make_tables, caplog, side):
+    filters = [] if side == "no filters" else [*FILTERS, (2, side, *FILTERS[0][2:])]
+    tables = make_tables(posts=bodies("surely"), sarcasm_pieces=PIECES, sarcasm_filters=filters)
+    assert predictions.pretrained_sarcasm_inference(spark, tables.folder).collect() == [("0", 0, 0)]
+    assert "all texts score 0" in caplog.text
+
+
+def test_the_classifier_equals_a_plain_loop_in_any_batch(spark, small_data):
+    tables, probability = Tables(spark, small_data), plain_network(small_data)
+    cleaned, network = inputs.cleaned(tables), supplied_sarcasm(tables)
+    together, apart = (
+        by(with_sarcasm_probabilities(posts, network), "id")
+        for posts in (cleaned, cleaned.repartition(7))
+    )
+    assert together == apart
+    for row in together.values():
+        assert row["title_sarcasm"] == pytest.approx(probability(row["processed_title"]))
+        assert row["text_sarcasm"] == pytest.approx(probability(row["processed_selftext"]))
+
+
 def test_a_classifier_too_large_to_broadcast_fails_the_analysis(make_tables, monkeypatch):
     monkeypatch.setattr(sarcasm_network, "MAX_PIECES", 2)
     tables = make_tables(posts=bodies("sure"), sarcasm_pieces=PIECES, sarcasm_filters=FILTERS)
@@ -73,28 +169,71 @@ def test_the_audit_equals_counting_all_pairs_of_labels(spark, small_data):
 
 
 def test_the_tagger_equals_a_plain_greedy_loop(spark, small_data):
-    weights = defaultdict(Counter)
-    for row in run_sql("FROM tagger_weights WHERE task = 'pos'", small_data).to_pylist():
-        weights[row["tag"]][row["feature"], row["feature_value"]] = row["weight"]
-
-    def tagged(text: str) -> list[str]:
-        words, tags = text.split(), [""]
-        for before, word, after in zip(["", *words], words, [*words[1:], ""]):
-            around = {"prev_word": before, "next_word": after, "prev_tag": tags[-1]}
-            features = (around | {"bias": "", "word": word, "suffix": word[-3:]}).items()
-            evidence = {tag: sum(weights[tag][one] for one in features) for tag in sorted(weights)}
-            tags.append(max(evidence, key=evidence.get))
-        return tags[1:]
-
+    classes, names = (plain_tagger(small_data, task) for task in ("pos", "entity"))
     posts = by(entities.pretrained_entity_tagging(spark, small_data), "id")
-    for row in run_sql(sql_for("clean_text"), small_data).to_pylist():
-        assert posts[row["id"]]["title_pos"] == tagged(row["processed_title"])
-        assert posts[row["id"]]["text_pos"] == tagged(row["processed_selftext"])
+    for id, title, body in zip(*run_sql(sql_for("clean_text"), small_data).to_pydict().values()):
+        assert posts[id] == {
+            "id": id,
+            "title_pos": classes(title),
+            "text_pos": classes(body),
+            "title_entities": plain_entities(title, names(title)),
+            "text_entities": plain_entities(body, names(body)),
+        }
     found = {one["entity"] for post in posts.values() for one in post["text_entities"]}
     listed = set(run_sql("FROM gazetteer", small_data)["phrase"].to_pylist())
     assert found & listed and found - listed
 
 
+@pytest.mark.parametrize("inline_entries", [lookup.MAX_INLINE_ENTRIES, 1], ids=["inline", "joined"])
+def test_a_very_long_text_is_tagged_like_the_plain_loop(
+    spark, make_tables, monkeypatch, inline_entries
+):
+    rng, tags = random.Random(4), ["A", "B", "a", "é"]
+    words = ["x", "ab", "slab", "𝐛𝐨𝐥𝐝", "flab", "unseen"]
+    values = {"bias": [""], "suffix": ["ab", "lab", "𝐨𝐥𝐝", ""], "prev_tag": ["", *tags]}
+    values |= dict.fromkeys(("word", "prev_word", "next_word"), ["", *words[:-1]])
+    weights = [
+        ("pos", feature, value, tag, rng.randint(-2, 2))
+        for feature, listed in values.items()
+        for value in listed
+        for tag in tags * 2
+    ]
+    tables = make_tables(tagger_weights=weights)
+    texts = [" ".join(rng.choices(words, k=length)) for length in (20_000, 33, 1, 0)]
+    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", inline_entries)
+    rows = literal_table(spark, [[text] for text in texts], "text string")
+    tagger, tagged = Tagger(tables.read("tagger_weights")), plain_tagger(tables.folder, "pos")
+    for task in ("pos", "entity"):
+        rows = tagger.with_tags(rows, task, {task: "text"})
+    assert sorted(rows.collect()) == [(text, tagged(text), []) for text in sorted(texts)]
+    assert set(tagged(texts[0])) == set(tags)
+
+
+def test_a_report_by_supplied_models_needs_neither_labels_nor_names(
+    spark, small_data, tmp_path, output
+):
+    for name in TABLES.keys() - {"sarcasm_labels", "gazetteer"}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small_data}/{name}.parquet")
+    posts = rows_of(jobs.report_supplied_models(spark, str(tmp_path), output))
+    metrics = read_report_metrics(spark, f"{output}/report.json")
+    assert_matches_sql(metrics, sql_for("report_job"), small_data)
+    assert len(posts) == sum(row["n_posts"] for row in metrics.collect())
+
+    cleaned = {row["id"]: row for row in run_sql(sql_for("clean_text"), small_data).to_pylist()}
+    classes, names = (plain_tagger(small_data, task) for task in ("pos", "entity"))
+    probability = plain_network(small_data)
+    for post in posts:
+        _, title, body = cleaned[post["id"]].values()
+        kept = 1 - 0.3 * probability(title) - 0.7 * probability(body)
+        adjusted = post["combined_sentiment"] * kept
+        assert post["sarcasm_adjusted_sentiment"] == pytest.approx(adjusted)
+        assert post["text_entities"] == plain_entities(body, names(body))
+        formal = sum(tag in ("NOUN", "ADJ", "ADP", "DET") for tag in classes(body))
+        leaning = formal + sum(tag in ("INTJ", "PRON", "ADV") for tag in classes(body))
+        assert post["formality_score"] == pytest.approx(formal / leaning if leaning else 0.5)
+        assert post["predicted_sentiment"] is not None
+
+
 def test_the_analysis_applies_a_tagger_to_whole_texts(make_tables):
     body = " ".join(["dr hill side met hill dr nobody"] * 200)
     weights = [

@@ -9,18 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlens import cli
-from postlens.operators import lookup
+from postlens.ml import tagger
 from postlens.operators.selection import Selection
 from postlens.plans import analysis
-from postlens.plans.analysis import FALLBACK, TEXT_STAGES, analyze
+from postlens.plans.analysis import FALLBACK, TEXT_STAGES, Models, analyze
 from postlens.plans.report import CHARTS, TOPIC_TABLES, run_report
 from postlens.queries import inputs, jobs
 from postlens.session import SizeLimitError
 from postlens.sources import schemas
-from postlens.sources.reports import read_report_topics
+from postlens.sources.files import store_safely
+from postlens.sources.reports import read_report_coherence, read_report_topics
 from postlens.sources.tables import Tables
+from tests import plain
 from tests.compare import assert_same_rows, by, rows_of
-from tests.tables import post
+from tests.tables import HOUR, NOW, post
 
 
 def load_report(output: str) -> dict:
@@ -42,10 +44,23 @@ def check_topics(spark, output: str, report: dict, posts, n_topics: int) -> None
         assert share["topic_label"] == f"Topic {topic + 1}: {', '.join(share['terms'][:5])}"
 
 
+def check_coherence(spark, output: str, report: dict, posts) -> None:
+    rated, labels = report["topic_coherence"], report["topic_distribution"]
+    assert_same_rows(rows_of(read_report_coherence(spark, f"{output}/report.json")), rated)
+    documents = [body.split() for (body,) in posts.select("processed_selftext").collect() if body]
+    expected = [plain.coherence(topic["terms"], documents) for topic in rated]
+    assert [topic["coherence"] for topic in rated] == pytest.approx(expected)
+    assert {topic["topic_label"] for topic in rated} == {share["topic_label"] for share in labels}
+    for topic, share in zip(rated, labels):
+        assert (len(topic["terms"]), topic["terms"][:10]) == (20, share["terms"])
+        assert topic["n_documents"] == len(documents)
+        assert topic["model_coherence"] == pytest.approx(sum(expected) / len(expected))
+
+
 def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_data, output):
     names = ["zorvabets", 'q"uote,\n', "gone", "alone", ""]
     common = ["report", "--data", odd_data, "--output", output, "--limit", "7", "--communities"]
-    cli.main([*common, *names, "--timeframe", "all", "--topics", "3"])
+    cli.main([*common, *names, "--timeframe", "all", "--topics", "3", "--max-depth", "none"])
     report, posts = load_report(output), spark.read.parquet(f"{output}/analyzed_posts")
     assert report["analysis_summary"] == {
         "total_posts_analyzed": posts.count(),
@@ -61,6 +76,7 @@ def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_d
     assert set(schemas.column_names(schemas.POST)) <= set(posts.columns)
     assert not FALLBACK.keys() & set(posts.columns)
     check_topics(spark, output, report, posts, n_topics=3)
+    check_coherence(spark, output, report, posts)
 
     cli.main([*common, "gone"])
     for table in ("analyzed_posts", *(f"charts/{name}" for name in (*CHARTS, *TOPIC_TABLES))):
@@ -68,6 +84,7 @@ def test_a_report_is_one_json_document_and_an_empty_run_replaces_it(spark, odd_d
     assert load_report(output) == {
         "metrics": {},
         "topic_distribution": [],
+        "topic_coherence": [],
         "visualizations": [],
         "analysis_summary": {
             "total_posts_analyzed": 0,
@@ -98,10 +115,10 @@ def test_a_failing_write_raises_and_nothing_neutral_is_stored(make_tables, monke
         raise TimeoutError("no answer from the store")
 
     attempts, tables = [], make_tables(posts=[post("a", title="good")])
-    if failing == "intermediate":
-        monkeypatch.setattr(analysis, "checkpoint", lambda posts: time_out(posts))
+    stages = TEXT_STAGES if failing == "final" else (*TEXT_STAGES, "topics")
+    monkeypatch.setattr(analysis, "store", lambda posts, *_: time_out(posts))
     with pytest.raises(OSError, match="no answer"):
-        analyze(inputs.posts(tables), tables.words, stages=TEXT_STAGES, keep=time_out)
+        analyze(inputs.posts(tables), tables.words, stages=stages, keep=time_out)
     assert len(attempts) == 1
     assert "stance" in attempts[0] and not FALLBACK.keys() & attempts[0]
 
@@ -114,11 +131,37 @@ def test_the_archive_analysis_fails_clearly_and_stores_nothing(spark, make_table
     assert not Path(output).exists()
 
 
+def test_rows_that_cannot_be_computed_leave_the_earlier_table(spark, output):
+    store_safely(spark.range(3), output, "posts")
+    failing = spark.range(1).where(F.raise_error("made up to fail").isNull())
+    with pytest.raises(Exception, match="made up to fail"):
+        store_safely(failing, output, "posts")
+    assert spark.read.parquet(f"{output}/posts").count() == 3
+    assert store_safely(spark.range(2), output, "posts").count() == 2
+
+
 def test_a_size_limit_never_makes_posts_neutral(make_tables, monkeypatch):
-    monkeypatch.setattr(lookup, "MAX_INLINE_ENTRIES", 2)
-    tables = make_tables(posts=[post("a", title="good")])
+    monkeypatch.setattr(tagger, "MAX_TAGS", 1)
+    weights = [("pos", "bias", "", tag, 1) for tag in ("NOUN", "VERB")]
+    tables = make_tables(posts=[post("a", title="good")], tagger_weights=weights)
     with pytest.raises(SizeLimitError):
-        analyze(inputs.posts(tables), tables.words)
+        analyze(inputs.posts(tables), tables.words, Models.supplied_in(tables))
+
+
+@pytest.mark.parametrize("max_depth", [1, None])
+def test_the_analysis_grows_its_forests_to_the_chosen_depth(make_tables, max_depth):
+    titles = ["great", "awful"] * 4
+    posts = [
+        post(f"{hour}-{copy}", title=title, created_utc=NOW + hour * HOUR)
+        for hour, title in enumerate(titles)
+        for copy in range(12)
+    ]
+    tables, stages = make_tables(posts=posts), (*TEXT_STAGES, "prediction")
+    rows = analyze(inputs.posts(tables), tables.words, Models(max_depth=max_depth), stages).posts
+    worst = rows.agg(F.max(F.abs(F.col("predicted_sentiment") - F.col("combined_sentiment"))))
+    assert (worst.first()[0] < 0.01) == (max_depth is None)
+    with pytest.raises(ValueError, match="depth"):
+        Models(max_depth=0)
 
 
 def test_a_missing_lexicon_leaves_cleaned_neutral_posts(spark, odd_data, tmp_path, caplog):

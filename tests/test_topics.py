@@ -3,29 +3,31 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.ml import coherence, corpus, kernels, seeded_topics
+from postlens.ml import coherence, corpus, kernels, seeded_topics, task_sums
 from postlens.ml.seeded_topics import fit_seeded_topics
 from postlens.ml.topics import TopicModel
-from postlens.queries import inputs, streams, topics
+from postlens.queries import inputs, jobs, streams, topics
+from postlens.queries.sql import sql_for
 from postlens.session import literal_table
 from postlens.sources.tables import Tables
 from tests import plain
-from tests.compare import assert_same_rows, by, rows_of
-from tests.tables import odd_rows
+from tests.compare import assert_same_rows, by, rows_of, run_sql
+from tests.tables import odd_rows, post, request
 
 CLEANED = "id string, community string, processed_selftext string"
 THEMES = ["apple pear plum fig lime", "bank loan debt bond fee"]
 ODD_POSTS = odd_rows()["posts"]
-ODD_BODIES = {post["id"]: plain.clean(post["selftext"]) for post in ODD_POSTS}
+ODD_BODIES = {one["id"]: plain.clean(one["selftext"]) for one in ODD_POSTS}
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +48,18 @@ def on_odd(spark, odd_data, run_ahead):
     return run_ahead("test_queries_keep_their_laws_on_odd_rows", run)
 
 
+def sharing_ratio(terms: list[tuple[int, str]], texts: list[str]) -> float:
+    """How many times more texts two terms of one topic share than two terms of different topics."""
+    holders, shared = defaultdict(set), defaultdict(list)
+    for number, text in enumerate(texts):
+        for token in text.split():
+            holders[token].add(number)
+    for (topic, term), (other_topic, other) in combinations(terms, 2):
+        if term != other:
+            shared[topic == other_topic].append(len(holders[term] & holders[other]))
+    return np.mean(shared[True]) / np.mean(shared[False])
+
+
 def test_digamma_is_the_slope_of_log_gamma():
     points, step = np.array([0.01, 0.2, 1, 7.5, 4000]), 1e-6
     above, below = (np.vectorize(math.lgamma)(points * (1 + shift)) for shift in (step, -step))
@@ -77,10 +91,12 @@ def test_themes_and_their_prior_are_recovered_and_survive_saving(spark, themed,
 
 def test_neither_partitioning_nor_vocabulary_size_changes_the_model(themed, monkeypatch):
     def outcome(documents):
-        model = TopicModel.fit(corpus.count_in_blocks(documents), n_topics=2, passes=2)
+        model = TopicModel.fit(corpus.count_in_blocks(documents), n_topics=2, passes=3)
         return rows_of(model.terms.rows()), rows_of(model.with_topics(documents))
 
+    monkeypatch.setattr("postlens.ml.topics.FRESH_PASSES", 1)
     whole = outcome(themed.coalesce(1))
+    monkeypatch.setattr(task_sums, "FAN_IN", 2)
     monkeypatch.setattr(corpus, "MAX_BROADCAST_VALUES", 24)
     for joined, broadcast in zip(outcome(themed.repartition(3, "id")), whole):
         assert_same_rows(joined, broadcast)
@@ -89,16 +105,10 @@ def test_neither_partitioning_nor_vocabulary_size_changes_the_model(themed, monk
 def test_topics_of_the_archive_are_distinct_and_decisive(spark, medium_data):
     documents = corpus.documents(inputs.cleaned_bodies(Tables(spark, medium_data)), "id")
     model = TopicModel.fit(corpus.count_in_blocks(documents))
-    posts, holders = rows_of(model.with_topics(documents)), defaultdict(set)
-    for post in posts:
-        for token in post[corpus.TEXT].split():
-            holders[token].add(post["id"])
-    shared = defaultdict(list)
-    for a, b in combinations(rows_of(model.top_terms()), 2):
-        if a["term"] != b["term"]:
-            shared[a["topic"] == b["topic"]].append(len(holders[a["term"]] & holders[b["term"]]))
-    assert np.mean(shared[True]) > 2 * np.mean(shared[False])
-    mixes = np.array([post["topic_mix"] for post in posts if post["n_known"] >= 20])
+    posts = rows_of(model.with_topics(documents))
+    terms = [(row["topic"], row["term"]) for row in rows_of(model.top_terms())]
+    assert sharing_ratio(terms, [row[corpus.TEXT] for row in posts]) > 2
+    mixes = np.array([row["topic_mix"] for row in posts if row["n_known"] >= 20])
     assert mixes.max(axis=1).mean() > 0.7
     assert np.sum(np.bincount(mixes.argmax(axis=1)) > 0.05 * len(mixes)) >= 4
 
@@ -114,17 +124,122 @@ def test_seeded_topics_resume_from_stored_progress(spark, odd_data, output, monk
         fit_seeded_topics(cleaned.limit(5), output, passes=4)
 
 
-def test_inference_goes_on_until_a_document_has_settled():
+@pytest.mark.parametrize("carried", [None, np.array([[950.0], [1.0]])], ids=["afresh", "carried"])
+def test_inference_goes_on_until_a_document_has_settled(carried):
     block = kernels.Block.of_texts(pa.array(["a " * 500 + "b " * 450 + "c"]))
     weights, prior = np.array([[0.52, 0.47, 0.01], [0.48, 0.51, 0.01]]), np.array([0.5, 0.5])
-    gamma = block.infer(weights, prior)
+    gamma = block.infer(weights, prior, carried)
     once_more = prior[:, None] + block.divide(np.exp(kernels.digamma(gamma)), weights)[0]
     assert np.abs(once_more - gamma).mean() <= kernels.SETTLED
 
 
-def test_too_many_terms_are_refused(themed):
-    with pytest.raises(ValueError, match="terms can be counted"):
-        coherence.pair_npmi(themed, [[str(n) for n in range(coherence.MAX_COUNTED_TERMS + 1)]])
+def test_carried_counts_save_steps_and_do_not_trap_a_document(monkeypatch):
+    def steps_from(carried):
+        n_before = len(calls)
+        return block.expect(weights, prior, carried).by_document, len(calls) - n_before
+
+    block, calls = kernels.Block.of_texts(pa.array(["a " * 600 + "b " * 400 + "c"])), []
+    weights, prior = np.array([[0.7, 0.29, 0.01], [0.35, 0.64, 0.01]]), np.array([0.05, 0.05])
+    digamma = kernels.digamma
+    monkeypatch.setattr(kernels, "digamma", lambda x: calls.append(x) or digamma(x))
+    settled, n_afresh = steps_from(None)
+    again, n_carried = steps_from(settled)
+    assert n_carried < n_afresh / 2
+    assert again == pytest.approx(settled, abs=0.2)
+    assert steps_from(np.array([[0.0], [1001.0]]))[0] == pytest.approx(settled, abs=0.2)
+
+
+@pytest.mark.parametrize("limit", [corpus.MAX_BROADCAST_VALUES, 24], ids=["broadcast", "joined"])
+def test_each_document_gets_back_what_it_carried(themed, monkeypatch, limit):
+    def counting(block, counts, carried):
+        own = np.arange(2.0 * len(block.sizes)).reshape(2, -1) + 1
+        n_earlier = np.zeros_like(own) if carried is None else carried / own
+        return kernels.Expectation(own * (n_earlier + 1), counts, n_earlier.sum(axis=1))
+
+    monkeypatch.setattr(corpus, "MAX_BROADCAST_VALUES", limit)
+    blocks = corpus.count_in_blocks(themed.repartition(3, "id"))
+    tables = [TopicModel.fit(blocks, n_topics=2, passes=0).terms]
+    with corpus.Passes.over(blocks, tables[0], 60) as passes:
+        for carry in (False, True, True, False):
+            tables.append(passes.run(tables[-1], counting, carry))
+    assert [list(table.summary) for table in tables[1:]] == [[0, 0], [0, 0], [60, 60], [120, 120]]
+    assert all(table.vocabulary is tables[0].vocabulary for table in tables)
+
+
+def test_a_lookup_does_not_read_the_vocabulary_again():
+    index = kernels.TokenIndex(pa.array([f"w{number}" for number in range(1000)]))
+    unused_size = len(pickle.dumps(index))
+    assert list(index.places(pa.array(["w7", "x", "", "w999"]))) == [7, -1, -1, 999]
+    assert len(pickle.dumps(index)) == unused_size
+    index.tokens = None
+    assert list(index.places(pa.array(["w0"]))) == [0]
+
+
+def test_window_counts_of_thousands_of_terms_equal_those_of_single_windows(spark):
+    rng, words = random.Random(2), [f"w{number}" for number in range(6000)]
+    lists = [[*words[start : start + 4], rng.choice(words[:3])] for start in range(4, 6000, 4)]
+    lengths = [1, 5, 110, 111, 400, 900] * 4
+    texts = [rng.choices(words[: rng.choice([9, 60, 6000])], k=length) for length in lengths]
+    windows = [text[at : at + 110] for text in texts for at in range(max(1, len(text) - 109))]
+    holders = defaultdict(set)
+    for number, window in enumerate(windows):
+        for word in window:
+            holders[word].add(number)
+
+    rows = literal_table(spark, [[" ".join(text)] for text in texts], f"{corpus.TEXT} string")
+    counted = coherence.pair_npmi(rows.repartition(3), lists).drop("npmi").collect()
+    assert sorted(counted) == sorted(
+        (number, a, b, len(holders[a]), len(holders[b]), len(holders[a] & holders[b]))
+        for number, listed in enumerate(lists)
+        for a, b in product(listed, listed)
+    )
+
+
+def test_each_request_has_its_own_topics(spark, make_tables, output):
+    rng, names = random.Random(1), ["fruit", "money"]
+    posts = [
+        post(f"{name}{n}", name, selftext=" ".join(rng.choices(theme.split(), k=9)), score=n)
+        for name, theme in zip(names, THEMES)
+        for n in range(12)
+    ]
+    wishes = [names, ["fruit", "links"], names[::-1], ["links"], ["gone"], ["fruit", "fruit"]]
+    requests = [request(n, {"communities": wish}) for n, wish in enumerate(wishes)]
+    tables = make_tables(posts=[*posts, post("link", "links")], run_requests=requests)
+    found = defaultdict(dict)
+    for row in rows_of(jobs.request_topics(spark, tables.folder, output)):
+        found[row.pop("request_id")][row["community"], row["topic"]] = row
+        assert row["topic_label"] == f"Topic {row['topic'] + 1}: {', '.join(row['terms'][:5])}"
+    assert found.keys() == {0, 1, 2}
+    assert found[0] == found[2]
+    assert found[1].keys() == set(product(["fruit", "links"], range(5)))
+    for (community, _), row in found[1].items():
+        assert sorted(row["terms"]) == sorted(THEMES[0].split())
+        assert (row["n_documents"], row["n_posts"]) == (12, 12 if community == "fruit" else 1)
+    for name, theme in zip(names, THEMES):
+        own = [found[0][name, topic] for topic in range(5)]
+        assert 0.96 <= sum(row["mean_prob"] for row in own) <= 1 + 1e-9
+        assert max(own, key=itemgetter("mean_prob"))["terms"][0] in theme.split()
+
+    jobs.request_topics(spark, make_tables().folder, output)
+    assert spark.read.parquet(f"{output}/request_topics").isEmpty()
+
+
+def test_the_topics_of_submitted_requests_hold_together(spark, medium_data):
+    asked = f"""
+        SELECT request_id, list(processed_selftext)
+        FROM ({sql_for("collect_requested_posts")}) JOIN ({sql_for("clean_text")}) USING (id)
+        WHERE processed_selftext > '' GROUP BY request_id
+    """
+    texts = dict(zip(*run_sql(asked, medium_data).to_pydict().values()))
+    answers, ratios = grouped(rows_of(jobs.request_topics(spark, medium_data)), "request_id"), []
+    assert len(answers) == len(texts)
+    for rows in answers:
+        own = texts[rows[0]["request_id"]]
+        assert {row["n_documents"] for row in rows} == {len(own)}
+        if len(own) >= 100:
+            terms = {(row["topic"], term) for row in rows for term in row["terms"]}
+            ratios.append(sharing_ratio(sorted(terms), own))
+    assert np.mean(ratios) > 1.25
 
 
 def seeded_weights(passes: int) -> list[dict]:
@@ -155,19 +270,6 @@ def seeded_weights(passes: int) -> list[dict]:
     ]
 
 
-def plain_coherence(terms: list[str]) -> float:
-    windows = [
-        set(tokens[start : start + 110])
-        for tokens in filter(None, ODD_BODIES.values())
-        for start in range(max(1, len(tokens) - 109))
-    ]
-    held = np.array([[term in window for term in terms] for window in windows], dtype=float)
-    both, alone = held.T @ held / len(windows) + 1e-12, held.mean(axis=0)
-    vectors = np.log(both / np.outer(alone, alone)) / -np.log(both)
-    total = vectors.sum(axis=0)
-    return np.mean(vectors @ total / np.linalg.norm(vectors, axis=1) / np.linalg.norm(total))
-
-
 def grouped(rows: list[dict], key: str) -> list[list[dict]]:
     groups = defaultdict(list)
     for row in rows:
@@ -230,7 +332,7 @@ def check_months(rows):
 
 
 def check_coherence(rows):
-    expected = [plain_coherence(row["terms"]) for row in rows]
+    expected = [plain.coherence(row["terms"], ODD_BODIES.values()) for row in rows]
     assert all(len(set(row["terms"])) == 20 for row in rows)
     assert [row["coherence"] for row in rows] == pytest.approx(expected, abs=1e-9)
     assert {row["model_coherence"] for row in rows} == {rows[0]["model_coherence"]}
