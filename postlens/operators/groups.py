@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -81,7 +82,8 @@ def first_rows(
 def _text_bytes(rows: DataFrame) -> Column:
     """About how many bytes a row has in the columns that can be of any size."""
     texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
-    texts += [F.col(name).cast("string") for name, kind in rows.dtypes if kind.endswith(">")]
+    nested = (name for name, kind in rows.dtypes if re.search("array<|map<|:string|:binary", kind))
+    texts += [F.col(name).cast("string") for name in nested]
     return sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), F.lit(0))
 
 

@@ -159,3 +159,12 @@ def test_a_time_frame_excludes_its_start(make_tables):
 def test_invalid_selections_are_rejected(options):
     with pytest.raises(ValueError, match=next(iter(options))):
         Selection(**options)
+
+
+def test_bytes_inside_lists_and_structs_count_against_a_broadcast(spark, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_TEXT_BYTES", 1000)
+    values = {"struct(id)": True, "struct(repeat('x', 200))": False, "sequence(1, 99)": False}
+    for value, is_broadcast in values.items():
+        side = groups.broadcast_if_small(spark.range(10).selectExpr("id", f"{value} AS value"))
+        spark.range(10).join(side, "id").explain()
+        assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
