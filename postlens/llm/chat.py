@@ -32,10 +32,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from postlens.llm import json_values
 from postlens.llm.json_values import Schema
 from postlens.llm.staging import scratch_tables, store
-from postlens.operators.ordering import with_position
+from postlens.operators.ordering import with_running_total
 
 RESULT_OF = "$result"
-PART_MESSAGES = 1000
+PART_EXCHANGES = 1000
+# If one call has more results than this, each repeated one is an exchange of its own.
+FLOOD_RESULTS = 1000
 MESSAGE_TYPES = {
     "role": "string",
     "text": "string",
@@ -56,7 +58,8 @@ _LINK = ["conversation", "call_id"]
 def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame:
     """Each message's `conv_id`, `position` from 1, canonical `json`, `n_calls` and `problems`.
 
-    `tools` has the JSON schema of each tool's arguments.
+    `tools` has the JSON schema of each tool's arguments. A message and the results of its calls
+    form an `exchange`, and these are numbered from 1 too.
     """
     for schema in tools.values():
         json_values.check_schema(schema)
@@ -66,14 +69,19 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Schema]) -> DataFrame
         anchored = scratch(_callers(rendered, links).unionByName(_results(rendered, links)))
         placed = store(_with_uses_checked(anchored, links))
     order = [F.col("anchor"), F.col("step"), F.col("place")]
-    return with_position(placed, ["conversation"], order, "position").select(
-        "conversation.conv_id", "position", "json", "n_calls", "problems"
-    )
+    # One running total counts messages in its lower half and exchanges in its upper half.
+    weight, total = 1 + F.shiftleft(F.col("opens").cast("long"), 32), F.col("running_total")
+    numbers = (total % 2**32).alias("position"), F.shiftright(total, 32).alias("exchange")
+    counted = with_running_total(placed, ["conversation"], order, weight)
+    return counted.select("conversation.conv_id", *numbers, "json", "n_calls", "problems")
+
 
+def transcripts(linked: DataFrame, part_exchanges: int = PART_EXCHANGES) -> DataFrame:
+    """Each conversation as a JSON object, a very long one in consecutive parts numbered from 0.
 
-def transcripts(linked: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
-    """Each conversation as a JSON object, a very long one in consecutive parts numbered from 0."""
-    part = F.floor((F.col("position") - 1) / part_messages).alias("part")
+    Parts end between exchanges, so a call stays with its results, short of `FLOOD_RESULTS`.
+    """
+    part = F.floor((F.col("exchange") - 1) / part_exchanges).alias("part")
     in_order = F.sort_array(F.collect_list(F.struct("position", "json", "problems")))
     document = F.concat(F.lit('{"messages":['), F.array_join(in_order["json"], ","), F.lit("]}"))
     return linked.groupBy("conv_id", part).agg(
@@ -111,7 +119,8 @@ def _calls(rendered: DataFrame) -> DataFrame:
 def _links(rendered: DataFrame) -> DataFrame:
     """For each call id, where its first `call` is and where its first `result` was logged."""
     calls = _calls(rendered).groupBy(_LINK).agg(F.min(F.struct("place", "number")).alias("call"))
-    results = rendered.dropna(subset="call_id").groupBy(_LINK).agg(F.min("place").alias("result"))
+    logged = F.min("place").alias("result"), F.count("*").alias("n_results")
+    results = rendered.dropna(subset="call_id").groupBy(_LINK).agg(*logged)
     return calls.join(results.hint("shuffle_hash"), _LINK, "left")
 
 
@@ -127,7 +136,7 @@ def _callers(rendered: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(_naming_call(problem))).alias("found"))
     )
     callers = rendered.where(F.col("call_id").isNull()).join(found, found.columns[:2], "left")
-    return _placed(callers, F.col("place"), F.lit(-1), F.coalesce("found", F.array()))
+    return _placed(callers, F.col("place"), F.lit(-1), F.lit(True), F.coalesce("found", F.array()))
 
 
 def _results(rendered: DataFrame, links: DataFrame) -> DataFrame:
@@ -137,7 +146,9 @@ def _results(rendered: DataFrame, links: DataFrame) -> DataFrame:
     )
     results = rendered.dropna(subset="call_id").join(links.hint("shuffle_hash"), _LINK, "left")
     anchor, step = F.coalesce("call.place", "place"), F.coalesce("call.number", F.lit(-1))
-    return _placed(results, anchor, step, F.array_compact(F.array(_naming_call(problem))))
+    is_flood = (F.col("n_results") > FLOOD_RESULTS) & (F.col("place") != F.col("result"))
+    opens = F.col("call").isNull() | is_flood
+    return _placed(results, anchor, step, opens, F.array_compact(F.array(_naming_call(problem))))
 
 
 def _with_uses_checked(anchored: DataFrame, links: DataFrame) -> DataFrame:
@@ -161,8 +172,12 @@ def _naming_call(problem: Column) -> Column:
     return F.concat("call_id", F.lit(": "), problem)
 
 
-def _placed(messages: DataFrame, anchor: Column, step: Column, problems: Column) -> DataFrame:
-    named = {"anchor": anchor, "step": step, "problems": F.concat("problems", problems)}
+def _placed(
+    messages: DataFrame, anchor: Column, step: Column, opens: Column, found: Column
+) -> DataFrame:
+    """Messages with their order, whether each `opens` an exchange, and the problems `found`."""
+    problems = F.concat("problems", found)
+    named = {"anchor": anchor, "step": step, "opens": opens, "problems": problems}
     kept = ["conversation", "place", "json", "n_calls", "uses"]
     return messages.withColumns(named).select(*kept, *named)
 

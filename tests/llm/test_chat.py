@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import json
+import random
+from collections import defaultdict
+from itertools import product
 
 import pytest
 
-from postlens.llm import json_values
+from postlens.llm import chat, json_values
 from postlens.llm.chat import MESSAGE_TYPES, link_messages, transcripts
 from postlens.operators import ordering
 from tests.llm.corpus import table
@@ -139,11 +142,41 @@ def test_a_long_conversation_is_cut_into_ordered_parts(spark, monkeypatch):
     monkeypatch.setattr(ordering, "SLICE_ROWS", 20)
     rows = [said(1, turn, f"ask {turn}", call(str(turn))) for turn in range(100)]
     rows += [result(1, -turn, str(turn), f"answer {turn}") for turn in range(100)]
-    found = formatted(spark, rows, part_messages=64)
+    found = formatted(spark, rows, part_exchanges=32)
     texts = [text for part in range(4) for text in contents(found[1, part])]
     assert texts == [f"{kind} {turn}" for turn in range(100) for kind in ("ask", "answer")]
 
 
+def test_a_call_at_the_end_of_a_part_keeps_its_results(spark):
+    rows = [said(1, 0, "hello"), said(1, 1, "ask", call("a"), call("b")), said(1, 5, "bye")]
+    rows += [result(1, 2, "a", "A"), result(1, 3, "a", "A again"), result(1, 9, "b", "B")]
+    found = formatted(spark, rows, part_exchanges=2)
+    assert contents(found[1, 0]) == ["hello", "ask", "A", "A again", "B"]
+    assert contents(found[1, 1]) == ["bye"]
+
+
+def test_a_flood_of_results_for_one_call_does_not_fill_one_part(spark, monkeypatch):
+    monkeypatch.setattr(chat, "FLOOD_RESULTS", 5)
+    rows = [said(1, 0, "ask", call("a")), *(result(1, turn, "a", "A") for turn in range(1, 31))]
+    found = formatted(spark, rows, part_exchanges=10)
+    assert [found[1, part].n_messages for part in range(3)] == [11, 10, 10]
+    assert found[1, 2].problems == ["a: repeated result"] * 10
+
+
+def test_a_shuffled_log_is_put_into_the_order_of_a_plain_loop(spark):
+    rng, rows, expected = random.Random(6), [], defaultdict(list)
+    for conv_id, turn in product(range(5), range(30)):
+        ids = [f"{turn}.{number}" for number in range(rng.randrange(4))]
+        uses = ['{"terms": []}', *(json.dumps({"terms": [{"$result": one}]}) for one in ids)]
+        chain = [call(*pair) for pair in zip(ids, uses)]
+        rows.append(said(conv_id, turn, str(turn), *rng.sample(chain, len(chain))))
+        rows += [result(conv_id, rng.randrange(99), one, one) for one in ids]
+        expected[conv_id, turn // 7] += [str(turn), *ids]
+    found = formatted(spark, rng.sample(rows, len(rows)), part_exchanges=7)
+    assert {key: contents(part) for key, part in found.items()} == expected
+    assert not any(part.problems for part in found.values())
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, "user", "hello")]])
 def test_a_log_needs_neither_rows_nor_tool_columns(spark, rows):
     linked = link_messages(table(spark, rows, "conversations"), tools={})
