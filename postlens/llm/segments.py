@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 from postlens.llm.arrays import Words
 
 # A token is a word's lower-case letters and digits and then a space, so that the stem "cat" begins
-# many tokens while "cat " is only one. The last length stands for whole tokens.
-STEM_LENGTHS = (3, 4, 5, 6, 7, 40)
+# many tokens while "cat " is only one. No string passes the last length: that is the whole token.
+STEM_LENGTHS = (3, 4, 5, 6, 7, 2**31 - 1)
 
 SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.float64()})
 SCAN = pa.struct({"n_words": pa.int64(), "segments": pa.list_(SEGMENT)})

@@ -27,12 +27,12 @@ from postlens.llm.bag_minhash import Bags, band_buckets, signature_array
 from postlens.llm.documents import text_function, unwrapped, wrapped
 from postlens.llm.segments import SCAN, STEM_LENGTHS, Lexicon, tokens_of
 from postlens.llm.staging import Store, scratch_tables
-from postlens.session import map_concurrently, union_all
+from postlens.session import collect_at_most, map_concurrently, union_all
 from postlens.sources.storage import Storage
 
 REJECTION_SCORE = 0.7
 MAX_LABELLED = 30_000
-# The lexicon is sent to every task, so only this many of the best supported stems can be in it.
+# The lexicon is sent to every task, so a fit that finds more telling stems than this is refused.
 MAX_STEMS = 50_000
 N_FOLDS = 3
 # Pseudo-occurrences of every stem, which the two classes share in proportion to their sizes.
@@ -114,6 +114,8 @@ class ToxicityModel:
 
         A passage has the `start` and `end` of its words, counted from 0, its `log_odds` and its
         `surprise`. Null and empty texts have no passages, and the score of every text without one.
+        Texts of any length are read whole, repeated rows get equal scores, and an empty table stays
+        empty. The two results take the place of columns with their names.
         """
         scanned = wrapped(docs, scan=_scan(self.lexicon))
         rated = scanned.withColumn("passages", self.law.significant(F.col("scan")))
@@ -221,7 +223,7 @@ def _lexicon(counts: DataFrame) -> Lexicon:
         support = gain(toxic, share) + gain(clean, 1 - share)
         stems = _summed(counts.withColumn("stem", stem), "stem").dropna()
         is_telling = (F.log(odds(toxic, clean)) >= MIN_LOG_ODDS) & (support >= MIN_SUPPORT)
-        return stems.where(is_telling).orderBy(support.desc(), "stem").limit(MAX_STEMS).collect()
+        return sorted(collect_at_most(stems.where(is_telling), MAX_STEMS, "toxic stems"))
 
     longest_first = [F.substring("token", 1, length) for length in reversed(STEM_LENGTHS)]
     chosen = [row.stem for row in listed(F.explode(F.array_distinct(F.array(*longest_first))))]
