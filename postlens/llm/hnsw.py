@@ -105,9 +105,17 @@ class Graph:
         full = full[np.argsort((n_old + n_new)[full], kind="stable")]
         for start in range(0, len(full), WALKS_AT_ONCE):
             part = full[start : start + WALKS_AT_ONCE]
-            candidates = lists[part, : min((n_old + n_new)[part].max(), 2 * width)]
+            listed = lists[part, : (n_old + n_new)[part].max()]
+            candidates = self._nearest(owners[part], listed, 2 * width)
             layer[owners[part]] = self._diverse_first(owners[part], candidates, width)
 
+    def _nearest(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
+        """The `count` candidates of each owner that score highest with it."""
+        row, column = np.nonzero(candidates != NO_NODE)
+        ranks = np.full(candidates.shape, _EMPTY)
+        ranks[row, column] = self._beam_entries(self._vectors[owners[row]], candidates[row, column])
+        return np.take_along_axis(candidates, np.argsort(ranks, axis=1)[:, :count], axis=1)
+
     def _diverse_first(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """`count` candidates each: those nearer to the owner than to a better one, then others."""
         rows, vectors = np.arange(len(owners)), self._vectors[candidates]

@@ -24,6 +24,9 @@ from postlens.operators.groups import top_per_group
 
 SHARD_ROWS = 10_000
 BLOCK_QUERIES = 4096
+# In each shard, this many queries of a block are tried against brute force to choose the beam.
+TRIAL_QUERIES = 32
+LEAST_RECALL = 0.95
 INDEX = (
     "shard int, degree int, vectors array<array<double>>, ids array<array<long>>, "
     "neighbours array<int>"
@@ -64,7 +67,8 @@ def build_index(
 def search(index: DataFrame, queries: DataFrame, k: int = 20, beam_width: int = 200) -> DataFrame:
     """For each query its `k` nearest rows found with another id: `query_id, rank, vec_id, score`.
 
-    `score` is the exact inner product in double precision, and ties go to the smaller id.
+    `score` is the exact inner product in double precision, and ties go to the smaller id. Where a
+    beam of `beam_width` misses too much, as it does on very wide vectors, it is widened.
     """
     n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
@@ -110,12 +114,14 @@ def _each_of(count: int) -> Column:
 def _nearest_in_shard(queries: pa.Table, shard: pa.Table, k: int, beam_width: int) -> pa.Table:
     vectors, ids = _matrix(shard["vectors"][0].values), shard["ids"][0].values
     graph = Graph(vectors, shard["degree"][0].as_py(), shard["neighbours"][0].values.to_numpy())
-    components = np.ascontiguousarray(vectors.T)
+    components, width = np.ascontiguousarray(vectors.T), vectors.shape[1]
     id_starts, n_ids = ids.offsets.to_numpy(), np.minimum(ids.value_lengths().to_numpy(), k + 1)
+    trial = _matrix(queries.sort_by("vec_id")["vector"][:TRIAL_QUERIES].combine_chunks(), width)
+    beam_width = _sufficient_beam(graph, _directions(trial), vectors, k, beam_width)
     parts = []
     for batch in queries.combine_chunks().to_batches(WALKS_AT_ONCE):
-        matrix, query_ids = _matrix(batch["vector"], len(components)), batch["vec_id"].to_numpy()
-        beams = graph.search(np.where(matrix.any(axis=1, keepdims=True), matrix, 1), beam_width)
+        matrix, query_ids = _matrix(batch["vector"], width), batch["vec_id"].to_numpy()
+        beams = graph.search(_directions(matrix), beam_width)
         query, column = np.nonzero(beams != NO_NODE)
         node = beams[query, column]
         # Summing in a fixed order gives copies in different shards exactly the same score.
@@ -130,6 +136,25 @@ def _nearest_in_shard(queries: pa.Table, shard: pa.Table, k: int, beam_width: in
     return pa.Table.from_batches(parts)
 
 
+def _sufficient_beam(
+    graph: Graph, trial: np.ndarray, vectors: np.ndarray, k: int, beam_width: int
+) -> int:
+    """`beam_width`, doubled until the `trial` queries find `LEAST_RECALL` of their `k` nearest."""
+    scores = trial @ vectors.T
+    while beam_width < len(vectors):
+        beams, needed = graph.search(trial, beam_width), np.sort(scores, axis=1)[:, [-k]]
+        is_near = (np.take_along_axis(scores, beams, axis=1) >= needed) & (beams != NO_NODE)
+        if np.minimum(is_near.sum(axis=1), k).mean() >= LEAST_RECALL * k:
+            break
+        beam_width *= 2
+    return beam_width
+
+
+def _directions(queries: np.ndarray) -> np.ndarray:
+    """A query that is zero within a shard's width ties everywhere, so any direction will do."""
+    return np.where(queries.any(axis=1, keepdims=True), queries, 1)
+
+
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(lengths), max(lengths.max(), width or 0)))

@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlens.llm import neighbours
@@ -48,6 +49,24 @@ def test_merged_shards_reach_the_recall_despite_many_copies(spark, monkeypatch):
     assert np.mean([len({*found[query]} & {*exact(query)}) for query in range(0, 4500, 20)]) > 19
 
 
+def test_a_crowded_node_keeps_its_best_newcomers_however_late_they_come():
+    angles = np.linspace(0, 1.5, 60)
+    graph = Graph(np.column_stack((np.cos(angles), np.sin(angles))), degree=2)
+    base = graph.neighbours[: 60 * 4].reshape(60, 4)
+    graph._link_back(base, np.zeros(59, int), np.arange(59, 0, -1))
+    assert sorted(base[0]) == [1, 2, 3, 4]
+
+
+def test_a_beam_too_narrow_for_wide_vectors_is_widened(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 256))
+    rows = pa.table({"vec_id": np.arange(3000), "embedding": list(vectors)})
+    embeddings = spark.createDataFrame(rows)
+    index = build_index(embeddings, degree=8, beam_width=30)
+    found = search(index, embeddings.where("vec_id % 20 = 0"), beam_width=30).collect()
+    exact = np.argsort(-vectors[::20] @ vectors.T)[:, 1:21]
+    assert np.mean([row.vec_id in exact[row.query_id // 20] for row in found]) > 0.9
+
+
 def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [-2.0]), (2, [-3.0]), (3, [0.0, 0.0, 4.0])]
