@@ -8,12 +8,17 @@ prefix filter). Lines that do are tested by their lengths, by the words left fro
 (the positional filter; Xiao et al., 2008) and by a bitmap of their words (Sandes et al., 2020).
 None of these loses a match. What passes is verified on the words themselves.
 
+Tables and logs have no rare words, so nearly all their lines would meet under a few common ones.
+There a line is listed under pairs of words instead: the second word that two similar lines share
+lies at most one place beyond the prefix.
+
 Equal sets are merged before the join. As one earlier match is enough, the joins are semi-joins that
 stop at the first, so a large group of similar lines is never expanded into its pairs.
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import reduce
 from operator import or_
@@ -31,6 +36,8 @@ from postlens.operators.groups import broadcast_if_small
 RARITY_BITS = 19
 # 64-bit parts of the bitmap that every line carries, and of that which tells long lines apart.
 NARROW_BITMAP, WIDE_BITMAP = 2, 16
+# A word is paired from this many occurrences on, in lines of fewer than this many different words.
+COMMON_COUNT, PAIRED_SIZE = 2048, 64
 ODD_SPACES = ("\t", "\v", "\f", "\r", "  ")
 
 
@@ -43,6 +50,8 @@ def remove_repeated_lines(
     stay, and a null text stays null with 0 lines. A similarity equal to `threshold` is a match, and
     so is one with a line that is itself removed. Null ids come last; rows that share an id are
     ordered by a hash of their text. Rows equal in both are one document and get the same result.
+    Texts and lines of any length are read whole, and an empty table stays empty. The three results
+    take the place of columns with their names; all others pass unchanged.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -71,6 +80,10 @@ class _Jaccard:
     def largest_partner(self, size: Column) -> Column:
         return F.call_function("div", size * self._below, self._above)
 
+    def needs_two_words(self, size: Column) -> Column:
+        """Whether a line of at least `size` must share two words with any partner."""
+        return size * self._above > self._below
+
     def is_plausible(self, n_bitmap_parts: int) -> Column:
         """The length, positional and bitmap filters on two postings."""
         own, other = _sides("size")
@@ -125,7 +138,10 @@ def _rarity(texts: DataFrame, n_slots: int) -> Column:
 
 
 def _distinct_lines(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
-    """The first line with each set of words: its place, `size`, `prefix` and narrow bitmap."""
+    """The first line with each set of words: its place, `size`, `prefix` and narrow bitmap.
+
+    The prefix has one word more than the prefix filter needs, for the pairs of `_postings`.
+    """
     zero, n_slots = F.lit(0).cast("long"), 2**rarity_bits
 
     def token(hashed: Column) -> Column:
@@ -136,7 +152,7 @@ def _distinct_lines(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> Da
     described = {
         "fingerprint": F.xxhash64("tokens"),
         "size": F.size("tokens"),
-        "prefix": F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens"))),
+        "prefix": F.slice("tokens", 1, jaccard.prefix_length(F.size("tokens")) + 1),
         **{name: _narrow_bits(part) for part, name in enumerate(_bitmap_names(NARROW_BITMAP))},
     }
     return (
@@ -174,19 +190,32 @@ def _postings(firsts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each line under each word of its prefix, with the number of its words from there on.
 
     Two lines meet in the size class of the larger, which is part of the `token` that is joined on.
+    The token of a pair of words is negative.
     """
-    size, rest = F.col("size"), F.col("size") - F.col("position")
-    size_class, n_words = F.col("size_class"), F.size("prefix")
+    size, size_class, position = map(F.col, ("size", "size_class", "position"))
     largest = jaccard.largest_partner(size)
     classes = F.sequence(*(F.floor(2 * F.log2(partner)) for partner in (size, largest)))
     # Against the lines of a higher class, a shorter prefix is enough.
     smallest = F.floor(F.pow(2, size_class / 2))
-    reach = F.when(smallest > size, jaccard.prefix_length(size, smallest)).otherwise(n_words)
-    token = F.col("word").bitwiseXOR(size_class).alias("token")
+    shorter = F.when(smallest > size, jaccard.prefix_length(size, smallest))
+    by_class = {
+        "reach": F.coalesce(shorter, jaccard.prefix_length(size)),
+        "may_pair": jaccard.needs_two_words(smallest) & (smallest < PAIRED_SIZE),
+    }
+    # Word and class alone decide on pairing, so two lines that should meet always agree on it.
+    is_paired = F.col("may_pair") & (F.col("word") >= int(2 * math.log2(COMMON_COUNT)) << 56)
+    seconds = F.when(is_paired, F.slice("prefix", position + 2, F.col("reach") - position))
+    second = F.coalesce(F.shiftleft("second", 8).bitwiseOR(-(2**63)), F.lit(0))
+    token = F.col("word").bitwiseXOR(second).bitwiseXOR(size_class).alias("token")
     return (
         firsts.withColumn("size_class", F.explode(classes))
-        .select("*", F.posexplode(F.slice("prefix", 1, reach)).alias("position", "word"))
-        .select(token, "line", "size", rest.alias("rest"), *_bitmap_names(NARROW_BITMAP))
+        .withColumns(by_class)
+        .select("*", F.posexplode(F.slice("prefix", 1, "reach")).alias("position", "word"))
+        .withColumn("second", F.explode_outer(seconds))
+        .withColumn("rest", size - position)
+        .select(token, "line", "size", "rest", *_bitmap_names(NARROW_BITMAP))
+        # If Spark broadcast a small table, one task would make all its many comparisons.
+        .hint("merge")
     )
 
 
@@ -205,15 +234,16 @@ def _later_matches(
     probes = scratch(_joined(suspects, suspects, is_plausible & follows, "semi"))
 
     # Nearly every match shows at the rarest word for which a line has any plausible partner.
+    # Lines under pairs of words are short, so there all of their partners are tried at once.
     rarest = F.col("rest") == F.max("rest").over(Window.partitionBy("line"))
-    tries = probes.withColumn("is_rarest", rarest).where("is_rarest")
+    tries = probes.withColumn("is_rarest", rarest).where("is_rarest OR token < 0")
     partners = _joined(suspects, tries, is_plausible & precedes, "semi").join(sets, "line")
     is_match = is_plausible & follows & jaccard.is_match()
     matched = scratch(_joined(tries.join(sets, "line"), partners, is_match, "semi").select("line"))
 
     # What is left is mostly too long for the narrow bitmap. Pairs that pass the wide one are few.
     wide = _wide_bitmaps(sets)
-    left = probes.join(matched, "line", "anti").join(wide, "line")
+    left = probes.where("token >= 0").join(matched, "line", "anti").join(wide, "line")
     pairs = _joined(left, suspects.join(wide, "line"), jaccard.is_plausible(WIDE_BITMAP) & follows)
     sized = sets.withColumn("size", F.size("words"))
     later = pairs.select(*_sides("line")).toDF("line", "partner").distinct().join(sized, "line")

@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
-from postlens.llm import staging
+from postlens.llm import line_dedup, queries, staging
 from postlens.llm.line_dedup import remove_repeated_lines
 from postlens.llm.staging import store
 from postlens.operators import groups
@@ -29,9 +30,15 @@ def by_brute_force(rows: list[tuple], threshold: Fraction) -> Counter:
     return Counter(results[row[:2]] for row in rows)
 
 
-@pytest.mark.parametrize(("threshold", "broadcast_rows"), [("0.8", 10**6), ("0.5", 5)])
-def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, threshold, broadcast_rows):
+@pytest.mark.parametrize(
+    ("threshold", "broadcast_rows", "common_count"),
+    [("0.8", 10**6, line_dedup.COMMON_COUNT), ("0.8", 10**6, 1), ("0.5", 5, 150)],
+)
+def test_exactly_the_lines_with_an_earlier_match_go(
+    spark, monkeypatch, threshold, broadcast_rows, common_count
+):
     monkeypatch.setattr(groups, "MAX_BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(line_dedup, "COMMON_COUNT", common_count)
     rng = random.Random(7)
     originals = [prose(rng, size, 10**5) for size in (1, 2, 3, 5, 8, 10, 20, 40, 90, 200, 700) * 3]
 
@@ -54,6 +61,43 @@ def test_a_tie_with_the_threshold_or_with_a_removed_line_is_a_match(spark):
     assert [row[1] for row in sorted(plain_rows(cleaned))] == [texts[0], " \nkept", ""]
 
 
+def test_spacing_makes_no_words_and_results_replace_their_namesakes(spark):
+    texts = ["a b c", " c  b   a ", "x  y", "x  y  z", "p  q r s", "p q r  t"]
+    given = table(spark, numbered(texts)).selectExpr("*", "'?' AS n_lines", "'?' AS removed_lines")
+    cleaned = remove_repeated_lines(given, threshold=0.7, rarity_bits=2)
+    assert cleaned.columns == given.columns
+    assert [row.removed_lines for row in sorted(cleaned.collect())] == [[], [0], [], [], [], []]
+
+
+def test_lines_without_rare_words_meet_in_many_short_lists(spark, monkeypatch):
+    def measuring(*given):
+        lengths.extend(row["count"] for row in postings(*given).groupBy("token").count().collect())
+        return postings(*given)
+
+    rng, lengths, postings = random.Random(3), [], line_dedup._postings
+    lines = [rng.sample(range(100), 10) for _ in range(30_000)]
+    lines += [line[1:] for line in lines[:200]]
+    seen, expected = set(), []
+    for number, line in enumerate(lines):
+        # A set of ten numbers is similar to one of nine or ten exactly if they share nine.
+        parts = set(combinations(sorted(line), 9))
+        expected += [number] * bool(parts & seen)
+        seen |= parts
+
+    monkeypatch.setattr(line_dedup, "_postings", measuring)
+    docs = store(table(spark, numbered(" ".join(map(str, line)) for line in lines)))
+    removed = remove_repeated_lines(docs, rarity_bits=12).where("text = ''")
+    assert sorted(row.doc_id for row in removed.collect()) == expected
+    assert len(lengths) > 2000 and max(lengths) < len(lines) / 50
+
+
+def test_the_query_equals_brute_force_on_the_supplied_documents(spark, small_data):
+    rows = [tuple(row) for row in spark.read.parquet(f"{small_data}/documents.parquet").collect()]
+    cleaned = queries.deduplicated_lines(spark, small_data).collect()
+    found = Counter((*row[:3], tuple(row.removed_lines)) for row in cleaned)
+    assert found == by_brute_force(rows, Fraction("0.8"))
+
+
 def test_no_python_runs_and_no_work_is_planned_twice(spark, monkeypatch, capsys):
     def explained(frame, folder=None):
         frame.explain()
