@@ -106,8 +106,9 @@ class KneserNeyModel:
         """
         texts = keyed(docs, "lang").select(*KEY, "row.lang", "row.text")
         wave = F.pmod("digest", F.lit(n_waves))
-        scored = [store(self._scored(texts.where(wave == number))) for number in range(n_waves)]
-        return union_all(scored).dropDuplicates(KEY)
+        with scratch_tables(docs.sparkSession) as scratch:
+            scored = [scratch(self._scored(texts.where(wave == one))) for one in range(n_waves)]
+            return store(union_all(scored).dropDuplicates(KEY))
 
     def save(self, folder: str) -> None:
         self.shards.write.parquet(f"{folder}/shards")

@@ -2,6 +2,9 @@
 
 Text that a language model finds far more surprising than usual is junk, and text that it finds far
 less surprising is a template or one phrase over and over.
+
+A model of the corpus itself must count each group of copies once. Otherwise a copy vouches for its
+original: junk that occurs twice looks familiar, and a good text with many copies like a template.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import functions as F
 
 from postlens.llm.arrays import Words, mix, offsets_of, owners_of, ranges, span_hashes, within_owner
 from postlens.llm.documents import KEY, attach, keyed, text_function, unwrapped
-from postlens.llm.language_model import RUN_BYTES, SCORING_WAVES, KneserNeyModel
-from postlens.llm.staging import store
-from postlens.operators.groups import join_group_values
+from postlens.llm.language_model import COUNTING_WAVES, RUN_BYTES, SCORING_WAVES, KneserNeyModel
+from postlens.llm.staging import Store, scratch_tables, store
+from postlens.operators.groups import broadcast_if_small, join_group_values
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 SYMBOLS = b"#*$%&|<>"
@@ -31,7 +34,7 @@ MAX_REPEAT_PERCENT = 20
 UPPER_SPREADS = 5.0
 MIN_UPPER_FACTOR = 3.0
 # It begins at this share of the median. That is far down, because the model of a corpus knows a
-# good text well if the corpus has copies of it.
+# good text well if other texts quote much of it.
 LOWER_SHARE = 0.25
 # Texts count as copies if they share a bucket, which is a hash of several MinHashes of their word
 # windows. Equal texts share all. Two with a similarity of 0.8 share none once in 4,600 times.
@@ -41,7 +44,7 @@ WEIGHT_UNITS = 2**20
 
 
 def quality_verdicts(
-    docs: DataFrame, model: KneserNeyModel, n_waves: int = SCORING_WAVES
+    docs: DataFrame, model: KneserNeyModel | None = None, n_waves: int = SCORING_WAVES
 ) -> DataFrame:
     """For each row `doc_id`, the `MEASURES`, `base_failed`, `kept`, and its perplexity and band.
 
@@ -50,13 +53,17 @@ def quality_verdicts(
     if it is too short or too repetitive, as null and empty texts do. The bands come from all other
     documents, of which equal texts share a weight of one and near copies one of about that. A
     perplexity on a limit is inside. Repeated rows stay and get one verdict. A document in a
-    language that the model lacks has no perplexity, and only the base rules apply.
+    language that the model lacks has no perplexity, and only the base rules apply. Texts of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
+
+    Without a `model`, one is counted from `docs`, leaving out each text that is an exact or near
+    copy of an earlier one in its language. Every row is scored all the same.
     """
     return _verdicts(docs, model, n_waves).drop(*KEY)
 
 
 def drop_low_quality(
-    docs: DataFrame, model: KneserNeyModel, n_waves: int = SCORING_WAVES
+    docs: DataFrame, model: KneserNeyModel | None = None, n_waves: int = SCORING_WAVES
 ) -> DataFrame:
     """The rows that `quality_verdicts` keeps, unchanged."""
     kept = _verdicts(docs, model, n_waves).where("kept").select(KEY).distinct()
@@ -100,26 +107,60 @@ def _copy_buckets(windows: np.ndarray, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, buckets.T.ravel().view(np.int64))
 
 
-def _verdicts(docs: DataFrame, model: KneserNeyModel, n_waves: int) -> DataFrame:
-    schema = ", ".join(f"{one} long" for one in MEASURES) + ", buckets array<long>"
-    measure = text_function(_measures_and_buckets, schema, RUN_BYTES)
-    n_words, perplexity = F.col("n_words"), F.col("perplexity")
-    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    measured = store(
-        keyed(docs, "lang")
-        .select(*KEY, "row.doc_id", "row.lang", measure("row.text").alias("measures"))
-        .select(*KEY, "doc_id", F.struct("lang").alias("language"), "measures.*")
-        .withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
-        .join(model.perplexities(docs, n_waves), KEY, "left")
-    )
+def _verdicts(docs: DataFrame, model: KneserNeyModel | None, n_waves: int) -> DataFrame:
+    with scratch_tables(docs.sparkSession) as scratch:
+        measured = _measured(docs, scratch)
+        if model is None:
+            originals = _originals(docs, measured, scratch)
+            model = KneserNeyModel.fit(originals, n_waves=min(n_waves, COUNTING_WAVES))
+        scored = store(measured.join(model.perplexities(docs, n_waves), KEY, "left"))
+    perplexity = F.col("perplexity")
     in_band = F.coalesce(perplexity.between(F.col("band_low"), F.col("band_high")), F.lit(True))
     kept = (~F.col("base_failed") & in_band).alias("kept")
     # There is at most one band for each of the model's languages, whose number is checked.
-    return measured.join(F.broadcast(store(_bands(measured))), "language", "left").select(
+    return scored.join(F.broadcast(store(_bands(scored))), "language", "left").select(
         *KEY, "doc_id", *MEASURES, "base_failed", kept, perplexity, "band_low", "band_high"
     )
 
 
+def _measured(docs: DataFrame, keep: Store) -> DataFrame:
+    """Each row's measures, the `n_copies` in its fullest bucket, and if any has an earlier text."""
+    schema = ", ".join(f"{one} long" for one in MEASURES) + ", buckets array<long>"
+    measure, n_words = text_function(_measures_and_buckets, schema, RUN_BYTES), F.col("n_words")
+    is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
+    key, size = F.struct(*KEY), F.count("*").alias("size")
+    with scratch_tables(docs.sparkSession) as scratch:
+        rows = scratch(
+            keyed(docs, "lang")
+            .select(*KEY, "row.doc_id", "row.lang", measure("row.text").alias("measures"))
+            .select(*KEY, "doc_id", F.struct("lang").alias("language"), "measures.*")
+            .withColumn("base_failed", (n_words < MIN_WORDS) | is_repetitive)
+        )
+        members = rows.select(*KEY, "language", F.explode("buckets").alias("bucket")).select(
+            *KEY, F.xxhash64("language", "bucket").alias("bucket")
+        )
+        shared = members.groupBy("bucket").agg(size, F.min(key).alias("first")).where("size > 1")
+        copies = (
+            join_group_values(members, shared, ["bucket"], "size")
+            .groupBy(KEY)
+            .agg(F.max("size").alias("n_copies"), F.bool_or(F.col("first") < key).alias("is_copy"))
+        )
+        return keep(attach(rows.drop("buckets"), copies, "left"))
+
+
+def _originals(docs: DataFrame, measured: DataFrame, scratch: Store) -> DataFrame:
+    """The `lang` and `text` of the rows that copy no earlier one. A repeated row is there once."""
+    texts = keyed(docs, "lang").select(*KEY, "row.lang", "row.text")
+    counted = measured.where(F.col("n_copies") > 1).groupBy(*KEY, "is_copy").count()
+    surplus = scratch(counted.where(F.col("is_copy") | (F.col("count") > 1)))
+    originals = texts.join(broadcast_if_small(surplus.select(KEY)), KEY, "anti")
+    repeated = surplus.where(~F.col("is_copy")).select(KEY)
+    if repeated.isEmpty():
+        return originals
+    once = texts.join(broadcast_if_small(repeated), KEY, "semi").dropDuplicates(KEY)
+    return originals.union(scratch(once))
+
+
 def _bands(measured: DataFrame) -> DataFrame:
     quartiles = F.percentile("level", [0.5, 0.75], F.col("frequency"))
     median, spread = quartiles[0], quartiles[1] - quartiles[0]
@@ -134,23 +175,12 @@ def _bands(measured: DataFrame) -> DataFrame:
 def _levels(scored: DataFrame) -> DataFrame:
     """The `frequency` of each log-perplexity `level` in each language.
 
-    A row weighs one over the rows of its language in its fullest bucket. The model knows a text
-    with many copies by heart, so at full weight they would drag the quartiles down to themselves.
+    A row weighs one over its `n_copies`, so that a large group cannot pull the quartiles to itself.
     """
-    members = scored.select(*KEY, "language", F.explode("buckets").alias("bucket")).select(
-        *KEY, F.xxhash64("language", "bucket").alias("bucket")
-    )
-    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    copies = (
-        join_group_values(members, shared, ["bucket"], "count")
-        .groupBy(KEY)
-        .agg(F.max("count").alias("n_copies"))
-    )
     # In steps of 1% there are few distinct values, which keeps the exact quartiles small in memory.
     level = F.round(F.log("perplexity"), 2).alias("level")
     frequency = F.round(F.sum(WEIGHT_UNITS / F.coalesce("n_copies", F.lit(1)))).cast("long")
-    by_level = attach(scored, copies, "left").groupBy("language", level)
-    return by_level.agg(frequency.alias("frequency"))
+    return scored.groupBy("language", level).agg(frequency.alias("frequency"))
 
 
 def _repeated_lines(words: Words) -> np.ndarray:

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlens.llm.byte_pairs import BytePairCodec
-from postlens.llm.language_model import KneserNeyModel
 from postlens.llm.lexical_search import LexicalIndex
 from postlens.llm.line_dedup import remove_repeated_lines
 from postlens.llm.mixing import Recipe, cyclic_weights, mix_plan
@@ -55,8 +54,7 @@ def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures and verdict, under a word-bigram model of the whole corpus."""
-    docs = read_table(spark, sf_dir, "documents")
-    return quality_verdicts(docs, KneserNeyModel.fit(docs))
+    return quality_verdicts(read_table(spark, sf_dir, "documents"))
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -146,6 +147,24 @@ def test_a_large_group_of_copies_does_not_set_the_band(spark):
     assert Counter(rows[doc_id][2] for doc_id in wrong) == {}
 
 
+def test_a_verdict_does_not_depend_on_how_often_a_text_is_copied(spark):
+    rng = random.Random(14)
+    rows = [document(number, prose(rng, 200, 300)) for number in range(200)]
+    expected = dict.fromkeys(range(200), True)
+    for n_copies, kind, is_clean in product([1, 5, 30], ["row", "text", "near"], [True, False]):
+        # The junk is made up for the test.
+        junk = " ".join(f"#{rng.randrange(10**9)}" for _ in range(200))
+        text, first = prose(rng, 200, 300) if is_clean else junk, len(rows)
+        for number in range(1 + n_copies):
+            doc_id = first if kind == "row" else first + number
+            rows.append(document(doc_id, edited(rng, text, 2 * (kind == "near" and number > 0))))
+            expected[doc_id] = is_clean
+    verdicts = quality_verdicts(store(table(spark, rows + odd_documents())), n_waves=1).collect()
+    assert len(verdicts) == len(rows) + len(odd_documents())
+    assert [row.doc_id for row in verdicts if row.kept != expected.get(row.doc_id, row.kept)] == []
+
+
 def test_no_documents_give_no_verdicts(spark):
     docs = table(spark, [])
     assert quality_verdicts(docs, KneserNeyModel.fit(docs, n_waves=1), n_waves=1).collect() == []
+    assert quality_verdicts(docs, n_waves=1).collect() == []
