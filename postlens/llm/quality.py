@@ -56,8 +56,8 @@ def quality_verdicts(
     language that the model lacks has no perplexity, and only the base rules apply. Texts of any
     length are read whole, other columns are ignored, and an empty table gives no rows.
 
-    Without a `model`, one is counted from `docs`, leaving out each text that is an exact or near
-    copy of an earlier one in its language. Every row is scored all the same.
+    Without a `model`, one is counted from `docs`, in which one text stands for all its exact and
+    near copies in the same language. Every row is scored all the same.
     """
     return _verdicts(docs, model, n_waves).drop(*KEY)
 
@@ -124,11 +124,14 @@ def _verdicts(docs: DataFrame, model: KneserNeyModel | None, n_waves: int) -> Da
 
 
 def _measured(docs: DataFrame, keep: Store) -> DataFrame:
-    """Each row's measures, the `n_copies` in its fullest bucket, and if any has an earlier text."""
+    """Each row's measures and the `n_copies` in its fullest bucket.
+
+    It `is_copy` unless it has the smallest digest in all of its buckets.
+    """
     schema = ", ".join(f"{one} long" for one in MEASURES) + ", buckets array<long>"
     measure, n_words = text_function(_measures_and_buckets, schema, RUN_BYTES), F.col("n_words")
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
-    key, size = F.struct(*KEY), F.count("*").alias("size")
+    size, first = F.count("*").alias("size"), F.min("digest").alias("first")
     with scratch_tables(docs.sparkSession) as scratch:
         rows = scratch(
             keyed(docs, "lang")
@@ -139,17 +142,17 @@ def _measured(docs: DataFrame, keep: Store) -> DataFrame:
         members = rows.select(*KEY, "language", F.explode("buckets").alias("bucket")).select(
             *KEY, F.xxhash64("language", "bucket").alias("bucket")
         )
-        shared = members.groupBy("bucket").agg(size, F.min(key).alias("first")).where("size > 1")
+        shared = scratch(members.groupBy("bucket").agg(size, first).where("size > 1"))
         copies = (
             join_group_values(members, shared, ["bucket"], "size")
             .groupBy(KEY)
-            .agg(F.max("size").alias("n_copies"), F.bool_or(F.col("first") < key).alias("is_copy"))
+            .agg(F.max("size").alias("n_copies"), F.expr("bool_or(first < digest) AS is_copy"))
         )
         return keep(attach(rows.drop("buckets"), copies, "left"))
 
 
 def _originals(docs: DataFrame, measured: DataFrame, scratch: Store) -> DataFrame:
-    """The `lang` and `text` of the rows that copy no earlier one. A repeated row is there once."""
+    """The `lang` and `text` of the rows that are no copies. A repeated row is there once."""
     texts = keyed(docs, "lang").select(*KEY, "row.lang", "row.text")
     counted = measured.where(F.col("n_copies") > 1).groupBy(*KEY, "is_copy").count()
     surplus = scratch(counted.where(F.col("is_copy") | (F.col("count") > 1)))
