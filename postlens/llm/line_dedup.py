@@ -36,9 +36,12 @@ from postlens.operators.groups import broadcast_if_small
 RARITY_BITS = 19
 # 64-bit parts of the bitmap that every line carries, and of that which tells long lines apart.
 NARROW_BITMAP, WIDE_BITMAP = 2, 16
+LONG_SIZE = 64 * NARROW_BITMAP
 # A word is paired from this many occurrences on, in lines of fewer than this many different words.
 COMMON_COUNT, PAIRED_SIZE = 2048, 64
-ODD_SPACES = ("\t", "\v", "\f", "\r", "  ")
+# This many slots are counted in one row. A task's counts then fit Spark's fast hash map.
+SLOTS_PER_ROW = 8
+ODD_SPACES = "\t\v\f\r"
 
 
 def remove_repeated_lines(
@@ -59,7 +62,9 @@ def remove_repeated_lines(
     texts = keyed(docs).select(*KEY, "row.text")
     with scratch_tables(docs.sparkSession) as scratch:
         firsts = scratch(_distinct_lines(texts, rarity_bits, jaccard))
-        unmatched = firsts.join(_later_matches(firsts, texts, jaccard, scratch), "line", "anti")
+        matches = _later_matches(firsts, texts, jaccard, scratch).hint("shuffle_hash")
+        # A document's lines are scattered, so listing them before the shuffle would merge nothing.
+        unmatched = firsts.join(matches, "line", "anti").repartition(*KEY)
         kept = store(unmatched.groupBy(KEY).agg(F.collect_list("number").alias("kept")))
     return _rewritten(attach(keyed(docs), kept, "left"))
 
@@ -91,13 +96,15 @@ class _Jaccard:
         n_differing = sum(F.bit_count(ours.bitwiseXOR(theirs)) for ours, theirs in parts)
         return (
             (F.col("own.token") == F.col("other.token"))
+            # The bitmap comes first, as it alone turns nearly every pair away.
+            & self._is_enough(F.shiftright(own + other - n_differing, 1))
             & self._is_enough(F.least(*_sides("rest")))
             & (F.least(own, other) * self._below >= F.greatest(own, other) * self._above)
-            & self._is_enough(F.shiftright(own + other - n_differing, 1))
         )
 
     def is_match(self) -> Column:
-        return self._is_enough(F.size(F.array_intersect(*_sides("words"))))
+        shared = F.array_intersect(*(F.split(line, " ") for line in _sides("spaced")))
+        return self._is_enough(F.size(F.array_remove(shared, "")))
 
     def _is_enough(self, overlap: Column) -> Column:
         return overlap * (self._above + self._below) >= sum(_sides("size")) * self._above
@@ -116,25 +123,36 @@ def _joined(own: DataFrame, other: DataFrame, condition: Column, how: str = "inn
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """The `number` and the `words` of each line that has any."""
+    """The `number` of each line that has words, and these words `spaced` by plain spaces."""
     # Looking for odd white space is far cheaper than splitting by a pattern.
     is_odd = reduce(or_, (F.col("text").contains(space) for space in ODD_SPACES))
-    spaced = F.when(is_odd, F.regexp_replace("text", f"[{''.join(ODD_SPACES)}]+", " "))
-    lines = F.posexplode(F.split(F.coalesce(spaced, "text"), "\n")).alias("number", "line")
-    filled = texts.select(*KEY, lines).where(F.trim("line") != "")
-    return filled.select(*KEY, "number", F.split(F.trim("line"), " ").alias("words"))
+    spaced = F.when(is_odd, F.regexp_replace("text", f"[{ODD_SPACES}]", " "))
+    lines = F.posexplode(F.split(F.coalesce(spaced, "text"), "\n")).alias("number", "spaced")
+    return texts.select(*KEY, lines).where(F.ltrim("spaced") != "")
+
+
+def _word_set(spaced: Column | str) -> Column:
+    return F.array_remove(F.array_distinct(F.split(spaced, " ")), "")
 
 
 def _rarity(texts: DataFrame, n_slots: int) -> Column:
     """An array with the logarithm of the number of words in each slot, as the highest byte."""
     # Before a plain `explode`, Spark would split every line once more to see that it has words.
-    words = _lines(texts).select(F.explode_outer("words").alias("word"))
-    used = words.select(F.xxhash64("word").bitwiseAND(n_slots - 1).alias("slot"))
-    counts = used.groupBy("slot").count()
-    slots = texts.sparkSession.range(n_slots).toDF("slot").join(counts, "slot", "left")
-    level = F.coalesce(F.floor(2 * F.log2("count")), F.lit(0))
-    entries = F.sort_array(F.collect_list(F.col("slot") * 256 + level))
-    return slots.agg(F.transform(entries, lambda entry: F.shiftleft(entry, 56))).scalar()
+    words = _lines(texts).select(F.explode_outer(F.split("spaced", " ")).alias("word"))
+    slots = words.select(F.xxhash64("word").bitwiseAND(n_slots - 1).alias("slot"))
+    used = slots.selectExpr(
+        f"slot div {SLOTS_PER_ROW} AS id", f"shiftleft(1, int(slot % {SLOTS_PER_ROW})) AS flag"
+    )
+    counts = (F.sum(F.shiftright("flag", place).bitwiseAND(1)) for place in range(SLOTS_PER_ROW))
+    counted = used.groupBy("id").agg(F.array(*counts).alias("counts"))
+    rows = texts.sparkSession.range(-(-n_slots // SLOTS_PER_ROW)).join(counted, "id", "left")
+    levels = F.array(*(_level(F.col("counts")[place]) for place in range(SLOTS_PER_ROW)))
+    in_order = F.sort_array(F.collect_list(F.struct("id", levels.alias("levels"))))
+    return rows.agg(F.flatten(in_order["levels"])).scalar()
+
+
+def _level(count: Column) -> Column:
+    return F.shiftleft(F.coalesce(F.floor(2 * F.log2(count)), F.lit(0)), 56)
 
 
 def _distinct_lines(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> DataFrame:
@@ -148,7 +166,9 @@ def _distinct_lines(texts: DataFrame, rarity_bits: int, jaccard: _Jaccard) -> Da
         level = F.coalesce(F.col("levels")[hashed.bitwiseAND(n_slots - 1)], zero)
         return level.bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
-    tokens = F.transform(F.transform("words", lambda word: F.xxhash64(word)), token)
+    spaced = F.trim("spaced")
+    words = F.when(spaced.contains("  "), _word_set(spaced)).otherwise(F.split(spaced, " "))
+    tokens = F.transform(F.transform(words, lambda word: F.xxhash64(word)), token)
     described = {
         "fingerprint": F.xxhash64("tokens"),
         "size": F.size("tokens"),
@@ -190,7 +210,6 @@ def _postings(firsts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     """Each line under each word of its prefix, with the number of its words from there on.
 
     Two lines meet in the size class of the larger, which is part of the `token` that is joined on.
-    The token of a pair of words is negative.
     """
     size, size_class, position = map(F.col, ("size", "size_class", "position"))
     largest = jaccard.largest_partner(size)
@@ -205,7 +224,7 @@ def _postings(firsts: DataFrame, jaccard: _Jaccard) -> DataFrame:
     # Word and class alone decide on pairing, so two lines that should meet always agree on it.
     is_paired = F.col("may_pair") & (F.col("word") >= int(2 * math.log2(COMMON_COUNT)) << 56)
     seconds = F.when(is_paired, F.slice("prefix", position + 2, F.col("reach") - position))
-    second = F.coalesce(F.shiftleft("second", 8).bitwiseOR(-(2**63)), F.lit(0))
+    second = F.shiftleft(F.coalesce("second", F.lit(0)), 8)
     token = F.col("word").bitwiseXOR(second).bitwiseXOR(size_class).alias("token")
     return (
         firsts.withColumn("size_class", F.explode(classes))
@@ -228,39 +247,45 @@ def _later_matches(
     live = _joined(postings, postings, is_plausible & is_another, "semi")
     places = firsts.select("line", F.struct(*KEY, "number").alias("place"))
     suspects = scratch(live.hint("shuffle_hash").join(places, "line"))
-    sets = scratch(_word_sets(scratch(suspects.select("line", "place.*").distinct()), texts))
+    sized = scratch(_spelled(scratch(suspects.select("line", "size", "place.*").distinct()), texts))
+    sets = sized.drop("size")
     own_place, other_place = _sides("place")
     follows, precedes = own_place > other_place, own_place < other_place
     probes = scratch(_joined(suspects, suspects, is_plausible & follows, "semi"))
 
+    def verified(tries: DataFrame) -> DataFrame:
+        partners = _joined(suspects, tries, is_plausible & precedes, "semi").join(sets, "line")
+        is_match = is_plausible & follows & jaccard.is_match()
+        return _joined(tries.join(sets, "line"), partners, is_match, "semi").select("line")
+
     # Nearly every match shows at the rarest word for which a line has any plausible partner.
-    # Lines under pairs of words are short, so there all of their partners are tried at once.
     rarest = F.col("rest") == F.max("rest").over(Window.partitionBy("line"))
-    tries = probes.withColumn("is_rarest", rarest).where("is_rarest OR token < 0")
-    partners = _joined(suspects, tries, is_plausible & precedes, "semi").join(sets, "line")
-    is_match = is_plausible & follows & jaccard.is_match()
-    matched = scratch(_joined(tries.join(sets, "line"), partners, is_match, "semi").select("line"))
-
-    # What is left is mostly too long for the narrow bitmap. Pairs that pass the wide one are few.
-    wide = _wide_bitmaps(sets)
-    left = probes.where("token >= 0").join(matched, "line", "anti").join(wide, "line")
-    pairs = _joined(left, suspects.join(wide, "line"), jaccard.is_plausible(WIDE_BITMAP) & follows)
-    sized = sets.withColumn("size", F.size("words"))
-    later = pairs.select(*_sides("line")).toDF("line", "partner").distinct().join(sized, "line")
+    matched = scratch(verified(probes.withColumn("is_rarest", rarest).where("is_rarest")))
+    left, is_long = scratch(probes.join(matched, "line", "anti")), F.col("size") >= LONG_SIZE
+
+    # A long line has too many postings to carry its words along. Few pairs pass its wide bitmap.
+    may_meet_long = jaccard.largest_partner(F.col("size")) >= LONG_SIZE
+    wide = _wide_bitmaps(sized.where(may_meet_long))
+    sides = (one.join(wide, "line") for one in (left.where(is_long), suspects.where(may_meet_long)))
+    pairs = _joined(*sides, jaccard.is_plausible(WIDE_BITMAP) & follows)
+    later = pairs.select(*_sides("line"), "own.size").toDF("line", "partner", "size").distinct()
     is_match = (F.col("own.partner") == F.col("other.line")) & jaccard.is_match()
-    return matched.union(_joined(later, sized, is_match, "semi").select("line").distinct())
+    further = _joined(later.join(sets, "line"), sized, is_match, "semi")
+    return matched.union(verified(left.where(~is_long))).union(further.select("line")).distinct()
 
 
-def _word_sets(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+def _spelled(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words of the `wanted` lines. As one string they are cheaper to move than as a list."""
     n_wanted = wanted.count()
     lines = _lines(texts.join(broadcast_if_small(wanted.select(KEY), n_wanted), KEY, "semi"))
     found = lines.join(broadcast_if_small(wanted, n_wanted), [*KEY, "number"])
-    return found.select("line", F.array_distinct("words").alias("words")).dropDuplicates(["line"])
+    return found.select("line", "size", "spaced").dropDuplicates(["line"])
 
 
 def _wide_bitmaps(sets: DataFrame) -> DataFrame:
     place = F.pmod(F.hash("word"), F.lit(64 * WIDE_BITMAP)).alias("place")
-    places = sets.select("line", F.explode("words").alias("word")).select("line", place)
+    word = F.explode_outer(_word_set("spaced")).alias("word")
+    places = sets.select("line", word).select("line", place)
     parts = (
         F.expr(f"bit_xor(shiftleft(bigint(place div 64 = {part}), place % 64)) AS {name}")
         for part, name in enumerate(_bitmap_names(WIDE_BITMAP))
