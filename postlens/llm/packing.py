@@ -26,7 +26,8 @@ from postlens.sources.storage import Storage
 
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-GROUP_ITEMS = 20_000
+# A group has about this many items, or fewer if they could carry more than this many token ids.
+GROUP_ITEMS, GROUP_IDS = 20_000, 2**24
 # A sequence with at most this share of padding is final.
 FULL_SLACK = 0.001
 # Levels go on while they save at least this share of the sequences that they are given.
@@ -90,7 +91,9 @@ def pack_documents(
     with_ids: bool = False,
 ) -> DataFrame:
     """Every piece of every document with its place in a sequence. Other columns are not kept."""
-    return pack_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), capacity)
+    pieces = cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids)
+    fitting = max(2, GROUP_IDS // capacity) if with_ids else GROUP_ITEMS
+    return pack_pieces(pieces, capacity, min(GROUP_ITEMS, fitting))
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -167,8 +170,10 @@ def _pack_level(items: DataFrame, level: int, n_groups: int, capacity: int) -> D
         ordered = pieces.sort_by([(name, "ascending") for name in PIECE])
         return _merge_items(ordered, (key[0].as_py() << 32) + np.arange(len(pieces)), capacity)
 
-    group = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(n_groups))
-    return items.groupBy(group).applyInArrow(pack, items.schema)
+    group = F.pmod(F.xxhash64("sequence_id", F.lit(level)), F.lit(n_groups)).cast("int")
+    # One task for each group, so that no task grows with the corpus.
+    dealt = items.withColumn("group", group).repartitionById(n_groups, "group")
+    return dealt.groupBy("group").applyInArrow(pack, dealt.schema).drop("group")
 
 
 def _merge_items(pieces: pa.Table, item_ids: np.ndarray, capacity: int) -> pa.Table:
