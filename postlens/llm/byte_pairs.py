@@ -5,16 +5,22 @@ Both directions are maps over blocks of rows, with no shuffle. The vocabulary is
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm.arrays import run_starts
 from postlens.llm.documents import text_function
 from postlens.llm.merge_rounds import ByteVocabulary
 from postlens.session import SizeLimitError
 from postlens.sources.storage import Storage, ship_package
 
 MAX_DEFINITION_BYTES = 64 * 2**20
+# Decoding takes many times the memory of its ids, so a batch is cut into blocks of about this many.
+BLOCK_IDS = 2**18
 
 
 class BytePairCodec:
@@ -51,6 +57,11 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decode(lists: pa.Array) -> pa.Array:
-            return vocabulary.value.decode(lists)
+            return pa.concat_arrays(list(map(vocabulary.value.decode, _blocks(lists))))
 
         return rows.withColumn(text, decode(ids))
+
+
+def _blocks(lists: pa.ListArray) -> Iterator[pa.ListArray]:
+    starts = run_starts(lists.offsets.to_numpy()[:-1] // BLOCK_IDS)
+    return (lists[start:end] for start, end in pairwise([*starts, len(lists)]))

@@ -13,10 +13,11 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlens.llm import queries
-from postlens.llm.byte_pairs import BytePairCodec
+from postlens.llm.byte_pairs import BLOCK_IDS, BytePairCodec
 from postlens.llm.merge_rounds import ByteVocabulary
 from tests.llm.corpus import odd_documents, plain_rows, table
 
@@ -96,6 +97,13 @@ def test_rows_pass_through_and_a_column_of_the_result_name_is_replaced(spark, do
         assert (row["ids"], row["decoded"]) == (ids_of(row["text"]), row["text"] or "")
 
 
+def test_lists_of_any_length_are_decoded_whole_across_blocks(spark):
+    lengths = [3, None, BLOCK_IDS + 1, 0, BLOCK_IDS // 2, BLOCK_IDS // 2, 1]
+    rows = spark.tvf.explode(F.lit(lengths)).selectExpr("array_repeat(64, col) AS ids")
+    decoded = BytePairCodec(spark, queries.tokenizer_file()).decode(rows).select("text").collect()
+    assert [row.text for row in decoded] == ["a" * (length or 0) for length in lengths]
+
+
 def test_the_round_trip_query_encodes_once_and_shuffles_nothing(spark, small_data, capsys):
     def digest(text: str) -> str:
         return sha256(text.encode()).hexdigest()
