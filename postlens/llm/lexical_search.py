@@ -7,8 +7,9 @@ Queries travel to the shards in blocks of bounded size, and only each task's bes
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -24,9 +25,12 @@ from postlens.llm.ranges import with_running_totals
 from postlens.llm.staging import Store, scratch_tables, store
 from postlens.operators.groups import top_per_group
 from postlens.session import union_all
+from postlens.sources.storage import Storage, ship_package
 
 SHARD_BYTES = 4 * 2**20
 CELLS_PER_TERM = 8
+# Parquet buffers a hundred rows or more, however large they are. Short files bound that memory.
+SHARDS_PER_FILE = 4
 # A block of queries holds at most this much besides its first query.
 QUERY_BLOCK_BYTES = 16 * 2**20
 N_HITS = 10
@@ -35,6 +39,7 @@ _COUNTS = (
     "doc_ids array<bigint>, terms array<string>, holders array<int>, n_terms bigint, "
     "sizes binary, term binary, count binary"
 )
+_SHARDS = f"{_COUNTS}, sketches binary"
 # What a block spends on a query besides its text, mainly for the hits that a task keeps.
 _BYTES_PER_HIT = 24
 
@@ -69,9 +74,10 @@ class LexicalIndex:
                 if len(shard.sizes):
                     yield shard.to_row()
 
+        ship_package(docs.sparkSession)
         texts = docs.select(F.col("doc_id").cast("long"), "text")
         with scratch_tables(docs.sparkSession) as scratch:
-            counted = scratch(texts.mapInArrow(count, _COUNTS))
+            counted = scratch(texts.mapInArrow(count, _COUNTS), maxRecordsPerFile=SHARDS_PER_FILE)
             sums = counted.agg(F.sum(F.size("doc_ids")), F.sum("n_terms")).first()
             totals = [total or 0 for total in sums]
 
@@ -80,7 +86,7 @@ class LexicalIndex:
                     cells = shard.sketches(scoring.impacts(shard, *totals), cells_per_term)
                     yield row.append_column("sketches", [cells.tobytes()])
 
-            shards = store(counted.mapInArrow(sketch, f"{_COUNTS}, sketches binary"))
+            shards = store(counted.mapInArrow(sketch, _SHARDS), maxRecordsPerFile=SHARDS_PER_FILE)
         return cls(shards, *totals, scoring)
 
     def search(self, queries: DataFrame, limit: int = N_HITS, key: str = "query_id") -> DataFrame:
@@ -102,6 +108,19 @@ class LexicalIndex:
             )
             return store(hits.select(F.col("key").alias(key), "rank", "doc_id", "score"))
 
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, so that later queries need not read the corpus."""
+        self.shards.write.option("maxRecordsPerFile", SHARDS_PER_FILE).parquet(f"{folder}/shards")
+        settings = {"totals": [self.n_documents, self.n_terms], "scoring": asdict(self.scoring)}
+        Storage(self.shards.sparkSession).create(f"{folder}/index.json", json.dumps(settings))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LexicalIndex:
+        ship_package(spark)
+        settings = json.loads(Storage(spark).read_text(f"{folder}/index.json"))
+        shards = spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
+        return cls(shards, *settings["totals"], Scoring(**settings["scoring"]))
+
     def _search_block(self, block: DataFrame, limit: int, scratch: Store) -> DataFrame:
         sent = block.sparkSession.sparkContext.broadcast(self._weighted(block))
         best_first = [F.desc("score"), F.asc_nulls_last("doc_id")]

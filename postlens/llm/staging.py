@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlens.session import new_folder
 from postlens.sources.storage import Storage
 
-Store = Callable[[DataFrame], DataFrame]
+Store = Callable[..., DataFrame]
 
 WRITE_SETTINGS = {
     # Shuffle files go at once, not at the next garbage collection, so that a chain of steps needs
@@ -29,12 +29,15 @@ _LOCK = Lock()
 _OPEN_WRITES: WeakKeyDictionary[SparkSession, list[dict[str, str]]] = WeakKeyDictionary()
 
 
-def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
-    """Write `frame` as Parquet to a new folder, under `WRITE_SETTINGS`, and read it back."""
+def store(frame: DataFrame, folder: str | None = None, **options: int | str) -> DataFrame:
+    """Write `frame` as Parquet to a new folder, with the writer's `options`, and read it back.
+
+    Meanwhile the whole session has `WRITE_SETTINGS`, so queries that run beside it get them too.
+    """
     spark = frame.sparkSession
     folder = folder or new_folder(spark, "table")
     with _write_settings(spark):
-        frame.write.parquet(folder, compression="zstd")
+        frame.write.options(**options).parquet(folder, compression="zstd")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -43,7 +46,7 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A `store` whose tables are removed when the block ends."""
     numbers = itertools.count()
     with Storage(spark).scratch_folder("scratch") as folder:
-        yield lambda frame: store(frame, f"{folder}/{next(numbers)}")
+        yield lambda frame, **options: store(frame, f"{folder}/{next(numbers)}", **options)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

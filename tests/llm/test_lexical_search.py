@@ -84,6 +84,17 @@ def test_odd_rows_ties_and_small_shards_and_blocks_stay_exact(spark, monkeypatch
     assert found(hits) == plain_search(docs, asked, limit=4)
 
 
+def test_a_saved_index_has_short_files_and_finds_the_same(spark, output):
+    rng = random.Random(5)
+    docs = numbered(prose(rng, 50) for _ in range(100))
+    asked = [(number, prose(rng, 4)) for number in range(5)]
+    LexicalIndex.build(table(spark, docs), shard_bytes=500).save(output)
+    index = LexicalIndex.load(spark, output)
+    per_file = [n for _, n in index.shards.groupBy("_metadata.file_path").count().collect()]
+    assert max(per_file) <= lexical_search.SHARDS_PER_FILE < sum(per_file) / 3
+    assert found(index.search(table(spark, asked, QUERIES))) == plain_search(docs, asked)
+
+
 def test_empty_tables_give_no_hits(spark):
     nothing = LexicalIndex.build(table(spark, []))
     assert nothing.search(table(spark, [(1, "word")], QUERIES)).isEmpty()
