@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlens.llm.hot_keys import salted_join
 from postlens.llm.staging import Store
 
 LINKS_PER_TASK = 1_000_000
@@ -52,7 +53,7 @@ def _lowest(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours on to its smallest one."""
-    handed = edges.join(_lowest(edges).withColumnRenamed("high", "low"), "low", "left")
+    handed = salted_join(edges, _lowest(edges).toDF("low", "lowest"), "low", "high", "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 

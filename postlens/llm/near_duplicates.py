@@ -10,7 +10,9 @@ No bucket is capped, and none is expanded into its pairs:
    with all others, in tiles of bounded size that return only the links that join classes.
 
 A text of fewer words than a shingle is a single shingle, so texts without words, null ones
-included, are all copies of each other. Repeated rows are copies too. No documents give no rows.
+included, are all copies of each other. Repeated rows are copies too. Texts of any length are read
+whole, and a similarity equal to the threshold is a link. Rows that tie in id are ordered by a hash
+of their text. Other columns play no part, whatever their names. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from postlens.llm.arrays import text_blocks, text_bytes
 from postlens.llm.bag_minhash import Bags, band_buckets, signature_array
 from postlens.llm.components import connected_components
 from postlens.llm.documents import KEY, attach, keyed, unwrapped
+from postlens.llm.hot_keys import salted_join
 from postlens.llm.staging import Store, scratch_tables, store
 from postlens.operators.groups import join_group_values
 
@@ -79,7 +82,8 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = entries.where(F.col("entry") == F.col("node"))
         components = _components(nodes, texts.drop("doc_id"), similarity, scratch)
 
-        members = _with_component(entries.select(*KEY, "doc_id", "entry", "node"), components)
+        rows = entries.select(*KEY, "doc_id", "entry", "node")
+        members = _with_lone_nodes(salted_join(rows, components, "node", "entry", "left"))
         first = F.min(F.struct(*KEY, "entry", "doc_id"))
         classes = _with_group(members, ["component"], first=first).select(
             *KEY,
@@ -122,8 +126,9 @@ def _components(
     candidates = scratch(attach(texts, wanted).dropDuplicates(KEY).drop(*KEY))
 
     pairs = members.select("node", "other").where(F.col("node") != F.col("other")).distinct()
-    settled = connected_components(_verified(pairs, candidates, similarity), scratch)
-    unsettled = _unsettled(scratch(_with_component(members.select("bucket", "node"), settled)))
+    settled = connected_components(_verified(scratch(pairs), candidates, similarity), scratch)
+    placed = _with_lone_nodes(members.select("bucket", "node").join(settled, "node", "left"))
+    unsettled = _unsettled(scratch(placed))
     tiles = _tiled(scratch(unsettled.join(candidates, "node")))
     further = tiles.groupBy("anchor", "tile_row", "tile_column").applyInArrow(
         lambda tile: _links_in_tile(tile, similarity), LINKS
@@ -142,7 +147,8 @@ def _verified(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -
     texts = candidates.select("node", "size", "text")
     sizes = ("size", "other_size")
     return (
-        pairs.join(texts.toDF("other", "other_size", "other_text"), "other")
+        # All of a group of near copies ask for the text of its first node.
+        salted_join(pairs, texts.toDF("other", "other_size", "other_text"), "other", "node")
         .join(texts, "node")
         .where(F.least(*sizes) / F.greatest(*sizes) >= similarity.threshold)
         .mapInArrow(verify, LINKS)
@@ -221,6 +227,6 @@ def _with_group(rows: DataFrame, keys: list[str], min_size: int = 1, **values: C
     return join_group_values(rows, large_enough, keys, "group_size")
 
 
-def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
-    joined = nodes.join(components, "node", "left")
-    return joined.withColumn("component", F.coalesce("component", "node"))
+def _with_lone_nodes(nodes: DataFrame) -> DataFrame:
+    """Make each node without a `component` the first of its own."""
+    return nodes.withColumn("component", F.coalesce("component", "node"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.llm import components, near_duplicates
+from postlens.llm import components, hot_keys, near_duplicates
 from postlens.llm.bag_minhash import Bags
 from postlens.llm.components import connected_components
 from postlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
@@ -17,6 +17,11 @@ from postlens.session import literal_table
 from tests.llm.corpus import edited, numbered, odd_documents, plain_rows, prose, table, words
 
 
+@pytest.fixture(autouse=True)
+def small_groups_count_as_hot(monkeypatch):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 2)
+
+
 def shingles(text: str | None) -> Counter:
     found = words(text)
     return Counter(tuple(found[start : start + 5]) for start in range(max(1, len(found) - 4)))
