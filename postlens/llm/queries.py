@@ -16,7 +16,7 @@ from postlens.llm.neighbours import build_index, search
 from postlens.llm.packing import pack_documents
 from postlens.llm.quality import quality_verdicts
 from postlens.llm.sharding import assign_shards
-from postlens.llm.staging import store
+from postlens.llm.staging import scratch_tables, store
 from postlens.llm.tables import read_table
 from postlens.llm.toxicity import REJECTION_SCORE, ToxicityModel
 from postlens.llm.warc import read_archives, resolve_revisits, write_archives
@@ -71,10 +71,10 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What comes back for each page when all are written as WARC archives and read again."""
-    with Storage(spark).scratch_folder("warc") as folder:
+    with Storage(spark).scratch_folder("warc") as folder, scratch_tables(spark) as scratch:
         write_archives(read_table(spark, sf_dir, "pages"), f"{folder}/archives")
         records = store(
-            read_archives(spark, f"{folder}/archives")
+            read_archives(spark, f"{folder}/archives", scratch)
             .withColumn("payload_bytes", F.length("payload").cast("long"))
             .withColumn("payload_digest", F.sha2("payload", 256))
             .drop("payload", "url", "file")

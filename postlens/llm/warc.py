@@ -2,7 +2,8 @@
 
 A long response is stored as a first segment and continuation records, which may lie in different
 files. The reader brings the segments of each origin together, orders them by number, verifies their
-total length and removes the chunked transfer framing. Only segmented records are shuffled.
+total length and removes the chunked transfer framing. Each file is parsed once, and only segmented
+records are shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from postlens.llm import warc_records as records
 from postlens.llm.arrays import BLOCK_BYTES, text_blocks
-from postlens.llm.staging import store
+from postlens.llm.hot_keys import salted_join
+from postlens.llm.staging import Store, store
 from postlens.llm.warc_records import DamagedRecord
 from postlens.operators.groups import broadcast_if_small
 
@@ -55,6 +57,8 @@ SEGMENT = pa.schema(
         "file": pa.string(),
     }
 )
+# What a file holds: in each row either a whole record or one segment of a longer one.
+PARSED = pa.schema({"record": pa.struct(RECORD), "segment": pa.struct(SEGMENT)})
 
 
 def write_archives(
@@ -96,16 +100,17 @@ def write_archives(
     writer.text(folder, compression="none", lineSep="\0")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(spark: SparkSession, folder: str, store: Store = store) -> DataFrame:
     """One row of `RECORD` for each logical record in a folder of WARC files of under 2 GB each.
 
     `payload` is a response's HTTP body, null for a revisit, and the block of any other record. A
     record with a missing segment, a wrong total length or digest, or broken framing has no payload
-    and says why in `error`. So does one row for the unreadable rest of a damaged file.
+    and says why in `error`. So does one row for the unreadable rest of a damaged file. The parsed
+    files go to `store`, whose table must last as long as the result is used.
     """
     files = spark.read.format("binaryFile").load(folder).select("path", "content")
-    whole = _map_rows(files, _unsegmented_records, RECORD)
-    segments = _map_rows(files, _segments, SEGMENT)
+    parsed = store(_map_rows(files, _parsed, PARSED))
+    whole, segments = (parsed.dropna(subset=kind).select(f"{kind}.*") for kind in PARSED.names)
     in_order = segments.repartition("origin_id").sortWithinPartitions("origin_id", "number", "file")
     return whole.unionByName(_map_rows(in_order, _reassembled_records, RECORD))
 
@@ -113,7 +118,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(stored_records: DataFrame, **from_original: Column) -> DataFrame:
     """Set each revisit's columns in `from_original` to their values at the record it refers to.
 
-    They are null if that record is missing. The records are read three times, so store them first.
+    They are null if that record is missing. The revisits of one page spread over many tasks. The
+    records are read several times, so store them first.
     """
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     values = F.struct(*(column.alias(name) for name, column in from_original.items()))
@@ -123,8 +129,7 @@ def resolve_revisits(stored_records: DataFrame, **from_original: Column) -> Data
         .agg(F.first(values).alias("original"))
     )
     revisits = (
-        stored_records.where(is_revisit)
-        .join(originals, "refers_to", "left")
+        salted_join(stored_records.where(is_revisit), originals, "refers_to", "record_id", "left")
         .withColumns({name: F.col("original")[name] for name in from_original})
         .drop("original")
     )
@@ -176,27 +181,22 @@ def _without_last_zero(member: bytes) -> bytes:
     return (member + zlib.compress(b"", wbits=16 + zlib.MAX_WBITS) if member[-1] else member)[:-1]
 
 
-def _unsegmented_records(files: Iterable[dict]) -> Iterator[dict]:
+def _parsed(files: Iterable[dict]) -> Iterator[dict]:
     for file in files:
         try:
             for headers, block in records.parse_records(file["content"]):
-                if records.number(headers, "warc-segment-number") is None:
-                    yield _logical_record([{"headers": headers, "block": block}], file["path"])
+                part = {"headers": headers, "block": block, "file": file["path"]}
+                number = records.number(headers, "warc-segment-number")
+                if number is None:
+                    yield {"record": _logical_record([part])}
+                else:
+                    yield {"segment": part | {"origin_id": _origin_id(headers), "number": number}}
         except DamagedRecord as error:
-            yield {"file": file["path"], "error": str(error)}
+            yield {"record": {"file": file["path"], "error": str(error)}}
 
 
-def _segments(files: Iterable[dict]) -> Iterator[dict]:
-    for file in files:
-        try:
-            for headers, block in records.parse_records(file["content"]):
-                number = records.number(headers, "warc-segment-number")
-                if number is not None:
-                    origin_id = headers.get("warc-segment-origin-id", headers.get("warc-record-id"))
-                    fields = (origin_id, number, headers, block, file["path"])
-                    yield dict(zip(SEGMENT.names, fields, strict=True))
-        except DamagedRecord:
-            continue  # `_unsegmented_records` meets the same damage and reports it.
+def _origin_id(headers: dict[str, str]) -> str | None:
+    return headers.get("warc-segment-origin-id", headers.get("warc-record-id"))
 
 
 def _reassembled_records(ordered_segments: Iterable[dict]) -> Iterator[dict]:
@@ -207,19 +207,19 @@ def _reassembled_records(ordered_segments: Iterable[dict]) -> Iterator[dict]:
             segments.append(next(copies))
             if number == 1:
                 n_records += sum(1 for _ in copies)
-        record = _logical_record(segments, segments[0]["file"])
+        record = _logical_record(segments)
         yield from (record for _ in range(n_records))
 
 
-def _logical_record(segments: list[dict], file: str) -> dict:
+def _logical_record(segments: list[dict]) -> dict:
     headers = segments[0]["headers"]
     record = {
-        "record_id": headers.get("warc-segment-origin-id", headers.get("warc-record-id")),
+        "record_id": _origin_id(headers),
         "record_type": headers.get("warc-type"),
         "url": headers.get("warc-target-uri"),
         "refers_to": headers.get("warc-refers-to"),
         "n_segments": len(segments),
-        "file": file,
+        "file": segments[0]["file"],
     }
     try:
         record["page_id"] = records.number(headers, "page-id")
@@ -263,10 +263,16 @@ def _map_rows(
         pending, size = [], 0
         for row in convert(rows):
             pending.append(row)
-            size += sum(len(value) for value in row.values() if isinstance(value, bytes | str))
+            size += _size(row)
             if size >= BLOCK_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, schema)
                 pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
     return frame.mapInArrow(run, from_arrow_schema(schema))
+
+
+def _size(value: object) -> int:
+    if isinstance(value, dict):
+        return sum(map(_size, value.values()))
+    return len(value) if isinstance(value, bytes | str) else 0

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from postlens.llm import hot_keys
 from postlens.llm import warc_records as records
 from postlens.llm.queries import archived_pages
 from postlens.llm.warc import read_archives, write_archives
@@ -47,7 +48,8 @@ def test_pages_come_back_whole_from_segments_in_many_files(spark, output):
 
 
 @pytest.mark.parametrize("pages", [PAGES, []])
-def test_revisits_are_resolved_to_the_smallest_page(spark, output, pages):
+def test_revisits_are_resolved_to_the_smallest_page(spark, output, monkeypatch, pages):
+    monkeypatch.setattr(hot_keys, "ROWS_PER_SALT", 1)
     table(spark, pages, "pages").write.parquet(f"{output}/pages.parquet")
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in pages]
     assert Counter(row[:5] for row in archived_pages(spark, output).collect()) == Counter(
@@ -62,6 +64,13 @@ def test_revisits_are_resolved_to_the_smallest_page(spark, output, pages):
     )
 
 
+def test_the_records_do_not_go_back_to_the_archives(spark, output):
+    write_archives(table(spark, PAGES, "pages"), output)
+    found = read_archives(spark, output)
+    assert not any(output in file for file in found.inputFiles())
+    assert found.count() == len(PAGES)
+
+
 def test_damage_is_reported_and_spares_the_other_records(spark, tmp_path):
     framed = records.HTTP_HEAD + b"3;note=x\r\nabc\r\nA\r\n0123456789\r\n0\r\nTrailer: 1\r\n\r\n"
     cuts = [framed[:30], framed[30:-20], framed[-20:]]
