@@ -3,6 +3,8 @@
 Documents are cut into pieces that fit a sequence. Groups of bounded size are packed side by side,
 longest item first, each into the fullest sequence that has room. Nearly full sequences are final.
 The others are the items of the next level, where fewer groups mix the leftovers of many.
+
+Only lengths go through the levels. Token ids wait in a stored table until their places are known.
 """
 
 from __future__ import annotations
@@ -19,15 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlens.llm.arrays import offsets_of, owners_of, ranges, text_blocks
-from postlens.llm.staging import scratch_tables, store
+from postlens.llm.staging import Store, scratch_tables, shuffle_partitions, store
 from postlens.llm.tokenizing import shared_encoder
 from postlens.session import union_all
 from postlens.sources.storage import Storage
 
 PIECE = ["doc_id", "piece", "start", "length", "ids_crc32"]
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
-# A group has about this many items, or fewer if they could carry more than this many token ids.
-GROUP_ITEMS, GROUP_IDS = 20_000, 2**24
+# A group has about this many items, and a task joins about this many token ids with their places.
+GROUP_ITEMS, TASK_IDS = 20_000, 2**24
 # A sequence with at most this share of padding is final.
 FULL_SLACK = 0.001
 # Levels go on while they save at least this share of the sequences that they are given.
@@ -65,22 +67,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_items: int = GROUP_ITEMS
     Ties between equal lengths go by id. Beyond one group, which pieces meet depends on how they are
     partitioned, so the same files give the same sequences. No pieces give no rows.
     """
-    spark = pieces.sparkSession
-    with scratch_tables(spark) as scratch:
-        items = scratch(_as_items(pieces))
-        n_items, final = items.count(), []
-        is_full = F.col("fill") >= capacity * (1 - FULL_SLACK)
-        while n_items:
-            n_groups = math.ceil(n_items / group_items)
-            packed = scratch(_pack_level(items, len(final), n_groups, capacity))
-            final.append(packed.where(is_full))
-            items = packed.where(~is_full)
-            heads = packed.where(F.col("offset") == 0)
-            n_sequences, n_open = heads.agg(F.count("*"), F.count_if(~is_full)).first()
-            if n_groups == 1 or n_sequences > n_items * (1 - MIN_SAVING):
-                break
-            n_items = n_open
-        return store(union_all([*final, items]).drop("fill"))
+    with scratch_tables(pieces.sparkSession) as scratch:
+        # An entry names the row and not its content, as any number of pieces can be equal.
+        entries = scratch(pieces.withColumn("entry", F.monotonically_increasing_id()))
+        placed = _places(entries.select("entry", *PIECE), capacity, group_items, scratch)
+        if "ids" in pieces.columns:
+            placed = _with_ids(placed, entries)
+        return store(placed.select(*pieces.columns, "sequence_id", "offset"))
 
 
 def pack_documents(
@@ -90,10 +83,11 @@ def pack_documents(
     end_id: int = 0,
     with_ids: bool = False,
 ) -> DataFrame:
-    """Every piece of every document with its place in a sequence. Other columns are not kept."""
-    pieces = cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids)
-    fitting = max(2, GROUP_IDS // capacity) if with_ids else GROUP_ITEMS
-    return pack_pieces(pieces, capacity, min(GROUP_ITEMS, fitting))
+    """Every piece of every document with its place in a sequence. Other columns are not kept.
+
+    The places are the same with and without ids. See `cut_pieces` and `pack_pieces` for odd rows.
+    """
+    return pack_pieces(cut_pieces(docs, tokenizer_file, capacity, end_id, with_ids), capacity)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -151,16 +145,32 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     )
 
 
-def _as_items(pieces: DataFrame) -> DataFrame:
-    """Every piece as a sequence of its own, under a provisional id that deals it to a group."""
-    # The id names the row and not its content, as any number of pieces can be equal.
-    return pieces.withColumns(
-        {
-            "sequence_id": F.monotonically_increasing_id(),
-            "offset": F.lit(0).cast("long"),
-            "fill": F.col("length"),
-        }
+def _places(entries: DataFrame, capacity: int, group_items: int, scratch: Store) -> DataFrame:
+    """Pack level by level, starting with every piece as a sequence of its own."""
+    items = entries.withColumns(
+        {"sequence_id": F.col("entry"), "offset": F.lit(0).cast("long"), "fill": F.col("length")}
     )
+    n_items, final = items.count(), []
+    is_full = F.col("fill") >= capacity * (1 - FULL_SLACK)
+    while n_items:
+        n_groups = math.ceil(n_items / group_items)
+        packed = scratch(_pack_level(items, len(final), n_groups, capacity))
+        final.append(packed.where(is_full))
+        items = packed.where(~is_full)
+        heads = packed.where(F.col("offset") == 0)
+        n_sequences, n_open = heads.agg(F.count("*"), F.count_if(~is_full)).first()
+        if n_groups == 1 or n_sequences > n_items * (1 - MIN_SAVING):
+            break
+        n_items = n_open
+    return union_all([*final, items])
+
+
+def _with_ids(placed: DataFrame, entries: DataFrame) -> DataFrame:
+    """Stream the ids past a hash table of their places, in as many tasks as their number needs."""
+    n_ids = entries.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(shuffle_partitions(entries.sparkSession), math.ceil(n_ids / TASK_IDS))
+    ids = entries.select("entry", "ids").repartition(n_tasks, "entry")
+    return ids.join(placed.repartition(n_tasks, "entry").hint("shuffle_hash"), "entry")
 
 
 def _pack_level(items: DataFrame, level: int, n_groups: int, capacity: int) -> DataFrame:

@@ -47,6 +47,39 @@ def test_an_item_goes_to_the_fullest_bin_with_room():
     assert (openers.tolist(), offsets.tolist()) == ([2, 1, 2, 2], [9, 0, 0, 5])
 
 
+def plain_best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
+    """The bins' items. Of equally full bins, the one that was added to last is taken."""
+    bins: list[list[int]] = []
+    for item in sorted(range(len(sizes)), key=lambda item: -sizes[item]):
+        fills = [(sum(sizes[one] for one in held), place) for place, held in enumerate(bins)]
+        fitting = [(fill, place) for fill, place in fills if fill + sizes[item] <= capacity]
+        bins.append([*(bins.pop(max(fitting)[1]) if fitting else []), item])
+    return bins
+
+
+@settings(deadline=None, database=None, derandomize=True, max_examples=200)
+@given(st.lists(st.integers(1, 20), max_size=40))
+def test_best_fit_equals_trying_every_bin(sizes):
+    openers, offsets = packing.best_fit(np.array(sizes, int), capacity=20)
+    for held in plain_best_fit(sizes, capacity=20):
+        assert openers[held].tolist() == [held[0]] * len(held)
+        assert offsets[held].tolist() == [0, *np.cumsum([sizes[one] for one in held[:-1]])]
+
+
+def test_token_ids_stay_out_of_the_levels_and_change_no_place(spark, monkeypatch):
+    def watching(items, *settings):
+        carried.update(items.columns)
+        return pack_level(items, *settings)
+
+    carried, pack_level, rng = set(), packing._pack_level, random.Random(8)
+    monkeypatch.setattr(packing, "_pack_level", watching)
+    docs = table(spark, numbered(prose(rng, rng.randint(1, 60)) for _ in range(120)) * 2)
+    pieces = packing.cut_pieces(docs, tokenizer_file(), 128, 0, with_ids=True)
+    whole, bare = (packing.pack_pieces(one, 128, 100) for one in (pieces, pieces.drop("ids")))
+    assert Counter(whole.drop("ids").collect()) == Counter(bare.collect())
+    assert "length" in carried and "ids" not in carried
+
+
 def test_sequences_hold_every_token_once_with_little_padding(spark):
     rng, capacity = random.Random(3), 256
     rows = numbered(prose(rng, rng.randint(1, 150)) for _ in range(600)) + odd_documents()
