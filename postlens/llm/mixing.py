@@ -6,7 +6,10 @@ the source's target. Sorted by that time, every beginning of the stream holds th
 target proportions, up to one document each. The stream is cut off at the budget.
 
 Documents are taken whole. One without words, such as a null text, is never taken. The null source
-is a source like any other, and each of several repeated rows is a document of its own.
+is a source like any other, and each of several repeated rows is a document of its own. Equal finish
+times go by id, null last, then by a hash of text and source. A text of any length counts with all
+its words; if it does not fit the rest of the budget, the stream ends before it. Other columns play
+no part, whatever their names. No documents give no rows.
 """
 
 from __future__ import annotations

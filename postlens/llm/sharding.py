@@ -78,7 +78,8 @@ def assign_shards(
     Rows are numbered along `order`, nulls first. The permuted number p goes to shard
     p mod `n_shards` and slot p div `n_shards`, so the shards' row counts are at most one apart.
     The result does not depend on partitioning, except that rows that tie in `order`, such as
-    repeated ones, may swap their places. Other columns may hold anything; no rows give no rows.
+    repeated ones, may swap their places. The two results take the place of columns with their
+    names. All others pass unchanged, be they null, empty or very long. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard")

@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from postlens.llm.documents import KEY, keyed
 from postlens.llm.mixing import Recipe, mix_documents, mix_plan, named_weights
-from postlens.llm.queries import RECIPE
+from postlens.llm.queries import RECIPE, source_mix
 from tests.llm.corpus import document, odd_documents, plain_rows, prose, table, words
 
 
@@ -53,6 +55,41 @@ def test_each_source_comes_within_one_document_of_its_target(spark):
     assert Counter(rerun.collect()) == Counter(plan)
 
 
+def served_one_by_one(queues: dict, budget: float) -> list[tuple]:
+    """The `(doc_id, size)` that are sent if the queue whose head would finish first always goes."""
+    sizes = {name: sum(size for _, size in queue) for name, queue in queues.items()}
+    targets, sent, stream = reshared_targets(sizes, budget), Counter(), []
+    waiting = {name: [one for one in queue * 2 if one[1]] for name, queue in queues.items()}
+
+    def finish(name: str | None) -> tuple:
+        doc_id, size = waiting[name][0]
+        return (sent[name] + size) / targets[name], doc_id
+
+    while ready := [name for name in waiting if waiting[name] and sent[name] < targets[name]]:
+        name = min(ready, key=finish)
+        sent[name] += waiting[name][0][1]
+        if sent.total() > budget:
+            break
+        stream.append(waiting[name].pop(0))
+    return stream
+
+
+def test_the_stream_equals_serving_the_queues_one_document_at_a_time(spark, output):
+    rng, names = random.Random(9), ["hot"] * 4 + ["a", "b", "c", None]
+    texts = [prose(rng, rng.randint(0, 40)) for _ in range(200)]
+    docs = table(spark, [document(n, one, source=rng.choice(names)) for n, one in enumerate(texts)])
+    queues = defaultdict(list)
+    for row, *_ in keyed(docs, "source").orderBy(F.xxhash64(F.lit(RECIPE.seed), *KEY)).collect():
+        queues[row.source].append((row.doc_id, len(words(row.text))))
+    stream = served_one_by_one(queues, budget=1.5 * sum(len(words(text)) for text in texts))
+
+    mixed = mix_documents(docs, RECIPE, "position").orderBy("position")
+    assert [row.doc_id for row in mixed.collect()] == [doc_id for doc_id, _ in stream]
+    docs.write.parquet(f"{output}/documents.parquet")
+    taken = {row.doc_id: row.taken for row in source_mix(spark, output).collect() if row.taken}
+    assert taken == {doc_id: size * times for (doc_id, size), times in Counter(stream).items()}
+
+
 def test_every_beginning_of_the_stream_has_the_target_proportions(spark):
     rows = [document(n, f"text {n}", source=name) for n, name in enumerate(["a", "b", "c"] * 60)]
     rows += [rows[0], document(None, None, source="a")]
