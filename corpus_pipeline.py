@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stored stages.
 
 Every stage takes a session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns that they were given.
+input tables. All but the last return the columns that they were given, whatever their names. Each
+reads texts of any length whole, and gives no rows for no documents.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove lines that are similar to an earlier one, and the documents that lose all their words.
 
     `n_chars` is counted anew where a text changes. Documents that never had words pass unchanged,
-    and repeated rows get the same result.
+    null texts among them, and repeated rows get the same result. Null ids come last, and rows that
+    tie in id are ordered by a hash of their text.
     """
     cleaned = remove_repeated_lines(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_changed = F.size("removed_lines") > 0
@@ -46,7 +48,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of near duplicates: that with the smallest id, null last.
 
-    Repeated rows are one class, and so are all texts without words.
+    Repeated rows are one class, and so are all texts without words, null or empty. A hash of the
+    text decides between rows that tie in id.
     """
     return drop_near_duplicates(docs)
 
@@ -54,7 +57,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the production recipe takes it: never, once or twice.
 
-    Texts without words are never taken, and the null source is a source of its own.
+    Texts without words, null or empty, are never taken, and the null source is a source of its own.
+    Each of several repeated rows counts, and equal finish times go by id.
     """
     return mix_documents(docs, RECIPE)
 
@@ -62,7 +66,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of every row, repeats included, with their places in the training sequences.
 
-    They carry their token `ids`, because the texts that they were cut from are not kept.
+    They carry their token `ids`, because the texts that they were cut from are not kept. A null or
+    empty text is the end id alone, a long one gives many pieces, and equal lengths go by id.
     """
     return pack_documents(docs, tokenizer_file(), with_ids=True)
 
