@@ -6,25 +6,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlens.functions.times import epoch_day
-from postlens.operators import rank_blocks
-from postlens.operators.groups import broadcast_if_small, top_per_group
-from postlens.operators.metrics import METRICS_SCHEMA, best_first
+from postlens.operators import leaders, rank_blocks
+from postlens.operators.metrics import METRICS_SCHEMA
 from postlens.operators.posts import FETCH_ORDER, latest_versions, normalize
 from postlens.operators.selection import DEFAULT_POST_LIMIT
 from postlens.operators.sentiment import score_posts
 from postlens.session import checkpoint
 from postlens.sources import schemas
+from postlens.sources.id_index import IdIndex
 from postlens.sources.snapshots import SnapshotTable
 from postlens.sources.tables import Tables
 
 _FETCH = "fetched_at timestamp_ntz, fetch_id bigint"
 CURRENT_POSTS = f"{schemas.POST}, first_fetched_at timestamp_ntz, {_FETCH}"
 CURRENT_VOTES = f"id string, community string, title string, score bigint, {_FETCH}"
-RANKING = "community string, post_rank int, id string, title string, score bigint"
+PLACES = f"id string, community string, score bigint, {_FETCH}"
+RANKING = "community string, post_rank int, id string, title string, score bigint, is_whole boolean"
 
 COMMUNITY_BUCKETS = 4096
 # A batch with this many posts for each stored block would open nearly all of them.
 REBUILD_POSTS_PER_BLOCK = 0.5
+# A stored ranking has up to this many times the posts that it shows. The rest are its reserve.
+RANKING_DEPTH = 2
 
 
 class LatestPosts:
@@ -36,10 +39,12 @@ class LatestPosts:
         spark = tables.spark
         day = epoch_day(F.col("created_utc"))
         self.posts = SnapshotTable(spark, f"{output}/posts", CURRENT_POSTS, day)
+        entry = "id string, created_utc timestamp_ntz"
+        self._index = IdIndex(spark, f"{output}/post_ids", self.posts, entry)
 
     def process(self, batch: DataFrame) -> None:
         fetches = normalize(batch).withColumn("first_fetched_at", F.col("fetched_at"))
-        _keep_latest(self.posts, fetches, first_fetched_at=F.min("first_fetched_at"))
+        _keep_latest(self.posts, self._index, fetches, first_fetched_at=F.min("first_fetched_at"))
 
     def result(self) -> DataFrame:
         posts = self.posts.read()
@@ -61,6 +66,7 @@ class CommunityMetrics:
         schema = f"community string, {METRICS_SCHEMA}"
         self.blocks = SnapshotTable(spark, f"{output}/blocks", rank_blocks.BLOCKS, _bucket())
         self.metrics = SnapshotTable(spark, f"{output}/metrics", schema, _bucket())
+        self._index = IdIndex(spark, f"{output}/places", self.blocks, PLACES, rank_blocks.posts_in)
         self._words = tables.words
 
     def process(self, batch: DataFrame) -> None:
@@ -69,28 +75,30 @@ class CommunityMetrics:
     def update(self, scored: DataFrame) -> None:
         """Apply fetches that are scored already, at most one for each post."""
         fetched = checkpoint(scored.select("community", *rank_blocks.POST))
-        n_fetched, stored = fetched.count(), self.blocks.read()
+        n_fetched = fetched.count()
         if n_fetched > REBUILD_POSTS_PER_BLOCK * self.blocks.version().n_rows():
-            current = latest_versions(rank_blocks.posts_in(stored).union(fetched))
+            current = latest_versions(rank_blocks.posts_in(self.blocks.read()).union(fetched))
             self.blocks.overwrite(rank_blocks.to_blocks(current))
         elif n_fetched:
-            self._move(stored, fetched, n_fetched)
+            self._move(fetched)
         self.metrics.refresh_from(self.blocks, rank_blocks.block_metrics)
 
     def result(self) -> DataFrame:
         return self.metrics.read()
 
-    def _move(self, stored: DataFrame, fetched: DataFrame, n_fetched: int) -> None:
-        ids = broadcast_if_small(fetched.select("id"), n_fetched)
+    def _move(self, fetched: DataFrame) -> None:
         place, order = F.struct("community", "score", "id"), F.struct(*FETCH_ORDER)
-        known = rank_blocks.posts_in(stored).join(ids, "id", "left_semi")
+        known = self._index.find(fetched)
         earlier = known.select("id", place.alias("old_place"), order.alias("old_order"))
         is_newer = F.col("old_order").isNull() | (order > F.col("old_order"))
         arrived = checkpoint(fetched.join(earlier.hint("merge"), "id", "left").where(is_newer))
         places = arrived.select(F.inline(F.array_compact(F.array(place, "old_place"))))
+        touched = self.blocks.partitions_of(places)
+        around = rank_blocks.blocks_around(self.blocks.read(touched), places)
         self.blocks.upsert(
-            rank_blocks.blocks_around(stored, places).union(arrived.select("id")),
+            around.union(arrived.select("id")),
             lambda opened, _: rank_blocks.with_arrivals(opened, arrived),
+            touched,
         )
 
 
@@ -98,6 +106,8 @@ class TopPosts:
     """Keeps each community's best posts in `ranking`.
 
     Scores can fall, so the votes of all posts are stored and not only those of the current top.
+    A batch ranks its own posts among the stored leaders. The votes of a bucket of communities are
+    ranked anew only when one of them has used up its reserve.
     """
 
     feed = "post_fetches"
@@ -106,25 +116,39 @@ class TopPosts:
         spark = tables.spark
         self.votes = SnapshotTable(spark, f"{output}/votes", CURRENT_VOTES, _bucket())
         self.ranking = SnapshotTable(spark, f"{output}/ranking", RANKING, _bucket())
+        entry = "id string, community string"
+        self._index = IdIndex(spark, f"{output}/vote_ids", self.votes, entry)
         self._limit = limit
 
     def process(self, batch: DataFrame) -> None:
-        _keep_latest(self.votes, batch)
-        self.ranking.refresh_from(self.votes, self._rank)
+        _keep_latest(self.votes, self._index, batch)
+        self.ranking.refresh_from(self.votes, lambda _: self._changed_leaders())
 
     def result(self) -> DataFrame:
-        return self.ranking.read()
+        return self.ranking.read().where(F.col("post_rank") <= self._limit).drop("is_whole")
 
-    def _rank(self, votes: DataFrame) -> DataFrame:
-        return top_per_group(votes, ["community"], best_first(), self._limit, "post_rank")
+    def _changed_leaders(self) -> DataFrame:
+        """The leaders of the buckets whose votes have changed since the ranking was written."""
+        seen, depth = self.ranking.version().source_version, RANKING_DEPTH * self._limit
+        stale = self.votes.version().changed_after(seen)
+        before, changed = self.ranking.read(stale), self.votes.read(stale, after=seen)
+        after = checkpoint(leaders.with_changes(before, changed.drop(*FETCH_ORDER), depth))
+        drained = self.votes.partitions_of(leaders.exhausted(before, after, self._limit))
+        if not drained:
+            return after
+        refilled = leaders.leaders_of(self.votes.read(drained).drop(*FETCH_ORDER), depth)
+        return after.where(~_bucket().isin(*drained)).unionByName(refilled)
 
 
 def _bucket() -> Column:
     return F.pmod(F.xxhash64("community"), F.lit(COMMUNITY_BUCKETS))
 
 
-def _keep_latest(table: SnapshotTable, fetches: DataFrame, **aggregates: Column) -> None:
+def _keep_latest(
+    table: SnapshotTable, index: IdIndex, fetches: DataFrame, **aggregates: Column
+) -> None:
     def merge(stored: DataFrame, fetched: DataFrame) -> DataFrame:
         return latest_versions(stored.unionByName(fetched), **aggregates)
 
-    table.upsert(latest_versions(fetches.select(table.columns), **aggregates), merge)
+    changes = latest_versions(fetches.select(table.columns), **aggregates)
+    table.upsert(changes, merge, index.partitions_with(changes))

@@ -9,6 +9,7 @@ import pytest
 
 from postlens.operators import groups, ordering, rank_blocks
 from postlens.operators.metrics import group_metrics
+from postlens.sources import id_index
 from postlens.streaming.latest import CommunityMetrics
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import FIRST_FETCH
@@ -77,6 +78,7 @@ def test_every_batch_equals_a_rebuild(feed, monkeypatch):
 
 
 def test_a_replaced_version_leaves_no_trace_and_a_late_one_changes_nothing(feed, monkeypatch):
+    monkeypatch.setattr(id_index, "ROW_GROUP_ENTRIES", 1)
     rng = random.Random(1)
     alike = [version(rng, number, combined_sentiment=0.7) for number in range(80)]
     extreme = {"combined_sentiment": -1.0, "score": 2**40}
