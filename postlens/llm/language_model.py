@@ -2,7 +2,7 @@
 
 Spark counts the n-grams of all documents into shards, each a sorted array of 64-bit hashes with
 their counts. The model grows with the corpus and is never in one place: to be scored, a block of
-texts asks every shard for the entries that it needs.
+texts asks the shards for the entries that it needs, through `relays` if they are many.
 
 A document is one sentence. The hash 0 stands for its boundaries. An n-gram of the highest order
 that only one document has is pruned, like a shorter one that follows only one word, and its count
@@ -29,9 +29,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlens.llm import relays
 from postlens.llm.arrays import Words, offsets_of, owners_of, run_starts, text_blocks
 from postlens.llm.documents import KEY, keyed
-from postlens.llm.staging import scratch_tables, store
+from postlens.llm.relays import ADDRESS, CARRIED, PARTS, cut, part_rows
+from postlens.llm.staging import Store, scratch_tables, store
 from postlens.llm.tallies import Tally, key_hashes, pack, unpack
 from postlens.session import union_all
 from postlens.sources.storage import Storage
@@ -51,9 +53,7 @@ FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
 # The model has two tables per order. `GRAMS` holds counts. `CONTEXTS` holds the total count after a
 # context, the pruned part of it, and how many of the other n-grams have a count of 1, 2 and more.
 GRAMS, CONTEXTS = "grams", "contexts"
-_SUFFIXES, _FREQUENCIES, _TEXTS = "suffixes", "frequencies", "texts"
-_ADDRESS = ["table", "order", "shard"]
-_PARTS = "table string, order long, shard long, block long, data binary"
+_SUFFIXES, _FREQUENCIES = "suffixes", "frequencies"
 
 
 @dataclass(frozen=True)
@@ -105,9 +105,11 @@ class KneserNeyModel:
         A document in a language that the model lacks gets no row.
         """
         texts = keyed(docs, "lang").select(*KEY, "row.lang", "row.text")
-        wave = F.pmod("digest", F.lit(n_waves))
-        with scratch_tables(docs.sparkSession) as scratch:
-            scored = [scratch(self._scored(texts.where(wave == one))) for one in range(n_waves)]
+        spark, wave, scored = docs.sparkSession, F.pmod("digest", F.lit(n_waves)), []
+        with scratch_tables(spark) as scratch:
+            for one in range(n_waves):
+                with scratch_tables(spark) as within_wave:
+                    scored.append(scratch(self._scored(texts.where(wave == one), within_wave)))
             return store(union_all(scored).dropDuplicates(KEY))
 
     def save(self, folder: str) -> None:
@@ -118,29 +120,22 @@ class KneserNeyModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KneserNeyModel:
         settings = json.loads(Storage(spark).read_text(f"{folder}/model.json"))
-        return cls(spark.read.schema(_PARTS).parquet(f"{folder}/shards"), **settings)
+        return cls(spark.read.schema(PARTS).parquet(f"{folder}/shards"), **settings)
 
-    def _scored(self, texts: DataFrame) -> DataFrame:
-        languages, n_shards, order = self.languages, self.n_shards, len(self.discounts_by_order)
+    def _scored(self, texts: DataFrame, scratch: Store) -> DataFrame:
+        languages, order = self.languages, len(self.discounts_by_order)
+        n_ranges = relays.range_counts(self.n_shards)[0]
         sizes, discounts = np.array(self.vocabulary_sizes), np.array(self.discounts_by_order)
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, block in enumerate(_blocks(batches, languages)):
                 name = TaskContext.get().partitionId() << 32 | number
-                requests = _requests(_CodedBlock.of(block, order), order, name, n_shards)
-                yield from _part_rows(requests, name).to_batches()
-
-        def answer(requests: pa.Table, shard: pa.Table) -> pa.Table:
-            if not len(shard) or not len(requests):
-                return requests.filter(pc.field("table") == _TEXTS)
-            entries = Tally.gathered(shard["data"])
-            found = [entries.among(Tally.gathered([one]).hashes) for one in requests["data"]]
-            data = pa.array([tally.packed() for tally in found], pa.binary())
-            return requests.drop_columns("data").append_column("data", data)
+                requests = _requests(_CodedBlock.of(block, order), order, name, n_ranges)
+                yield from part_rows(requests, name).to_batches()
 
         # Sorted rows fall into the same blocks when a lost task is repeated.
-        requests = texts.sortWithinPartitions(*KEY).mapInArrow(ask, _PARTS).groupBy(_ADDRESS)
-        answers = requests.cogroup(self.shards.groupBy(_ADDRESS)).applyInArrow(answer, _PARTS)
+        requests = texts.sortWithinPartitions(*KEY).mapInArrow(ask, PARTS)
+        answers = relays.answered(requests, self.shards, self.n_shards, scratch)
         return answers.groupBy("block").applyInArrow(
             lambda parts: _perplexities(parts, sizes, discounts),
             "ordinal long, digest long, perplexity double",
@@ -248,6 +243,7 @@ def _counted(
     texts: DataFrame, languages: list, order: int, n_shards: int, wave: int, n_waves: int
 ) -> DataFrame:
     """Each block's n-grams of one wave, with their count and their documents, counted up to 2."""
+    n_ranges = relays.range_counts(n_shards)[0]
 
     def occurrences(run: _Run, first_owner: int) -> list[np.ndarray]:
         words = _windows(run.padded(order), run.n_words, order)
@@ -266,13 +262,16 @@ def _counted(
             is_shared = changes[bounds[1:] - 1] > changes[bounds[:-1]]
             distinct = Tally(keys).take(by_hash[bounds[:-1]]).keys
             tally = Tally(distinct, [np.diff(bounds), is_shared + np.uint8(1)])
-            yield from _part_rows(_parts(GRAMS, order, tally, n_shards)).to_batches()
+            # Named by its task, a text takes the same relays even if a retry cuts other blocks.
+            sender = TaskContext.get().partitionId()
+            yield from part_rows(cut(GRAMS, order, tally, n_ranges), sender).to_batches()
 
-    return texts.mapInArrow(count, _PARTS)
+    return relays.delivered(texts.mapInArrow(count, PARTS), n_shards)
 
 
 def _summarized(counted: DataFrame, prune: bool, n_shards: int) -> DataFrame:
     """From the counts of one order: its tables, and the continuation counts of the order below."""
+    n_ranges = relays.range_counts(n_shards)[0]
 
     def summarize(parts: pa.Table) -> pa.Table:
         order, grams = parts["order"][0].as_py(), Tally.gathered(parts["data"]).added_up()
@@ -289,9 +288,11 @@ def _summarized(counted: DataFrame, prune: bool, n_shards: int) -> DataFrame:
             suffixes = Tally([language, *words[1:]], [np.ones(len(count), bool)]).added_up()
             # Each different word before a suffix adds to its count and is a witness for it.
             tables.append((_SUFFIXES, order - 1, Tally(suffixes.keys, 2 * suffixes.amounts)))
-        return _part_rows(part for table in tables for part in _parts(*table, n_shards))
+        sent = (part for table in tables for part in cut(*table, n_ranges))
+        return part_rows(sent, parts["shard"][0].as_py())
 
-    return _added_up(counted.groupBy("shard").applyInArrow(summarize, _PARTS))
+    summaries = counted.groupBy("shard").applyInArrow(summarize, PARTS)
+    return _added_up(relays.delivered(summaries, n_shards))
 
 
 def _frequencies(languages: np.ndarray, counts: np.ndarray) -> Tally:
@@ -303,10 +304,10 @@ def _frequencies(languages: np.ndarray, counts: np.ndarray) -> Tally:
 
 def _added_up(parts: DataFrame) -> DataFrame:
     def add_up(group: pa.Table) -> pa.Table:
-        address = [group[name][0].as_py() for name in _ADDRESS]
-        return _part_rows([(*address, Tally.gathered(group["data"]).added_up().packed())])
+        address = [group[name][0].as_py() for name in ADDRESS]
+        return part_rows([(*address, Tally.gathered(group["data"]).added_up().packed())])
 
-    return parts.groupBy(_ADDRESS).applyInArrow(add_up, _PARTS)
+    return parts.groupBy(ADDRESS).applyInArrow(add_up, PARTS)
 
 
 def _discounts(frequencies: Sequence[int]) -> list[float]:
@@ -318,12 +319,12 @@ def _discounts(frequencies: Sequence[int]) -> list[float]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _requests(block: _CodedBlock, highest: int, name: int, n_shards: int) -> Iterator[tuple]:
-    """The hashes that a block needs from each shard. The block itself travels along."""
-    yield _TEXTS, 0, name, block.packed()
+def _requests(block: _CodedBlock, highest: int, name: int, n_ranges: int) -> Iterator[tuple]:
+    """The hashes that a block needs from each range. The block itself travels along."""
+    yield CARRIED, 0, name, block.packed()
     for order, grams, contexts in block.lookups(highest):
         for table, hashes in ((GRAMS, np.sort(grams.hashes)), (CONTEXTS, np.sort(contexts.hashes))):
-            yield from _parts(table, order, Tally([hashes[run_starts(hashes)]]), n_shards)
+            yield from cut(table, order, Tally([hashes[run_starts(hashes)]]), n_ranges)
 
 
 def _perplexities(parts: pa.Table, vocabulary_sizes: np.ndarray, discounts: np.ndarray) -> pa.Table:
@@ -337,7 +338,7 @@ def _perplexities(parts: pa.Table, vocabulary_sizes: np.ndarray, discounts: np.n
             return np.zeros((n_amounts, len(lookup.hashes)))
         return Tally.gathered(answers[table, order]).amounts_at(lookup.hashes)
 
-    block, probability = _CodedBlock.unpacked(answers[_TEXTS, 0][0].as_buffer()), None
+    block, probability = _CodedBlock.unpacked(answers[CARRIED, 0][0].as_buffer()), None
     for order, grams, contexts in block.lookups(len(discounts)):
         if probability is None:
             probability = (1 / (vocabulary_sizes[contexts.languages] + 1))[contexts.by_position]
@@ -352,14 +353,3 @@ def _perplexities(parts: pa.Table, vocabulary_sizes: np.ndarray, discounts: np.n
         probability = (own[grams.by_position] + spare[at] * probability) / total[at]
     surprise = np.add.reduceat(-np.log(probability), offsets_of(block.n_words + 1)[:-1])
     return pa.table([*block.keys, np.exp(surprise / (block.n_words + 1))], [*KEY, "perplexity"])
-
-
-def _parts(table: str, order: int, tally: Tally, n_shards: int) -> Iterator[tuple]:
-    return ((table, order, shard, data) for shard, data in tally.parts(n_shards))
-
-
-def _part_rows(parts: Iterable[tuple], block: int = 0) -> pa.Table:
-    rows = [dict(zip([*_ADDRESS, "data"], part, strict=True), block=block) for part in parts]
-    numbers = dict.fromkeys(["order", "shard", "block"], pa.int64())
-    schema = pa.schema({"table": pa.string(), **numbers, "data": pa.binary()})
-    return pa.Table.from_pylist(rows, schema)

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlens.llm import language_model
+from postlens.llm import language_model, relays
 from postlens.llm.documents import KEY, keyed
 from postlens.llm.language_model import KneserNeyModel
 from postlens.llm.quality import drop_low_quality, quality_verdicts, text_measures
@@ -82,9 +82,15 @@ def test_measures_equal_plain_counting(texts):
         }
 
 
-@pytest.mark.parametrize(("order", "prune"), [(2, True), (3, False)])
-def test_perplexities_equal_the_textbook_formulas(spark, monkeypatch, output, order, prune):
-    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", 40_000)
+@pytest.mark.parametrize(
+    ("order", "prune", "shard_bytes", "fan_out"),
+    [(2, True, 40_000, relays.FAN_OUT), (3, False, 40_000, relays.FAN_OUT), (2, True, 4000, 4)],
+)
+def test_perplexities_equal_the_textbook_formulas(
+    spark, monkeypatch, output, order, prune, shard_bytes, fan_out
+):
+    monkeypatch.setattr(language_model, "SHARD_TEXT_BYTES", shard_bytes)
+    monkeypatch.setattr(relays, "FAN_OUT", fan_out)
     rng = random.Random(10)
     rows = [document(n, prose(rng, n % 81), rng.choice(["en", "de"])) for n in range(200)]
     rows += odd_documents()
