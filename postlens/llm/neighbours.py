@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Every row is indexed, in a shard of bounded size chosen by a hash of its id. Each block of queries
-searches each shard, and the shards' results are merged.
+Every row is indexed, in a shard of bounded size chosen by a hash of its id. A task reads one shard
+once while the blocks of queries stream past it, and the shards' results are merged.
 
 Rows take no part if their id is null, or their vector is null, empty, zero, or has a component that
 is null or not finite. Of rows that share an id, the greatest vector counts. A vector shorter than
@@ -11,6 +11,8 @@ another is read with zeros at its end. Other columns are ignored, and no rows gi
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -72,21 +74,29 @@ def search(index: DataFrame, queries: DataFrame, k: int = 20, beam_width: int =
     """
     n_shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     n_blocks = max(1, math.ceil(queries.count() / BLOCK_QUERIES))
-    n_tasks = min(n_shards * n_blocks, max(n_shards, shuffle_partitions(index.sparkSession)))
-
-    def meeting(rows: DataFrame, shard: Column, block: Column):
-        placed = rows.withColumns({"shard": shard, "block": block})
-        return placed.repartition(2 * n_tasks, "shard", "block").groupBy("shard", "block")
-
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(block) or not len(shard):
-            return FOUND.empty_table()
-        return _nearest_in_shard(block, shard, k, max(beam_width, k + 1))
-
+    # Shards are copied only while they are too few to occupy the cluster.
+    n_lanes = min(n_blocks, math.ceil(shuffle_partitions(index.sparkSession) / n_shards))
+
+    def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = None
+        for batch in batches:
+            if batch["degree"][0].is_valid:
+                shard = _Shard.of(batch)
+            if shard is not None:
+                for block in batch["queries"].drop_null():
+                    asked = pa.Table.from_struct_array(block.values)
+                    yield from _nearest_in_shard(asked, shard, k, max(beam_width, k + 1))
+
+    blocks = _usable(queries).groupBy(_one_of(n_blocks).alias("block"))
+    visits = blocks.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries")).select(
+        "queries", (F.col("block") % n_lanes).alias("lane"), _each_of(n_shards).alias("shard")
+    )
     found = (
-        meeting(_usable(queries), _each_of(n_shards), _one_of(n_blocks))
-        .cogroup(meeting(index, F.col("shard"), _each_of(n_blocks)))
-        .applyInArrow(search_shard, "query_id long, vec_id long, score double")
+        index.withColumn("lane", _each_of(n_lanes))
+        .unionByName(visits, allowMissingColumns=True)
+        .repartitionById(n_shards * n_lanes, F.col("shard") * n_lanes + F.col("lane"))
+        .sortWithinPartitions(F.col("degree").isNull())
+        .mapInArrow(search_shard, "query_id long, vec_id long, score double")
     )
     nearest = top_per_group(found, ["query_id"], [F.desc("score"), F.col("vec_id")], k, "rank")
     return nearest.select("query_id", "rank", "vec_id", "score")
@@ -111,14 +121,28 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _nearest_in_shard(queries: pa.Table, shard: pa.Table, k: int, beam_width: int) -> pa.Table:
-    vectors, ids = _matrix(shard["vectors"][0].values), shard["ids"][0].values
-    graph = Graph(vectors, shard["degree"][0].as_py(), shard["neighbours"][0].values.to_numpy())
+class _Shard(NamedTuple):
+    """The first row of a batch of `INDEX`, ready to be searched."""
+
+    graph: Graph
+    vectors: np.ndarray
+    ids: pa.ListArray
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> _Shard:
+        vectors = _matrix(rows["vectors"][0].values)
+        graph = Graph(vectors, rows["degree"][0].as_py(), rows["neighbours"][0].values.to_numpy())
+        return cls(graph, vectors, rows["ids"][0].values)
+
+
+def _nearest_in_shard(
+    queries: pa.Table, shard: _Shard, k: int, beam_width: int
+) -> Iterator[pa.RecordBatch]:
+    graph, vectors, ids = shard
     components, width = np.ascontiguousarray(vectors.T), vectors.shape[1]
     id_starts, n_ids = ids.offsets.to_numpy(), np.minimum(ids.value_lengths().to_numpy(), k + 1)
     trial = _matrix(queries.sort_by("vec_id")["vector"][:TRIAL_QUERIES].combine_chunks(), width)
     beam_width = _sufficient_beam(graph, _directions(trial), vectors, k, beam_width)
-    parts = []
     for batch in queries.combine_chunks().to_batches(WALKS_AT_ONCE):
         matrix, query_ids = _matrix(batch["vector"], width), batch["vec_id"].to_numpy()
         beams = graph.search(_directions(matrix), beam_width)
@@ -132,8 +156,7 @@ def _nearest_in_shard(queries: pa.Table, shard: pa.Table, k: int, beam_width: in
         order = np.lexsort((found, -score, query))
         order = order[found[order] != query_ids[query[order]]]
         best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        parts.append(pa.record_batch([query_ids[query[best]], found[best], score[best]], FOUND))
-    return pa.Table.from_batches(parts)
+        yield pa.record_batch([query_ids[query[best]], found[best], score[best]], FOUND)
 
 
 def _sufficient_beam(

@@ -49,6 +49,29 @@ def test_merged_shards_reach_the_recall_despite_many_copies(spark, monkeypatch):
     assert np.mean([len({*found[query]} & {*exact(query)}) for query in range(0, 4500, 20)]) > 19
 
 
+def test_many_blocks_of_queries_stream_past_few_copies_of_a_shard(spark, monkeypatch):
+    def counting(count: int):
+        copies.append(count)
+        return each_of(count)
+
+    copies, each_of = [], neighbours._each_of
+    monkeypatch.setattr(neighbours, "_each_of", counting)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 3)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "4")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2000")
+    vectors = np.random.default_rng(3).normal(size=(120, 8))
+    embeddings = session.createDataFrame(
+        pa.table({"vec_id": np.arange(120), "embedding": list(vectors)})
+    )
+    found = sorted(search(build_index(embeddings, shard_rows=30), embeddings, k=5).collect())
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    assert [row.vec_id for row in found] == np.argsort(-scores)[:, :5].ravel().tolist()
+    assert copies == [4, 1], "each block visits the four shards, and no shard is copied"
+
+
 def test_a_crowded_node_keeps_its_best_newcomers_however_late_they_come():
     angles = np.linspace(0, 1.5, 60)
     graph = Graph(np.column_stack((np.cos(angles), np.sin(angles))), degree=2)
