@@ -7,7 +7,8 @@ No bucket is capped, and none is expanded into its pairs:
 1. Texts with equal multisets become one node.
 2. Each node is verified against the first node of its buckets, which settles groups of copies.
 3. In a bucket that still holds several classes, the nodes outside its largest class are compared
-   with all others, in tiles of bounded size that return only the links that join classes.
+   with all others, in tiles of bounded size that return only the links that join classes. A tile
+   first compares signatures, and is sent only the texts that these leave in doubt.
 
 A text of fewer words than a shingle is a single shingle, so texts without words, null ones
 included, are all copies of each other. Repeated rows are copies too. Texts of any length are read
@@ -36,6 +37,7 @@ from postlens.llm.staging import Store, scratch_tables, store
 from postlens.operators.groups import join_group_values
 
 LINKS = "node long, other long"
+TILE = ["anchor", "tile_row", "tile_column"]
 TILE_NODES = 512
 TILE_SHINGLES = 250_000
 
@@ -129,8 +131,12 @@ def _components(
     settled = connected_components(_verified(scratch(pairs), candidates, similarity), scratch)
     placed = _with_lone_nodes(members.select("bucket", "node").join(settled, "node", "left"))
     unsettled = _unsettled(scratch(placed))
-    tiles = _tiled(scratch(unsettled.join(candidates, "node")))
-    further = tiles.groupBy("anchor", "tile_row", "tile_column").applyInArrow(
+    tiles = _tiled(scratch(unsettled.join(candidates.drop("text"), "node")))
+    doubtful = tiles.groupBy(TILE).applyInArrow(
+        lambda tile: _in_doubt(tile, similarity), tiles.schema.toNullable()
+    )
+    spelled = scratch(doubtful).join(candidates.select("node", "text"), "node")
+    further = spelled.groupBy(TILE).applyInArrow(
         lambda tile: _links_in_tile(tile, similarity), LINKS
     )
     return connected_components(settled.union(further), scratch)
@@ -197,13 +203,15 @@ def _tiled(nodes: DataFrame) -> DataFrame:
     return probes.unionByName(partners)
 
 
-def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links that join the class of each probe with that of every partner that it is similar to."""
+def _plausible_pairs(
+    tile: pa.Table, classes: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe with its partners of other `classes` that size and signature do not rule out.
+
+    The caller may merge classes between probes, which spares the later ones those comparisons.
+    """
     signatures = text_bytes(tile["signature"])[0].reshape(len(tile), -1)
-    classes, sizes = tile["component"].to_numpy().copy(), tile["size"].to_numpy()
-    is_probe = tile["is_probe"].to_numpy()
-    bags = cache(lambda: Bags.of_shingles(tile["text"], similarity.shingle_words))
-    nodes, others = [], []
+    sizes, is_probe = tile["size"].to_numpy(), tile["is_probe"].to_numpy()
     for probe in np.flatnonzero(is_probe):
         ratios = np.minimum(sizes, sizes[probe]) / np.maximum(sizes, sizes[probe])
         is_open = ~is_probe & (classes != classes[probe]) & (ratios >= similarity.threshold)
@@ -211,11 +219,28 @@ def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         agreement = np.count_nonzero(signatures[partners] == signatures[probe], axis=1)
         partners = partners[agreement >= similarity.least_agreement]
         if len(partners):
-            overlaps = bags().similarity(np.full(len(partners), probe), partners)
-            joined = np.unique(classes[partners[overlaps >= similarity.threshold]])
-            nodes += [classes[probe]] * len(joined)
-            others += list(joined)
-            classes[np.isin(classes, joined)] = classes[probe]
+            yield probe, partners
+
+
+def _in_doubt(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """The rows that are part of a plausible pair."""
+    is_needed = np.zeros(len(tile), bool)
+    for probe, partners in _plausible_pairs(tile, tile["component"].to_numpy(), similarity):
+        is_needed[probe] = is_needed[partners] = True
+    return tile.filter(is_needed)
+
+
+def _links_in_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    """Links that join the class of each probe with that of every partner that it is similar to."""
+    classes = tile["component"].to_numpy().copy()
+    bags = cache(lambda: Bags.of_shingles(tile["text"], similarity.shingle_words))
+    nodes, others = [], []
+    for probe, partners in _plausible_pairs(tile, classes, similarity):
+        overlaps = bags().similarity(np.full(len(partners), probe), partners)
+        joined = np.unique(classes[partners[overlaps >= similarity.threshold]])
+        nodes += [classes[probe]] * len(joined)
+        others += list(joined)
+        classes[np.isin(classes, joined)] = classes[probe]
     return pa.table({"node": pa.array(nodes, pa.int64()), "other": pa.array(others, pa.int64())})
 
 

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postlens.llm import components, hot_keys, near_duplicates
+from postlens.llm import components, hot_keys, near_duplicates, staging
 from postlens.llm.bag_minhash import Bags
 from postlens.llm.components import connected_components
-from postlens.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from postlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from postlens.llm.staging import store
 from postlens.session import literal_table
 from tests.llm.corpus import edited, numbered, odd_documents, plain_rows, prose, table, words
@@ -95,3 +95,24 @@ def test_classes_equal_those_of_comparing_all_pairs(spark, monkeypatch):
 def test_one_row_of_each_class_stays_with_all_its_columns(spark, rows):
     kept = plain_rows(drop_near_duplicates(table(spark, rows)))
     assert Counter(kept) == Counter(group[0] for group in classes_by_brute_force(rows))
+
+
+def test_tiles_are_sent_only_the_texts_that_signatures_leave_in_doubt(spark, monkeypatch):
+    def counting(frame, folder=None):
+        stored = store(frame, folder)
+        if "anchor" in frame.columns:
+            assert "text" not in frame.columns
+            n_rows.append(stored.count())
+        return stored
+
+    rng, n_rows = random.Random(21), []
+    monkeypatch.setattr(staging, "store", counting)
+    # Pages of one template share bands, but far too few shingles to be linked.
+    template = prose(rng, 100, 10**5)
+    texts = [f"{template} {prose(rng, 100, 10**5)}" for _ in range(150)]
+    texts += [edited(rng, texts[-1], 1)]
+    similarity = Similarity(n_bands=96, band_size=2)
+    classes = near_duplicate_classes(table(spark, numbered(texts)), similarity).collect()
+    assert [row.class_id for row in sorted(classes)] == [*range(150), 149]
+    n_tiled, n_spelled = n_rows
+    assert n_tiled >= 150 and n_spelled == 0
