@@ -14,11 +14,35 @@ from postlens.llm.sharding import FeistelPermutation, assign_shards, write_shard
 from tests.llm.corpus import numbered, odd_documents, plain_rows, table
 
 
+def split_mix(number: int) -> int:
+    # The published constants of SplitMix64.
+    number = (number + 0x9E3779B97F4A7C15) % 2**64
+    number = (number ^ number >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    number = (number ^ number >> 27) * 0x94D049BB133111EB % 2**64
+    return number ^ number >> 31
+
+
+def plain_position(number: int, size: int, seed: int) -> int:
+    """What a data loader would compute for one row, in whole numbers."""
+    half = 1
+    while half * half < size:
+        half *= 2
+    while True:
+        left, right = divmod(number, half)
+        for step in range(8):
+            key = split_mix(split_mix(seed % 2**64) + step)
+            left, right = right, left ^ split_mix(right ^ key) % half
+        number = left * half + right
+        if number < size:
+            return number
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 16, 17, 1000, 4097])
 def test_the_permutation_is_one_to_one_and_can_be_undone(size):
     permutation, numbers = FeistelPermutation(size, seed=-3), np.arange(size)
     positions = permutation.forward(numbers)
     assert sorted(positions) == list(numbers)
+    assert list(positions) == [plain_position(number, size, -3) for number in range(size)]
     assert list(permutation.backward(positions)) == list(numbers)
 
 
@@ -37,7 +61,7 @@ def test_every_row_is_where_the_formula_says_and_is_written_in_slot_order(spark,
     assigned = assign_shards(table(spark, rows), n_shards=7, seed=5)
     assert Counter(plain_rows(assigned)) == Counter(rows)
     placed = {row.slot * 7 + row.shard: row.doc_id for row in assigned.collect()}
-    positions = FeistelPermutation(len(rows), seed=5).forward(range(len(rows)))
+    positions = [plain_position(number, len(rows), seed=5) for number in range(len(rows))]
     ids = sorted((row[0] for row in rows), key=lambda doc_id: (doc_id is not None, doc_id))
     assert [placed[position] for position in positions] == ids
 
