@@ -59,7 +59,9 @@ def fit_seeded_topics(
             state = saved.read(spark, _PROGRESS)
         else:
             state = state.persist()
-        terms = terms.next(_token_counts(state))
+        # The seeds count only some communities, so the first pass shows which tokens are common.
+        counts = _token_counts(state)
+        terms = TermTable.of(counts, n_topics) if number == 1 else terms.next(counts)
         previous.unpersist()
 
     totals = F.lit((terms.totals + SMOOTHING * terms.n_terms).tolist())

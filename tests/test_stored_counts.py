@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from postlens.ml import corpus, task_sums
+from postlens.ml import corpus, seeded_topics, task_sums
 from postlens.ml.topics import TopicModel
 from postlens.queries import inputs
 from postlens.session import checkpoint
 from postlens.sources.tables import Tables
 from tests.compare import assert_same_rows, rows_of
+from tests.test_topics import seeded_weights
 
 LIMITS = pytest.mark.parametrize("limit", [corpus.MAX_BROADCAST_VALUES, 300], ids=["whole", "rare"])
 
@@ -46,3 +47,11 @@ def test_a_fit_collects_its_counts_only_at_the_start_and_the_end(cleaned, monkey
     assert_same_rows(rows_of(stored.terms.rows()), rows_of(direct.terms.rows()))
     assert_same_rows(rows_of(stored.with_topics(cleaned)), rows_of(direct.with_topics(cleaned)))
     assert collected == ["of_sums", "sum_vectors"]
+
+
+@LIMITS
+def test_later_seeded_passes_collect_no_counts(cleaned, output, monkeypatch, limit):
+    collected = store_all_counts(monkeypatch, limit)
+    weights = seeded_topics.fit_seeded_topics(cleaned, output, passes=4)
+    assert_same_rows(rows_of(weights), seeded_weights(passes=4))
+    assert collected == ["of_sums", "of_sums", "sum_vectors"]
