@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from postlens.ml import stored_trees
+from postlens.ml import stored_trees, tree_bundles, tree_growth
 from postlens.ml.stored_trees import StoredTrees
 from postlens.ml.tree_growth import Growth
 from tests.test_large_forests import random_sample, stored
@@ -24,3 +25,13 @@ def test_a_point_gets_one_sum_from_each_bundle_and_not_one_value_per_tree(spark,
     monkeypatch.setattr(StoredTrees, "_sums_by_bundle", counting)
     assert predictions(forest, rows) == pytest.approx(broadcast, abs=1e-12)
     assert n_sums[0] <= 200 * cores
+
+
+def test_one_large_partition_is_dealt_out_by_many_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tree_growth, "SUBTREE_ROWS", 900)
+    monkeypatch.setattr(tree_bundles, "BLOCK_ROWS", 70)
+    growth = Growth(stored(spark, random_sample(1_000), 1), 2, 3)
+    growth.run()
+    sizes = [size for _, size in growth._rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_000
+    assert max(sizes) <= 70
