@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from postlens.ml import stored_trees, tree_bundles, tree_growth
 from postlens.ml.stored_trees import StoredTrees
+from postlens.ml.tree_bundles import Bundles, opened
 from postlens.ml.tree_growth import Growth
+from postlens.ml.trees import Nodes
 from tests.test_large_forests import random_sample, stored
 from tests.test_trees import predictions
 
@@ -35,3 +38,20 @@ def test_one_large_partition_is_dealt_out_by_many_small_tasks(spark, monkeypatch
     sizes = [size for _, size in growth._rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 1_000
     assert max(sizes) <= 70
+
+
+def test_a_row_travels_once_per_bundle_and_reaches_every_tree_that_draws_it(spark):
+    sample, n_trees = random_sample(1_000), 70 * spark.sparkContext.defaultParallelism
+    crown, sizes = Nodes.of_leaves(n_trees), [1_000] * n_trees
+    bundles = Bundles(stored(spark, sample, 1), crown, n_trees, range(n_trees), sizes)
+    wanted = {tree: np.flatnonzero(sample.draws(tree)) for tree in range(n_trees)}
+    reached = ((rows, np.full(len(rows), tree)) for tree, rows in wanted.items())
+    n_drawn, n_sent = sum(map(len, wanted.values())), 0
+    for chunk in bundles.deal(sample, reached):
+        *columns, seats = opened(chunk["chunk"].to_pylist())
+        n_sent += len(seats)
+        for root, rows in bundles.members(chunk["bundle"][0].as_py(), seats):
+            expected = np.vstack(sample.take(wanted.pop(root)))
+            assert np.array_equal(np.array(columns)[:, rows], expected)
+    assert not wanted
+    assert n_sent < n_drawn / 15
