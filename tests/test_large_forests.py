@@ -83,3 +83,62 @@ def test_a_forest_fits_its_rows_alike_by_tallies_and_by_sorting(spark, monkeypat
     by_sorting = fitted()
     monkeypatch.setattr(tree_growth, "SORTED_ROWS", 0)
     assert fitted() == pytest.approx(by_sorting, abs=1e-12)
+
+
+def test_columns_with_few_values_share_a_tally_and_give_the_same_histograms(monkeypatch):
+    def histograms(columns: list[Ranked]) -> np.ndarray:
+        counted = Histograms(np.full((4, 2), -8.0), np.full((4, 2), 32.0), n_bins=8)
+        counted.add(own.keys % 2, own.draws(0), own.target, columns)
+        return np.array(list(counted.to_batch(np.arange(2)).to_pydict().values()))
+
+    monkeypatch.setattr(tree_tallies, "FEW_VALUES", 200)
+    own = drawn(random_sample(2_000), 0)
+    joint = tree_tallies.jointly(own.features)
+    assert len(joint) == 2
+    assert histograms(joint) == pytest.approx(histograms(list(map(Ranked.of, own.features))))
+
+
+def test_a_pass_notes_the_range_of_the_target_without_binning_it(spark, monkeypatch):
+    monkeypatch.setattr(tree_growth, "SUBTREE_ROWS", 100)
+    sample = random_sample(500)
+    growth, target = Growth(stored(spark, sample, 1), 1, None), drawn(sample, 0).target
+    bins = growth._histograms(growth._large).where(f"feature = {len(FEATURES)}")
+    assert bins.select("least", "most").collect() == [(target.min(), target.max())]
+
+
+def test_the_drawn_rows_are_those_that_plain_arithmetic_gives():
+    def plain_draws(key: int) -> int:
+        mixed = (key + 0x9E3779B97F4A7C15) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ mixed >> shift) * factor % 2**64
+        return sum((mixed >> 11) / 2**53 > chances)
+
+    chances = np.cumsum([1 / (math.e * math.factorial(n)) for n in range(16)])
+    keys = np.arange(-2_000, 2_000)
+    expected = {row: n for row, key in enumerate(keys.tolist()) if (n := plain_draws(key))}
+    assert dict(zip(*Sample(keys, None, None).drawn(0))) == expected
+    assert max(expected.values()) > 4
+
+
+def test_ranking_sorts_only_the_distinct_values(monkeypatch):
+    def counting(values, **options):
+        n_sorted.append(len(values))
+        return unique(values, **options)
+
+    n_sorted, unique, column = [], np.unique, np.tile([2.5, -0.0, -1, 0.0], 100)
+    monkeypatch.setattr(np, "unique", counting)
+    values, ranks = Ranked.of(column)
+    assert (list(values), list(ranks)) == ([-1, 0, 2.5], [2, 1, 0, 1] * 100)
+    assert n_sorted == [4]
+
+
+@pytest.mark.parametrize("levels", [0, 1, 8, math.inf])
+def test_trees_share_their_comparisons_and_reach_the_same_leaves(levels):
+    sample, rows = random_sample(2_003), np.arange(2_002, 0, -3)
+    tree = trees.grow(drawn(sample, 0), 0, levels)[0].nodes
+    twins = trees.Nodes.of_leaves(2).grafted({0: tree, 1: tree})
+    descent, n_compared = trees.SharedDescent(twins, sample.features), []
+    for root in range(2):
+        assert list(descent.leaves(root, rows)) == list(twins.leaves(root, sample.features, rows))
+        n_compared.append(descent._above.cache_info().misses)
+    assert n_compared[0] == n_compared[1]

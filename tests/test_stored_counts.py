@@ -55,3 +55,27 @@ def test_later_seeded_passes_collect_no_counts(cleaned, output, monkeypatch, lim
     weights = seeded_topics.fit_seeded_topics(cleaned, output, passes=4)
     assert_same_rows(rows_of(weights), seeded_weights(passes=4))
     assert collected == ["of_sums", "of_sums", "sum_vectors"]
+
+
+def plans_of_passes(cleaned, monkeypatch, capsys, limit: int) -> str:
+    """The plans of what is stored in a second pass, which reads carried counts."""
+    store_all_counts(monkeypatch, limit)
+    blocks = checkpoint(corpus.count_in_blocks(cleaned).coalesce(2))
+    model = TopicModel.fit(blocks, passes=0)
+    with corpus.Passes.over(blocks, model.terms, cleaned.count()) as passes:
+        terms = passes.run(model.terms, model._expectation(), carry=True)
+        monkeypatch.setattr(corpus, "checkpoint", lambda rows: rows.explain() or checkpoint(rows))
+        passes.run(terms, model._expectation(), carry=True)
+    return capsys.readouterr().out
+
+
+def test_many_carried_counts_do_not_pass_through_the_driver(cleaned, monkeypatch, capsys):
+    plans = plans_of_passes(cleaned, monkeypatch, capsys, corpus.MAX_BROADCAST_VALUES)
+    assert "SortMergeJoin [block" in plans
+    assert "BroadcastExchange" not in plans
+
+
+def test_later_passes_do_not_broadcast_the_common_tokens_again(cleaned, monkeypatch, capsys):
+    plans = plans_of_passes(cleaned, monkeypatch, capsys, 300)
+    assert "SortMergeJoin [token" in plans
+    assert "BroadcastExchange" not in plans
